@@ -1,0 +1,41 @@
+"""A table that a stream upserts into at the cost of the changed rows, not of the whole table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playtally.sinks.table_set import Table, Version
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Changed rows are appended and readers take each key's newest. Null is a key like any other.
+
+    After ``max_writes`` appends the table is rewritten without its superseded rows.
+    """
+
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    max_writes: int = 16
+
+    def upsert(self, version: Version, rows: DataFrame) -> None:
+        """Insert or replace rows, which must have distinct keys; at most once per version."""
+        revision = F.lit(version.number).cast("long")
+        version.append(self._table, rows.withColumn("revision", revision))
+        if version.write_count(self._table) > self.max_writes:
+            version.replace(self._table, self.read(version).withColumn("revision", revision))
+
+    def read(self, version: Version) -> DataFrame:
+        """The newest row of every key."""
+        rows = version.read(self._table)
+        if version.write_count(self._table) <= 1:
+            return rows.drop("revision")
+        columns = rows.drop("revision").columns
+        newest = [F.max_by(name, "revision").alias(name) for name in columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*newest).select(*columns)
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.name, f"{self.schema}, revision bigint")
