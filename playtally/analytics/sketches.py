@@ -83,7 +83,8 @@ def hit_songs(user_replays: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("plays"),
         )
     )
-    merged = groups.agg(
+    # Grouped by a constant, because Spark cannot serialize the merge of no sketches in a task without rows.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("plays").alias("all_plays"),
     )

@@ -1,6 +1,7 @@
 """Row conditions."""
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,3 +11,8 @@ from pyspark.sql import functions as F
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this condition reaches the Parquet scan."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(operator.or_, conditions)

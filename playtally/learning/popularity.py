@@ -31,7 +31,7 @@ def predicted_popularity(user_replays: DataFrame, songs: DataFrame, artists: Dat
     def fit_without(fold: int) -> Column:
         return fit_number(known.where(F.col("fold") != fold), _FEATURES, "known_popularity", _MIDDLE)
 
-    estimate = F.get(F.array(*concurrently(songs.sparkSession, fit_without, range(folds)).values()), "fold")
+    estimate = F.get(F.array(*concurrently(fit_without, range(folds)).values()), "fold")
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(float(MAX_POPULARITY)), estimate))
     return described.select("artist_name", "song_title", "known_popularity", bounded.alias("predicted_popularity"))
 

@@ -9,7 +9,6 @@ ever compared with the whole catalog.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import or_zero
 from playtally.operators.ranking import running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.operators.stacking import stack
@@ -46,7 +45,6 @@ class Recommender:
         """For each listener, the new titles with the highest chance under their taste."""
         shelves = materialize(self._shelves(songs, artists), "shelves")
         tastes, stock = side_by_side(
-            songs.sparkSession,
             lambda: materialize(self._tastes(shelves), "tastes"),
             lambda: materialize(self._stock(shelves), "stock"),
         )

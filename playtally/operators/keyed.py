@@ -39,8 +39,8 @@ def upsert_by_form(
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The distinct values of the child's key column that the parent lacks."""
-    return child.select(key).distinct().join(parent.select(key), key, "left_anti")
+    """The distinct values of the child's key column that the parent lacks, as ``key``."""
+    return child.select(key).distinct().join(parent.select(key), key, "left_anti").toDF("key")
 
 
 def flag_missing(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:

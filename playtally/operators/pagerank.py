@@ -1,18 +1,18 @@
-"""Weighted PageRank by power iteration, run until every single score is provably close to its limit."""
+"""Weighted PageRank by power iteration, run until every single score is close to its limit."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import or_zero
 from playtally.operators.identifiers import with_ids
 from playtally.operators.skew import skew_join
+from playtally.operators.stacking import stack
 from playtally.session import shuffle_partitions
 from playtally.workspace import cached, materialize, materialize_measuring
 
-# Steps between two looks at convergence, each of which writes the scores down.
-_STEPS_PER_CHECK = 5
+# Steps between two looks at convergence, each of which writes the scores down and so cuts the lineage.
+_STEPS_PER_CHECK = 8
 
 
 def pagerank(
@@ -20,72 +20,85 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.001,
-    edges_per_shard: int = 200_000,
+    edges_per_relay: int = 200_000,
 ) -> DataFrame:
     """The ``score`` of each distinct ``node``, given edges of ``node``, ``target`` and a positive ``weight``.
 
     The walker follows an edge with probability ``damping``; otherwise, and always from a node without
     edges, it jumps to any node. Scores add up to 1, and each has a relative error below ``tolerance``.
 
-    Edges are partitioned once and stay put; each step shuffles only scores. A hub's edges are split into
-    shards, each of which gets a copy of the hub's score.
+    Jumps are uniform, so scores are proportional to the visits by walkers of whom one starts at every
+    node and stops instead of jumping. That needs no total over all nodes between steps: edges are
+    partitioned once and stay put, and a step is a single shuffle of partial sums.
     """
     outgoing = edges.groupBy("node").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_shard).cast("int").alias("shards")
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_relay).alias("relays")
     )
-    numbered = with_ids(nodes.join(outgoing, "node", "left").withColumn("shards", or_zero("shards")))
-    size, dead_ends = numbered.agg(F.count("*"), F.count_if(F.col("shards") == 0)).first()
-    if not size:
-        return numbered.select("node", F.lit(0.0).alias("score"))
-
-    # Scores are kept at a mean near 1 and scaled at the end.
-    scores = numbered.select("id", "shards", F.lit(1.0).alias("score"))
-    measured = {"total": size, "stranded": dead_ends, "change": math.inf}
-    with cached(_sharded_edges(edges, numbered)) as shards:
-        while measured["change"] > _acceptable_change(size, damping, tolerance):
-            jump = ((1 - damping) * measured["total"] + damping * measured["stranded"]) / size
-            scores, measured = _advance(scores, numbered, shards, damping, jump)
-    return numbered.join(scores, "id").select("node", (F.col("score") / measured["total"]).alias("score"))
+    numbered = with_ids(nodes.join(outgoing, "node", "left"))
+    links = materialize(_links(edges, numbered, damping), "links")
+    state = links.groupBy("id").agg(
+        F.sum("starts").alias("starts"),
+        (F.sum("starts") * F.when(F.max("chance") > 0, 1 - damping).otherwise(1)).alias("stop_chance"),
+        F.lit(1.0).alias("visits"),
+    )
+    state, measured = _written(state.withColumn("before", F.lit(math.inf)))
 
+    with cached(links.repartition(shuffle_partitions(edges.sparkSession), "id")) as partitioned:
+        while measured["nodes"] and _error_bound(measured, damping) > tolerance:
+            # In the limit as many walkers stop as start. Scaling to that saves dozens of steps.
+            before = F.col("visits") * measured["nodes"] / measured["stops"]
+            state = state.withColumn("before", before).drop("visits")
+            state, measured = _written(_walk(state, partitioned).join(state, "id"))
+    total = measured["total"] or 1.0
+    return numbered.join(state, "id").select("node", (F.col("visits") / total).alias("score"))
 
-def _acceptable_change(size: int, damping: float, tolerance: float) -> float:
-    # If a step changes no score by more than the fraction c, none is off by more than c times the mean
-    # number of steps since the walker's last jump, which at no node exceeds this. Scaling doubles that.
-    steps_since_jump = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    return tolerance / (2 * steps_since_jump)
 
+def _links(edges: DataFrame, numbered: DataFrame, damping: float) -> DataFrame:
+    """Rows that each add ``chance`` times the visits of ``id``, plus ``starts``, to those of ``target``.
 
-def _sharded_edges(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    A hub's edges would all lie in one partition. So they are dealt out to relays, extra nodes with
+    negative ids that the hub passes its walkers through. That delays them a step and changes no limit.
+    """
     targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
-    named = skew_join(skew_join(edges, numbered, "node"), targets, "target", profile=edges)
-    shard = F.pmod(F.hash("target_id"), "shards").alias("shard")
-    chances = named.select("id", shard, "target_id", (F.col("weight") / F.col("total")).alias("chance"))
-    return materialize(chances, "edges").repartition(shuffle_partitions(edges.sparkSession), "id", "shard")
+    named = skew_join(skew_join(edges, numbered, "node"), targets, "target", profile=edges).select(
+        "id",
+        F.when(F.col("relays") > 1, F.pmod(F.hash("target_id"), "relays")).alias("relay"),
+        F.col("target_id").alias("target"),
+        (damping * F.col("weight") / F.col("total")).alias("chance"),
+    )
+    each_relay = F.explode(F.sequence(F.lit(0), F.col("relays") - 1)).alias("relay")
+    relays = with_ids(numbered.where(F.col("relays") > 1).select("id", each_relay), "number")
+    relay_id = -1 - F.col("number")
 
+    follows = named.join(relays, ["id", "relay"], "left").select(F.coalesce(relay_id, "id"), "target", "chance", F.lit(0))
+    passes = relays.select("id", relay_id, F.lit(1.0), F.lit(0))
+    starts = numbered.select("id", "id", F.lit(0.0), F.lit(1))
+    return stack(part.toDF("id", "target", "chance", "starts") for part in (follows, passes, starts))
 
-def _advance(
-    scores: DataFrame, numbered: DataFrame, shards: DataFrame, damping: float, jump: float
-) -> tuple[DataFrame, dict[str, float]]:
-    jumps = numbered.select("id", "shards", F.lit(jump).alias("score"))
+
+def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+    visits = state.select("id", F.col("before").alias("visits"))
+    arriving = F.sum(F.col("chance") * F.col("visits") + F.col("starts")).alias("visits")
     for _ in range(_STEPS_PER_CHECK):
-        previous = scores
-        each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        copies = scores.where(F.col("shards") > 0).select("id", each_shard, "score")
-        flows = shards.join(copies.hint("shuffle_hash"), ["id", "shard"]).select(
-            F.col("target_id").alias("id"),
-            F.lit(0).alias("shards"),
-            (damping * F.col("score") * F.col("chance")).alias("score"),
-        )
-        totals = F.max("shards").alias("shards"), F.sum("score").alias("score")
-        scores = flows.unionByName(jumps).groupBy("id").agg(*totals)
-
-    # Naming ``shards`` on both sides keeps the two uses of ``previous`` alike, so its shuffle is shared.
-    before = previous.select("id", F.col("shards").alias("old_shards"), F.col("score").alias("old_score"))
-    scores, measured = materialize_measuring(
-        scores.join(before, "id", "left"),
-        "scores",
-        total=F.sum("score"),
-        stranded=F.sum(F.when(F.col("old_shards") == 0, F.col("score")).otherwise(0)),
-        change=F.max(F.abs(F.col("score") / F.col("old_score") - 1)),
+        visits = links.join(visits.hint("shuffle_hash"), "id").groupBy(F.col("target").alias("id")).agg(arriving)
+    return visits
+
+
+def _written(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    return materialize_measuring(
+        state,
+        "visits",
+        nodes=F.sum("starts"),
+        relays=F.count_if(F.col("starts") == 0),
+        total=F.sum(F.col("visits") * F.col("starts")),
+        stops=F.sum(F.col("visits") * F.col("stop_chance")),
+        change=F.max(F.abs(F.col("before") / F.col("visits") - 1)),
     )
-    return scores.select("id", "shards", "score"), measured
+
+
+def _error_bound(measured: dict[str, float], damping: float) -> float:
+    # If no figure moves by more than the fraction c between two checks, none is off by more than c times
+    # the mean age of its visitors, counted in checks; dividing by the total adds at most c to that.
+    most_edges_followed = math.log(measured["nodes"] / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    steps_per_edge = 2 if measured["relays"] else 1
+    return measured["change"] * (most_edges_followed * steps_per_edge / _STEPS_PER_CHECK + 1)

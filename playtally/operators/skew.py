@@ -6,17 +6,17 @@ when one side was just aggregated by the join key, which is the usual case in th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
-from playtally.workspace import materialize_measuring
+from playtally.workspace import materialize, materialize_measuring
 
-# Inputs of up to this many times the broadcast limit take one task less time than a search for hot keys.
-_TOO_SMALL_TO_SKEW = 4
+# A lookup that reads up to this many times the broadcast limit may well come out below the limit.
+_MAY_SHRINK_BY = 16
 
-# Input sampled per shuffle partition. A key that fills a partition shows up thousands of times in it.
-_SAMPLE_BYTES_PER_PARTITION = 1 << 20
+# Input sampled per shuffle partition. A key that fills a partition shows up hundreds of times in it.
+_SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
 
 def skew_join(
@@ -28,8 +28,9 @@ def skew_join(
 ) -> DataFrame:
     """Return the rows of ``facts.join(lookup, on, how)``, with the hot keys of ``facts`` spread over tasks.
 
-    A hot key is salted in proportion to its share, and only its own lookup rows are copied. Nothing is
-    salted if Spark will broadcast the lookup anyway, or if both sides are tiny.
+    A lookup within the session's broadcast limit is left for Spark to broadcast, so the facts are not
+    shuffled at all. Beyond it, each hot key is salted in proportion to its share, and only its own
+    lookup rows are copied.
 
     Hot keys are found in a sample of ``profile``, by default ``facts`` itself. Pass a plain scan with
     similar keys if ``facts`` is costly to compute twice or is a stream. The choice affects speed only.
@@ -38,9 +39,19 @@ def skew_join(
         raise ValueError(f"a {how} join cannot be salted, since it would return the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     profile = facts if profile is None else profile
-    if not _may_skew(profile, lookup):
+
+    limit = _broadcast_limit(lookup.sparkSession)
+    if input_bytes(profile) + input_bytes(lookup) <= limit / 4 or _estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
+    if input_bytes(lookup) <= _MAY_SHRINK_BY * limit:
+        # Spark takes a join to be as large as the product of its inputs; a written table has its true size.
+        lookup = materialize(lookup, "lookup")
+        if _estimated_bytes(lookup) <= limit:
+            return facts.join(lookup, keys, how)
+    return _salted_join(facts, lookup, keys, how, profile)
+
 
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, profile: DataFrame) -> DataFrame:
     # Written down, so that both sides and every retried task agree on which keys are hot.
     hot, found = materialize_measuring(hot_keys(profile, keys), "hot-keys", keys=F.count("*"))
     if not found["keys"]:
@@ -79,8 +90,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
-def _may_skew(facts: DataFrame, lookup: DataFrame) -> bool:
-    broadcast_limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if input_bytes(facts) + input_bytes(lookup) <= _TOO_SMALL_TO_SKEW * broadcast_limit:
-        return False
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > broadcast_limit
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -54,7 +54,7 @@ def apply_delivery(tables: TableSet, name: str, plays: DataFrame) -> bool:
         ]
         if found["undated"]:
             writes.append(partial(version.append, UNDATED_PLAYS, plays.where(F.isnull("played_at"))))
-        side_by_side(tables.spark, *writes)
+        side_by_side(*writes)
     return True
 
 

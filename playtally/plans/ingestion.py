@@ -36,7 +36,7 @@ def land_feeds(inbox: Inbox, tables: TableSet, feeds: Iterable[str] = FEEDS) ->
             version.replace(quarantine_table(feed), bad)
 
     with tables.transaction() as version:
-        concurrently(tables.spark, land, feeds)
+        concurrently(land, feeds)
 
 
 def landed_lines(version: Version, feed: str) -> DataFrame:

@@ -20,6 +20,7 @@ from playtally.plans.play_facts import play_facts, write_play_facts
 from playtally.plans.recovery import restart_drill
 from playtally.plans.refresh import COMMITTED, Refresh, refresh
 from playtally.reports.definitions import REPORT_SOURCES
+from playtally.reports.saving import save_reports
 from playtally.session import concurrently
 from playtally.sinks.table_set import TableSet, Version
 from playtally.sources.feeds import FEEDS
@@ -67,7 +68,7 @@ def refresh_new_target(spark: SparkSession, source: str) -> DataFrame:
 def load_from_report_files(spark: SparkSession, source: str) -> DataFrame:
     """Run the two stages apart, with only the CSV reports between them, and list the stored rows."""
     target, folder = restored_target(spark, source), new_folder(spark, "reports")
-    Refresh(spark, target, folder=folder).save_reports(read_tables(spark, source, *REPORT_SOURCES))
+    save_reports(read_tables(spark, source, *REPORT_SOURCES), folder)
     with surviving_rejection():
         Refresh(spark, target, REHEARSAL_TIME, folder).load_saved_reports()
     return list_rows(target.read())
@@ -173,7 +174,7 @@ def incremental_daily_listening(spark: SparkSession, source: str, folder: str |
 def _land_archive(spark: SparkSession, source: str, feeds: Sequence[str]) -> Version:
     archive = scan(spark, source, "feed_lines")
     inbox = Inbox(scratch_folder(spark, "inbox"), line_end="\n")
-    concurrently(spark, lambda feed: inbox.deliver(archive, feed), feeds)
+    concurrently(lambda feed: inbox.deliver(archive, feed), feeds)
     tables = TableSet(spark, new_folder(spark, "landed"))
     land_feeds(inbox, tables, feeds)
     return tables.latest()

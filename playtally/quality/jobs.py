@@ -60,13 +60,13 @@ def user_genre_orphans(spark: SparkSession, source: str) -> DataFrame:
 def summary_limit_violations(spark: SparkSession, source: str) -> DataFrame:
     """Every key and number that would be too big for its summary column once the new feeds are landed."""
     sources = _with_feed_records(read_tables(spark, source, *REPORT_SOURCES), scan(spark, source, "feed_lines"))
-    return stack(limit_violations(batch, summary) for summary, batch in compute_batches(spark, sources).items())
+    return stack(limit_violations(batch, summary) for summary, batch in compute_batches(sources).items())
 
 
 def summary_change_preview(spark: SparkSession, source: str) -> DataFrame:
     """A dry run: which rows a refresh would insert or change, and which stored rows have gone stale."""
     stored = read_snapshots(spark, source)
-    batches = compute_batches(spark, read_tables(spark, source, *REPORT_SOURCES))
+    batches = compute_batches(read_tables(spark, source, *REPORT_SOURCES))
     return stack(preview_changes(batch, stored[summary], summary) for summary, batch in batches.items())
 
 

@@ -12,15 +12,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Iterations and micro-batches repeat the same generated code; these let them compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python line behind every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the jobs. Results do not depend on these settings, so any session will do."""
-    builder = (
-        SparkSession.builder.appName("playtally")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=dict(settings or {}))
-    )
+    """Return a session tuned for the jobs. Results do not depend on the tuning, so any session will do."""
+    builder = SparkSession.builder.appName("playtally").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,19 +47,18 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def concurrently(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``step`` on a few items at once, so that their Spark jobs fill the cluster together.
 
     Returns each item's result, in the order of the items. A failure is raised only after every step has
     ended, so no write is still under way when the caller sees it.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor() as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def side_by_side(*steps: Callable[[], Result]) -> list[Result]:
     """Run a few different steps at once, as ``concurrently`` does, and return their results in order."""
-    return list(concurrently(spark, operator.call, steps).values())
+    return list(concurrently(operator.call, steps).values())

@@ -3,10 +3,14 @@
 Nothing about their content is relied on: any value may be null, no key is unique and rows may repeat.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playtally import files
+from playtally.session import concurrently
 
 CATALOG_PREFIX = "catalog:"
 
@@ -59,4 +63,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
     """Several source tables by name. The library's functions name their parameters the same way."""
-    return {name: read_table(spark, source, name) for name in names}
+    return concurrently(partial(read_table, spark, source), names)
+
+
+def stream_table(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
+    """A source table as a stream of the Parquet files that arrive in a folder."""
+    return reader.schema(table_schema(name)).parquet(folder)

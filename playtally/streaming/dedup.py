@@ -44,7 +44,6 @@ class PlayDeduplication(StreamJob):
             days = [str(day) for (day,) in dated.select("play_date").distinct().collect()]
             new = without_keys(dated.distinct(), version.read(UNIQUE_PLAYS, days), PLAY_IDENTITY)
             side_by_side(
-                self.spark,
                 partial(version.append, UNIQUE_PLAYS, new),
                 partial(version.append, UNDATED_PLAYS, batch.where(F.isnull("played_at"))),
             )

@@ -41,7 +41,7 @@ class FeedIngest(StreamJob):
             }
             for feed in FEEDS:
                 additions[feed_table(feed)] = good_records(parsed.where(F.col("feed") == feed), feed, "file_name")
-            concurrently(self.spark, lambda table: version.append(table, additions[table]), additions)
+            concurrently(lambda table: version.append(table, additions[table]), additions)
 
     def result(self) -> DataFrame:
         """Per feed and file: the lines that the tables hold, that the quarantine holds, and that were skipped."""

@@ -3,21 +3,16 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.tables import table_schema
+from playtally.sources.tables import stream_table
 from playtally.streaming.base import StreamJob
 from playtally.workspace import scratch_folder
 
 DELIVERIES = 3
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A source table as a stream of the Parquet files that arrive in a folder, ``max_files`` to a batch."""
-    return spark.readStream.schema(table_schema(name)).load(folder, "parquet", **_batch_limit(max_files))
-
-
 class Replay:
     """A stream of a source table that is fed one part at a time."""
 
@@ -25,7 +20,7 @@ class Replay:
         spark = parts[0].sparkSession
         self.parts = list(parts)
         self.folder = scratch_folder(spark, f"arriving-{name}")
-        self.stream = table_stream(spark, self.folder, name)
+        self.stream = stream_table(spark.readStream, self.folder, name)
 
     def deliver_next(self) -> None:
         """Let the next part arrive, if there is one."""
@@ -55,7 +50,3 @@ def in_arrival_order(plays: DataFrame, parts: int = DELIVERIES) -> list[DataFram
     before = [F.lit(False), *(arrival < F.timestamp_seconds(F.lit(int(cut))) for cut in cuts)]
     early = [plays.where(~before_start & before_end) for before_start, before_end in pairwise(before)]
     return [*early, plays.where(~before[-1] | arrival.isNull())]
-
-
-def _batch_limit(max_files: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": max_files} if max_files else {}

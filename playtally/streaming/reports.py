@@ -121,7 +121,7 @@ class LiveGenrePopularity(LiveReport):
             table.upsert(version, totals.withColumnRenamed("detail", table.keys[1]))
 
         with cached(batch):
-            side_by_side(self.spark, partial(upsert_side, self._ARTISTS, False), partial(upsert_side, self._SONGS, True))
+            side_by_side(partial(upsert_side, self._ARTISTS, False), partial(upsert_side, self._SONGS, True))
             artists = self._ARTISTS.read(version)
             mentioned = artists.join(batch.select("artist_name").distinct(), "artist_name", "left_semi")
             # Wrapped in a struct, the null genre joins like any other.

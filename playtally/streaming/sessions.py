@@ -49,7 +49,6 @@ class LiveSessions(OnTimeJob):
             spans = stack([slots.drop("received_at"), *(version.read(table) for table in stored)])
             with cached(_merged(spans)) as sessions:
                 side_by_side(
-                    self.spark,
                     partial(version.replace, OPEN_SESSIONS, sessions.where(is_open)),
                     partial(version.replace if reopens else version.append, CLOSED_SESSIONS, sessions.where(~is_open)),
                 )

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import instant
 from playtally.functions.numbers import or_zero
+from playtally.functions.predicates import any_of
 from playtally.functions.text import MISSING_KEY, fill_key, fold
 from playtally.operators.ranking import descending
 from playtally.session import concurrently
@@ -15,15 +16,13 @@ from playtally.summaries.tables import INT, SUMMARIES, Measure, Summary, Summary
 from playtally.workspace import materialize
 
 
-def compute_batches(
-    spark: SparkSession, sources: Mapping[str, DataFrame], summaries: Sequence[Summary] = SUMMARIES
-) -> SummaryRows:
+def compute_batches(sources: Mapping[str, DataFrame], summaries: Sequence[Summary] = SUMMARIES) -> SummaryRows:
     """Compute the summaries' reports side by side, each once, and return them as batches."""
 
     def batch(summary: Summary) -> DataFrame:
         return prepare_batch(materialize(summary.report.compute(sources), summary.report.name), summary)
 
-    return concurrently(spark, batch, summaries)
+    return concurrently(batch, summaries)
 
 
 def prepare_batch(
@@ -40,23 +39,25 @@ def prepare_batch(
     """
     keys = summary.keys
     measures = [or_zero(measure.reported_as or measure.name).alias(measure.name) for measure in summary.measures]
-    rows = report.select(
-        *(fill_key(key, missing_keys).alias(key) for key in keys),
-        F.struct(*measures).alias("measures"),
-        F.struct(*(order or summary.report.order())).alias("position"),
-    )
     winner = F.max_by("measures", "position").alias("measures")
 
+    def contenders(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *(fill_key(key, missing_keys).alias(key) for key in keys),
+            F.struct(*measures).alias("measures"),
+            F.struct(*(order or summary.report.order())).alias("position"),
+        )
+
     if summary.folds_keys:
         first_spelling = F.min_by(F.struct(*keys), "position").alias("spelling")
         forms = {f"folded_{key}": fold(F.col(key)) for key in keys}
-        folded = rows.withColumns(forms).groupBy(*forms).agg(first_spelling, winner)
+        folded = contenders(report).withColumns(forms).groupBy(*forms).agg(first_spelling, winner)
         return folded.select("spelling.*", "measures.*")
 
-    # A report's keys are distinct, so only those that hold '0' can collide; the others need no shuffle.
-    may_collide = F.array_contains(F.array(*keys), MISSING_KEY)
-    collided = rows.where(may_collide).groupBy(*keys).agg(winner)
-    return rows.where(~may_collide).drop("position").unionByName(collided).select(*keys, "measures.*")
+    # A report's keys are distinct, so only those that end up as '0' can collide; the rest need no shuffle.
+    may_collide = any_of(F.isnull(key) | F.col(key).isin(MISSING_KEY, *missing_keys) for key in keys)
+    collided = contenders(report.where(may_collide)).groupBy(*keys).agg(winner)
+    return report.where(~may_collide).select(*keys, *measures).union(collided.select(*keys, "measures.*"))
 
 
 def smallest_last(summary: Summary) -> list[Column]:

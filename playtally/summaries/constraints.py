@@ -1,16 +1,17 @@
 """The summary tables' limits and foreign keys, checked in Spark before anything is written."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.predicates import any_of
 from playtally.operators.keyed import missing_keys
 from playtally.operators.stacking import stack
+from playtally.session import concurrently
 from playtally.summaries.tables import INT, MAX_KEY_LENGTH, Summary, SummaryRows
+from playtally.workspace import materialize_measuring
 
 MAX_INT = 2_147_483_647
 MAX_FLOAT = 3.4028235e38
@@ -29,9 +30,9 @@ class Limit(NamedTuple):
 class Findings:
     """What the check of one batch found. ``missing_parents`` counts distinct keys, the others rows."""
 
-    batch_rows: int = 0
-    bad_rows: int = 0
-    missing_parents: int = 0
+    batch_rows: int
+    bad_rows: int
+    missing_parents: int
 
     @property
     def problems(self) -> list[str]:
@@ -57,7 +58,7 @@ def limits(summary: Summary) -> list[Limit]:
 
 def oversized(summary: Summary) -> Column:
     """Whether a batch row exceeds any of the summary's limits."""
-    return reduce(operator.or_, (limit.exceeded for limit in limits(summary)))
+    return any_of(limit.exceeded for limit in limits(summary))
 
 
 def limit_violations(batch: DataFrame, summary: Summary) -> DataFrame:
@@ -80,20 +81,20 @@ def merged_keys(parent: Summary, stored: SummaryRows, batches: SummaryRows) -> D
     return stack(rows[parent].select(*parent.keys) for rows in (stored, batches) if parent in rows)
 
 
-def check_batches(batches: SummaryRows, stored: SummaryRows) -> dict[Summary, Findings]:
-    """Check the limits of all batches, and their foreign keys against the merged parents, in one job."""
-    tallies = []
-    for summary, batch in batches.items():
-        tallies.append(_tally(batch, summary, batch_rows=F.lit(1), bad_rows=oversized(summary).cast("int")))
-        for parent in summary.parents:
-            missing = missing_keys(batch, merged_keys(parent, stored, batches), *parent.keys)
-            tallies.append(_tally(missing, summary, missing_parents=F.lit(1)))
-    one_row_per_table = stack(tallies).groupBy("summary_table").sum().collect()
-    totals = {name: Findings(*counts) for name, *counts in one_row_per_table}
-    return {summary: totals.get(summary.name, Findings()) for summary in batches}
+def check_batches(batches: SummaryRows, stored: SummaryRows) -> tuple[SummaryRows, dict[Summary, Findings]]:
+    """Check the limits of all batches, and their foreign keys against the merged parents.
 
+    The batches are written down on the way and returned, so the rows that were checked are those loaded.
+    """
 
-def _tally(rows: DataFrame, summary: Summary, **counts: Column) -> DataFrame:
-    names = ("batch_rows", "bad_rows", "missing_parents")
-    table = F.lit(summary.name).alias("summary_table")
-    return rows.select(table, *(counts.get(name, F.lit(0)).alias(name) for name in names))
+    def measure(summary: Summary) -> tuple[DataFrame, dict[str, int]]:
+        counts = {"batch_rows": F.count("*"), "bad_rows": F.count_if(oversized(summary))}
+        return materialize_measuring(batches[summary], "batch", **counts)
+
+    measured = concurrently(measure, batches)
+    checked = {summary: rows for summary, (rows, _) in measured.items()}
+    findings = {}
+    for summary, (rows, counts) in measured.items():
+        missing = [missing_keys(rows, merged_keys(parent, stored, checked), *parent.keys) for parent in summary.parents]
+        findings[summary] = Findings(**counts, missing_parents=stack(missing).count() if missing else 0)
+    return checked, findings

@@ -29,7 +29,7 @@ def load_summary(
         target, run_time = restored_target(spark, source, summaries), run_time or REHEARSAL_TIME
     sources = read_tables(spark, source, *{name for loaded in summaries for name in loaded.report.tables})
     with surviving_rejection():
-        load(target, compute_batches(spark, sources, summaries), run_time)
+        load(target, compute_batches(sources, summaries), run_time)
     return target.read([summary])[summary]
 
 

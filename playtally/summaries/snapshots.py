@@ -8,11 +8,13 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import skew_join
+from playtally.session import concurrently
 from playtally.sources.tables import scan
 from playtally.summaries.loading import LoadRejected
 from playtally.summaries.tables import MAX_KEY_LENGTH, SUMMARIES, Summary, SummaryRows
@@ -40,7 +42,7 @@ def read_snapshot(spark: SparkSession, source: str, summary: Summary) -> DataFra
 
 def read_snapshots(spark: SparkSession, source: str, summaries: Iterable[Summary] = SUMMARIES) -> SummaryRows:
     """Several summary tables as their snapshots hold them."""
-    return {summary: read_snapshot(spark, source, summary) for summary in summaries}
+    return concurrently(partial(read_snapshot, spark, source), summaries)
 
 
 def restored_target(spark: SparkSession, source: str, summaries: Iterable[Summary] = SUMMARIES) -> ParquetTarget:
