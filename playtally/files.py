@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -63,3 +65,14 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A path with a new, unique name. What the block writes there, and nothing else, is removed after it."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

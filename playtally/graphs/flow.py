@@ -1,6 +1,6 @@
 """Where listening flows, and the genres that flow with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.analytics.sessions import ordered_plays, transitions
@@ -24,7 +24,7 @@ def inferred_genres(user_replays: DataFrame, songs: DataFrame, artists: DataFram
 
     In each pass, listeners take the genre they play most, and then unlabelled artists take the genre whose
     listeners play them most; ``support`` is that number of plays. The votes of artists with a known genre
-    never change, so they are counted once, and only for listeners of an unlabelled artist.
+    never change, so they are counted once, and kept only where they can decide something.
     """
     known = main_genres(artists)
     plays = user_replays.where(all_present("user_email")).select("user_email", "song_title")
@@ -34,7 +34,7 @@ def inferred_genres(user_replays: DataFrame, songs: DataFrame, artists: DataFram
     links = materialize(links.groupBy("user_email", "artist_name").agg(F.count("*").alias("weight")), "links")
     title_votes = credits.where(F.isnotnull("genre")).groupBy("song_title", "genre").agg(F.count("*").alias("weight"))
     fixed_votes = _tallied(skew_join(plays, title_votes, "song_title"), "user_email")
-    fixed_votes = materialize(fixed_votes.join(links.select("user_email").distinct(), "user_email"), "votes")
+    fixed_votes = materialize(_within_reach(fixed_votes, links), "votes")
 
     votes = fixed_votes
     for _ in range(passes):
@@ -51,6 +51,14 @@ def inferred_genres(user_replays: DataFrame, songs: DataFrame, artists: DataFram
     )
 
 
+def _within_reach(fixed_votes: DataFrame, links: DataFrame) -> DataFrame:
+    """The fixed votes for those genres that could win, if all of a listener's open votes went their way."""
+    open_votes = links.groupBy("user_email").agg(F.sum("weight").alias("open"))
+    behind = F.max("weight").over(Window.partitionBy("user_email")) - F.col("weight")
+    standings = fixed_votes.join(open_votes, "user_email").withColumn("behind", behind)
+    return standings.where(F.col("behind") <= F.col("open")).select(*fixed_votes.columns)
+
+
 def _tallied(votes: DataFrame, voter: str) -> DataFrame:
     return votes.groupBy(voter, "genre").agg(F.sum("weight").alias("weight"))
 

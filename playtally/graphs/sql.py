@@ -76,7 +76,8 @@ def _labels_after(passes: int) -> str:
     if passes > 1:
         labelled = f"(FROM known UNION ALL SELECT artist_name, genre FROM ({_labels_after(passes - 1)}))"
     tastes = _heaviest_genre("user_email", f"links JOIN {labelled} USING (artist_name)")
-    return _heaviest_genre("artist_name", f"links ANTI JOIN known USING (artist_name) JOIN ({tastes}) USING (user_email)")
+    votes = f"links ANTI JOIN known USING (artist_name) JOIN ({tastes}) USING (user_email)"
+    return _heaviest_genre("artist_name", votes)
 
 
 INFERRED_GENRES = f"""

@@ -44,8 +44,8 @@ def suspicion_scores(user_replays: DataFrame, users: DataFrame, playlists: DataF
 
     excesses = _excesses(accounts)
     squares = sum((excess * excess for excess in excesses.values()), (~F.col("registered")).cast("double"))
-    reasons = [F.when(excess >= REASON_DEVIATIONS, sign) for sign, excess in excesses.items()]
-    return accounts.select("*", F.sqrt(squares).alias("suspicion_score"), F.array_compact(F.array(*reasons)).alias("reasons"))
+    reasons = F.array(*(F.when(excess >= REASON_DEVIATIONS, sign) for sign, excess in excesses.items()))
+    return accounts.withColumns({"suspicion_score": F.sqrt(squares), "reasons": F.array_compact(reasons)})
 
 
 def _listening_figures(user_replays: DataFrame) -> DataFrame:

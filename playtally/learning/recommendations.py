@@ -2,105 +2,68 @@
 
 A listener picks a shelf, which is an artist, a genre or the whole catalog, and then a title from it in
 proportion to the title's listeners. Which shelves a listener picks is learned from their history. A
-title's score is its chance under that model, so candidates come from joins on shelves and no listener is
-ever compared with the whole catalog.
+title's score is its chance by way of its likeliest shelf.
+
+Every listener gets their exact best titles, yet none is compared with the whole catalog: shelves are
+sorted once, and each is read only as far as a title on it could still make the listener's list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.numbers import or_zero
 from playtally.operators.ranking import running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.operators.stacking import stack
 from playtally.reports.catalog import main_genres, title_credits
-from playtally.session import side_by_side
 from playtally.workspace import materialize
 
-# The model's size: a taste is a listener's strongest shelves, and a shelf its most heard titles.
-_SHELVES_PER_TASTE = 12
-_TITLES_PER_SHELF = 20
+# The shelf that holds every title. The others are numbered by a hash of their kind and name.
+_CATALOG = 0
+
+# A shelf may have been picked by chance, so its picks count for half until there are this many.
+_PRIOR_PICKS = 3
 
-# A taste counts for half once a listener has heard this many titles.
-_PRIOR_TITLES = 5
+# Positions on a shelf are listed this many at a time, to keep arrays small for a listener who heard it all.
+_POSITIONS_PER_PAGE = 10_000
 
 
 class Recommender:
     """What past plays tell about listeners and titles. ``history`` needs a listener and a title in each row."""
 
-    def __init__(self, history: DataFrame, places: int = 10):
+    def __init__(self, history: DataFrame, songs: DataFrame, artists: DataFrame, places: int = 10):
         self.places = places
         self.heard = materialize(history.select("user_email", "song_title").distinct(), "heard")
-        self.listeners = self.heard.groupBy("user_email").agg(F.count("*").alias("titles"))
+        self.stock = materialize(_stock(self.heard, songs, artists), "stock")
+        self.tastes = materialize(_tastes(self.heard, self.stock, places), "tastes")
 
-        titles = self.heard.groupBy("song_title").agg(F.count("*").alias("listeners"))
-        titles = running_total(titles, [F.desc("listeners"), "song_title"], F.lit(1), "rank")
-        self.chart = materialize(titles.withColumn("share", F.col("listeners") / self.heard.count()), "chart")
-        self.popular = materialize(self._most_heard_new_titles(), "popular")
+    def recommend(self) -> DataFrame:
+        """For each listener, the new titles with the highest chance under their taste."""
+        return self._best_new_titles(self.tastes)
 
     def baseline(self) -> DataFrame:
         """For each listener, the most widely heard titles that are new to them."""
-        return self.popular
+        return self._best_new_titles(self.tastes.where(F.col("shelf") == _CATALOG))
 
-    def recommend(self, songs: DataFrame, artists: DataFrame) -> DataFrame:
-        """For each listener, the new titles with the highest chance under their taste."""
-        shelves = materialize(self._shelves(songs, artists), "shelves")
-        tastes, stock = side_by_side(
-            lambda: materialize(self._tastes(shelves), "tastes"),
-            lambda: materialize(self._stock(shelves), "stock"),
-        )
-        liked = skew_join(tastes, stock, "shelf").select(
-            "user_email", "song_title", (F.col("affinity") * F.col("chance")).alias("from_taste"), "share"
-        )
-        # A title on none of a listener's shelves scores its share alone, so the baseline holds the best of them.
-        popular = self.popular.select("user_email", "song_title", F.lit(0.0).alias("from_taste"), F.col("score").alias("share"))
+    def _best_new_titles(self, tastes: DataFrame) -> DataFrame:
+        listeners = tastes.groupBy("user_email").agg(F.max("assured").alias("bar"), F.max("known").alias("titles"))
+        in_reach = skew_join(tastes, listeners, "user_email").where(F.col("lift") * F.col("top") >= F.col("bar"))
+
+        # The n-th title of a shelf has at most 1/n of its demand, which bounds the depth that can clear the bar.
+        depth = F.ceil(F.try_divide(F.col("lift") * F.col("total"), "bar"))
+        wanted = _each_position(in_reach, F.col("first"), F.least("last", F.col("first") + depth))
+        wanted = wanted.select("user_email", "position", "lift", "bar", "titles")
+
+        pull = F.col("lift") * F.col("demand")
         scored = (
-            stack([liked, popular])
+            skew_join(wanted, self.stock.select("position", "song_title", "demand"), "position")
+            .where(pull >= F.col("bar"))
             .groupBy("user_email", "song_title")
-            .agg((F.sum("from_taste") + F.max("share")).alias("score"))
+            .agg(F.max(pull / F.col("titles")).alias("score"))
             .join(self.heard, ["user_email", "song_title"], "left_anti")
         )
         return top_per_group(scored, ["user_email"], [F.desc("score"), "song_title"], self.places)
 
-    def _most_heard_new_titles(self) -> DataFrame:
-        # The chart is searched to twice the depth at a time, until enough of it is new to the listener.
-        depth = F.greatest(F.ceil(F.log2(F.col("rank") / self.places)), F.lit(0)).cast("int")
-        ranked = skew_join(self.heard, self.chart.select("song_title", depth.alias("depth")), "song_title")
-        counts = ranked.groupBy("user_email", "depth").count()
-        by_depth = counts.groupBy("user_email").agg(F.sort_array(F.collect_list(F.struct("depth", "count"))).alias("known"))
-        needed = F.aggregate(
-            "known",
-            F.lit(self.places).cast("long"),
-            lambda last, known: last + F.when(last > self.places * F.pow(2, known["depth"] - 1), known["count"]).otherwise(0),
-        )
-        searched = by_depth.select("user_email", needed.alias("last_rank"))
-        candidates = skew_join(_ranks_up_to(searched), self.chart, "rank")
-        new = candidates.join(self.heard, ["user_email", "song_title"], "left_anti")
-        best = top_per_group(new, ["user_email"], ["rank"], self.places)
-        return best.select("user_email", "place", "song_title", F.col("share").alias("score"))
-
-    def _shelves(self, songs: DataFrame, artists: DataFrame) -> DataFrame:
-        """The shelves of each title in history. A shared title's ``weight`` is split among its artists."""
-        credits = title_credits(songs)
-        titles = credits.groupBy("song_title").agg((1 / F.count("*")).alias("weight")).join(self.chart, "song_title")
-        credits = skew_join(credits, titles, "song_title", profile=songs)
-        credits = skew_join(credits, main_genres(artists), "artist_name", "left", profile=songs)
-        names = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("artist_name", "genre")]
-        placed = credits.withColumn("shelf", F.explode(F.array_compact(F.array(*names))))
-        return placed.groupBy("shelf", "song_title", "share").agg(F.sum("weight").alias("weight"))
-
-    def _tastes(self, shelves: DataFrame) -> DataFrame:
-        picks = skew_join(self.heard, shelves, "song_title").groupBy("user_email", "shelf").agg(F.sum("weight").alias("picks"))
-        strongest = top_per_group(picks, ["user_email"], [F.desc("picks"), "shelf"], _SHELVES_PER_TASTE)
-        affinity = F.col("picks") / (F.col("titles") + _PRIOR_TITLES)
-        return strongest.join(self.listeners, "user_email").select("user_email", "shelf", affinity.alias("affinity"))
-
-    def _stock(self, shelves: DataFrame) -> DataFrame:
-        demand = shelves.withColumn("demand", F.col("weight") * F.col("share"))
-        totals = demand.groupBy("shelf").agg(F.sum("demand").alias("total"))
-        front = top_per_group(demand, ["shelf"], [F.desc("demand"), "song_title"], _TITLES_PER_SHELF)
-        chance = F.col("demand") / F.col("total")
-        return front.join(totals, "shelf").select("shelf", "song_title", "share", chance.alias("chance"))
-
 
 def successes(recommendations: DataFrame, later_plays: DataFrame) -> int:
     """How many recommended titles their listener went on to play."""
@@ -108,8 +71,55 @@ def successes(recommendations: DataFrame, later_plays: DataFrame) -> int:
     return recommendations.join(played, ["user_email", "song_title"], "left_semi").count()
 
 
-def _ranks_up_to(searched: DataFrame, page: int = 10_000) -> DataFrame:
-    """One row per listener and ``rank`` from 1 to ``last_rank``, made a page at a time to keep arrays small."""
-    pages = searched.withColumn("first", F.explode(F.sequence(F.lit(1), "last_rank", F.lit(page))))
-    ranks = F.sequence("first", F.least(F.col("first") + page - 1, "last_rank"))
-    return pages.select("user_email", F.explode(ranks).alias("rank"))
+def _stock(heard: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The heard titles of every shelf. ``position`` runs through all shelves, by falling ``demand`` in each."""
+    titles = materialize(heard.groupBy("song_title").agg(F.count("*").alias("listeners")), "titles")
+    in_catalog = titles.withColumns({"shelf": F.lit(_CATALOG), "weight": F.lit(1.0)})
+    placed = stack([in_catalog, skew_join(_placements(songs, artists), titles, "song_title", profile=songs)])
+    demand = (F.col("weight") * F.col("listeners")).alias("demand")
+    stock = placed.select("shelf", "song_title", "weight", demand)
+    return running_total(stock, ["shelf", F.desc("demand"), "song_title"], F.lit(1), "position")
+
+
+def _placements(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The artist and genre shelves of each title. A shared title's ``weight`` is split among its artists."""
+    credits = title_credits(songs)
+    weights = credits.groupBy("song_title").agg((1 / F.count("*")).alias("weight"))
+    credits = skew_join(credits, weights, "song_title", profile=songs)
+    credits = skew_join(credits, main_genres(artists), "artist_name", "left", profile=songs)
+    shelves = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("artist_name", "genre")]
+    placed = credits.withColumn("shelf", F.explode(F.array_compact(F.array(*shelves))))
+    return placed.groupBy("shelf", "song_title").agg(F.sum("weight").alias("weight"))
+
+
+def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
+    """One row per listener and shelf that they picked from. A title there pulls with ``lift`` times its demand.
+
+    The positions from ``first`` to ``last`` hold the shelf's best new titles, whichever the ``known`` ones
+    are. If those fill a list, each pulls with at least ``assured``; otherwise that is 0.
+    """
+    shelves = stock.groupBy("shelf").agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("end"),
+        F.max("demand").alias("top"),
+        F.sum("demand").alias("total"),
+    )
+    picked = (
+        skew_join(heard, stock.select("song_title", "shelf", "weight"), "song_title")
+        .groupBy("user_email", "shelf")
+        .agg(F.sum("weight").alias("picks"), F.count("*").alias("known"))
+    )
+    picks, list_filled_at = F.col("picks"), F.col("first") + F.col("known") + places - 1
+    trusted_picks = picks * picks / (picks + _PRIOR_PICKS)
+    tastes = skew_join(materialize(picked, "picks"), shelves, "shelf").withColumns(
+        {"lift": trusted_picks / F.col("total"), "last": F.least(list_filled_at, "end")}
+    )
+    with_last_demand = skew_join(tastes, stock.select(F.col("position").alias("last"), "demand"), "last")
+    assured = or_zero(F.when(list_filled_at <= F.col("end"), F.col("lift") * F.col("demand")))
+    return with_last_demand.withColumn("assured", assured).drop("picks", "end", "demand")
+
+
+def _each_position(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    pages = rows.withColumn("page", F.explode(F.sequence(first, last, F.lit(_POSITIONS_PER_PAGE))))
+    page_end = F.least(F.col("page") + _POSITIONS_PER_PAGE - 1, last)
+    return pages.withColumn("position", F.explode(F.sequence("page", page_end)))

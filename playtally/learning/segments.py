@@ -1,17 +1,17 @@
 """Segments of listeners with a similar mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playtally.functions.numbers import or_zero
 from playtally.operators.ranking import first_rows
 from playtally.operators.skew import skew_join
 from playtally.workspace import materialize, materialize_measuring
 
 
-def segments(mix: DataFrame, count: int = 8, max_axes: int = 512) -> DataFrame:
+def segments(mix: DataFrame, count: int = 8, max_axes: int = 4096) -> DataFrame:
     """Per listener of a ``genre_mix``: their ``segment``, and their ``distance`` from its mean mix.
 
     Segments come from k-means, whose centres must be small enough to broadcast. So the ``max_axes`` most
@@ -19,36 +19,53 @@ def segments(mix: DataFrame, count: int = 8, max_axes: int = 512) -> DataFrame:
     over the genres themselves and are exact either way.
     """
     mix = materialize(mix.select("user_email", "genre", "genre_plays", "share"), "genre-mix")
-    members = materialize(_assign(mix, count, max_axes), "segments")
-    placed = mix.join(members, "user_email")
+    largest = first_rows(mix.groupBy("genre").count(), [F.desc("count"), "genre"], max_axes)
+    axes, found = materialize_measuring(largest.select("genre", "place"), "axes", count=F.count("*"))
+    if not found["count"]:
+        return _distances(mix.withColumn("segment", F.lit(0)))
+
+    profiles = materialize(_profiles(mix, axes, found["count"]), "profiles")
+    model = KMeans(k=count, seed=1, maxIter=40, tol=0.002, predictionCol="segment").fit(profiles)
+    return _distances(mix.join(model.transform(profiles).drop("features"), "user_email"))
+
+
+def _profiles(mix: DataFrame, axes: DataFrame, size: int) -> DataFrame:
+    """Each listener's shares as ``features``. The vectors are sparse, since most listeners play few genres."""
+    axis = F.coalesce(F.col("place") - 1, F.pmod(F.hash("genre"), F.lit(size)))
+    return (
+        mix.join(F.broadcast(axes), "genre", "left")
+        .groupBy("user_email", axis.alias("index"))
+        .agg(F.sum("share").alias("value"))
+        .groupBy("user_email")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
+        .select("user_email", _sparse_vector(F.col("entries"), size).alias("features"))
+    )
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    # MLlib has a column function for dense vectors only, but the JSON reader builds either kind; 0 is sparse.
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["value"]}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
-    sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    sums = placed.groupBy("segment", "genre").agg(F.sum("share").alias("total"))
-    means = sums.join(F.broadcast(sizes), "segment").select("segment", "genre", (F.col("total") / F.col("members")).alias("mean"))
-    means = materialize(means, "segment-means")
+
+def _distances(placed: DataFrame) -> DataFrame:
+    """Each listener's distance from the mean mix of their segment."""
     mean, share = F.col("mean"), F.col("share")
-    norms = means.groupBy("segment").agg(F.sum(mean * mean).alias("norm"))
+    sums = materialize(placed.groupBy("segment", "genre").agg(F.sum(share).alias("total")), "segment-sums")
+
+    # A listener's shares add up to 1, so those of a segment add up to its members.
+    members = F.round(F.sum("total"))
+    norm = F.sum(F.col("total") ** 2) / members**2
+    one_row_per_segment = sums.groupBy("segment").agg(members.alias("members"), norm.alias("norm"))
+    means = sums.join(F.broadcast(one_row_per_segment), "segment").select(
+        "segment", "genre", "norm", (F.col("total") / F.col("members")).alias("mean")
+    )
 
     # |p - m|^2 = |m|^2 + the sum of p (p - 2m), which needs only the genres that the listener plays.
-    own = (
+    squared = F.max("norm") + F.sum(share * (share - 2 * mean))
+    return (
         skew_join(placed, means, ["segment", "genre"])
         .groupBy("user_email", "genre_plays", "segment")
-        .agg(F.sum(share * (share - 2 * mean)).alias("own"))
+        .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
     )
-    distance = F.sqrt(F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)))
-    return own.join(F.broadcast(norms), "segment").select("user_email", "genre_plays", "segment", distance.alias("distance"))
-
-
-def _assign(mix: DataFrame, count: int, max_axes: int) -> DataFrame:
-    largest = first_rows(mix.groupBy("genre").count(), [F.desc("count"), "genre"], max_axes)
-    axes, found = materialize_measuring(largest.select("genre", "place"), "axes", count=F.count("*"))
-    if not found["count"]:
-        return mix.select("user_email", F.lit(0).alias("segment"))
-
-    axis = F.coalesce(F.col("place") - 1, F.pmod(F.hash("genre"), F.lit(found["count"])))
-    coordinates = mix.join(F.broadcast(axes), "genre", "left").groupBy("user_email", axis.alias("axis")).agg(F.sum("share").alias("share"))
-    sparse = coordinates.groupBy("user_email").agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(found["count"] - 1)), lambda index: or_zero(F.try_element_at("shares", index)))
-    profiles = materialize(sparse, "profiles").select("user_email", array_to_vector(dense).alias("features"))
-    model = KMeans(k=count, seed=1, maxIter=40, tol=0.002, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).select("user_email", "segment")

@@ -1,24 +1,37 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
+In each pass every node chooses the first node it can see under a new hash order, and nodes with the same
+choice merge. That shrinks the graph by a constant factor, so a chain of any length ends in logarithmically
+many, ever cheaper passes. A node sees not just its neighbours but all that it reaches within a task's
+chunk of edges, which saves the many passes at the end in which the graph is already small.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import skew_join
 from playtally.workspace import materialize, materialize_measuring
 
+Batches = Iterator[pa.RecordBatch]
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+
+def with_component(nodes: DataFrame, node: str, edges: DataFrame, batches_per_chunk: int = 20) -> DataFrame:
     """Add ``component``: one arbitrary node that stands for all that reach each other.
 
-    ``edges`` has two non-null columns of nodes; direction, repeats and loops do not matter. Each pass
-    merges the nodes that choose the same neighbour under a new hash order, which shrinks the graph by a
-    constant factor. So a chain of any length ends in logarithmically many, ever cheaper passes.
+    ``edges`` has two non-null columns of nodes; direction, repeats and loops do not matter. A task holds
+    at most ``batches_per_chunk`` Arrow batches of edges at a time, and a hub's edges are spread like any others.
     """
     choices = []
-    links, size = _both_ways(edges.toDF("node", "neighbour"))
+    links, size = _simplified(edges)
     while size:
-        choices.append(_choose(links, seed=len(choices)))
-        links, size = _both_ways(_contract(links, choices[-1]))
+        choices.append(materialize(_choose(links, len(choices), batches_per_chunk), "choices"))
+        links, size = _simplified(_contract(links, choices[-1]))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not choices:
@@ -29,25 +42,49 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return materialize(_follow(labelled, components), "components")
 
 
-def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
-    forth = F.struct("node", "neighbour")
-    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forth, back))).distinct()
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once, as ``node`` < ``neighbour``, and the number of edges."""
+    ordered = edges.select(F.least(*edges.columns).alias("node"), F.greatest(*edges.columns).alias("neighbour"))
+    links = ordered.where(F.col("node") != F.col("neighbour")).distinct()
     links, measured = materialize_measuring(links, "links", size=F.count("*"))
     return links, measured["size"]
 
 
-def _choose(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-    first = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
-    return candidates.groupBy("node").agg(first.alias("component"))
+def _choose(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    ranked = links.select("*", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in links.columns))
+    node_type = links.schema["node"].dataType.simpleString()
+    seen = ranked.mapInArrow(_first_in_reach(batches_per_chunk), f"first {node_type}, rank bigint, node {node_type}")
+    return seen.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
+
+
+def _first_in_reach(batches_per_chunk: int) -> Callable[[Batches], Batches]:
+    """The task that gives each node of a chunk of edges the lowest-ranked node that those edges connect it to."""
+
+    def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+        lowest = np.arange(size)
+        while (lowest[one] != lowest[other]).any():
+            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return lowest
+
+    def task(batches: Batches) -> Batches:
+        ends = ("node", "neighbour")
+        while chunk := list(islice(batches, batches_per_chunk)):
+            edges = pa.Table.from_batches(chunk)
+            mentions = pa.concat_tables(pa.table({"node": edges[end], "rank": edges[f"{end}_rank"]}) for end in ends)
+            nodes = mentions.group_by(["node", "rank"], use_threads=False).aggregate([]).sort_by("rank")
+            one, other = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ends)
+            firsts = nodes.take(lowest_connected(one, other, len(nodes))).rename_columns(["first", "rank"])
+            yield from firsts.append_column("node", nodes["node"]).to_batches()
+
+    return task
 
 
 def _contract(links: DataFrame, choice: DataFrame) -> DataFrame:
-    one_way = links.where(F.col("node") < F.col("neighbour"))
-    half = skew_join(one_way, choice.toDF("node", "first"), "node")
-    whole = skew_join(half, choice.toDF("neighbour", "second"), "neighbour", profile=one_way)
-    return whole.select(F.col("first").alias("node"), F.col("second").alias("neighbour"))
+    half = skew_join(links, choice.toDF("node", "first"), "node")
+    whole = skew_join(half, choice.toDF("neighbour", "second"), "neighbour", profile=links)
+    return whole.select("first", "second")
 
 
 def _follow(labelled: DataFrame, later: DataFrame) -> DataFrame:

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import skew_join
+from playtally.sizes import broadcast_limit, estimated_bytes
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``others``. Here null equals null."""
-    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys]
-    return rows.alias("rows").join(others.alias("others"), same_key, "left_anti")
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The rows whose key, by default the whole row, is not in ``others``. Here null equals null."""
+    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys or rows.columns]
+    rows, others = rows.alias("rows"), others.alias("others")
+    if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) < estimated_bytes(others):
+        # An anti join cannot broadcast its left side, so a few rows would have all the others shuffled.
+        others = others.join(F.broadcast(rows), same_key, "left_semi")
+    return rows.join(others, same_key, "left_anti")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

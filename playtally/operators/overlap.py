@@ -39,8 +39,10 @@ def set_overlaps(
 
     sets = _numbered_sets(flagged, min_shared, elements_per_shard)
     ordinary = flagged.where(F.isnull("flag")).drop("flag")
-    chunks = spread.where(F.col("spread") > 1).select("element", F.ceil(F.col("spread") / sets_per_chunk).alias("chunks"))
-    entries = skew_join(skew_join(ordinary, sets, "owner", profile=members), chunks, "element", profile=members)
+    chunks = F.ceil(F.col("spread") / sets_per_chunk).alias("chunks")
+    shared_elements = spread.where(F.col("spread") > 1).select("element", chunks)
+    entries = skew_join(ordinary, sets, "owner", profile=members)
+    entries = skew_join(entries, shared_elements, "element", profile=members)
     entries = materialize(entries.select("element", "chunks", "id", "shards"), "entries")
 
     pairs = materialize(_count_shared(_stripes(entries), min_shared), "overlaps")
@@ -76,7 +78,8 @@ def _stripes(entries: DataFrame) -> DataFrame:
 
 def _count_shared(stripes: DataFrame, min_shared: int) -> DataFrame:
     in_place = stripes.repartition(shuffle_partitions(stripes.sparkSession), "id_a", "shard")
-    counted = in_place.select("id_a", "shard", F.explode("others").alias("id_b")).groupBy("id_a", "shard", "id_b").count()
+    met = in_place.select("id_a", "shard", F.explode("others").alias("id_b"))
+    counted = met.groupBy("id_a", "shard", "id_b").count()
     both_flagged = F.bit_count(F.col("id_a").bitwiseAND(F.col("id_b")).bitwiseAND(2**_FLAG_BITS - 1))
     return (
         counted.where(F.isnotnull("shard") | (F.col("count") + both_flagged >= min_shared))

@@ -70,7 +70,8 @@ def _links(edges: DataFrame, numbered: DataFrame, damping: float) -> DataFrame:
     relays = with_ids(numbered.where(F.col("relays") > 1).select("id", each_relay), "number")
     relay_id = -1 - F.col("number")
 
-    follows = named.join(relays, ["id", "relay"], "left").select(F.coalesce(relay_id, "id"), "target", "chance", F.lit(0))
+    relayed = named.join(relays, ["id", "relay"], "left")
+    follows = relayed.select(F.coalesce(relay_id, "id"), "target", "chance", F.lit(0))
     passes = relays.select("id", relay_id, F.lit(1.0), F.lit(0))
     starts = numbered.select("id", "id", F.lit(0.0), F.lit(1))
     return stack(part.toDF("id", "target", "chance", "starts") for part in (follows, passes, starts))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
+from playtally.sizes import broadcast_limit, estimated_bytes, input_bytes
 from playtally.workspace import materialize, materialize_measuring
 
 # A lookup that reads up to this many times the broadcast limit may well come out below the limit.
@@ -40,13 +41,14 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     profile = facts if profile is None else profile
 
-    limit = _broadcast_limit(lookup.sparkSession)
-    if input_bytes(profile) + input_bytes(lookup) <= limit / 4 or _estimated_bytes(lookup) <= limit:
+    limit, lookup_input = broadcast_limit(lookup.sparkSession), input_bytes(lookup)
+    too_small_to_matter = input_bytes(profile) + lookup_input <= limit / 4
+    if too_small_to_matter or estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
-    if input_bytes(lookup) <= _MAY_SHRINK_BY * limit:
+    if lookup_input <= _MAY_SHRINK_BY * limit:
         # Spark takes a join to be as large as the product of its inputs; a written table has its true size.
         lookup = materialize(lookup, "lookup")
-        if _estimated_bytes(lookup) <= limit:
+        if estimated_bytes(lookup) <= limit:
             return facts.join(lookup, keys, how)
     return _salted_join(facts, lookup, keys, how, profile)
 
@@ -82,17 +84,3 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("count") / F.max("count").over(Window.partitionBy())
     salted = total_and_largest.select("_key_hash", F.ceil(share * halves).cast("int").alias("_salts"))
     return salted.where(F.col("_key_hash").isNotNull() & (F.col("_salts") > 1))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a DataFrame scans, from metadata alone."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_date
+from playtally.functions.predicates import all_present
 from playtally.operators.stacking import stack
 from playtally.reports.catalog import with_duration
 from playtally.session import side_by_side
-from playtally.sinks.table_set import Table, TableSet
+from playtally.sinks.table_set import Table, TableSet, Version
 from playtally.sources.tables import table_schema
-from playtally.workspace import materialize, materialize_measuring
+from playtally.workspace import materialize, scratch_scope
 
 DAILY_TOTALS = Table(
     "daily_listening",
@@ -37,24 +38,16 @@ def apply_delivery(tables: TableSet, name: str, plays: DataFrame) -> bool:
 
     Plays without a ``played_at`` belong to no day and go to ``UNDATED_PLAYS``.
     """
-    with tables.transaction() as version:
+    with scratch_scope(tables.spark), tables.transaction() as version:
         if not version.claim(name):
             return False
-        days = F.collect_set(F.col("play_date").cast("string"))
-        undated = F.count_if(F.isnull("play_date"))
-        titles, found = materialize_measuring(_title_totals(plays), "delivery", days=days, undated=undated)
-        titles = _mark_new_titles(titles.where(F.isnotnull("play_date")), version.read(COUNTED_TITLES, found["days"]))
-        titles = materialize(titles, "delivery-titles")
-
-        new_titles = titles.where(F.col("unique_songs") == 1).select(*_TITLE_KEY)
-        totals = _added_up(version.read(DAILY_TOTALS, found["days"]), titles)
-        writes = [
-            partial(version.replace, DAILY_TOTALS, totals),
-            partial(version.append, COUNTED_TITLES, new_titles),
-        ]
-        if found["undated"]:
-            writes.append(partial(version.append, UNDATED_PLAYS, plays.where(F.isnull("played_at"))))
-        side_by_side(*writes)
+        days = {day for (day,) in plays.select(utc_date("played_at").cast("string")).distinct().collect()}
+        steps = []
+        if None in days:
+            steps.append(partial(version.append, UNDATED_PLAYS, plays.where(F.isnull("played_at"))))
+        if days := days - {None}:
+            steps.append(partial(_merge_days, version, plays.where(all_present("played_at")), days))
+        side_by_side(*steps)
     return True
 
 
@@ -69,19 +62,31 @@ def daily_listening(tables: TableSet) -> DataFrame:
     )
 
 
-def _title_totals(plays: DataFrame) -> DataFrame:
-    dated = with_duration(plays).withColumn("play_date", utc_date("played_at"))
-    return dated.groupBy(*_TITLE_KEY).agg(
-        F.count("*").alias("total_plays"),
-        F.sum("duration").alias("duration_sum"),
-        F.count("duration").alias("duration_count"),
+def _merge_days(version: Version, plays: DataFrame, days: set[str]) -> None:
+    titles = materialize(_title_totals(plays, version.read(COUNTED_TITLES, days)), "delivery")
+    new_titles = titles.where(F.col("unique_songs") == 1).select(*_TITLE_KEY)
+    totals = _added_up(version.read(DAILY_TOTALS, days), titles)
+    side_by_side(
+        partial(version.replace_partitions, DAILY_TOTALS, DAILY_TOTALS.gathered(totals)),
+        partial(version.append, COUNTED_TITLES, COUNTED_TITLES.gathered(new_titles)),
     )
 
 
-def _mark_new_titles(titles: DataFrame, counted: DataFrame) -> DataFrame:
-    same_title = [titles[name].eqNullSafe(counted[name]) for name in _TITLE_KEY]
-    is_new = titles["song_title"].isNotNull() & counted["song_title"].isNull()
-    return titles.join(counted, same_title, "left").select(titles["*"], is_new.cast("long").alias("unique_songs"))
+def _title_totals(plays: DataFrame, counted: DataFrame) -> DataFrame:
+    """The delivered plays per day, listener and title. ``unique_songs`` is 1 for a title not yet counted."""
+    delivered = with_duration(plays).withColumn("play_date", utc_date("played_at"))
+    is_new = F.isnotnull("song_title") & (F.count("played_at") == F.count("*"))
+    return (
+        delivered.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*_TITLE_KEY)
+        .agg(
+            F.count("played_at").alias("total_plays"),
+            is_new.cast("long").alias("unique_songs"),
+            F.sum("duration").alias("duration_sum"),
+            F.count("duration").alias("duration_count"),
+        )
+        .where(F.col("total_plays") > 0)
+    )
 
 
 def _added_up(stored: DataFrame, titles: DataFrame) -> DataFrame:

@@ -1,53 +1,40 @@
-"""Landing delivered feed files as all-text tables, with unreadable lines in a quarantine."""
+"""Ingestion as a scheduled step: land the files that are new, and hand the landed records to a refresh."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.session import concurrently
-from playtally.sinks.table_set import Table, TableSet, Version
-from playtally.sources.feeds import BAD, FEEDS, good_records, parse_lines
+from playtally.sinks.table_set import Version
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import table_schema
-from playtally.workspace import cached
+from playtally.sources.tables import file_stream_reader
+from playtally.streaming.feeds import FEED_TABLES, ORIGIN, QUARANTINE, FeedIngest
 
 
-def feed_table(feed: str) -> Table:
-    """A feed's good records, each with the file it came in."""
-    return Table(feed, f"{table_schema(feed)}, file_name string")
+def land_feeds(spark: SparkSession, inbox: Inbox, folder: str) -> Version:
+    """Add the inbox's new files to the tables in ``folder`` and return those tables.
 
-
-def quarantine_table(feed: str) -> Table:
-    """A feed's unreadable lines, unchanged, each with the file it came in."""
-    return Table(f"{feed}_quarantine", "bad_line string, file_name string")
-
-
-def land_feeds(inbox: Inbox, tables: TableSet, feeds: Iterable[str] = FEEDS) -> None:
-    """Build each feed's table and quarantine from all of its files, and publish them together.
-
-    The tables mirror the inbox, so running again on the same files adds no rows.
+    Files that an earlier run landed are not read again, so a run costs what was delivered since the last.
     """
+    job = FeedIngest(inbox.stream(file_stream_reader(spark)), folder)
+    job.catch_up()
+    return job.tables.latest()
 
-    def land(feed: str) -> None:
-        with cached(parse_lines(inbox.read(tables.spark, feed), feed)) as parsed:
-            bad = parsed.where(F.col("status") == BAD).select(F.col("raw_line").alias("bad_line"), "file_name")
-            version.replace(feed_table(feed), good_records(parsed, feed, "file_name"))
-            version.replace(quarantine_table(feed), bad)
 
-    with tables.transaction() as version:
-        concurrently(land, feeds)
+def landed_records(landed: Version, feed: str) -> DataFrame:
+    """A feed's good records, with the columns of its source table."""
+    return landed.read(FEED_TABLES[feed]).drop(*ORIGIN)
 
 
-def landed_lines(version: Version, feed: str) -> DataFrame:
-    """A feed's table and quarantine together. ``bad_line`` is null for a good record."""
-    records, quarantine = version.read(feed_table(feed)), version.read(quarantine_table(feed))
-    return records.unionByName(quarantine, allowMissingColumns=True).drop("file_name")
+def landed_lines(landed: Version, feed: str) -> DataFrame:
+    """A feed's records and its quarantined lines together. ``bad_line`` is null for a good record."""
+    quarantined = landed.read(QUARANTINE).where(F.col("feed") == feed).drop(*ORIGIN)
+    return landed_records(landed, feed).unionByName(quarantined, allowMissingColumns=True)
 
 
-def with_landed_records(sources: Mapping[str, DataFrame], version: Version) -> dict[str, DataFrame]:
+def with_landed_records(sources: Mapping[str, DataFrame], landed: Version) -> dict[str, DataFrame]:
     """The source tables with the landed records of their feeds added. The stored sources do not change."""
     return {
-        name: rows.unionByName(version.read(feed_table(name)).drop("file_name")) if name in FEEDS else rows
+        name: rows.unionByName(landed_records(landed, name)) if name in FEED_TABLES else rows
         for name, rows in sources.items()
     }

@@ -16,16 +16,15 @@ from playtally.functions.dates import instant, utc_month
 from playtally.operators.stacking import stack
 from playtally.plans.daily_listening import apply_delivery, daily_listening
 from playtally.plans.ingestion import land_feeds, landed_lines, with_landed_records
-from playtally.plans.play_facts import play_facts, write_play_facts
+from playtally.plans.play_facts import PLAY_FACTS, play_facts, write_play_facts
 from playtally.plans.recovery import restart_drill
 from playtally.plans.refresh import COMMITTED, Refresh, refresh
 from playtally.reports.definitions import REPORT_SOURCES
 from playtally.reports.saving import save_reports
-from playtally.session import concurrently
 from playtally.sinks.table_set import TableSet, Version
 from playtally.sources.feeds import FEEDS
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import read_table, read_tables, scan
+from playtally.sources.tables import PLAYS_AND_CATALOG, read_table, read_tables, scan
 from playtally.summaries.changes import account_for_rows
 from playtally.summaries.database import DatabaseTarget, embedded_database
 from playtally.summaries.snapshots import (
@@ -150,8 +149,9 @@ def ingest_albums(spark: SparkSession, source: str) -> DataFrame:
 
 def genre_play_table(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write the join of plays, songs and artists as a table split by month, and return it."""
-    facts = play_facts(**read_tables(spark, source, "user_replays", "songs", "artists"))
-    return write_play_facts(facts, folder or new_folder(spark, "facts"))
+    tables = TableSet(spark, folder or new_folder(spark, "facts"))
+    write_play_facts(play_facts(**read_tables(spark, source, *PLAYS_AND_CATALOG)), tables)
+    return tables.read(PLAY_FACTS)
 
 
 def incremental_daily_listening(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
@@ -172,12 +172,9 @@ def incremental_daily_listening(spark: SparkSession, source: str, folder: str |
 
 
 def _land_archive(spark: SparkSession, source: str, feeds: Sequence[str]) -> Version:
-    archive = scan(spark, source, "feed_lines")
     inbox = Inbox(scratch_folder(spark, "inbox"), line_end="\n")
-    concurrently(lambda feed: inbox.deliver(archive, feed), feeds)
-    tables = TableSet(spark, new_folder(spark, "landed"))
-    land_feeds(inbox, tables, feeds)
-    return tables.latest()
+    inbox.deliver(scan(spark, source, "feed_lines").where(F.col("feed").isin(*feeds)))
+    return land_feeds(spark, inbox, new_folder(spark, "landed"))
 
 
 def _sources_with_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:

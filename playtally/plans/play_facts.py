@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame
 
 from playtally.functions.dates import utc_month
 from playtally.reports.catalog import artist_songs, genre_plays
+from playtally.sinks.table_set import Table, TableSet
 
-TABLE_NAME = "genre_plays"
+PLAY_FACTS = Table(
+    "genre_plays",
+    "user_email string, song_title string, artist_name string, album_name string, genre string, "
+    "duration double, song_popularity double, artist_popularity double, played_at timestamp, play_month date",
+    split_by="play_month",
+)
 
 
 def play_facts(user_replays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per play, songs row of its title and artists row of that song, with numbers cleaned."""
     joined = genre_plays(user_replays, artist_songs(artists, songs), "user_email", "duration", "played_at")
-    names = ("user_email", "song_title", "artist_name", "album_name", "genre")
-    numbers = ("duration", "song_popularity", "artist_popularity")
-    return joined.select(*names, *numbers, "played_at", utc_month("played_at").alias("play_month"))
+    return joined.withColumn("play_month", utc_month("played_at"))
 
 
-def write_play_facts(facts: DataFrame, folder: str) -> DataFrame:
-    """Write the facts to ``folder/genre_plays`` by month, in place of earlier ones, and read them back.
+def write_play_facts(facts: DataFrame, tables: TableSet) -> None:
+    """Store the facts in place of earlier ones. ``tables.read(PLAY_FACTS, ["2024-02-01"])`` reads one month.
 
     There is no shuffle by month: a month is far more than one task should write, and as months are few,
     each task adds only a few files.
     """
-    path = f"{folder}/{TABLE_NAME}"
-    writer = facts.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="play_month")
-    return facts.sparkSession.read.schema(facts.schema).parquet(path)
+    with tables.transaction() as version:
+        version.replace(PLAY_FACTS, facts)

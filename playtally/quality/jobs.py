@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtally.operators.stacking import stack
 from playtally.quality.joins import ambiguous_titles, orphan_pairs, play_reconciliation, unmatched_names
 from playtally.quality.sources import cleaning_audit, column_profile, key_collisions
 from playtally.reports.definitions import REPORT_SOURCES
-from playtally.sources.feeds import FEEDS, good_records, parse_lines
+from playtally.sources.feeds import FEEDS, good_records
 from playtally.sources.tables import TEXT_COLUMNS, read_tables, scan
 from playtally.summaries.batches import compute_batches
 from playtally.summaries.changes import preview_changes
@@ -71,7 +70,7 @@ def summary_change_preview(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _with_feed_records(sources: Mapping[str, DataFrame], feed_lines: DataFrame) -> dict[str, DataFrame]:
-    def records(feed: str) -> DataFrame:
-        return good_records(parse_lines(feed_lines.where(F.col("feed") == feed), feed), feed)
-
-    return {name: rows.unionByName(records(name)) if name in FEEDS else rows for name, rows in sources.items()}
+    return {
+        name: rows.unionByName(good_records(feed_lines, name)) if name in FEEDS else rows
+        for name, rows in sources.items()
+    }

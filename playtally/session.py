@@ -4,6 +4,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,8 +55,11 @@ def concurrently(step: Callable[[Item], Result], items: Iterable[Item]) -> dict[
     ended, so no write is still under way when the caller sees it.
     """
     spark = SparkSession.active()
+    futures = {}
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(step), item) for item in items}
+        for item in items:
+            # Each thread gets its own copy of the caller's job properties and context variables.
+            futures[item] = pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
     return {item: future.result() for item, future in futures.items()}
 
 

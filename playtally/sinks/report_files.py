@@ -1,34 +1,36 @@
 """Saving reports as CSV for people and tools outside Spark."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playtally import files
+from playtally.manifests import Manifest
 
 log = logging.getLogger(__name__)
 
-ROW_COUNT_FILE = "_row_count.json"
 
+class Export(NamedTuple):
+    """The folder that holds an export's CSV files, and the number of rows in them."""
 
-def export_report(report: DataFrame, folder: str, name: str) -> int:
-    """Save a report as CSV files with a header in ``folder/name``, in place of its previous export.
+    path: str
+    row_count: int
 
-    Files are written in parallel; read in name order they keep the report's order. The row count is
-    taken during the write, recorded beside the files and in the log, and returned.
+
+def export_report(report: DataFrame, folder: str, name: str) -> Export:
+    """Save a report as CSV files with a header under ``folder/name``, in place of its previous export.
+
+    Files are written in parallel; read in name order they keep the report's order. Once all are there,
+    a manifest names their folder and records the row count, so a failed export leaves the previous one.
     """
-    path = f"{folder}/{name}"
-    written = Observation()
-    report.observe(written, F.count("*").alias("rows")).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    previous = Manifest.newest(report.sparkSession, f"{folder}/{name}")
+    written, counted = previous.new_folder_name("csv"), Observation()
+    path = f"{previous.root}/{written}"
+    report.observe(counted, F.count("*").alias("rows")).write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    rows = written.get["rows"]
-    files.create_json(report.sparkSession, f"{path}/{ROW_COUNT_FILE}", {"report": name, "rows": rows})
+    rows = counted.get["rows"]
+    previous.publish_next({"report": name, "folder": written, "rows": rows})
     log.info("report %s: %d rows saved in %s", name, rows, path)
-    return rows
+    return Export(path, rows)

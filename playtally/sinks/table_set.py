@@ -1,14 +1,10 @@
 """Parquet tables that change together or not at all.
 
-Spark commits each write on its own, so a job that changes several tables follows one convention: it
-writes to new folders, and last of all adds a numbered manifest that names the folders of every table.
-Readers go by the newest manifest. Whatever a failed run left behind is in no manifest and is never read.
-
-A set has one writer at a time. Nothing is overwritten or deleted, so a running query keeps its data.
+Spark commits each write on its own. So the tables of a set share one manifest, which names the folders
+of every table and is published after the last write.
 """
 
-import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,83 +12,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import files
+from playtally.manifests import Manifest
 
 _WHOLE_TABLE = ""
-_PARTITION_PREFIX = "part="
+_PART = "part"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema, and optionally a non-null date column that it is split by."""
+    """A table's name and DDL schema, and optionally a date column that it is split by."""
 
     name: str
     schema: str
     split_by: str | None = None
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows of a split table, shuffled so that a small partition gets one file and a large one many."""
+        return rows.hint("rebalance", self.split_by)
+
 
 class Version:
     """The tables of a set as one manifest names them, plus any changes not yet published."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, manifest: dict):
-        self.spark = spark
-        self.root = root
-        self.number = number
-        self.folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
-        self.progress: dict[str, int] = manifest.get("progress", {})
-        self.changed = False
+    def __init__(self, manifest: Manifest):
+        self._manifest = manifest
+        self._folders: dict[str, dict[str, list[str]]] = manifest.content.get("folders", {})
+        self._changed = False
+        self.number = manifest.number
+        self.progress: dict[str, int] = manifest.content.get("progress", {})
 
     def has(self, table: Table) -> bool:
         """Tell whether the table exists."""
-        return table.name in self.folders
+        return table.name in self._folders
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions. An absent table reads as empty."""
-        stored = self.folders.get(table.name, {})
+        """The table's rows, or those of some partitions, named by ISO date. An absent table reads as empty."""
+        stored = self._folders.get(table.name, {})
         wanted = stored if partitions is None else partitions
-        paths = [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, ())]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        paths = [self._path(folder) for partition in wanted for folder in stored.get(partition, ())]
+        return self._manifest.spark.read.schema(table.schema).parquet(*paths)
 
     def write_count(self, table: Table) -> int:
         """How many separate writes make up a table that is not split."""
-        return len(self.folders.get(table.name, {}).get(_WHOLE_TABLE, ()))
+        return len(self._folders.get(table.name, {}).get(_WHOLE_TABLE, ()))
 
     def claim(self, source: str, number: int = 0) -> bool:
         """Record that this version includes a source's numbered delivery; false if it already did."""
         if source in self.progress and self.progress[source] >= number:
             return False
         self.progress[source] = number
-        self.changed = True
+        self._changed = True
         return True
 
     def create(self, table: Table) -> None:
         """Create the table empty, unless it exists."""
         if not self.has(table):
-            self.folders[table.name] = {}
-            self.changed = True
+            self._partitions_to_change(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
+        partitions = self._partitions_to_change(table)
         for partition, folder in self._write(table, rows).items():
-            self.folders[table.name].setdefault(partition, []).append(folder)
+            partitions.setdefault(partition, []).append(folder)
+
+    def append_routed(self, tables: Iterable[Table], rows: DataFrame) -> None:
+        """Add each row to the unsplit table that its ``table`` column names, all in one pass."""
+        written = self._write_parts("routed", rows.withColumnRenamed("table", _PART))
+        for table in tables:
+            partitions = self._partitions_to_change(table)
+            if table.name in written:
+                partitions.setdefault(_WHOLE_TABLE, []).append(written[table.name])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows. Of a split table, only the partitions that ``rows`` holds."""
+        """Replace all of the table's rows."""
+        self._folders[table.name] = {partition: [folder] for partition, folder in self._write(table, rows).items()}
+        self._changed = True
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace those partitions of a split table that ``rows`` holds, and leave the others."""
+        partitions = self._partitions_to_change(table)
         for partition, folder in self._write(table, rows).items():
-            self.folders[table.name][partition] = [folder]
+            partitions[partition] = [folder]
+
+    def publish(self) -> None:
+        """Let readers see the changes, if there are any."""
+        if self._changed:
+            self._manifest.publish_next({"folders": self._folders, "progress": self.progress})
+
+    def _partitions_to_change(self, table: Table) -> dict[str, list[str]]:
+        self._changed = True
+        return self._folders.setdefault(table.name, {})
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        self.create(table)
-        self.changed = True
-        folder = f"{table.name}/{self.number + 1:010d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        if table.split_by is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        split = rows.withColumn("part", F.col(table.split_by)).hint("rebalance", "part")
-        split.write.partitionBy("part").parquet(path)
-        names = [name for name in files.list_names(self.spark, path) if name.startswith(_PARTITION_PREFIX)]
-        return {name.removeprefix(_PARTITION_PREFIX): f"{folder}/{name}" for name in names}
+        if table.split_by:
+            return self._write_parts(table.name, rows.withColumn(_PART, F.col(table.split_by)))
+        folder = self._manifest.new_folder_name(table.name)
+        rows.write.parquet(self._path(folder))
+        return {_WHOLE_TABLE: folder}
+
+    def _write_parts(self, label: str, rows: DataFrame) -> dict[str, str]:
+        folder = self._manifest.new_folder_name(label)
+        rows.write.partitionBy(_PART).parquet(self._path(folder))
+        names = files.list_names(self._manifest.spark, self._path(folder))
+        prefix = f"{_PART}="
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+
+    def _path(self, folder: str) -> str:
+        return f"{self._manifest.root}/{folder}"
 
 
 class TableSet:
@@ -104,37 +130,15 @@ class TableSet:
 
     def latest(self) -> Version:
         """The newest published version. Read several tables from one version to see them consistent."""
-        number = files.count_names(self.spark, f"{self.root}/_manifests", "*.json")
-        manifest = files.read_json(self.spark, self._manifest_path(number)) if number else {}
-        return Version(self.spark, self.root, number, manifest)
+        return Version(Manifest.newest(self.spark, self.root))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's published rows."""
-        return self.latest().read(table)
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's published rows, or those of some partitions."""
+        return self.latest().read(table, partitions)
 
     @contextmanager
     def transaction(self) -> Iterator[Version]:
         """Publish all changes made to the yielded version, or none if the block raises."""
         version = self.latest()
         yield version
-        if version.changed:
-            manifest = {"folders": version.folders, "progress": version.progress}
-            files.create_json(self.spark, self._manifest_path(version.number + 1), manifest)
-
-    def unused_folders(self) -> list[str]:
-        """The superseded and abandoned folders, for a retention policy to remove once readers are done.
-
-        Folders of a later number than the newest manifest may belong to a running job and are left out.
-        """
-        version = self.latest()
-        unused = []
-        for name, partitions in version.folders.items():
-            used = {folder.split("/")[1] for folders in partitions.values() for folder in folders}
-            path = f"{self.root}/{name}"
-            written = files.list_names(self.spark, path) if files.exists(self.spark, path) else []
-            settled = [write for write in written if int(write.partition("-")[0]) <= version.number]
-            unused += [f"{path}/{write}" for write in settled if write not in used]
-        return unused
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/_manifests/{number:010d}.json"
+        version.publish()

@@ -5,9 +5,12 @@ lines that belong in the quarantine, such as an unclosed quote or text after a J
 leaves a bad line exactly as it came.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.predicates import any_of
 from playtally.sources.tables import TEXT_COLUMNS, table_schema
 
 JSON_FEEDS = ("users", "artists", "playlists")
@@ -24,52 +27,76 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",](?:[^",]++|"[^",]*+")*+|)'
 
 
-def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Add each ``raw_line``'s ``status`` and the feed's fields, which are null unless the line is good.
+def parse_lines(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Add the ``status`` of each ``raw_line`` and the fields of its ``feed``, parsing every line once.
 
-    Blank lines and CSV headers are skipped. Values stay text and are neither trimmed nor checked.
+    Blank lines and CSV headers are skipped, and every line of a feed outside ``feeds`` is bad. Fields are
+    null unless the line is good. Values stay text and are neither trimmed nor checked.
     """
-    line, fields = F.col("raw_line"), TEXT_COLUMNS[feed]
-    skipped = F.trim(line) == ""
-    if feed in CSV_FEEDS:
-        skipped |= line == ",".join(fields)
-        parsed = _with_csv_record(lines, feed)
-    else:
-        parsed = _with_json_record(lines, feed)
-    status = F.when(skipped, SKIPPED).when(F.isnull("record"), BAD).otherwise(GOOD)
-    values = [F.when(~skipped, F.col("record")[field]).alias(field) for field in fields]
-    return parsed.select(*lines.columns, status.alias("status"), *values)
+    feed, line = F.col("feed"), F.col("raw_line")
+    is_header = any_of((feed == name) & (line == ",".join(TEXT_COLUMNS[name])) for name in CSV_FEEDS)
+    skipped = feed.isin(*feeds) & ((F.trim(line) == "") | is_header)
+    records = {f"_{name}": F.when((feed == name) & ~skipped, _record(line, name)) for name in feeds}
+
+    is_record = any_of(F.isnotnull(record) for record in records)
+    status = F.when(skipped, SKIPPED).when(is_record, GOOD).otherwise(BAD)
+    fields = [
+        F.coalesce(*(F.col(f"_{name}")[field] for name in feeds if field in TEXT_COLUMNS[name])).alias(field)
+        for field in field_names(feeds)
+    ]
+    return lines.withColumns(records).select(*lines.columns, status.alias("status"), *fields)
+
+
+def field_names(feeds: Sequence[str] = FEEDS) -> list[str]:
+    """The fields of several feeds, each once."""
+    return list(dict.fromkeys(field for feed in feeds for field in TEXT_COLUMNS[feed]))
+
+
+def good_records(lines: DataFrame, feed: str) -> DataFrame:
+    """The good lines of one feed as rows of its table."""
+    parsed = parse_lines(lines.where(F.col("feed") == feed), [feed])
+    return parsed.where(F.col("status") == GOOD).select(*TEXT_COLUMNS[feed])
 
 
-def good_records(parsed: DataFrame, feed: str, *carried: str) -> DataFrame:
-    """The good lines of ``parse_lines`` as rows of the feed's table, with any carried columns."""
-    return parsed.where(F.col("status") == GOOD).select(*TEXT_COLUMNS[feed], *carried)
+def _record(line: Column, feed: str) -> Column:
+    """The line as a struct of the feed's fields, or null if it is unreadable."""
+    return _csv_record(line, feed) if feed in CSV_FEEDS else _json_record(line, feed)
 
 
-def _with_json_record(lines: DataFrame, feed: str) -> DataFrame:
+def _json_record(line: Column, feed: str) -> Column:
     fields = TEXT_COLUMNS[feed]
 
     # The parser would respell a bare 12345678.5 as 1.23456785E7, which cleans to another number.
     bare_number = rf'([{{,]\s*+"(?:{"|".join(fields)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    line = F.regexp_replace("raw_line", bare_number, '$1"$2"')
+    with_quoted_numbers = F.regexp_replace(line, bare_number, '$1"$2"')
 
     # The parser stops after the first value. So the line is put in a list ahead of an end marker, which
     # comes second only if the line is exactly one value. No line can hold its own hash and fake it.
-    marker = F.xxhash64("raw_line").cast("string")
-    listed = F.concat(F.lit("["), line, F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(listed, f"array<struct<{table_schema(feed)}>>", _STRICT_JSON)
-    whole = F.get("values", 1)[fields[0]] == marker
-    return lines.withColumn("values", parsed).withColumn("record", F.when(whole, F.get("values", 0)))
+    marker = F.xxhash64(line).cast("string")
+    listed = F.concat(F.lit("["), with_quoted_numbers, F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
 
+    def first_if_whole(values: Column) -> Column:
+        return F.when(F.get(values, 1)[fields[0]] == marker, F.get(values, 0))
 
-def _with_csv_record(lines: DataFrame, feed: str) -> DataFrame:
+    return _given(F.from_json(listed, f"array<struct<{table_schema(feed)}>>", _STRICT_JSON), first_if_whole)
+
+
+def _csv_record(line: Column, feed: str) -> Column:
     fields = TEXT_COLUMNS[feed]
-    well_formed = F.col("raw_line").rlike(rf"\A{','.join([_CSV_FIELD] * len(fields))}\z")
-    cells = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(rf"\G{_CSV_FIELD},"))
-    record = F.struct(*(_cell_value(F.get("cells", index)).alias(name) for index, name in enumerate(fields)))
-    return lines.withColumn("cells", cells).withColumn("record", F.when(well_formed, record))
+
+    def named(cells: Column) -> Column:
+        return F.struct(*(_cell_value(F.get(cells, index)).alias(name) for index, name in enumerate(fields)))
+
+    well_formed = line.rlike(rf"\A{','.join([_CSV_FIELD] * len(fields))}\z")
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_CSV_FIELD},"))
+    return F.when(well_formed, _given(cells, named))
 
 
 def _cell_value(cell: Column) -> Column:
     unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(cell.startswith('"'), unquoted).otherwise(cell), F.lit(""))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once. Under a condition, Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]

@@ -6,7 +6,7 @@ A feed's files lie in ``<inbox>/feed=<name>/``. A delivery is a plain file there
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,26 +21,14 @@ class Inbox:
     folder: str
     line_end: str | None = None
 
-    def read(self, spark: SparkSession, feed: str) -> DataFrame:
-        """Every line of one feed, as ``feed``, ``file_name`` and ``raw_line``."""
-        return self._lines(spark.read, f"{self.folder}/feed={feed}")
+    def deliver(self, feed_lines: DataFrame) -> None:
+        """Lay archived lines out as the files they came in."""
+        writer = feed_lines.select("feed", "file_name", "raw_line").write.partitionBy("feed", "file_name")
+        writer.mode("append").text(self.folder, lineSep=self.line_end)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        """The lines of all feeds as their files arrive, with the columns of ``read``."""
-        return self._lines(reader, self.folder)
-
-    def deliver(self, feed_lines: DataFrame, feed: str | None = None) -> None:
-        """Lay archived lines out as the files they came in: those of one feed, or all."""
-        lines = feed_lines.select("feed", "file_name", "raw_line")
-        if feed is None:
-            writer, path = lines.write.partitionBy("feed", "file_name"), self.folder
-        else:
-            writer = lines.where(F.col("feed") == feed).drop("feed").write.partitionBy("file_name")
-            path = f"{self.folder}/feed={feed}"
-        writer.mode("append").text(path, lineSep=self.line_end)
-
-    def _lines(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        lines = reader.schema("raw_line string").text(path, lineSep=self.line_end, recursiveFileLookup=True)
+        """The lines of all feeds as their files arrive, as ``feed``, ``file_name`` and ``raw_line``."""
+        lines = reader.schema("raw_line string").text(self.folder, lineSep=self.line_end, recursiveFileLookup=True)
         feed, in_parts, name = (
             _percent_decoded(F.regexp_extract("_metadata.file_path", _DELIVERY_PATH, group))
             for group in (1, 2, 3)

@@ -66,6 +66,13 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, Data
     return concurrently(partial(read_table, spark, source), names)
 
 
+def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes at most ``max_files`` of them in one batch."""
+    # By default Spark passes over a file that is dated a week before the newest, as a restored one may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_table(reader: DataStreamReader, folder: str, name: str) -> DataFrame:
     """A source table as a stream of the Parquet files that arrive in a folder."""
     return reader.schema(table_schema(name)).parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.session import default_settings
 from playtally.sinks.table_set import TableSet, Version
+from playtally.workspace import scratch_scope
 
 # State lives on disk, since it outgrows the heap, and a batch uploads only what it changed. No job here
 # waits for the watermark to emit rows, so a batch without data would have nothing to do.
@@ -20,6 +21,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# How often a job that keeps running looks for failures and dropped plays.
+_WATCH_SECONDS = 5
+
 
 class ArrivalOrderBroken(Exception):
     """Plays came so far out of arrival order that their windows had been closed, and were not counted."""
@@ -31,7 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.tables = TableSet(spark, f"{folder}/tables")
+        self.tables = TableSet(spark, folder)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -51,7 +55,7 @@ class StreamJob(ABC):
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it is already in. Its number is published together with its rows."""
-        with self.tables.transaction() as version:
+        with scratch_scope(self.spark), self.tables.transaction() as version:
             if version.claim("batch", batch_id):
                 self.apply(version, batch)
             else:
@@ -75,6 +79,15 @@ class StreamJob(ABC):
         with self.running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+        self._check_nothing_dropped(queries)
+
+    def keep_running(self, interval: str) -> None:
+        """Process new arrivals at an interval such as '1 minute', until a query fails or is stopped."""
+        with self.running(processingTime=interval) as queries:
+            while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+                self._check_nothing_dropped(queries)
+
+    def _check_nothing_dropped(self, queries: list[StreamingQuery]) -> None:
         states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
         if any(state.numRowsDroppedByWatermark for state in states):
             raise ArrivalOrderBroken(f"the tables in {self.folder} lack plays and must be rebuilt")

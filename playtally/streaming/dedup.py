@@ -1,17 +1,15 @@
 """Each play once, out of a stream that may deliver it several times."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_date
+from playtally.functions.predicates import all_present
 from playtally.operators.keyed import without_keys
-from playtally.session import side_by_side
 from playtally.sinks.table_set import Table, Version
 from playtally.sources.tables import table_schema
 from playtally.streaming.base import StreamJob
-from playtally.workspace import cached
+from playtally.workspace import materialize_measuring
 
 PLAY_IDENTITY = ("user_email", "song_title", "replay_duration", "played_at")
 
@@ -39,14 +37,15 @@ class PlayDeduplication(StreamJob):
         return self.plays
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        with cached(batch):
-            dated = batch.where(F.isnotnull("played_at")).select(*PLAY_IDENTITY, utc_date("played_at").alias("play_date"))
-            days = [str(day) for (day,) in dated.select("play_date").distinct().collect()]
-            new = without_keys(dated.distinct(), version.read(UNIQUE_PLAYS, days), PLAY_IDENTITY)
-            side_by_side(
-                partial(version.append, UNIQUE_PLAYS, new),
-                partial(version.append, UNDATED_PLAYS, batch.where(F.isnull("played_at"))),
-            )
+        dated = batch.withColumn("play_date", utc_date("played_at"))
+        days, undated = F.collect_set(F.col("play_date").cast("string")), F.count_if(F.isnull("play_date"))
+        arrived, found = materialize_measuring(dated, "arrived", days=days, undated=undated)
+        if found["undated"]:
+            version.append(UNDATED_PLAYS, arrived.where(F.isnull("play_date")).drop("play_date"))
+
+        plays = arrived.where(all_present("play_date")).select(*PLAY_IDENTITY, "play_date").distinct()
+        new = without_keys(plays, version.read(UNIQUE_PLAYS, found["days"]))
+        version.append(UNIQUE_PLAYS, UNIQUE_PLAYS.gathered(new))
 
     def result(self) -> DataFrame:
         return self.tables.read(UNIQUE_PLAYS).select(*PLAY_IDENTITY)

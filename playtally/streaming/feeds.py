@@ -1,62 +1,51 @@
-"""Continuous ingestion of all five feeds."""
+"""Landing feed files as all-text tables as they arrive, with unreadable lines in a quarantine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.stacking import stack
-from playtally.plans.ingestion import feed_table
-from playtally.session import concurrently
 from playtally.sinks.table_set import Table, Version
-from playtally.sources.feeds import BAD, FEEDS, GOOD, SKIPPED, good_records, parse_lines
+from playtally.sources.feeds import BAD, FEEDS, GOOD, SKIPPED, field_names, parse_lines
+from playtally.sources.tables import table_schema
 from playtally.streaming.base import StreamJob
-from playtally.workspace import cached
 
-QUARANTINE = Table("quarantine", "feed string, file_name string, bad_line string")
-SKIPPED_LINES = Table("skipped_lines", "feed string, file_name string, lines bigint")
+# Every landed row says where it came from.
+ORIGIN = ("feed", "file_name")
+_ORIGIN_SCHEMA = "feed string, file_name string"
+
+FEED_TABLES = {feed: Table(feed, f"{table_schema(feed)}, {_ORIGIN_SCHEMA}") for feed in FEEDS}
+QUARANTINE = Table("quarantine", f"bad_line string, {_ORIGIN_SCHEMA}")
+SKIPPED_LINES = Table("skipped_lines", _ORIGIN_SCHEMA)
+
+_STATUS_OF_TABLE = {**dict.fromkeys(FEED_TABLES.values(), GOOD), QUARANTINE: BAD, SKIPPED_LINES: SKIPPED}
 
 
 class FeedIngest(StreamJob):
     """Routes each arriving line, once, to its feed's table or the quarantine; unknown feeds are all bad.
 
-    ``lines`` is a stream of ``feed``, ``file_name`` and ``raw_line``, such as ``Inbox.stream`` gives.
+    ``lines`` is a stream of ``feed``, ``file_name`` and ``raw_line``, such as ``Inbox.stream`` gives. A
+    batch is read, parsed and written to all tables in one pass, without a shuffle.
     """
 
     def __init__(self, lines: DataFrame, folder: str):
         super().__init__(lines.sparkSession, folder)
-        self.lines = lines
+        self.parsed = parse_lines(lines)
 
     def changes(self) -> DataFrame:
-        return self.lines
+        is_good, is_bad = (F.col("status") == status for status in (GOOD, BAD))
+        table = F.when(is_good, F.col("feed")).when(is_bad, QUARANTINE.name).otherwise(SKIPPED_LINES.name)
+        bad_line = F.when(is_bad, F.col("raw_line"))
+        return self.parsed.select(table.alias("table"), *ORIGIN, *field_names(), bad_line.alias("bad_line"))
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        parsed = batch.where(~F.col("feed").isin(*FEEDS)).withColumn("status", F.lit(BAD))
-        for feed in FEEDS:
-            parsed = parsed.unionByName(parse_lines(batch.where(F.col("feed") == feed), feed), allowMissingColumns=True)
-
-        with cached(batch), cached(parsed):
-            bad, skipped = (parsed.where(F.col("status") == status) for status in (BAD, SKIPPED))
-            additions = {
-                QUARANTINE: bad.select("feed", "file_name", F.col("raw_line").alias("bad_line")),
-                SKIPPED_LINES: skipped.groupBy("feed", "file_name").agg(F.count("*").alias("lines")),
-            }
-            for feed in FEEDS:
-                additions[feed_table(feed)] = good_records(parsed.where(F.col("feed") == feed), feed, "file_name")
-            concurrently(lambda table: version.append(table, additions[table]), additions)
+        version.append_routed(_STATUS_OF_TABLE, batch)
 
     def result(self) -> DataFrame:
         """Per feed and file: the lines that the tables hold, that the quarantine holds, and that were skipped."""
         version = self.tables.latest()
-        one_line = F.lit(1).cast("long")
-        parts = [
-            version.read(SKIPPED_LINES).withColumn("status", F.lit(SKIPPED)),
-            version.read(QUARANTINE).withColumns({"status": F.lit(BAD), "lines": one_line}),
-        ]
-        for feed in FEEDS:
-            described = {"feed": F.lit(feed), "status": F.lit(GOOD), "lines": one_line}
-            parts.append(version.read(feed_table(feed)).withColumns(described))
-        counts = [
-            F.sum(F.when(F.col("status") == status, F.col("lines")).otherwise(0)).alias(f"{status}_lines")
-            for status in (GOOD, BAD, SKIPPED)
-        ]
-        lines = stack(part.select("feed", "file_name", "status", "lines") for part in parts)
-        return lines.groupBy("feed", "file_name").agg(*counts)
+        lines = stack(
+            version.read(table).select(*ORIGIN, F.lit(status).alias("status"))
+            for table, status in _STATUS_OF_TABLE.items()
+        )
+        counts = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in (GOOD, BAD, SKIPPED)]
+        return lines.groupBy(*ORIGIN).agg(*counts)

@@ -3,11 +3,12 @@
 from pyspark.sql import SparkSession
 
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import read_tables, stream_table
+from playtally.sources.tables import file_stream_reader, read_tables, stream_table
 from playtally.streaming.base import StreamJob
 from playtally.streaming.dedup import PlayDeduplication
 from playtally.streaming.feeds import FeedIngest
-from playtally.streaming.reports import LiveFavoriteGenres, LiveGenrePopularity, LiveListeningPatterns
+from playtally.streaming.genres import LiveGenrePopularity
+from playtally.streaming.reports import LiveFavoriteGenres, LiveListeningPatterns
 from playtally.streaming.sessions import LiveSessions
 from playtally.streaming.windows import HourlyGenrePlays, TrendingSongs
 
@@ -34,7 +35,7 @@ def live_job(
     job, streamed, standing = LIVE_JOBS[name]
     if standing and source is None:
         raise ValueError(f"the job {name} needs a source with the tables {standing}")
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    reader = file_stream_reader(spark, max_files)
     streams = [
         Inbox(arriving).stream(reader) if table == "feed_lines" else stream_table(reader, f"{arriving}/{table}", table)
         for table in streamed

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.sources.tables import stream_table
+from playtally.sources.tables import file_stream_reader, stream_table
 from playtally.streaming.base import StreamJob
 from playtally.workspace import scratch_folder
 
@@ -20,7 +20,7 @@ class Replay:
         spark = parts[0].sparkSession
         self.parts = list(parts)
         self.folder = scratch_folder(spark, f"arriving-{name}")
-        self.stream = stream_table(spark.readStream, self.folder, name)
+        self.stream = stream_table(file_stream_reader(spark), self.folder, name)
 
     def deliver_next(self) -> None:
         """Let the next part arrive, if there is one."""

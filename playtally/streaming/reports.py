@@ -1,22 +1,19 @@
-"""Three of the reports, kept current on streams. No row is too late, so none of them has a watermark."""
+"""The two reports on plays, kept current on a stream. No play is too late, so neither has a watermark."""
 
 from collections.abc import Iterator
-from functools import partial
 
-from pyarrow import RecordBatch, Table as ArrowTable
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import clean_number, pooled_mean
 from playtally.functions.predicates import all_present
 from playtally.operators.skew import skew_join
 from playtally.reports.catalog import play_totals, title_genres, with_duration, with_mean_duration
-from playtally.reports.definitions import GENRE_POPULARITY, USER_FAVORITE_GENRES, USER_LISTENING_PATTERNS, Report
-from playtally.session import side_by_side
+from playtally.reports.definitions import USER_FAVORITE_GENRES, USER_LISTENING_PATTERNS, Report
 from playtally.sinks.table_set import Version
 from playtally.streaming.base import StreamJob
 from playtally.streaming.keyed_table import KeyedTable
-from playtally.workspace import cached, materialize
+from playtally.workspace import materialize
 
 
 class LiveReport(StreamJob):
@@ -81,55 +78,6 @@ class LiveFavoriteGenres(LiveReport):
         return with_mean_duration(play_totals(self.matched, "user_email", "genre"), "avg_listen_duration")
 
 
-class LiveGenrePopularity(LiveReport):
-    """The genre report, while artists and songs arrive as two streams in no fixed order.
-
-    A stream-stream join would keep every row for ever and send all songs of an artist to one task.
-    Instead both streams are totalled in state, and a batch recomputes just the genres of the artists
-    that it mentions, from those totals.
-    """
-
-    report = GENRE_POPULARITY
-    _TOTALS = "rows bigint, popularity_sum double, popularity_count bigint"
-    _ARTISTS = KeyedTable("artist_totals", f"artist_name string, genre string, {_TOTALS}", ("artist_name", "genre"))
-    _SONGS = KeyedTable("song_totals", f"artist_name string, song_title string, {_TOTALS}", ("artist_name", "song_title"))
-
-    def __init__(self, artists: DataFrame, songs: DataFrame, folder: str):
-        super().__init__(songs.sparkSession, folder)
-        self.artists = artists
-        self.songs = songs
-
-    def changes(self) -> DataFrame:
-        def tagged(rows: DataFrame, is_song: bool, detail: str) -> DataFrame:
-            popularity = clean_number("popularity").alias("popularity")
-            return rows.select(F.lit(is_song).alias("is_song"), "artist_name", F.col(detail).alias("detail"), popularity)
-
-        both = tagged(self.artists, False, "genres").unionByName(tagged(self.songs, True, "song_title"))
-        return (
-            both.where(all_present("artist_name"))
-            .groupBy("is_song", "artist_name", "detail")
-            .agg(
-                F.count("*").alias("rows"),
-                F.sum("popularity").alias("popularity_sum"),
-                F.count("popularity").alias("popularity_count"),
-            )
-        )
-
-    def apply(self, version: Version, batch: DataFrame) -> None:
-        def upsert_side(table: KeyedTable, is_song: bool) -> None:
-            totals = batch.where(F.col("is_song") == is_song).drop("is_song")
-            table.upsert(version, totals.withColumnRenamed("detail", table.keys[1]))
-
-        with cached(batch):
-            side_by_side(partial(upsert_side, self._ARTISTS, False), partial(upsert_side, self._SONGS, True))
-            artists = self._ARTISTS.read(version)
-            mentioned = artists.join(batch.select("artist_name").distinct(), "artist_name", "left_semi")
-            # Wrapped in a struct, the null genre joins like any other.
-            touched = mentioned.select(F.struct("genre").alias("genre_key")).distinct()
-            affected = skew_join(artists.withColumn("genre_key", F.struct("genre")), touched, "genre_key", "left_semi")
-            super().apply(version, _genre_figures(affected, self._SONGS.read(version)))
-
-
 def match_genres(
     plays: DataFrame, songs: DataFrame, artists: DataFrame, typical_plays: DataFrame, carried: str
 ) -> DataFrame:
@@ -139,28 +87,12 @@ def match_genres(
     return skew_join(narrow, genres, "song_title", profile=typical_plays)
 
 
-def _genre_figures(artist_totals: DataFrame, song_totals: DataFrame) -> DataFrame:
-    def packed(totals: DataFrame, detail: str, name: str) -> DataFrame:
-        return totals.select("artist_name", detail, F.struct("rows", "popularity_sum", "popularity_count").alias(name))
-
-    pairs = skew_join(packed(song_totals, "song_title", "song"), packed(artist_totals, "genre", "artist"), "artist_name")
-    for side, other in (("song", "artist"), ("artist", "song")):
-        for figure in ("sum", "count"):
-            pairs = pairs.withColumn(f"{side}_{figure}", F.col(f"{side}.popularity_{figure}") * F.col(f"{other}.rows"))
-    return pairs.groupBy("genre").agg(
-        F.count_distinct("song_title").alias("total_songs"),
-        F.count_distinct("artist_name").alias("total_artists"),
-        pooled_mean("song_sum", "song_count").alias("avg_song_popularity"),
-        pooled_mean("artist_sum", "artist_count").alias("avg_artist_popularity"),
-    )
-
-
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch. A stream's ``dropDuplicates`` would shuffle them all."""
 
-    def distinct(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = ArrowTable.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)

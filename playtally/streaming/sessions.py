@@ -76,6 +76,10 @@ def _merged(spans: DataFrame) -> DataFrame:
     return (
         number_sessions(spans, "user_email", SESSION_GAP)
         .groupBy("user_email", "session_no")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("plays").alias("plays"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("plays").alias("plays"),
+        )
         .drop("session_no")
     )

@@ -11,7 +11,6 @@ from playtally.operators.keyed import missing_keys
 from playtally.operators.stacking import stack
 from playtally.session import concurrently
 from playtally.summaries.tables import INT, MAX_KEY_LENGTH, Summary, SummaryRows
-from playtally.workspace import materialize_measuring
 
 MAX_INT = 2_147_483_647
 MAX_FLOAT = 3.4028235e38
@@ -81,20 +80,15 @@ def merged_keys(parent: Summary, stored: SummaryRows, batches: SummaryRows) -> D
     return stack(rows[parent].select(*parent.keys) for rows in (stored, batches) if parent in rows)
 
 
-def check_batches(batches: SummaryRows, stored: SummaryRows) -> tuple[SummaryRows, dict[Summary, Findings]]:
-    """Check the limits of all batches, and their foreign keys against the merged parents.
+def check_batches(batches: SummaryRows, stored: SummaryRows) -> dict[Summary, Findings]:
+    """Check the limits of all batches, and their foreign keys against the merged parents."""
 
-    The batches are written down on the way and returned, so the rows that were checked are those loaded.
-    """
+    def check(summary: Summary) -> Findings:
+        rows = batches[summary]
+        checked = rows.select(oversized(summary).alias("oversized"), F.lit(None).cast("string").alias("key"))
+        for parent in summary.parents:
+            missing = missing_keys(rows, merged_keys(parent, stored, batches), *parent.keys)
+            checked = checked.unionByName(missing, allowMissingColumns=True)
+        return Findings(*checked.agg(F.count("oversized"), F.count_if("oversized"), F.count("key")).first())
 
-    def measure(summary: Summary) -> tuple[DataFrame, dict[str, int]]:
-        counts = {"batch_rows": F.count("*"), "bad_rows": F.count_if(oversized(summary))}
-        return materialize_measuring(batches[summary], "batch", **counts)
-
-    measured = concurrently(measure, batches)
-    checked = {summary: rows for summary, (rows, _) in measured.items()}
-    findings = {}
-    for summary, (rows, counts) in measured.items():
-        missing = [missing_keys(rows, merged_keys(parent, stored, checked), *parent.keys) for parent in summary.parents]
-        findings[summary] = Findings(**counts, missing_parents=stack(missing).count() if missing else 0)
-    return checked, findings
+    return concurrently(check, batches)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from playtally import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def application_folder(spark: SparkSession) -> str:
     """This application's place in the shared folder that the session names.
@@ -43,10 +46,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.create_temporary_folder(spark, application_folder(spark), purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in the block when it ends, so that a long run does not pile them up."""
+    with files.temporary_path(spark, application_folder(spark), "scratch") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into an intermediate table and return that table."""
+    """Compute ``rows`` once into a table that lasts as long as the ``scratch_scope``, or else the application."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = f"{_scope_folder.get() or scratch_folder(spark, 'scratch')}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

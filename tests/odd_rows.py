@@ -48,7 +48,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "prior_listening_summary": stored(some(EMAILS), counts, counts, means),
         "prior_playlist_summary": stored([*some(EMAILS), ("x" * 256,)], counts, means, counts),
         "prior_genre_summary": stored(some(GENRES), counts, counts, means, means),
-        "prior_user_genre_summary": stored([user + genre for user in some(EMAILS) for genre in some(GENRES)], counts, means),
+        "prior_user_genre_summary": stored(
+            [user + genre for user in some(EMAILS) for genre in some(GENRES)], counts, means
+        ),
     }
 
 

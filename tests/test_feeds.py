@@ -3,19 +3,21 @@
 import csv
 import io
 import json
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playtally.plans.ingestion import feed_table, land_feeds, landed_lines
-from playtally.sinks.table_set import TableSet
+from playtally.plans.ingestion import land_feeds, landed_lines
 from playtally.sources.feeds import parse_lines
 from playtally.sources.inbox import Inbox
+from playtally.streaming.feeds import FEED_TABLES
 from tests.support import assert_rows, frame
 
 
 def assert_parsed(spark, feed, good, bad=(), skipped=()):
-    parsed = parse_lines(frame(spark, zip([*good, *bad, *skipped]), "raw_line string"), feed)
+    lines = frame(spark, [(feed, line) for line in [*good, *bad, *skipped]], "feed string, raw_line string")
+    parsed = parse_lines(lines, [feed]).drop("feed")
     nothing = [None] * (len(parsed.columns) - 2)
     expected = [(line, "good", *values) for line, values in good.items()]
     expected += [(line, "bad", *nothing) for line in bad] + [(line, "skipped", *nothing) for line in skipped]
@@ -65,11 +67,14 @@ def test_landing_again_adds_only_what_is_new(spark, tmp_path):
     folder = tmp_path / "in box" / "feed=songs"
     folder.mkdir(parents=True)
     (folder / "a+b 1.csv").write_bytes(b"song_title,artist_name,album_name,popularity\r\nSol,Ana,Uno,9\r\ncut\r\n")
-    inbox, tables = Inbox(str(tmp_path / "in box")), TableSet(spark, str(tmp_path / "landed"))
-    land_feeds(inbox, tables, ["songs"])
+    inbox = Inbox(str(tmp_path / "in box"))
+    land_feeds(spark, inbox, str(tmp_path / "landed"))
+    # The second file is dated decades before the first, as one restored from a backup may be.
     (folder / "2.csv").write_text("Sol,Ana,Uno,9")
-    land_feeds(inbox, tables, ["songs"])
+    os.utime(folder / "2.csv", (1e9, 1e9))
+    landed = land_feeds(spark, inbox, str(tmp_path / "landed"))
+    assert land_feeds(spark, inbox, str(tmp_path / "landed")).number == landed.number
 
     record = ("Sol", "Ana", "Uno", "9")
-    assert_rows(tables.read(feed_table("songs")), [(*record, "a+b 1.csv"), (*record, "2.csv")])
-    assert_rows(landed_lines(tables.latest(), "songs"), [(*record, None)] * 2 + [(None, None, None, None, "cut")])
+    assert_rows(landed.read(FEED_TABLES["songs"]).drop("feed"), [(*record, "a+b 1.csv"), (*record, "2.csv")])
+    assert_rows(landed_lines(landed, "songs"), [(*record, None)] * 2 + [(None, None, None, None, "cut")])

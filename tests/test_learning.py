@@ -49,7 +49,8 @@ def area_under_roc(scores, labels):
 def checked_successes(spark, source, cut, folder):
     """Check every listener's list, and return the model's and the baseline's successes by brute force."""
     heard, later = defaultdict(set), defaultdict(set)
-    for user, title, played_at in rows_of(run_sql(source, "SELECT user_email, song_title, played_at FROM user_replays")):
+    plays = run_sql(source, "SELECT user_email, song_title, played_at FROM user_replays")
+    for user, title, played_at in rows_of(plays):
         if None not in (user, title, played_at):
             (heard if played_at < cut else later)[user].add(title)
     listeners = Counter(title for titles in heard.values() for title in titles)

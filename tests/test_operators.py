@@ -48,7 +48,8 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, no_broadcast, how)
 
 
 def test_a_salted_join_spreads_even_identical_rows(spark, no_broadcast):
-    facts = spark.range(0, 30_000, numPartitions=64).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+    half_zeros = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    facts = spark.range(0, 30_000, numPartitions=64).select(half_zeros.alias("id"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         sizes = skew_join(facts, spark.range(30_000), "id").groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 8
@@ -73,11 +74,14 @@ def test_a_running_total_carries_across_ranges(spark):
     assert_rows(totals, zip(range(500), amounts, accumulate(amounts)))
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("edges_per_chunk", [10_000, 40])
+def test_components_follow_long_chains_and_large_stars(spark, edges_per_chunk):
     chance = random.Random(0)
     edges = [(node, node + 1) for node in range(300)] + [(400, leaf) for leaf in range(401, 500)] * 2 + [(399, 399)]
     edges += [(chance.randrange(500, 700), chance.randrange(500, 700)) for _ in range(110)]
-    labelled = with_component(frame(spark, zip(range(700)), "n int"), "n", frame(spark, edges, "a int, b int"))
+    nodes = frame(spark, zip(range(700)), "n int")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_chunk)}):
+        labelled = with_component(nodes, "n", frame(spark, edges, "a int, b int"), batches_per_chunk=1)
     found = rows_of(labelled.groupBy("component").agg(F.collect_list("n")))
     assert {frozenset(members) for _, members in found} == groups_of(range(700), edges)
     assert labelled.count() == 700

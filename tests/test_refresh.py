@@ -67,11 +67,23 @@ def test_export_and_load_as_two_commands(spark, small_source, target, tmp_path):
     assert_rows(list_rows(target.read()).groupBy("last_updated").count(), [(NOW, 19)])
 
 
+def test_tables_can_be_read_and_superseded_folders_listed(spark, small_source, target, tmp_path, capsys):
+    for _ in range(2):
+        refresh(spark, small_source, target, NOW)
+    assert main(["read", "playlist_summary", "--target", target.tables.root, "--output", f"{tmp_path}/out"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(U1, 2, 15, 1031, NOW), (U2, 0, 0, 0, NOW)])
+
+    assert main(["unused", target.tables.root]) == 0
+    unused = capsys.readouterr().out.splitlines()
+    assert len(unused) == 5
+    assert not any(folder in path for folder in unused for path in list_rows(target.read()).inputFiles())
+
+
 def test_an_oversized_delivery_is_rejected_unless_bad_rows_are_skipped(spark, small_source, target, tmp_path):
     (tmp_path / "inbox" / "feed=songs").mkdir(parents=True)
     (tmp_path / "inbox" / "feed=songs" / "1.csv").write_text(f"New,Gil,,7\nLong,{'n' * 256},,1\n")
     landed = ["--landed", f"{tmp_path}/landed"]
-    assert main(["ingest", "--inbox", f"{tmp_path}/inbox", *landed, "--feeds", "songs"]) == 0
+    assert main(["ingest", "--inbox", f"{tmp_path}/inbox", *landed]) == 0
 
     command = ["refresh", "--source", small_source, *landed, "--target", target.tables.root, "--reports", str(tmp_path)]
     assert main(command) == REJECTED_EXIT_CODE

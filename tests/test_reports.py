@@ -1,15 +1,17 @@
-import json
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from playtally.manifests import Manifest
 from playtally.reports import jobs
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS, TOP_ARTISTS, USER_LISTENING_PATTERNS
-from playtally.sinks.report_files import ROW_COUNT_FILE, export_report
-from playtally.sources.report_files import import_report
+from playtally.sinks.report_files import export_report
+from playtally.sources.report_files import import_report, report_location
 from playtally.sources.tables import read_table, read_tables
 from tests.small_catalog import TABLES, U1, U2, U3
 from tests.support import assert_rows, frame, rows_of, write_source
@@ -24,7 +26,8 @@ def test_top_artists_come_most_popular_first(spark, small_source, tmp_path):
         ("Fede", 20, 1, 1),
         ("Dani", None, 1, 1),
     ]
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("top_artists/*.csv"))]
+    export = Path(report_location(spark, f"{tmp_path}/top_artists"))
+    files = [path.read_text().splitlines() for path in sorted(export.glob("*.csv"))]
     assert {lines[0] for lines in files} == {"artist_name,avg_popularity,total_songs,total_albums"}
     assert [line for lines in files for line in lines[1:]] == [
         "Ana,80.0,2,2",
@@ -34,7 +37,7 @@ def test_top_artists_come_most_popular_first(spark, small_source, tmp_path):
         "Fede,20.0,1,1",
         "Dani,,1,1",
     ]
-    assert json.loads((tmp_path / "top_artists" / ROW_COUNT_FILE).read_text())["rows"] == 6
+    assert Manifest.newest(spark, f"{tmp_path}/top_artists").content["rows"] == 6
 
 
 def test_listening_patterns(spark, small_source):
@@ -99,16 +102,31 @@ def test_any_name_survives_export_and_import(spark, tmp_path_factory, names):
     folder = str(tmp_path_factory.mktemp("export"))
     means = [None, 1 / 3, 1e300, float("inf")]
     rows = [(name, means[number % 4], number, 2**40) for number, name in enumerate(names)]
-    assert export_report(frame(spark, rows, TOP_ARTISTS.schema), folder, "report") == len(rows)
+    assert export_report(frame(spark, rows, TOP_ARTISTS.schema), folder, "report").row_count == len(rows)
     assert_rows(import_report(spark, f"{folder}/report", TOP_ARTISTS.schema), rows)
 
 
 def test_an_export_replaces_the_previous_one_even_if_it_is_empty(spark, tmp_path):
     export_report(frame(spark, [("Ana", 1.0, 1, 1)], TOP_ARTISTS.schema), str(tmp_path), "report")
-    assert export_report(frame(spark, [], TOP_ARTISTS.schema), str(tmp_path), "report") == 0
+    assert export_report(frame(spark, [], TOP_ARTISTS.schema), str(tmp_path), "report").row_count == 0
     assert import_report(spark, f"{tmp_path}/report", TOP_ARTISTS.schema).isEmpty()
 
 
+def test_a_failed_export_is_never_read(spark, tmp_path):
+    report = frame(spark, [("Ana", 1.0, 1, 1)], TOP_ARTISTS.schema)
+
+    def fail_to_export():
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            export_report(report.withColumn("total_songs", F.raise_error("disk gone").cast("long")), str(tmp_path), "r")
+
+    fail_to_export()
+    with pytest.raises(FileNotFoundError):
+        import_report(spark, f"{tmp_path}/r", TOP_ARTISTS.schema)
+    export_report(report, str(tmp_path), "r")
+    fail_to_export()
+    assert_rows(import_report(spark, f"{tmp_path}/r", TOP_ARTISTS.schema), rows_of(report))
+
+
 def test_import_infers_types_without_a_schema(spark, tmp_path):
     (tmp_path / "report.csv").write_text("name,mean,total\nAna,1.5,2\nBeto,,3\n")
     assert_rows(import_report(spark, f"{tmp_path}/report.csv"), [("Ana", 1.5, 2), ("Beto", None, 3)])

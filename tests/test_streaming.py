@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from playtally.cli import main
 from playtally.streaming.base import ArrivalOrderBroken
 from playtally.streaming.dedup import UNDATED_PLAYS
+from playtally.streaming.genres import LiveGenrePopularity
 from playtally.streaming.live import live_job
 from playtally.streaming.replay import Replay, in_arrival_order, run_replays
-from playtally.streaming.reports import LiveFavoriteGenres, LiveGenrePopularity, LiveListeningPatterns
+from playtally.streaming.reports import LiveFavoriteGenres, LiveListeningPatterns
 from playtally.streaming.sessions import CLOSED_SESSIONS, LiveSessions
 from playtally.streaming.windows import TrendingSongs
 from tests.small_catalog import TABLES

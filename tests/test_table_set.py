@@ -4,11 +4,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from playtally.manifests import unused_folders
 from playtally.plans.daily_listening import DAILY_TOTALS, UNDATED_PLAYS, apply_delivery, daily_listening
 from playtally.plans.jobs import genre_play_table
+from playtally.plans.play_facts import PLAY_FACTS
+from playtally.session import side_by_side
 from playtally.sinks.table_set import Table, TableSet
 from playtally.streaming.keyed_table import KeyedTable
-from playtally.workspace import application_folder, materialize
+from playtally.workspace import application_folder, materialize, scratch_scope
 from tests.support import assert_rows, at, frame, write_source
 
 NUMBERS = Table("numbers", "n int")
@@ -35,13 +38,13 @@ def test_a_failed_transaction_shows_nothing(spark, tables):
         raise RuntimeError
     assert_rows(tables.read(NUMBERS), [(1,)])
     assert not tables.latest().has(OTHERS)
-    assert tables.unused_folders() == []
+    assert unused_folders(spark, tables.root) == []
 
     with tables.transaction() as version:
         version.replace(NUMBERS, numbers(spark, 3))
     assert_rows(tables.read(NUMBERS), [(3,)])
     assert_rows(earlier_reader, [(1,)])
-    assert_rows(spark.read.parquet(*tables.unused_folders()), [(1,), (2,)])
+    assert_rows(spark.read.parquet(*unused_folders(spark, tables.root)), [(1,), (2,)])
 
 
 def test_the_second_of_two_writers_fails(spark, tables):
@@ -60,7 +63,7 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tables):
             table.upsert(version, frame(spark, batch.items(), table.schema))
         expected |= batch
         assert_rows(table.read(tables.latest()), expected.items())
-    assert len(tables.unused_folders()) == 3
+    assert len(unused_folders(spark, tables.root)) == 3
 
 
 def test_a_delivery_corrects_its_days_once_and_leaves_the_others(spark, tables):
@@ -84,7 +87,7 @@ def test_the_fact_table_is_split_by_month_and_replaced_whole(spark, tmp_path):
         source = write_source(tmp_path / f"source {number}", user_replays=plays, **catalog)
         facts = genre_play_table(spark, source, str(tmp_path / "facts"))
     assert_rows(facts.select("play_month"), [(date(2024, 2, 1),), (None,)])
-    assert spark.read.parquet(f"{tmp_path}/facts/genre_plays/play_month=2024-02-01").count() == 1
+    assert TableSet(spark, f"{tmp_path}/facts").read(PLAY_FACTS, ["2024-02-01"]).count() == 1
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -92,6 +95,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(numbers(spark, 1), "test").inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def paths_of_new_table():
+        return [Path(path.removeprefix("file:")) for path in materialize(numbers(spark, 1), "test").inputFiles()]
+
+    outside = paths_of_new_table()
+    with scratch_scope(spark):
+        inside = paths_of_new_table() + side_by_side(paths_of_new_table)[0]
+    outside += paths_of_new_table()
+    assert {path.exists() for path in inside} == {False}
+    assert {path.exists() for path in outside} == {True}
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(
         master=master, applicationId="app", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
