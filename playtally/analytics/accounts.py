@@ -1,9 +1,11 @@
-"""Everything known about an account, in one row."""
+"""What is known about accounts: one by one, and by the month in which they signed up."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import clean_date
 from playtally.functions.numbers import or_zero
+from playtally.functions.predicates import all_present
 from playtally.operators.ranking import top_per_group
 from playtally.reports.definitions import listener_genre_totals, listening_measures, playlist_analytics
 
@@ -40,3 +42,25 @@ def account_profiles(
         F.col("genre").alias("favorite_genre"),
         "last_played_at",
     )
+
+
+def signup_cohorts(users: DataFrame, user_replays: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Per month of signup: the accounts, how many of them play or own a playlist, and their plays.
+
+    An account signed up on the earliest readable date of its rows. Those without one form the null month.
+    """
+    signup_month = F.trunc(F.min(clean_date("signup_date")), "month").alias("signup_month")
+    accounts = users.where(all_present("user_email")).groupBy("user_email").agg(signup_month)
+    listening = user_replays.groupBy("user_email").agg(F.count("*").alias("plays"))
+    owning = playlists.groupBy("user_email").agg(F.count("*").alias("playlists"))
+    return (
+        accounts.join(listening, "user_email", "left")
+        .join(owning, "user_email", "left")
+        .groupBy("signup_month")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("plays").alias("listeners"),
+            F.count("playlists").alias("playlist_owners"),
+            F.sum(or_zero("plays")).alias("plays"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.analytics import accounts, activity, audiences, charts, genres, sessions, sketches
+from playtally.analytics import accounts, activity, audiences, charts, genres, payouts, sessions, sketches
 from playtally.sinks.table_set import Table, TableSet
 from playtally.sources.tables import PLAYS_AND_CATALOG, read_table, read_tables
 from playtally.summaries.snapshots import read_snapshot
@@ -47,6 +47,16 @@ def album_listening_report(spark: SparkSession, source: str) -> DataFrame:
     return audiences.album_audiences(**read_tables(spark, source, "songs", "albums", "user_replays"))
 
 
+def artist_payout_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Each artist's share of a royalty pool, divided by plays and divided by listeners."""
+    return payouts.payout_shares(**read_tables(spark, source, "user_replays", "songs"))
+
+
+def signup_cohort_activity(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's new accounts listen or make playlists."""
+    return accounts.signup_cohorts(**read_tables(spark, source, "users", "user_replays", "playlists"))
+
+
 def listener_profile(spark: SparkSession, source: str) -> DataFrame:
     """One wide row per account."""
     return accounts.account_profiles(**read_tables(spark, source, *PLAYS_AND_CATALOG, "users", "playlists"))

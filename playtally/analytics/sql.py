@@ -188,3 +188,28 @@ SELECT play_date, count(DISTINCT user_email) FILTER (day = play_date) AS listene
 FROM (SELECT DISTINCT day AS play_date FROM days) JOIN days ON day BETWEEN play_date - 27 AND play_date
 GROUP BY play_date
 """
+
+PAYOUT_SHARES = f"""
+WITH parts AS (
+    SELECT artist_name, user_email, part, part / sum(part) OVER (PARTITION BY user_email) AS fee
+    FROM (SELECT DISTINCT user_email, song_title, replay_duration, played_at {_DATED_PLAYS} AND duration >= 30)
+    JOIN (SELECT *, 1 / count(*) OVER (PARTITION BY song_title) AS part FROM ({TITLE_CREDITS})) USING (song_title)
+)
+SELECT artist_name, sum(part) AS paid_plays, sum(part) / sum(sum(part)) OVER () AS pro_rata_share,
+       sum(fee) / sum(sum(fee)) OVER () AS user_centric_share
+FROM parts GROUP BY artist_name
+"""
+
+SIGNUP_COHORTS = """
+WITH accounts AS (
+    SELECT user_email, min(try_strptime(signup_date, ['%Y-%m-%d', '%d/%m/%Y'])) FILTER (
+        regexp_full_match(signup_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[1-9][0-9]{3}')
+    ) AS signup
+    FROM users WHERE user_email IS NOT NULL GROUP BY ALL
+)
+SELECT date_trunc('month', signup)::DATE AS signup_month, count(*) AS accounts, count(plays) AS listeners,
+       count(*) FILTER (user_email IN (SELECT user_email FROM playlists)) AS playlist_owners,
+       coalesce(sum(plays), 0)::BIGINT AS plays
+FROM accounts LEFT JOIN (SELECT user_email, count(*) AS plays FROM user_replays GROUP BY ALL) USING (user_email)
+GROUP BY ALL
+"""

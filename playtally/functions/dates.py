@@ -36,3 +36,9 @@ def utc_week(timestamp: Column | str) -> Column:
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the timestamp's UTC month."""
     return F.trunc(utc_date(timestamp), "month")
+
+
+def clean_date(text: Column | str) -> Column:
+    """Read a text as a date, or null unless it is a real one of the form YYYY-MM-DD or DD/MM/YYYY."""
+    reordered = F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
+    return F.regexp_substr(reordered, F.lit(r"\A[1-9]\d{3}-\d\d-\d\d\z")).try_cast("date")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import time_slot
 from playtally.functions.numbers import or_zero
 from playtally.functions.predicates import all_present
-from playtally.learning.skips import SKIP_SECONDS
-from playtally.reports.catalog import with_duration
+from playtally.reports.catalog import SKIP_SECONDS, with_duration
 from playtally.workspace import materialize
 
 # Each sign: the figure that shows it, and the least spread of its logarithm that counts as a deviation.

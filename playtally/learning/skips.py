@@ -10,11 +10,9 @@ from playtally.functions.numbers import or_zero
 from playtally.functions.predicates import all_present
 from playtally.learning.models import fit_probability
 from playtally.operators.skew import skew_join
-from playtally.reports.catalog import with_duration
+from playtally.reports.catalog import SKIP_SECONDS, with_duration
 from playtally.workspace import materialize, materialize_measuring
 
-SKIP_SECONDS = 30
-
 # What has a record of skips, and how many average plays each record is diluted with until it has its own.
 _PRIOR_PLAYS = {"user_email": 8, "song_title": 20, "artist_name": 100}
 

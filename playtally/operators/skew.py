@@ -6,7 +6,8 @@ when one side was just aggregated by the join key, which is the usual case in th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
@@ -19,6 +20,10 @@ _MAY_SHRINK_BY = 16
 # Input sampled per shuffle partition. A key that fills a partition shows up hundreds of times in it.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
+# Sampling rows still reads them all. So from this size on, the sample is taken from one file in ten.
+_SKIP_FILES_FROM_BYTES = 2**40
+_FILES_PER_SAMPLED_FILE = 10
+
 
 def skew_join(
     facts: DataFrame,
@@ -71,16 +76,28 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], skip_files_from: int = _SKIP_FILES_FROM_BYTES) -> DataFrame:
     """The hashes of the keys that would fill over half a shuffle partition, with the salts each needs.
 
     There are at most twice as many such keys as partitions, which bounds the result.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     halves = 2 * partitions
-    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
+    size = max(input_bytes(rows), 1)
+    if size >= skip_files_from and _comes_straight_from_files(rows):
+        rows = rows.where(F.xxhash64("_metadata.file_path") % _FILES_PER_SAMPLED_FILE == 0)
+        size /= _FILES_PER_SAMPLED_FILE
+    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction=fraction, seed=0)
     total_and_largest = sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(halves + 1)
     share = F.col("count") / F.max("count").over(Window.partitionBy())
     salted = total_and_largest.select("_key_hash", F.ceil(share * halves).cast("int").alias("_salts"))
     return salted.where(F.col("_key_hash").isNotNull() & (F.col("_salts") > 1))
+
+
+def _comes_straight_from_files(rows: DataFrame) -> bool:
+    try:
+        rows.select("_metadata.file_path")
+    except AnalysisException:
+        return False
+    return True

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.stacking import stack
+from playtally.quality.deliveries import delivery_audit
 from playtally.quality.joins import ambiguous_titles, orphan_pairs, play_reconciliation, unmatched_names
 from playtally.quality.sources import cleaning_audit, column_profile, key_collisions
 from playtally.reports.definitions import REPORT_SOURCES
 from playtally.sources.feeds import FEEDS, good_records
-from playtally.sources.tables import TEXT_COLUMNS, read_tables, scan
+from playtally.sources.tables import TEXT_COLUMNS, read_table, read_tables, scan
 from playtally.summaries.batches import compute_batches
 from playtally.summaries.changes import preview_changes
 from playtally.summaries.constraints import limit_violations
@@ -27,6 +28,11 @@ def number_cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
     return cleaning_audit(read_tables(spark, source, *REPORT_SOURCES))
 
 
+def play_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
+    """For each day of arrival, how many plays came undated, out of time or once more."""
+    return delivery_audit(read_table(spark, source, "user_replays"))
+
+
 def summary_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     """The spellings that a target blind to case and accents would merge, losing all figures but one row's."""
     return key_collisions(read_tables(spark, source, *REPORT_SOURCES))

@@ -4,7 +4,7 @@ from playtally.functions.sql import cleaned, filled, folded
 from playtally.plans.sql import BATCHES_WITH_FEEDS
 from playtally.quality.joins import LINKS
 from playtally.quality.sources import KEY_COLUMNS, NUMBER_COLUMNS
-from playtally.reports.sql import ARTIST_SONG_CATALOG, MATCHED_PLAYS
+from playtally.reports.sql import ARTIST_SONG_CATALOG, CLEAN_PLAYS, MATCHED_PLAYS
 from playtally.sources.tables import TEXT_COLUMNS
 from playtally.summaries.sql import SAME_KEY, STORED_ROWS, batch_rows
 
@@ -106,3 +106,15 @@ FROM (
     FROM ({batch_rows()}) AS batch FULL JOIN ({STORED_ROWS}) AS old ON {SAME_KEY}
 )
 """
+
+DELIVERY_AUDIT = f"""
+SELECT received_at::DATE AS arrival_date, count(*) AS delivered_rows, count(*) - count(played_at) AS undated_rows,
+       count(*) - count(*) FILTER (abs(delay) <= 24 * 3600) AS untimely_rows, max(delay) AS longest_delay_seconds,
+       count(played_at) FILTER (copy_no > 1) AS repeated_rows
+FROM (
+    SELECT *, (epoch_us(received_at) - epoch_us(played_at)) / 1e6 AS delay, row_number() OVER (
+        PARTITION BY user_email, song_title, replay_duration, played_at ORDER BY received_at NULLS LAST
+    ) AS copy_no
+    FROM ({CLEAN_PLAYS})
+) GROUP BY ALL
+"""

@@ -11,6 +11,9 @@ from playtally.functions.numbers import clean_number, weighted_count, weighted_s
 from playtally.functions.predicates import all_present
 from playtally.operators.skew import skew_join
 
+# A play that ends sooner than this was skipped.
+SKIP_SECONDS = 30
+
 
 def with_duration(user_replays: DataFrame) -> DataFrame:
     """Plays with the cleaned ``duration`` in place of its text."""

@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the application's own JVM, and so share its memory and disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

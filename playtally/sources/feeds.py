@@ -5,7 +5,7 @@ lines that belong in the quarantine, such as an unclosed quote or text after a J
 leaves a bad line exactly as it came.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +36,14 @@ def parse_lines(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     feed, line = F.col("feed"), F.col("raw_line")
     is_header = any_of((feed == name) & (line == ",".join(TEXT_COLUMNS[name])) for name in CSV_FEEDS)
     skipped = feed.isin(*feeds) & ((F.trim(line) == "") | is_header)
-    records = {f"_{name}": F.when((feed == name) & ~skipped, _record(line, name)) for name in feeds}
+    values = {f"_{name}": F.when((feed == name) & ~skipped, _values(line, name)) for name in feeds}
 
-    is_record = any_of(F.isnotnull(record) for record in records)
-    status = F.when(skipped, SKIPPED).when(is_record, GOOD).otherwise(BAD)
-    fields = [
-        F.coalesce(*(F.col(f"_{name}")[field] for name in feeds if field in TEXT_COLUMNS[name])).alias(field)
-        for field in field_names(feeds)
-    ]
-    return lines.withColumns(records).select(*lines.columns, status.alias("status"), *fields)
+    def field(name: str) -> Column:
+        holders = [holder for holder in feeds if name in TEXT_COLUMNS[holder]]
+        return F.coalesce(*(F.get(f"_{holder}", TEXT_COLUMNS[holder].index(name)) for holder in holders)).alias(name)
+
+    status = F.when(skipped, SKIPPED).when(F.coalesce(*values).isNull(), BAD).otherwise(GOOD)
+    return lines.withColumns(values).select(*lines.columns, status.alias("status"), *map(field, field_names(feeds)))
 
 
 def field_names(feeds: Sequence[str] = FEEDS) -> list[str]:
@@ -58,12 +57,12 @@ def good_records(lines: DataFrame, feed: str) -> DataFrame:
     return parsed.where(F.col("status") == GOOD).select(*TEXT_COLUMNS[feed])
 
 
-def _record(line: Column, feed: str) -> Column:
-    """The line as a struct of the feed's fields, or null if it is unreadable."""
-    return _csv_record(line, feed) if feed in CSV_FEEDS else _json_record(line, feed)
+def _values(line: Column, feed: str) -> Column:
+    """The line as an array of the feed's fields in order, or null if it is unreadable."""
+    return _csv_values(line, len(TEXT_COLUMNS[feed])) if feed in CSV_FEEDS else _json_values(line, feed)
 
 
-def _json_record(line: Column, feed: str) -> Column:
+def _json_values(line: Column, feed: str) -> Column:
     fields = TEXT_COLUMNS[feed]
 
     # The parser would respell a bare 12345678.5 as 1.23456785E7, which cleans to another number.
@@ -74,29 +73,22 @@ def _json_record(line: Column, feed: str) -> Column:
     # comes second only if the line is exactly one value. No line can hold its own hash and fake it.
     marker = F.xxhash64(line).cast("string")
     listed = F.concat(F.lit("["), with_quoted_numbers, F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
+    parsed = F.from_json(listed, f"array<struct<{table_schema(feed)}>>", _STRICT_JSON)
 
-    def first_if_whole(values: Column) -> Column:
-        return F.when(F.get(values, 1)[fields[0]] == marker, F.get(values, 0))
-
-    return _given(F.from_json(listed, f"array<struct<{table_schema(feed)}>>", _STRICT_JSON), first_if_whole)
-
+    def first_if_whole(objects: Column) -> Column:
+        first, second = F.get(objects, 0), F.get(objects, 1)
+        return F.when(first.isNotNull() & (second[fields[0]] == marker), F.array(*(first[name] for name in fields)))
 
-def _csv_record(line: Column, feed: str) -> Column:
-    fields = TEXT_COLUMNS[feed]
+    # Passed through a lambda, the line is parsed once. Under a condition Spark would parse at every mention.
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
-    def named(cells: Column) -> Column:
-        return F.struct(*(_cell_value(F.get(cells, index)).alias(name) for index, name in enumerate(fields)))
 
-    well_formed = line.rlike(rf"\A{','.join([_CSV_FIELD] * len(fields))}\z")
+def _csv_values(line: Column, width: int) -> Column:
+    well_formed = line.rlike(rf"\A{','.join([_CSV_FIELD] * width)}\z")
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_CSV_FIELD},"))
-    return F.when(well_formed, _given(cells, named))
+    return F.when(well_formed, F.transform(cells, _cell_value))
 
 
 def _cell_value(cell: Column) -> Column:
     unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
-
-
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Under a condition, Spark would compute it at every mention."""
-    return F.transform(F.array(value), use)[0]

@@ -27,6 +27,9 @@ TEXT_COLUMNS = {
 # Timestamps that the five reports can do without. They are kept where a table has them.
 TIME_COLUMNS = {"user_replays": ("played_at", "received_at")}
 
+# Rows that are equal in these columns are deliveries of one play.
+PLAY_IDENTITY = ("user_email", "song_title", "replay_duration", "played_at")
+
 PLAYS_AND_CATALOG = ("user_replays", "songs", "artists")
 
 

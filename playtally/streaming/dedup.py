@@ -7,12 +7,10 @@ from playtally.functions.dates import utc_date
 from playtally.functions.predicates import all_present
 from playtally.operators.keyed import without_keys
 from playtally.sinks.table_set import Table, Version
-from playtally.sources.tables import table_schema
+from playtally.sources.tables import PLAY_IDENTITY, table_schema
 from playtally.streaming.base import StreamJob
 from playtally.workspace import materialize_measuring
 
-PLAY_IDENTITY = ("user_email", "song_title", "replay_duration", "played_at")
-
 UNIQUE_PLAYS = Table(
     "unique_plays",
     "user_email string, song_title string, replay_duration string, played_at timestamp, play_date date",

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playtally import files
+from playtally.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,7 @@ def application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_process(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="playtally-")
     if context.getCheckpointDir() is None:

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from itertools import cycle
 
 from tests.support import at
 
@@ -13,6 +14,7 @@ ARTISTS = [*AWKWARD, "Rosalía Norte", "ROSALIA NORTE", "Rosalía Norte", "Rosa
 GENRES = [None, "", "0", "null", "pop", "Pop", "rock, pop", " Rock ,, rock", "dúb"]
 NUMBERS = [None, "", "n/a", "1.2.3", ".", "5", "12", "12", "37.5", "90%", "-40", "1,234", "3:45", " 7 ", "0.25 min"]
 COUNTRIES = [None, "", "XA", "xa", "XB"]
+DATES = [None, "", "2023-01-31", "01/02/2023", "2022-12-01", "0000-00-00", "30/02/2023", "2023-3-1", "2023-04-01 "]
 
 # Steps and delays that fall on, just inside and just outside the limits of sessions and lateness.
 _TICK = timedelta(microseconds=1)
@@ -41,7 +43,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "songs": drawn(45, TITLES[:-2], ARTISTS, [None, "", "One", "Two"], NUMBERS),
         "artists": drawn(20, ARTISTS[:-1], GENRES, NUMBERS),
         "playlists": drawn(25, [*EMAILS, "owner@example.com"], [None, "", "Gym", "Work"], NUMBERS, NUMBERS),
-        "users": drawn(20, [*EMAILS[:-2], "idle@example.com"], AWKWARD, COUNTRIES, [None]),
+        "users": _signed_up(drawn(20, [*EMAILS[:-2], "idle@example.com"], AWKWARD, COUNTRIES, [None])),
         "albums": drawn(25, [None, "", "One", " two"], ARTISTS, ["2020-01-01"], NUMBERS),
         "feed_lines": _feed_lines(chance),
         "prior_artist_summary": stored(some(ARTISTS), means, counts, counts),
@@ -54,6 +56,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def _signed_up(users: list[tuple]) -> list[tuple]:
+    return [(*user[:3], signup_date) for user, signup_date in zip(users, cycle(DATES))]
+
+
 def _plays(chance: random.Random) -> list[tuple]:
     plays = []
     for email in [*EMAILS, *[EMAILS[-1]] * 10]:

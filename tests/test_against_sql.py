@@ -52,6 +52,7 @@ STATEMENTS = {
     plans.incremental_daily_listening: plans_sql.DAILY_LISTENING,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE,
     quality.number_cleaning_audit: quality_sql.CLEANING_AUDIT,
+    quality.play_delivery_audit: quality_sql.DELIVERY_AUDIT,
     quality.summary_key_collisions: quality_sql.KEY_COLLISIONS,
     quality.unmatched_references: quality_sql.UNMATCHED_NAMES,
     quality.ambiguous_song_titles: quality_sql.AMBIGUOUS_TITLES,
@@ -66,6 +67,8 @@ STATEMENTS = {
     analytics.genre_country_totals: analytics_sql.GENRE_COUNTRY_TOTALS,
     analytics.artist_audience: analytics_sql.ARTIST_AUDIENCES,
     analytics.album_listening_report: analytics_sql.ALBUM_AUDIENCES,
+    analytics.artist_payout_shares: analytics_sql.PAYOUT_SHARES,
+    analytics.signup_cohort_activity: analytics_sql.SIGNUP_COHORTS,
     analytics.listener_profile: analytics_sql.ACCOUNT_PROFILES,
     analytics.artist_rank_changes: analytics_sql.ARTIST_RANK_CHANGES,
     analytics.weekly_song_chart: analytics_sql.WEEKLY_CHART,

@@ -18,7 +18,7 @@ from playtally.learning.popularity import predicted_popularity
 from playtally.learning.segments import segments
 from playtally.learning.skips import skip_scores
 from playtally.learning.vectors import title_vectors
-from playtally.reports.sql import USER_FAVORITE_GENRES
+from playtally.reports.sql import TITLE_CREDITS, USER_FAVORITE_GENRES
 from playtally.sources.tables import PLAYS_AND_CATALOG, read_table, read_tables
 from tests.odd_rows import odd_tables
 from tests.support import assert_rows, at, data_folder, frame, rows_of, run_sql, write_source
@@ -83,6 +83,35 @@ def test_a_listener_who_heard_nearly_everything_gets_what_is_left(spark, odd, tm
     checked_successes(spark, odd, ODD_CUT, tmp_path)
 
 
+def test_recommendations_are_the_best_of_all_titles_on_all_shelves(spark, sample):
+    every_title_scored = f"""
+        WITH heard AS (
+            SELECT DISTINCT user_email, song_title FROM user_replays
+            WHERE user_email IS NOT NULL AND song_title IS NOT NULL AND played_at < '{jobs.DEFAULT_CUT}'
+        ), titles AS (
+            SELECT song_title, count(*) AS listeners FROM heard GROUP BY ALL
+        ), credits AS (
+            SELECT *, 1 / count(*) OVER (PARTITION BY song_title) AS weight FROM ({TITLE_CREDITS})
+            LEFT JOIN (SELECT artist_name, min(nullif(genres, '')) AS genre FROM artists GROUP BY ALL)
+            USING (artist_name)
+        ), stock AS (
+            SELECT *, weight * listeners / sum(weight * listeners) OVER (PARTITION BY shelf) AS chance FROM (
+                SELECT 'artist ' || artist_name AS shelf, song_title, weight FROM credits
+                UNION ALL SELECT 'genre ' || genre, song_title, sum(weight) FROM credits GROUP BY ALL
+                UNION ALL SELECT 'catalog', song_title, 1 FROM titles
+            ) JOIN titles USING (song_title)
+        ), tastes AS (
+            SELECT user_email, shelf, sum(weight) AS picks, max(count(*)) OVER (PARTITION BY user_email) AS own_titles
+            FROM heard JOIN stock USING (song_title) GROUP BY user_email, shelf
+        ), scores AS (
+            SELECT user_email, song_title, max(picks * picks / (picks + 3) * chance / own_titles) AS score
+            FROM tastes JOIN stock USING (shelf) ANTI JOIN heard USING (user_email, song_title) GROUP BY ALL
+        )
+        SELECT user_email, row_number() OVER (PARTITION BY user_email ORDER BY score DESC) AS place, score
+        FROM scores QUALIFY place <= 10"""
+    assert_rows(jobs.recommend_songs(spark, sample).drop("song_title"), rows_of(run_sql(sample, every_title_scored)))
+
+
 def distances_to_means(source, result):
     """Check totals and distances; return each listener's distance to every segment's mean, and the profiles."""
     report = run_sql(source, USER_FAVORITE_GENRES).to_pandas()
@@ -177,7 +206,7 @@ def test_vectors_tell_later_neighbours_from_chance_ones(spark, sample):
     # The chance pairs have the same titles, shuffled, so popularity alone tells nothing.
     shuffled = np.random.default_rng(0).permutation(pairs[:, 1])
     cosines = np.concatenate([(pairs[:, 0] * following).sum(axis=1) for following in (pairs[:, 1], shuffled)])
-    assert area_under_roc(pd.Series(cosines), pd.Series(np.arange(len(cosines)) < len(pairs))) >= 0.6
+    assert area_under_roc(pd.Series(cosines), pd.Series(np.arange(len(cosines)) < len(pairs))) >= 0.75
 
 
 def test_every_title_gets_a_unit_vector_or_without_neighbours_zero(spark):

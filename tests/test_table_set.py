@@ -44,7 +44,8 @@ def test_a_failed_transaction_shows_nothing(spark, tables):
         version.replace(NUMBERS, numbers(spark, 3))
     assert_rows(tables.read(NUMBERS), [(3,)])
     assert_rows(earlier_reader, [(1,)])
-    assert_rows(spark.read.parquet(*unused_folders(spark, tables.root)), [(1,), (2,)])
+    superseded, abandoned = [(1,)], [(2,), (2,)]
+    assert_rows(spark.read.parquet(*unused_folders(spark, tables.root)), superseded + abandoned)
 
 
 def test_the_second_of_two_writers_fails(spark, tables):
