@@ -1,5 +1,7 @@
 """Rankings and how they move."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,16 +11,15 @@ from playtally.functions.text import MISSING_KEY
 from playtally.operators.ranking import running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.reports.definitions import top_artists
+from playtally.workspace import materialize
 
 
 def weekly_chart(user_replays: DataFrame, places: int = 50) -> DataFrame:
     """Each UTC week's most played titles, with their place a week earlier and their weeks on the chart."""
-    weekly = (
-        user_replays.where(all_present("song_title", "played_at"))
-        .groupBy(utc_week("played_at").alias("week_start"), "song_title")
-        .agg(F.count("*").alias("plays"), F.count_distinct("user_email").alias("listeners"))
-    )
-    chart = top_per_group(weekly, ["week_start"], [F.desc("plays"), "song_title"], places)
+    dated = user_replays.where(all_present("song_title", "played_at")).withColumn("week_start", utc_week("played_at"))
+    weekly = dated.groupBy("week_start", "song_title").agg(F.count("*").alias("plays"))
+    leaders = top_per_group(weekly, ["week_start"], [F.desc("plays"), "song_title"], places)
+    chart = with_listeners(leaders, dated, ["week_start", "song_title"])
     history = Window.partitionBy("song_title").orderBy("week_start")
     charted_last_week = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
     return chart.select(
@@ -28,6 +29,14 @@ def weekly_chart(user_replays: DataFrame, places: int = 50) -> DataFrame:
     )
 
 
+def with_listeners(chart: DataFrame, plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each chart entry's distinct ``listeners``. Counted last, they cost a shuffle of its own plays only."""
+    chart = materialize(chart, "chart")
+    charted = skew_join(plays.select(*keys, "user_email"), chart.select(*keys), keys, "left_semi")
+    listeners = charted.groupBy(*keys).agg(F.count_distinct("user_email").alias("listeners"))
+    return chart.join(listeners, list(keys)).select(*chart.columns, "listeners")
+
+
 def rank_changes(songs: DataFrame, stored_artists: DataFrame) -> DataFrame:
     """Every named artist's place by popularity, now and in the stored summary. Ties share a place.
 
@@ -35,7 +44,7 @@ def rank_changes(songs: DataFrame, stored_artists: DataFrame) -> DataFrame:
     """
     new = top_artists(songs).select("artist_name", F.col("avg_popularity").cast("float").alias("score"))
     old = stored_artists.select("artist_name", F.col("popularity_score").alias("score"))
-    places = _places(new, "new_place").join(_places(old, "old_place"), "artist_name", "full")
+    places = _places(materialize(new, "scores"), "new_place").join(_places(old, "old_place"), "artist_name", "full")
     return places.withColumn("places_gained", F.col("old_place") - F.col("new_place"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.analytics.accounts import account_countries
+from playtally.analytics.charts import with_listeners
 from playtally.functions.numbers import clean_number, or_zero, pooled_mean, weighted_sum
 from playtally.functions.text import tidy
 from playtally.operators.ranking import top_per_group
@@ -39,11 +40,10 @@ def top_genres(user_replays: DataFrame, songs: DataFrame, artists: DataFrame, pl
 
 def top_songs(user_replays: DataFrame, songs: DataFrame, artists: DataFrame, places: int = 10) -> DataFrame:
     """Each genre's most played titles. A title counts in full for every one of its genres."""
-    heard = user_replays.groupBy("song_title").agg(
-        F.count("*").alias("plays"), F.count_distinct("user_email").alias("listeners")
-    )
     genres = title_genres(songs, artists).where(F.isnotnull("genre")).drop("match_rows")
-    return top_per_group(genres.join(heard, "song_title"), ["genre"], [F.desc("plays"), "song_title"], places)
+    played = genres.join(title_play_counts(user_replays), "song_title")
+    leaders = top_per_group(played, ["genre"], [F.desc("plays"), "song_title"], places)
+    return with_listeners(leaders, user_replays, ["song_title"])
 
 
 def artist_tags(artists: DataFrame) -> DataFrame:
@@ -77,14 +77,18 @@ def country_totals(user_replays: DataFrame, songs: DataFrame, artists: DataFrame
     """Plays, listeners and mean duration by genre and country, by each alone, and in all.
 
     ``grain`` tells a subtotal's null from a genre or country that is truly null. Plays are first totalled
-    per listener and genre, so the four groupings multiply those totals and not the plays.
+    per listener and genre, so the four groupings multiply those totals and not the plays. A listener has one
+    row in a genre and one first row in all, so listeners are counted without a further shuffle to make them distinct.
     """
     totals = listener_genre_totals(user_replays, songs, artists).join(account_countries(users), "user_email", "left")
     grains = F.lit(["genre_country", "genre", "country", "total"])
-    cube = totals.cube("genre", "country").agg(
+    is_first = F.row_number().over(Window.partitionBy("user_email").orderBy("genre")) == 1
+    once_each = totals.withColumn("first_mention", F.when(is_first, F.col("user_email")))
+    listeners = F.when(F.grouping("genre") == 0, F.count("user_email")).otherwise(F.count("first_mention"))
+    cube = once_each.cube("genre", "country").agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
         F.sum("play_count").alias("play_count"),
-        F.count_distinct("user_email").alias("listeners"),
+        listeners.alias("listeners"),
         pooled_mean("duration_sum", "duration_count").alias("avg_listen_duration"),
     )
     return cube.select("grain", "genre", "country", "play_count", "listeners", "avg_listen_duration")

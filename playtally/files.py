@@ -1,6 +1,7 @@
 """Small control files, on whichever Hadoop file system a path names."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,18 +22,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file, and not a folder, is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in a folder, sorted."""
     file_system, location = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_names(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of a folder match a glob pattern; 0 if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return 0
-    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in sort order among a folder's entries that match a glob pattern, if there is any."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    in_order = file_system.globStatus(glob)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

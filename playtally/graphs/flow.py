@@ -1,14 +1,10 @@
-"""Where listening flows, and the genres that flow with it."""
+"""Where listening flows from title to title."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.analytics.sessions import ordered_plays, transitions
-from playtally.functions.numbers import or_zero
-from playtally.functions.predicates import all_present
 from playtally.operators.pagerank import pagerank
-from playtally.operators.skew import skew_join
-from playtally.reports.catalog import main_genres, title_credits
 from playtally.workspace import materialize
 
 
@@ -17,52 +13,3 @@ def flow_rank(user_replays: DataFrame) -> DataFrame:
     titles = ordered_plays(user_replays).select(F.col("song_title").alias("node")).distinct()
     edges = materialize(transitions(user_replays).toDF("node", "target", "weight"), "transitions")
     return pagerank(titles, edges).toDF("song_title", "score")
-
-
-def inferred_genres(user_replays: DataFrame, songs: DataFrame, artists: DataFrame, passes: int = 5) -> DataFrame:
-    """A genre for each artist that lacks one, by label propagation between artists and listeners.
-
-    In each pass, listeners take the genre they play most, and then unlabelled artists take the genre whose
-    listeners play them most; ``support`` is that number of plays. The votes of artists with a known genre
-    never change, so they are counted once, and kept only where they can decide something.
-    """
-    known = main_genres(artists)
-    plays = user_replays.where(all_present("user_email")).select("user_email", "song_title")
-    credits = skew_join(title_credits(songs), known, "artist_name", "left", profile=songs)
-
-    links = skew_join(plays, credits.where(F.isnull("genre")), "song_title")
-    links = materialize(links.groupBy("user_email", "artist_name").agg(F.count("*").alias("weight")), "links")
-    title_votes = credits.where(F.isnotnull("genre")).groupBy("song_title", "genre").agg(F.count("*").alias("weight"))
-    fixed_votes = _tallied(skew_join(plays, title_votes, "song_title"), "user_email")
-    fixed_votes = materialize(_within_reach(fixed_votes, links), "votes")
-
-    votes = fixed_votes
-    for _ in range(passes):
-        tastes = _winners(votes, "user_email").drop("support")
-        labels = materialize(_winners(skew_join(links, tastes, "user_email"), "artist_name"), "labels")
-        new_votes = skew_join(links, labels, "artist_name").select(*fixed_votes.columns)
-        votes = fixed_votes.unionByName(new_votes)
-
-    unlabelled = songs.where(all_present("artist_name")).select("artist_name").distinct()
-    return (
-        unlabelled.join(known, "artist_name", "left_anti")
-        .join(labels, "artist_name", "left")
-        .select("artist_name", F.col("genre").alias("inferred_genre"), or_zero("support").alias("support"))
-    )
-
-
-def _within_reach(fixed_votes: DataFrame, links: DataFrame) -> DataFrame:
-    """The fixed votes for those genres that could win, if all of a listener's open votes went their way."""
-    open_votes = links.groupBy("user_email").agg(F.sum("weight").alias("open"))
-    behind = F.max("weight").over(Window.partitionBy("user_email")) - F.col("weight")
-    standings = fixed_votes.join(open_votes, "user_email").withColumn("behind", behind)
-    return standings.where(F.col("behind") <= F.col("open")).select(*fixed_votes.columns)
-
-
-def _tallied(votes: DataFrame, voter: str) -> DataFrame:
-    return votes.groupBy(voter, "genre").agg(F.sum("weight").alias("weight"))
-
-
-def _winners(votes: DataFrame, voter: str) -> DataFrame:
-    heaviest = F.min(F.struct(-F.col("weight"), "genre"))["genre"]
-    return _tallied(votes, voter).groupBy(voter).agg(heaviest.alias("genre"), F.max("weight").alias("support"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.graphs.artist_groups import canonical_names, title_clusters
-from playtally.graphs.flow import flow_rank, inferred_genres
+from playtally.graphs.flow import flow_rank
+from playtally.graphs.genre_inference import inferred_genres
 from playtally.graphs.similarity import artists_with_shared_audience, listeners_with_shared_titles
 from playtally.sources.tables import PLAYS_AND_CATALOG, read_table, read_tables
 

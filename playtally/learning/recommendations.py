@@ -2,7 +2,8 @@
 
 A listener picks a shelf, which is an artist, a genre or the whole catalog, and then a title from it in
 proportion to the title's listeners. Which shelves a listener picks is learned from their history. A
-title's score is its chance by way of its likeliest shelf.
+title's score is its chance by way of its likeliest shelf. Plays name no artist, so a title that several
+artists share tells nothing about either and stands in the catalog only.
 
 Every listener gets their exact best titles, yet none is compared with the whole catalog: shelves are
 sorted once, and each is read only as far as a title on it could still make the listener's list.
@@ -12,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero
+from playtally.functions.predicates import all_present
 from playtally.operators.ranking import running_total, top_per_group
 from playtally.operators.skew import skew_join
-from playtally.operators.stacking import stack
-from playtally.reports.catalog import main_genres, title_credits
+from playtally.reports.catalog import main_genres
 from playtally.workspace import materialize
 
 # The shelf that holds every title. The others are numbered by a hash of their kind and name.
@@ -46,7 +47,7 @@ class Recommender:
         return self._best_new_titles(self.tastes.where(F.col("shelf") == _CATALOG))
 
     def _best_new_titles(self, tastes: DataFrame) -> DataFrame:
-        listeners = tastes.groupBy("user_email").agg(F.max("assured").alias("bar"), F.max("known").alias("titles"))
+        listeners = tastes.groupBy("user_email").agg(F.max("assured").alias("bar"), F.max("picks").alias("titles"))
         in_reach = skew_join(tastes, listeners, "user_email").where(F.col("lift") * F.col("top") >= F.col("bar"))
 
         # The n-th title of a shelf has at most 1/n of its demand, which bounds the depth that can clear the bar.
@@ -73,30 +74,22 @@ def successes(recommendations: DataFrame, later_plays: DataFrame) -> int:
 
 def _stock(heard: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The heard titles of every shelf. ``position`` runs through all shelves, by falling ``demand`` in each."""
-    titles = materialize(heard.groupBy("song_title").agg(F.count("*").alias("listeners")), "titles")
-    in_catalog = titles.withColumns({"shelf": F.lit(_CATALOG), "weight": F.lit(1.0)})
-    placed = stack([in_catalog, skew_join(_placements(songs, artists), titles, "song_title", profile=songs)])
-    demand = (F.col("weight") * F.col("listeners")).alias("demand")
-    stock = placed.select("shelf", "song_title", "weight", demand)
+    sole_artist = F.when(F.min("artist_name") == F.max("artist_name"), F.min("artist_name"))
+    credits = songs.groupBy("song_title").agg(sole_artist.alias("artist_name")).where(all_present("artist_name"))
+    origins = skew_join(credits, main_genres(artists), "artist_name", "left", profile=songs)
+    titles = heard.groupBy("song_title").agg(F.count("*").alias("demand")).join(origins, "song_title", "left")
+
+    named = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("artist_name", "genre")]
+    shelf = F.explode(F.array_compact(F.array(F.lit(_CATALOG), *named)))
+    stock = materialize(titles, "titles").select(shelf.alias("shelf"), "song_title", "demand")
     return running_total(stock, ["shelf", F.desc("demand"), "song_title"], F.lit(1), "position")
 
 
-def _placements(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The artist and genre shelves of each title. A shared title's ``weight`` is split among its artists."""
-    credits = title_credits(songs)
-    weights = credits.groupBy("song_title").agg((1 / F.count("*")).alias("weight"))
-    credits = skew_join(credits, weights, "song_title", profile=songs)
-    credits = skew_join(credits, main_genres(artists), "artist_name", "left", profile=songs)
-    shelves = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("artist_name", "genre")]
-    placed = credits.withColumn("shelf", F.explode(F.array_compact(F.array(*shelves))))
-    return placed.groupBy("shelf", "song_title").agg(F.sum("weight").alias("weight"))
-
-
 def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
     """One row per listener and shelf that they picked from. A title there pulls with ``lift`` times its demand.
 
-    The positions from ``first`` to ``last`` hold the shelf's best new titles, whichever the ``known`` ones
-    are. If those fill a list, each pulls with at least ``assured``; otherwise that is 0.
+    The positions from ``first`` to ``last`` hold the shelf's best new titles, wherever the listener's own
+    ``picks`` stand. If those fill a list, each pulls with at least ``assured``; otherwise that is 0.
     """
     shelves = stock.groupBy("shelf").agg(
         F.min("position").alias("first"),
@@ -104,19 +97,17 @@ def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
         F.max("demand").alias("top"),
         F.sum("demand").alias("total"),
     )
-    picked = (
-        skew_join(heard, stock.select("song_title", "shelf", "weight"), "song_title")
-        .groupBy("user_email", "shelf")
-        .agg(F.sum("weight").alias("picks"), F.count("*").alias("known"))
-    )
-    picks, list_filled_at = F.col("picks"), F.col("first") + F.col("known") + places - 1
+    shelved = skew_join(heard, stock.select("song_title", "shelf"), "song_title")
+    picked = shelved.groupBy("user_email", "shelf").agg(F.count("*").alias("picks"))
+    picks = F.col("picks")
+    list_filled_at = F.col("first") + picks + places - 1
     trusted_picks = picks * picks / (picks + _PRIOR_PICKS)
     tastes = skew_join(materialize(picked, "picks"), shelves, "shelf").withColumns(
         {"lift": trusted_picks / F.col("total"), "last": F.least(list_filled_at, "end")}
     )
     with_last_demand = skew_join(tastes, stock.select(F.col("position").alias("last"), "demand"), "last")
     assured = or_zero(F.when(list_filled_at <= F.col("end"), F.col("lift") * F.col("demand")))
-    return with_last_demand.withColumn("assured", assured).drop("picks", "end", "demand")
+    return with_last_demand.withColumn("assured", assured).drop("end", "demand")
 
 
 def _each_position(rows: DataFrame, first: Column, last: Column) -> DataFrame:

@@ -32,8 +32,11 @@ class Manifest:
     @classmethod
     def newest(cls, spark: SparkSession, root: str) -> "Manifest":
         """The root's last published manifest."""
-        number = files.count_names(spark, f"{root}/_manifests", "*.json")
-        return cls(spark, root, number, files.read_json(spark, _path(root, number)) if number else {})
+        name = files.last_name(spark, f"{root}/_manifests", "*.json")
+        if name is None:
+            return cls(spark, root, 0, {})
+        number = int(name.removesuffix(".json"))
+        return cls(spark, root, number, files.read_json(spark, _path(root, number)))
 
     def new_folder_name(self, label: str) -> str:
         """An unused name, under the root, for a folder that the next manifest will name."""

@@ -9,19 +9,19 @@ from playtally.operators.skew import skew_join
 from playtally.sizes import broadcast_limit, estimated_bytes
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """The rows whose key, by default the whole row, is not in ``others``. Here null equals null."""
-    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys or rows.columns]
-    rows, others = rows.alias("rows"), others.alias("others")
-    if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) < estimated_bytes(others):
-        # An anti join cannot broadcast its left side, so a few rows would have all the others shuffled.
-        others = others.join(F.broadcast(rows), same_key, "left_semi")
-    return rows.join(others, same_key, "left_anti")
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that ``seen``, of the same columns, lacks; in one shuffle. Here null equals null."""
+    columns = rows.columns
+    if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) < estimated_bytes(seen):
+        # This spares a large table from being shuffled for the sake of a few rows.
+        seen = _join_on_equal(seen, F.broadcast(rows), columns, "left_semi")
+    both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    return both.groupBy(*columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert the batch's new keys, replace the rows of its known keys and keep every other stored row."""
-    return without_keys(stored, batch, keys).unionByName(batch)
+    return _join_on_equal(stored, batch, keys, "left_anti").unionByName(batch)
 
 
 def upsert_by_form(
@@ -52,3 +52,8 @@ def flag_missing(child: DataFrame, parent: DataFrame, key: str, flag: str) -> Da
     """Add a boolean column ``flag`` that is true where the parent lacks the row's key."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(False))
     return skew_join(child, known, key, "left").select(*child.columns, F.isnull(flag).alias(flag))
+
+
+def _join_on_equal(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys]
+    return rows.alias("rows").join(others.alias("others"), same_key, how)

@@ -1,7 +1,5 @@
 """Weighted PageRank by power iteration, run until every single score is close to its limit."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,21 +34,24 @@ def pagerank(
     )
     numbered = with_ids(nodes.join(outgoing, "node", "left"))
     links = materialize(_links(edges, numbered, damping), "links")
+    with cached(links.repartition(shuffle_partitions(edges.sparkSession), "id")) as partitioned:
+        visits, total = _converged_visits(partitioned, damping, tolerance)
+    return numbered.join(visits, "id").select("node", (F.col("visits") / total).alias("score"))
+
+
+def _converged_visits(links: DataFrame, damping: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The ``visits`` of every ``id``, and their total over the nodes."""
     state = links.groupBy("id").agg(
         F.sum("starts").alias("starts"),
         (F.sum("starts") * F.when(F.max("chance") > 0, 1 - damping).otherwise(1)).alias("stop_chance"),
-        F.lit(1.0).alias("visits"),
+        F.lit(0.0).alias("before"),
     )
-    state, measured = _written(state.withColumn("before", F.lit(math.inf)))
-
-    with cached(links.repartition(shuffle_partitions(edges.sparkSession), "id")) as partitioned:
-        while measured["nodes"] and _error_bound(measured, damping) > tolerance:
-            # In the limit as many walkers stop as start. Scaling to that saves dozens of steps.
-            before = F.col("visits") * measured["nodes"] / measured["stops"]
-            state = state.withColumn("before", before).drop("visits")
-            state, measured = _written(_walk(state, partitioned).join(state, "id"))
-    total = measured["total"] or 1.0
-    return numbered.join(state, "id").select("node", (F.col("visits") / total).alias("score"))
+    state, measured = _written(_walked(state, links).withColumn("first_visits", F.col("visits")))
+    while measured["nodes"] and _error_bound(measured, damping) > tolerance:
+        # In the limit as many walkers stop as start. Scaling to that saves dozens of steps.
+        before = F.col("visits") * measured["nodes"] / measured["stops"]
+        state, measured = _written(_walked(state.withColumn("before", before).drop("visits"), links))
+    return state, measured["total"] or 1.0
 
 
 def _links(edges: DataFrame, numbered: DataFrame, damping: float) -> DataFrame:
@@ -77,29 +78,34 @@ def _links(edges: DataFrame, numbered: DataFrame, damping: float) -> DataFrame:
     return stack(part.toDF("id", "target", "chance", "starts") for part in (follows, passes, starts))
 
 
-def _walk(state: DataFrame, links: DataFrame) -> DataFrame:
+def _walked(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``visits`` that those ``before`` lead to by the next check."""
     visits = state.select("id", F.col("before").alias("visits"))
     arriving = F.sum(F.col("chance") * F.col("visits") + F.col("starts")).alias("visits")
     for _ in range(_STEPS_PER_CHECK):
         visits = links.join(visits.hint("shuffle_hash"), "id").groupBy(F.col("target").alias("id")).agg(arriving)
-    return visits
+    return visits.join(state, "id")
 
 
 def _written(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    change = F.abs(F.col("visits") - F.col("before"))
     return materialize_measuring(
         state,
         "visits",
         nodes=F.sum("starts"),
-        relays=F.count_if(F.col("starts") == 0),
         total=F.sum(F.col("visits") * F.col("starts")),
         stops=F.sum(F.col("visits") * F.col("stop_chance")),
-        change=F.max(F.abs(F.col("before") / F.col("visits") - 1)),
+        largest_change=F.max(change / F.col("first_visits")),
+        total_change=F.sum(change),
     )
 
 
 def _error_bound(measured: dict[str, float], damping: float) -> float:
-    # If no figure moves by more than the fraction c between two checks, none is off by more than c times
-    # the mean age of its visitors, counted in checks; dividing by the total adds at most c to that.
-    most_edges_followed = math.log(measured["nodes"] / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    steps_per_edge = 2 if measured["relays"] else 1
-    return measured["change"] * (most_edges_followed * steps_per_edge / _STEPS_PER_CHECK + 1)
+    """How far any score may still be from its limit, as a fraction of it.
+
+    The changes yet to come follow from the last ones just as the limit follows from the first visits, so
+    their largest ratio bounds every node's error. To that comes the error of the total that scores are
+    divided by, which shrinks with the walkers; through relays they follow an edge only every second step.
+    """
+    surviving = damping ** (_STEPS_PER_CHECK // 2)
+    return measured["largest_change"] + measured["total_change"] / (1 - surviving) / measured["total"]

@@ -7,7 +7,7 @@ when one side was just aggregated by the join key, which is the usual case in th
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
@@ -17,7 +17,10 @@ from playtally.workspace import materialize, materialize_measuring
 # A lookup that reads up to this many times the broadcast limit may well come out below the limit.
 _MAY_SHRINK_BY = 16
 
-# Input sampled per shuffle partition. A key that fills a partition shows up hundreds of times in it.
+# Hot keys are cut into pieces, this many to a shuffle partition, so that two in one task hardly matter.
+_PIECES_PER_PARTITION = 8
+
+# Input sampled per shuffle partition. A key that fills a piece shows up hundreds of times in it.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
 # Sampling rows still reads them all. So from this size on, the sample is taken from one file in ten.
@@ -77,22 +80,21 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], skip_files_from: int = _SKIP_FILES_FROM_BYTES) -> DataFrame:
-    """The hashes of the keys that would fill over half a shuffle partition, with the salts each needs.
+    """The hashes of the keys that would fill over one piece of a shuffle partition, with the salts each needs.
 
-    There are at most twice as many such keys as partitions, which bounds the result.
+    There are fewer such keys than pieces in all partitions, which bounds the result whatever the data.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    halves = 2 * partitions
     size = max(input_bytes(rows), 1)
     if size >= skip_files_from and _comes_straight_from_files(rows):
         rows = rows.where(F.xxhash64("_metadata.file_path") % _FILES_PER_SAMPLED_FILE == 0)
         size /= _FILES_PER_SAMPLED_FILE
     fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction=fraction, seed=0)
-    total_and_largest = sample.rollup("_key_hash").count().orderBy(F.desc("count")).limit(halves + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    salted = total_and_largest.select("_key_hash", F.ceil(share * halves).cast("int").alias("_salts"))
-    return salted.where(F.col("_key_hash").isNotNull() & (F.col("_salts") > 1))
+    counts = sample.groupBy("_key_hash").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
+    return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 def _comes_straight_from_files(rows: DataFrame) -> bool:

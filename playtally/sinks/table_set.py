@@ -16,15 +16,21 @@ from playtally.manifests import Manifest
 
 _WHOLE_TABLE = ""
 _PART = "part"
+_MERGED = "merged"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema, and optionally a date column that it is split by."""
+    """A table's name and DDL schema, and optionally a date column that it is split by.
+
+    Every ``appends_per_merge`` appends to a partition are rewritten as one, once, so that a stream of small
+    batches does not bury readers in files.
+    """
 
     name: str
     schema: str
     split_by: str | None = None
+    appends_per_merge: int = 32
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows of a split table, shuffled so that a small partition gets one file and a large one many."""
@@ -49,8 +55,7 @@ class Version:
         """The table's rows, or those of some partitions, named by ISO date. An absent table reads as empty."""
         stored = self._folders.get(table.name, {})
         wanted = stored if partitions is None else partitions
-        paths = [self._path(folder) for partition in wanted for folder in stored.get(partition, ())]
-        return self._manifest.spark.read.schema(table.schema).parquet(*paths)
+        return self._scan(table, [folder for partition in wanted for folder in stored.get(partition, ())])
 
     def write_count(self, table: Table) -> int:
         """How many separate writes make up a table that is not split."""
@@ -71,17 +76,17 @@ class Version:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        partitions = self._partitions_to_change(table)
+        self.create(table)
         for partition, folder in self._write(table, rows).items():
-            partitions.setdefault(partition, []).append(folder)
+            self._add(table, partition, folder)
 
     def append_routed(self, tables: Iterable[Table], rows: DataFrame) -> None:
         """Add each row to the unsplit table that its ``table`` column names, all in one pass."""
         written = self._write_parts("routed", rows.withColumnRenamed("table", _PART))
         for table in tables:
-            partitions = self._partitions_to_change(table)
+            self.create(table)
             if table.name in written:
-                partitions.setdefault(_WHOLE_TABLE, []).append(written[table.name])
+                self._add(table, _WHOLE_TABLE, written[table.name])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all of the table's rows."""
@@ -103,6 +108,18 @@ class Version:
         self._changed = True
         return self._folders.setdefault(table.name, {})
 
+    def _add(self, table: Table, partition: str, folder: str) -> None:
+        folders = self._partitions_to_change(table).setdefault(partition, [])
+        folders.append(folder)
+        loose = [name for name in folders if f"-{_MERGED}-" not in name]
+        if len(loose) >= table.appends_per_merge:
+            merged = self._manifest.new_folder_name(_MERGED)
+            self._scan(table, loose).hint("rebalance").write.parquet(self._path(merged))
+            folders[-len(loose) :] = [merged]
+
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        return self._manifest.spark.read.schema(table.schema).parquet(*map(self._path, folders))
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         if table.split_by:
             return self._write_parts(table.name, rows.withColumn(_PART, F.col(table.split_by)))

@@ -11,13 +11,15 @@ from playtally.session import default_settings
 from playtally.sinks.table_set import TableSet, Version
 from playtally.workspace import scratch_scope
 
-# State lives on disk, since it outgrows the heap, and a batch uploads only what it changed. No job here
-# waits for the watermark to emit rows, so a batch without data would have nothing to do.
 _STREAM_SETTINGS = {
+    # State lives on disk, since it outgrows the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for a metric costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job here waits for the watermark to emit rows, so a batch without data would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_date
 from playtally.functions.predicates import all_present
-from playtally.operators.keyed import without_keys
+from playtally.operators.keyed import unseen_rows
 from playtally.sinks.table_set import Table, Version
 from playtally.sources.tables import PLAY_IDENTITY, table_schema
 from playtally.streaming.base import StreamJob
@@ -41,8 +41,8 @@ class PlayDeduplication(StreamJob):
         if found["undated"]:
             version.append(UNDATED_PLAYS, arrived.where(F.isnull("play_date")).drop("play_date"))
 
-        plays = arrived.where(all_present("play_date")).select(*PLAY_IDENTITY, "play_date").distinct()
-        new = without_keys(plays, version.read(UNIQUE_PLAYS, found["days"]))
+        plays = arrived.where(all_present("play_date")).select(*PLAY_IDENTITY, "play_date")
+        new = unseen_rows(plays, version.read(UNIQUE_PLAYS, found["days"]))
         version.append(UNIQUE_PLAYS, UNIQUE_PLAYS.gathered(new))
 
     def result(self) -> DataFrame:

@@ -1,13 +1,16 @@
 """The genre report, while artists and songs arrive as two streams in no fixed order."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import clean_number, or_zero
 from playtally.functions.predicates import all_present
-from playtally.operators.keyed import without_keys
+from playtally.operators.keyed import unseen_rows
 from playtally.operators.skew import skew_join
 from playtally.operators.stacking import stack
+from playtally.session import side_by_side
 from playtally.sinks.table_set import Table, Version
 from playtally.streaming.base import StreamJob
 from playtally.workspace import materialize
@@ -49,11 +52,14 @@ class LiveGenrePopularity(StreamJob):
     def apply(self, version: Version, batch: DataFrame) -> None:
         tallies = materialize(_tallied(batch), "tallies")
         pairs = materialize(_new_pairs(tallies, version), "pairs")
-        names = materialize(without_keys(_names(pairs), version.read(COUNTED_NAMES)).distinct(), "names")
+        names = materialize(unseen_rows(_names(pairs), version.read(COUNTED_NAMES)), "names")
 
-        version.replace(GENRE_TOTALS, _added_up(version.read(GENRE_TOTALS), pairs, names))
+        totals = _added_up(version.read(GENRE_TOTALS), pairs, names)
         additions = tallies.unionByName(names.withColumn("table", F.lit(COUNTED_NAMES.name)), allowMissingColumns=True)
-        version.append_routed([ARTIST_TALLIES, SONG_TALLIES, COUNTED_NAMES], additions)
+        side_by_side(
+            partial(version.replace, GENRE_TOTALS, totals),
+            partial(version.append_routed, [ARTIST_TALLIES, SONG_TALLIES, COUNTED_NAMES], additions),
+        )
 
     def result(self) -> DataFrame:
         return self.tables.read(GENRE_TOTALS).select(

@@ -23,6 +23,10 @@ TRENDING_SONGS = KeyedTable(
     keys=("window_start", "place"),
 )
 
+# A chart covers this many hours, and one starts at each of these hours of the UTC day.
+_CHART_HOURS = 24
+_CHART_STARTS = (0, 6, 12, 18)
+
 
 class HourlyGenrePlays(OnTimeJob):
     """Plays and mean duration per genre and UTC hour. ``typical_plays`` is as for ``LiveFavoriteGenres``."""
@@ -46,7 +50,8 @@ class HourlyGenrePlays(OnTimeJob):
 class TrendingSongs(OnTimeJob):
     """The most played titles in windows of 24 hours that start every six hours.
 
-    Counts only rise, so a window's new chart lies among its old chart and the titles that just changed.
+    The windows that start on one day share a row of state per title, which takes under half the state of a
+    row per window. Counts only rise, so a new chart lies among the old one and the titles that just changed.
     """
 
     def __init__(self, plays: DataFrame, folder: str, places: int = 10):
@@ -54,13 +59,23 @@ class TrendingSongs(OnTimeJob):
         self.places = places
 
     def changes(self) -> DataFrame:
+        plays = self.on_time.where(all_present("song_title")).withWatermark("played_at", WATERMARK)
+        span = F.window("played_at", f"{_CHART_STARTS[-1] + _CHART_HOURS} hours", "1 day")
+        hour = F.floor((F.unix_seconds("played_at") - F.unix_seconds("span.start")) / 3600)
+        windows = [
+            F.struct(
+                F.timestamp_seconds(F.unix_seconds("span.start") + start * 3600).alias("window_start"),
+                F.count_if(F.col("hour").between(start, start + _CHART_HOURS - 1)).alias("plays"),
+            )
+            for start in _CHART_STARTS
+        ]
         return (
-            self.on_time.where(all_present("song_title"))
-            .select("song_title", "played_at")
-            .withWatermark("played_at", WATERMARK)
-            .groupBy(F.window("played_at", "24 hours", "6 hours"), "song_title")
-            .agg(F.count("*").alias("plays"))
-            .select(F.col("window.start").alias("window_start"), "song_title", "plays")
+            plays.withColumn("span", span)
+            .withColumn("hour", hour)
+            .groupBy("span", "song_title")
+            .agg(F.array(*windows).alias("windows"))
+            .select("song_title", F.inline("windows"))
+            .where(F.col("plays") > 0)
         )
 
     def apply(self, version: Version, batch: DataFrame) -> None:

@@ -91,17 +91,16 @@ def test_recommendations_are_the_best_of_all_titles_on_all_shelves(spark, sample
         ), titles AS (
             SELECT song_title, count(*) AS listeners FROM heard GROUP BY ALL
         ), credits AS (
-            SELECT *, 1 / count(*) OVER (PARTITION BY song_title) AS weight FROM ({TITLE_CREDITS})
+            FROM ({TITLE_CREDITS})
             LEFT JOIN (SELECT artist_name, min(nullif(genres, '')) AS genre FROM artists GROUP BY ALL)
-            USING (artist_name)
+            USING (artist_name) QUALIFY count(*) OVER (PARTITION BY song_title) = 1
         ), stock AS (
-            SELECT *, weight * listeners / sum(weight * listeners) OVER (PARTITION BY shelf) AS chance FROM (
-                SELECT 'artist ' || artist_name AS shelf, song_title, weight FROM credits
-                UNION ALL SELECT 'genre ' || genre, song_title, sum(weight) FROM credits GROUP BY ALL
-                UNION ALL SELECT 'catalog', song_title, 1 FROM titles
-            ) JOIN titles USING (song_title)
+            SELECT *, listeners / sum(listeners) OVER (PARTITION BY shelf) AS chance FROM (
+                SELECT song_title, listeners, unnest(['artist ' || artist_name, 'genre ' || genre, 'catalog']) AS shelf
+                FROM titles LEFT JOIN credits USING (song_title)
+            ) WHERE shelf IS NOT NULL
         ), tastes AS (
-            SELECT user_email, shelf, sum(weight) AS picks, max(count(*)) OVER (PARTITION BY user_email) AS own_titles
+            SELECT user_email, shelf, count(*) AS picks, max(count(*)) OVER (PARTITION BY user_email) AS own_titles
             FROM heard JOIN stock USING (song_title) GROUP BY user_email, shelf
         ), scores AS (
             SELECT user_email, song_title, max(picks * picks / (picks + 3) * chance / own_titles) AS score

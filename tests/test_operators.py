@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators.components import with_component
-from playtally.operators.keyed import upsert, without_keys
+from playtally.operators.keyed import unseen_rows, upsert
 from playtally.operators.near_spellings import one_edit_links
 from playtally.operators.overlap import set_overlaps
 from playtally.operators.pagerank import pagerank
@@ -60,21 +60,22 @@ def test_hot_keys_of_a_huge_table_are_found_without_reading_most_files(spark, tm
     half_zeros = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     spark.range(0, 15_000, numPartitions=150).select(half_zeros.alias("id")).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
-    assert_rows(hot_keys(rows.union(rows), ["id"], skip_files_from=0).select("_salts"), [(8,)])
+    assert_rows(hot_keys(rows.union(rows), ["id"], skip_files_from=0).select("_salts"), [(32,)])
 
     # The files outside the sample are spoiled on purpose, so that reading one would fail.
     paths = rows.select("_metadata.file_path").distinct()
     for path, path_hash in paths.select("*", F.xxhash64("file_path")).collect():
         if path_hash % 10:
             Path(path.removeprefix("file:")).write_bytes(b"spoiled")
-    assert_rows(hot_keys(rows.select("id"), ["id"], skip_files_from=0).select("_salts"), [(8,)])
+    assert_rows(hot_keys(rows.select("id"), ["id"], skip_files_from=0).select("_salts"), [(32,)])
 
 
-def test_a_few_rows_are_looked_up_in_a_large_table_with_null_as_a_key(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1000", "-1"])
+def test_unseen_rows_are_distinct_and_null_is_a_value(spark, broadcast_limit):
     few = frame(spark, [(None,), (5,), (-1,), (-1,)], "id bigint")
     many = spark.range(10_000).select(F.nullif("id", F.lit(0)).alias("id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert_rows(without_keys(few, many), [(-1,), (-1,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(unseen_rows(few, many), [(-1,)])
 
 
 def test_joins_that_keep_lookup_rows_cannot_be_salted(spark):

@@ -56,6 +56,17 @@ def test_the_second_of_two_writers_fails(spark, tables):
     assert_rows(tables.read(NUMBERS), [(2,)])
 
 
+def test_small_appends_are_merged_and_old_manifests_may_go(spark, tables):
+    table = Table("numbers", "n int", appends_per_merge=2)
+    for number in range(5):
+        with tables.transaction() as version:
+            version.append(table, numbers(spark, number, number))
+    for manifest in sorted(Path(tables.root).glob("_manifests/*.json"))[:-1]:
+        manifest.unlink()
+    assert tables.latest().write_count(table) == 3
+    assert_rows(tables.read(table), [(number,) for number in range(5)] * 2)
+
+
 def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tables):
     table = KeyedTable("keyed", "key string, value int", ("key",), max_writes=2)
     expected = {}
