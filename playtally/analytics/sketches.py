@@ -13,8 +13,8 @@ from playtally.reports.catalog import genre_plays, title_genres
 # HyperLogLog with 2^12 registers: a standard error of 1.6% in at most 4 KB, and less for small sets.
 _REGISTER_BITS = 12
 
-# A percentile's position is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size keeps about 50 KB of values and misplaces a percentile by some 0.1% of all.
+_KLL_SIZE = 2_000
 
 # A frequent-items sketch that tracks n items miscounts by at most this over n, as a share of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -55,16 +55,16 @@ def reach_from_sketches(daily: DataFrame) -> DataFrame:
 
 def duration_percentiles(user_replays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Per genre: its number of readable durations, and their median, 90th and 99th percentile."""
-    percents = (50, 90, 99)
-    found = F.percentile_approx("duration", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
+    percentiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
     return (
         genre_plays(user_replays, title_genres(songs, artists).drop("match_rows"), "duration")
         .groupBy("genre")
-        .agg(
-            F.count("duration").alias("value_count"),
-            *(found[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+        .agg(F.count("duration").alias("value_count"), F.kll_sketch_agg_double("duration", _KLL_SIZE).alias("sketch"))
         .where(F.col("value_count") > 0)
+        .select("genre", "value_count", *percentiles)
     )
 
 

@@ -5,6 +5,7 @@ when one side was just aggregated by the join key, which is the usual case in th
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ _PIECES_PER_PARTITION = 8
 # Input sampled per shuffle partition. A key that fills a piece shows up hundreds of times in it.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
+# Spark takes a table without statistics to be as large as can be, which must not leave the sample empty.
+_LEAST_SAMPLE_FRACTION = 0.0001
+
 # Sampling rows still reads them all. So from this size on, the sample is taken from one file in ten.
 _SKIP_FILES_FROM_BYTES = 2**40
 _FILES_PER_SAMPLED_FILE = 10
@@ -86,20 +90,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], skip_files_from: int = _SKIP_
     """
     partitions = shuffle_partitions(rows.sparkSession)
     size = max(input_bytes(rows), 1)
-    if size >= skip_files_from and _comes_straight_from_files(rows):
-        rows = rows.where(F.xxhash64("_metadata.file_path") % _FILES_PER_SAMPLED_FILE == 0)
-        size /= _FILES_PER_SAMPLED_FILE
-    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
+    if size >= skip_files_from:
+        # Only rows that come straight from files can tell which one.
+        with suppress(AnalysisException):
+            file_path = rows.metadataColumn("_metadata")["file_path"]
+            rows = rows.where(F.xxhash64(file_path) % _FILES_PER_SAMPLED_FILE == 0)
+            size /= _FILES_PER_SAMPLED_FILE
+    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, partitions * _SAMPLE_BYTES_PER_PARTITION / size))
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction=fraction, seed=0)
     counts = sample.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     salts = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
     return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)
-
-
-def _comes_straight_from_files(rows: DataFrame) -> bool:
-    try:
-        rows.select("_metadata.file_path")
-    except AnalysisException:
-        return False
-    return True

@@ -66,7 +66,11 @@ def title_genres(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def genre_plays(user_replays: DataFrame, genres: DataFrame, *carried: str) -> DataFrame:
-    """Each play once per row of its title in ``genres``. ``carried`` may name the cleaned ``duration``."""
+    """Each play once per row of its title in ``genres``. ``carried`` may name the cleaned ``duration``.
+
+    Totalling plays by listener and title first would take a shuffle of its own and save little, since most
+    such pairs occur once. Callers total straight after the join, in the same tasks.
+    """
     plays = with_duration(user_replays).select("song_title", *carried)
     return skew_join(plays, genres, "song_title")
 

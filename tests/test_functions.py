@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import instant, utc_date, utc_month, utc_week, within
+from playtally.functions.dates import clean_date, instant, utc_date, utc_month, utc_week, within
 from playtally.functions.numbers import clean_number, weighted_mean
 from playtally.functions.text import fill_key, fold, tidy
 from tests.support import assert_rows, at, frame
@@ -35,6 +35,12 @@ def applied(spark, function, values, kind="string"):
     return frame(spark, zip(values), f"value {kind}").select("value", function(F.col("value")).alias("result"))
 
 
+def test_only_real_dates_in_the_two_known_forms_are_read(spark):
+    dates = {"2024-02-29": date(2024, 2, 29), "03/01/2023": date(2023, 1, 3)}
+    dates |= dict.fromkeys(["2023-02-29", "01/13/2023", "0000-00-00", "2023-1-3", "2023", "2023-01-03\n", "", None])
+    assert_rows(applied(spark, clean_date, dates), dates.items())
+
+
 def test_cleaning_keeps_digits_and_dots(spark):
     assert_rows(applied(spark, clean_number, CLEANED), CLEANED.items())
 

@@ -70,6 +70,12 @@ def test_hot_keys_of_a_huge_table_are_found_without_reading_most_files(spark, tm
     assert_rows(hot_keys(rows.select("id"), ["id"], skip_files_from=0).select("_salts"), [(32,)])
 
 
+def test_hot_keys_are_found_in_a_table_of_unknown_size(spark, monkeypatch):
+    monkeypatch.setattr("playtally.operators.skew.input_bytes", lambda rows: 2**63 - 1)
+    rows = spark.range(20_000_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id"))
+    assert_rows(hot_keys(rows, ["id"]).select("_key_hash"), rows_of(spark.range(1).select(F.xxhash64("id"))))
+
+
 @pytest.mark.parametrize("broadcast_limit", ["1000", "-1"])
 def test_unseen_rows_are_distinct_and_null_is_a_value(spark, broadcast_limit):
     few = frame(spark, [(None,), (5,), (-1,), (-1,)], "id bigint")

@@ -49,7 +49,9 @@ def test_the_first_page_needs_no_full_sort(spark, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_charts_filter_in_the_scan_and_trim_before_the_shuffle(spark, plan_of):
+def test_charts_filter_in_the_scan_and_trim_before_the_shuffle(spark, plan_of, monkeypatch):
+    # Without its intermediate table the whole job shows in one plan.
+    monkeypatch.setattr("playtally.analytics.charts.materialize", lambda rows, purpose: rows)
     plan = plan_of(analytics.weekly_song_chart(spark, data_folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(song_title), IsNotNull(played_at)]" in plan
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan)

@@ -76,6 +76,16 @@ def test_the_watermark_spares_every_on_time_play_and_a_broken_order_is_reported(
     assert_rows(job.result().drop("window_start"), [(1, "Mar", 2)] * 4 + [(1, "Sol", 2)] * 4)
 
 
+def test_a_job_that_keeps_running_stops_when_plays_are_dropped(spark, tmp_path):
+    plays = replay(spark, [play(0)], [play(1)])
+    job = TrendingSongs(plays.stream, str(tmp_path))
+    run_replays(job, plays)
+    frame(spark, [play(-9 * DAY)], "user_replays").write.parquet(plays.folder, mode="append")
+    with pytest.raises(ArrivalOrderBroken):
+        job.keep_running("1 second")
+    assert spark.streams.active == []
+
+
 def test_songs_wait_for_an_artist_that_comes_later(spark, tmp_path):
     artists = replay(spark, [], TABLES["artists"][:3], TABLES["artists"][3:], table="artists")
     songs = replay(spark, TABLES["songs"], table="songs")
