@@ -55,9 +55,10 @@ class Recommender:
         wanted = _each_position(in_reach, F.col("first"), F.least("last", F.col("first") + depth))
         wanted = wanted.select("user_email", "position", "lift", "bar", "titles")
 
+        unpruned = _each_position(tastes, F.col("first"), F.col("last"))
         pull = F.col("lift") * F.col("demand")
         scored = (
-            skew_join(wanted, self.stock.select("position", "song_title", "demand"), "position")
+            skew_join(wanted, self.stock.select("position", "song_title", "demand"), "position", profile=unpruned)
             .where(pull >= F.col("bar"))
             .groupBy("user_email", "song_title")
             .agg(F.max(pull / F.col("titles")).alias("score"))

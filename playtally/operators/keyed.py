@@ -14,7 +14,7 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     columns = rows.columns
     if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) < estimated_bytes(seen):
         # This spares a large table from being shuffled for the sake of a few rows.
-        seen = _join_on_equal(seen, F.broadcast(rows), columns, "left_semi")
+        seen = _join_on_equal(seen, F.broadcast(rows.distinct()), columns, "left_semi")
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
 from playtally.sizes import broadcast_limit, estimated_bytes, input_bytes
-from playtally.workspace import materialize, materialize_measuring
+from playtally.workspace import materialize_measuring
 
 # A lookup that reads up to this many times the broadcast limit may well come out below the limit.
 _MAY_SHRINK_BY = 16
 
+# Repetitive rows compress to almost nothing, so against the broadcast limit each counts for at least this.
+_LEAST_ROW_BYTES = 8
+
 # Hot keys are cut into pieces, this many to a shuffle partition, so that two in one task hardly matter.
 _PIECES_PER_PARTITION = 8
 
@@ -57,19 +60,25 @@ def skew_join(
     too_small_to_matter = input_bytes(profile) + lookup_input <= limit / 4
     if too_small_to_matter or estimated_bytes(lookup) <= limit:
         return facts.join(lookup, keys, how)
+
+    looks_small = False
     if lookup_input <= _MAY_SHRINK_BY * limit:
         # Spark takes a join to be as large as the product of its inputs; a written table has its true size.
-        lookup = materialize(lookup, "lookup")
-        if estimated_bytes(lookup) <= limit:
+        lookup, found = materialize_measuring(lookup, "lookup", rows=F.count("*"))
+        looks_small = estimated_bytes(lookup) <= limit
+        if looks_small and found["rows"] * _LEAST_ROW_BYTES <= limit:
             return facts.join(lookup, keys, how)
-    return _salted_join(facts, lookup, keys, how, profile)
-
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, profile: DataFrame) -> DataFrame:
     # Written down, so that both sides and every retried task agree on which keys are hot.
     hot, found = materialize_measuring(hot_keys(profile, keys), "hot-keys", keys=F.count("*"))
-    if not found["keys"]:
-        return facts.join(lookup, keys, how)
+    if found["keys"]:
+        facts, lookup = _salted(facts, lookup, keys, hot)
+        keys.append("_salt")
+    return facts.join(lookup.hint("merge") if looks_small else lookup, keys, how).drop("_salt")
+
+
+def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: each fact has one of its key's, and each lookup row is copied for all."""
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
@@ -80,7 +89,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
     salted = with_salt_count(facts).withColumn("_salt", salt)
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts"), copied.drop("_salts")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], skip_files_from: int = _SKIP_FILES_FROM_BYTES) -> DataFrame:

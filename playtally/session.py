@@ -19,6 +19,8 @@ _SETTINGS = {
     # Iterations and micro-batches repeat the same generated code; these let them compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Where every partition of a lookup turns out to be this small, the plays need no sort to be joined to it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond this many sketches in a task Spark sorts its rows. The default is less than the number of genres.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python line behind every column expression takes longer than building the plan.

@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, purpose: str, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, purpose: str, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As ``materialize``, and also return aggregates over the rows, taken during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from playtally.analytics import jobs as analytics
+from playtally.operators.skew import skew_join
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS, USER_FAVORITE_GENRES, USER_LISTENING_PATTERNS
 from playtally.reports.jobs import top_artists_first_page
 from playtally.sources.tables import read_tables
-from tests.support import data_folder
+from tests.support import data_folder, settings
 
 
 @pytest.fixture
@@ -44,6 +45,13 @@ def test_the_hit_is_salted_to_meet_a_large_catalog(sources, no_broadcast, plan_o
     assert re.search(r"hashpartitioning\(song_title#\d+, _salt", plan_of(USER_FAVORITE_GENRES.compute(sources)))
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, plan_of, tmp_path):
+    spark.range(0, 200_000, numPartitions=1).selectExpr("id % 2 AS id").write.parquet(f"{tmp_path}/copies")
+    copies = spark.read.parquet(f"{tmp_path}/copies").join(spark.range(2_000), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "SortMergeJoin" in plan_of(skew_join(spark.range(500_000), copies, "id"))
+
+
 def test_the_first_page_needs_no_full_sort(spark, plan_of):
     plan = plan_of(top_artists_first_page(spark, data_folder("sf0.001")))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
