@@ -77,8 +77,8 @@ def country_totals(user_replays: DataFrame, songs: DataFrame, artists: DataFrame
     """Plays, listeners and mean duration by genre and country, by each alone, and in all.
 
     ``grain`` tells a subtotal's null from a genre or country that is truly null. Plays are first totalled
-    per listener and genre, so the four groupings multiply those totals and not the plays. A listener has one
-    row in a genre and one first row in all, so listeners are counted without a further shuffle to make them distinct.
+    per listener and genre, so the four groupings multiply those totals and not the plays. A listener has
+    one row in a genre and one first row overall, so counting listeners needs no shuffle to make them distinct.
     """
     totals = listener_genre_totals(user_replays, songs, artists).join(account_countries(users), "user_email", "left")
     grains = F.lit(["genre_country", "genre", "country", "total"])

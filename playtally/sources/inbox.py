@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-_DELIVERY_PATH = r".*/feed=([^/]*)/(file_name=)?([^/]*)"
+_FEED_FOLDER = "/feed="
+_PARTS_FOLDER = "file_name="
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,16 +30,27 @@ class Inbox:
     def stream(self, reader: DataStreamReader) -> DataFrame:
         """The lines of all feeds as their files arrive, as ``feed``, ``file_name`` and ``raw_line``."""
         lines = reader.schema("raw_line string").text(self.folder, lineSep=self.line_end, recursiveFileLookup=True)
-        feed, in_parts, name = (
-            _percent_decoded(F.regexp_extract("_metadata.file_path", _DELIVERY_PATH, group))
-            for group in (1, 2, 3)
-        )
-        file_name = F.when(in_parts == "", name).otherwise(_partition_value(name))
-        return lines.select(_partition_value(feed).alias("feed"), file_name.alias("file_name"), "raw_line")
+
+        # This runs for every line, so it does without regular expressions. A stray file gets the feed ''.
+        path = F.col("_metadata.file_path")
+        stray = F.concat(F.lit("/"), "_metadata.file_name")
+        from_feed_on = F.when(path.contains(_FEED_FOLDER), F.substring_index(path, _FEED_FOLDER, -1)).otherwise(stray)
+        located = lines.withColumn("path", from_feed_on).withColumn("path", _percent_decoded(F.col("path")))
+        named = located.withColumns({"feed": _path_step("path", 1), "name": _path_step("path", 2)})
+
+        name = F.col("name")
+        name_of_parts = _partition_value(F.substr(name, F.lit(len(_PARTS_FOLDER) + 1)))
+        file_name = F.when(name.startswith(_PARTS_FOLDER), name_of_parts).otherwise(name)
+        return named.select(_partition_value(F.col("feed")).alias("feed"), file_name.alias("file_name"), "raw_line")
+
+
+def _path_step(path: str, number: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", number), "/", -1)
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def _partition_value(folder_name: Column) -> Column:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from playtally.plans.ingestion import land_feeds, landed_lines
 from playtally.sources.feeds import parse_lines
 from playtally.sources.inbox import Inbox
-from playtally.streaming.feeds import FEED_TABLES
+from playtally.streaming.feeds import FEED_TABLES, QUARANTINE
 from tests.support import assert_rows, frame
 
 
@@ -78,3 +78,11 @@ def test_landing_again_adds_only_what_is_new(spark, tmp_path):
     record = ("Sol", "Ana", "Uno", "9")
     assert_rows(landed.read(FEED_TABLES["songs"]).drop("feed"), [(*record, "a+b 1.csv"), (*record, "2.csv")])
     assert_rows(landed_lines(landed, "songs"), [(*record, None)] * 2 + [(None, None, None, None, "cut")])
+
+
+def test_files_of_no_known_feed_go_to_the_quarantine(spark, tmp_path):
+    (tmp_path / "inbox" / "feed=lyrics").mkdir(parents=True)
+    (tmp_path / "inbox" / "feed=lyrics" / "100%.txt").write_text("{}")
+    (tmp_path / "inbox" / "read me.txt").write_text("a,b,c,d")
+    landed = land_feeds(spark, Inbox(str(tmp_path / "inbox")), str(tmp_path / "landed"))
+    assert_rows(landed.read(QUARANTINE), [("{}", "lyrics", "100%.txt"), ("a,b,c,d", "", "read me.txt")])

@@ -11,6 +11,7 @@ from playtally.cli import REJECTED_EXIT_CODE, find_jobs, main
 from playtally.plans.refresh import Refresh, refresh
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS
 from playtally.sinks.report_files import export_report
+from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_tables
 from playtally.summaries.tables import ARTIST, PLAYLIST, USER_GENRE, list_rows
 from playtally.summaries.targets import ParquetTarget
@@ -101,3 +102,11 @@ def test_any_job_can_be_listed_and_run(spark, small_source, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_jobs())
     assert main(["run", "ambiguous_song_titles", "--source", small_source, "--output", f"{tmp_path}/out"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("Sol", 3, 2, 1, 1, 2), ("Luz", 2, 1, 1, 1, 1)])
+
+
+def test_a_job_gets_the_options_it_takes_and_refuses_others(spark, small_source, tmp_path):
+    command = ["run", "playlist_analytics", "--source", small_source, "--folder", str(tmp_path)]
+    assert main(command) == 0
+    assert import_report(spark, f"{tmp_path}/playlist_analytics").count() == 2
+    with pytest.raises(SystemExit, match="takes no --cut"):
+        main([*command, "--cut", "2024-06-01"])
