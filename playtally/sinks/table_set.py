@@ -30,7 +30,7 @@ class Table:
     name: str
     schema: str
     split_by: str | None = None
-    appends_per_merge: int = 32
+    appends_per_merge: int | None = 32
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows of a split table, shuffled so that a small partition gets one file and a large one many."""
@@ -112,7 +112,7 @@ class Version:
         folders = self._partitions_to_change(table).setdefault(partition, [])
         folders.append(folder)
         loose = [name for name in folders if f"-{_MERGED}-" not in name]
-        if len(loose) >= table.appends_per_merge:
+        if table.appends_per_merge and len(loose) >= table.appends_per_merge:
             merged = self._manifest.new_folder_name(_MERGED)
             self._scan(table, loose).hint("rebalance").write.parquet(self._path(merged))
             folders[-len(loose) :] = [merged]

@@ -38,4 +38,5 @@ class KeyedTable:
 
     @property
     def _table(self) -> Table:
-        return Table(self.name, f"{self.schema}, revision bigint")
+        # A plain merge of appends would put several revisions of a key into one write.
+        return Table(self.name, f"{self.schema}, revision bigint", appends_per_merge=None)

@@ -78,6 +78,14 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tables):
     assert len(unused_folders(spark, tables.root)) == 3
 
 
+def test_a_keyed_table_with_many_writes_still_has_one_row_per_key(spark, tables):
+    table = KeyedTable("keyed", "key string, value int", ("key",), max_writes=100)
+    for value in range(NUMBERS.appends_per_merge):
+        with tables.transaction() as version:
+            table.upsert(version, frame(spark, [("a", value)], table.schema))
+    assert_rows(table.read(tables.latest()), [("a", value)])
+
+
 def test_a_delivery_corrects_its_days_once_and_leaves_the_others(spark, tables):
     first, second = at("2024-01-01T23:00"), at("2024-01-02T01:00")
     early = frame(spark, [("u", "Sol", "10", first), ("u", "Sol", "10", second)], "user_replays")
