@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # The characters that cleaning deletes: everything but ASCII digits and dots.
 NOT_DIGIT_OR_DOT = "[^0-9.]"
 
+# A number that needs no cleaning, and any text with at least one digit and at most one dot.
+_PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
+_READABLE = r"\A[^0-9.]*+(?:[0-9][^.]*+\.?+|\.[^0-9.]*+[0-9])[^.]*+\z"
+
 
 def digits_and_dots(text: Column | str) -> Column:
     """The text without any character other than ASCII digits and dots."""
@@ -17,7 +21,10 @@ def clean_number(text: Column | str) -> Column:
 
     Signs and units are not understood: '90%' gives 90, '-5' gives 5, '3:45' gives 345, '1.2.3' null.
     """
-    return digits_and_dots(text).try_cast("double")
+    # Most texts need no rewriting, and a failing try_cast would build an exception for every unreadable one.
+    is_plain, is_readable = (F.rlike(text, F.lit(form)) for form in (_PLAIN_NUMBER, _READABLE))
+    raw = F.col(text) if isinstance(text, str) else text
+    return F.when(is_plain, raw).when(is_readable, digits_and_dots(text)).try_cast("double")
 
 
 def weighted_sum(value: str, weight: str) -> Column:

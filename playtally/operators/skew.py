@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold much of one side.
+"""Finding the few keys that hold much of a table, and a join that stays balanced in spite of them.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is not so
 when one side was just aggregated by the join key, which is the usual case in this library.
@@ -10,6 +10,7 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
 from playtally.session import shuffle_partitions
 from playtally.sizes import broadcast_limit, estimated_bytes, input_bytes
@@ -34,6 +35,10 @@ _LEAST_SAMPLE_FRACTION = 0.0001
 _SKIP_FILES_FROM_BYTES = 2**40
 _FILES_PER_SAMPLED_FILE = 10
 
+# A retried task must send each row where it did before, or rows are lost and doubled. A floating-point sum
+# may come out with another last digit the second time, so only columns of these types decide a salt.
+_REPEATABLE_TYPES = (StringType, IntegralType, DateType, TimestampType)
+
 
 def skew_join(
     facts: DataFrame,
@@ -69,14 +74,32 @@ def skew_join(
         if looks_small and found["rows"] * _LEAST_ROW_BYTES <= limit:
             return facts.join(lookup, keys, how)
 
-    # Written down, so that both sides and every retried task agree on which keys are hot.
-    hot, found = materialize_measuring(hot_keys(profile, keys), "hot-keys", keys=F.count("*"))
-    if found["keys"]:
+    hot = _settled_hot_keys(profile, keys)
+    if hot is not None:
         facts, lookup = _salted(facts, lookup, keys, hot)
         keys.append("_salt")
     return facts.join(lookup.hint("merge") if looks_small else lookup, keys, how).drop("_salt")
 
 
+def split_hot(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that are small enough for one task, and those of the hot keys if there are any.
+
+    This lets a job take a plan of one shuffle for most rows and keep its costlier, balanced plan for the rest.
+    """
+    is_small = input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    hot = None if is_small else _settled_hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(F.broadcast(hot), is_hot, "left_anti"), rows.join(F.broadcast(hot), is_hot, "left_semi")
+
+
+def _settled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``hot_keys``, if any, written down so that all their readers and every retried task agree on them."""
+    hot, found = materialize_measuring(hot_keys(rows, keys), "hot-keys", keys=F.count("*"))
+    return hot if found["keys"] else None
+
+
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt``: each fact has one of its key's, and each lookup row is copied for all."""
 
@@ -86,7 +109,8 @@ def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame
 
     # The partition number spreads identical rows. Unlike a random number, it is the same in a retry.
     salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
+    repeatable = [field.name for field in facts.schema if isinstance(field.dataType, _REPEATABLE_TYPES)]
+    salt = F.pmod(F.hash(*repeatable, F.spark_partition_id()), salts)
     salted = with_salt_count(facts).withColumn("_salt", salt)
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts"), copied.drop("_salts")

@@ -74,6 +74,10 @@ class Version:
         if not self.has(table):
             self._partitions_to_change(table)
 
+    def adopt(self, table: Table, path: str) -> None:
+        """Let an unsplit table start as the Parquet files at a path, which are read in place and never changed."""
+        self._partitions_to_change(table)[_WHOLE_TABLE] = [files.full_path(self._manifest.spark, path)]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         self.create(table)
@@ -135,7 +139,8 @@ class Version:
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
     def _path(self, folder: str) -> str:
-        return f"{self._manifest.root}/{folder}"
+        is_adopted = ":/" in folder
+        return folder if is_adopted else f"{self._manifest.root}/{folder}"
 
 
 class TableSet:

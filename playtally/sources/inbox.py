@@ -24,8 +24,9 @@ class Inbox:
 
     def deliver(self, feed_lines: DataFrame) -> None:
         """Lay archived lines out as the files they came in."""
-        writer = feed_lines.select("feed", "file_name", "raw_line").write.partitionBy("feed", "file_name")
-        writer.mode("append").text(self.folder, lineSep=self.line_end)
+        # Unless a file's lines are gathered first, every task may write a part of every file.
+        gathered = feed_lines.select("feed", "file_name", "raw_line").hint("rebalance", "feed", "file_name")
+        gathered.write.partitionBy("feed", "file_name").mode("append").text(self.folder, lineSep=self.line_end)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
         """The lines of all feeds as their files arrive, as ``feed``, ``file_name`` and ``raw_line``."""

@@ -11,7 +11,7 @@ from playtally.sources.tables import file_stream_reader, read_table, read_tables
 from playtally.streaming.dedup import PlayDeduplication
 from playtally.streaming.feeds import FeedIngest
 from playtally.streaming.genres import LiveGenrePopularity
-from playtally.streaming.replay import Replay, in_any_order, in_arrival_order, run_replays
+from playtally.streaming.replay import Replay, in_any_order, in_arrival_order, in_whole_files, run_replays
 from playtally.streaming.reports import LiveFavoriteGenres, LiveListeningPatterns
 from playtally.streaming.sessions import LiveSessions
 from playtally.streaming.windows import HourlyGenrePlays, TrendingSongs
@@ -22,7 +22,7 @@ def stream_feed_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Ingest all feeds as their files arrive; per file, its good, bad and skipped lines."""
     inbox = Inbox(scratch_folder(spark, "inbox"), line_end="\n")
     job = FeedIngest(inbox.stream(file_stream_reader(spark)), new_folder(spark, "feed-ingest"))
-    for lines in in_any_order(scan(spark, source, "feed_lines")):
+    for lines in in_whole_files(scan(spark, source, "feed_lines")):
         inbox.deliver(lines)
         job.catch_up()
     return job.result()

@@ -42,6 +42,12 @@ def in_any_order(rows: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
     return rows.randomSplit([1.0] * parts, seed=0)
 
 
+def in_whole_files(feed_lines: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
+    """All lines, dealt into parts so that the lines of a file arrive together."""
+    part = F.pmod(F.xxhash64("feed", "file_name"), F.lit(parts))
+    return [feed_lines.where(part == number) for number in range(parts)]
+
+
 def in_arrival_order(plays: DataFrame, parts: int = DELIVERIES) -> list[DataFrame]:
     """All plays, cut by ``received_at`` into parts of about equal size. Those without one come last."""
     arrival = F.col("received_at")

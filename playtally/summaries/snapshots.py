@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from playtally.operators.skew import skew_join
 from playtally.session import concurrently
-from playtally.sources.tables import scan
+from playtally.sinks.table_set import Version
+from playtally.sources.tables import CATALOG_PREFIX, scan, table_path
 from playtally.summaries.loading import LoadRejected
 from playtally.summaries.tables import MAX_KEY_LENGTH, SUMMARIES, Summary, SummaryRows
 from playtally.summaries.targets import ParquetTarget
@@ -46,12 +47,25 @@ def read_snapshots(spark: SparkSession, source: str, summaries: Iterable[Summary
 
 
 def restored_target(spark: SparkSession, source: str, summaries: Iterable[Summary] = SUMMARIES) -> ParquetTarget:
-    """A new Parquet target that holds the snapshots of the given tables and no other table."""
+    """A new Parquet target that holds the snapshots of the given tables and no other table.
+
+    Loads write to new folders only, so Parquet files of the right layout are used in place of a copy.
+    """
     target = ParquetTarget(spark, new_folder(spark, "summaries"))
-    target.merge(read_snapshots(spark, source, summaries))
+    with target.tables.transaction() as version:
+        concurrently(partial(_restore, spark, source, version), summaries)
     return target
 
 
+def _restore(spark: SparkSession, source: str, version: Version, summary: Summary) -> None:
+    name = SNAPSHOT_NAMES[summary.name]
+    snapshot = scan(spark, source, name)
+    if not source.startswith(CATALOG_PREFIX) and snapshot.dtypes == list(summary.column_types.items()):
+        version.adopt(summary.table, table_path(spark, source, name))
+    else:
+        version.replace(summary.table, summary.conform(snapshot))
+
+
 def admissible_rows(tables: SummaryRows) -> SummaryRows:
     """The stored rows that a database with key constraints accepts. Parents must come before children."""
     admitted = {}

@@ -1,6 +1,7 @@
 """The operators against brute force, with sizes set so small that their splitting comes into play."""
 
 import random
+from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, product
 from pathlib import Path
@@ -15,9 +16,10 @@ from playtally.operators.near_spellings import one_edit_links
 from playtally.operators.overlap import set_overlaps
 from playtally.operators.pagerank import pagerank
 from playtally.operators.ranking import running_total
+from playtally.operators.sequences import session_totals
 from playtally.operators.set_similarity import similar_sets
-from playtally.operators.skew import hot_keys, skew_join
-from tests.support import assert_rows, frame, rows_of, settings
+from playtally.operators.skew import hot_keys, skew_join, split_hot
+from tests.support import assert_rows, at, frame, rows_of, settings
 
 
 def groups_of(nodes, edges):
@@ -56,6 +58,30 @@ def test_a_salted_join_spreads_even_identical_rows(spark, no_broadcast):
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 8
 
 
+def test_a_row_keeps_its_task_when_a_sum_is_rounded_another_way(spark, no_broadcast):
+    def tasks(total):
+        facts = spark.range(0, 500, numPartitions=2).withColumns({"key": F.col("id") % 2, "sum": F.lit(total)})
+        return skew_join(facts, spark.range(2).toDF("key"), "key").select("id", F.spark_partition_id())
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(tasks(0.1 + 0.2 + 0.3), rows_of(tasks(0.3 + 0.2 + 0.1)))
+
+
+def test_sessions_of_hot_and_ordinary_keys_are_those_of_a_walk_through_time(spark, no_broadcast):
+    chance, gap = random.Random(0), timedelta(minutes=30)
+    steps = [timedelta(0), timedelta(minutes=7), gap, gap + timedelta(microseconds=1), timedelta(days=2)]
+    events, sizes = [], {}
+    for key, count in {"hot": 400, **{f"key {number}": 6 for number in range(130)}}.items():
+        time, session = at("1969-12-31T20:00"), 0
+        for step in [timedelta(hours=1), *chance.choices(steps, k=count - 1)]:
+            time, session = time + step, session + (step > gap)
+            events.append((key, time))
+            sizes[key, session] = sizes.get((key, session), 0) + 1
+    rows = frame(spark, chance.sample(events, len(events)), "key string, time timestamp")
+    assert [part.count() for part in split_hot(rows, "key")] == [780, 400]
+    assert_rows(session_totals(rows, "key", "time", gap, F.count("*")), [(*key, size) for key, size in sizes.items()])
+
+
 def test_hot_keys_of_a_huge_table_are_found_without_reading_most_files(spark, tmp_path):
     half_zeros = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     spark.range(0, 15_000, numPartitions=150).select(half_zeros.alias("id")).write.parquet(f"{tmp_path}/rows")

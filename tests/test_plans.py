@@ -52,6 +52,10 @@ def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, plan_of, tmp
         assert "SortMergeJoin" in plan_of(skew_join(spark.range(500_000), copies, "id"))
 
 
+def test_sessions_of_ordinary_listeners_take_one_shuffle(spark, plan_of):
+    assert plan_of(analytics.listening_sessions(spark, data_folder("sf0.001"))).count("Exchange") == 1
+
+
 def test_the_first_page_needs_no_full_sort(spark, plan_of):
     plan = plan_of(top_artists_first_page(spark, data_folder("sf0.001")))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

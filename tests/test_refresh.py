@@ -8,15 +8,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playtally.cli import REJECTED_EXIT_CODE, find_jobs, main
+from playtally.manifests import unused_folders
 from playtally.plans.refresh import Refresh, refresh
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS
 from playtally.sinks.report_files import export_report
 from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_tables
+from playtally.summaries.snapshots import restored_target
 from playtally.summaries.tables import ARTIST, PLAYLIST, USER_GENRE, list_rows
 from playtally.summaries.targets import ParquetTarget
 from tests.small_catalog import U1, U2
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, write_source
 
 NOW = at("2024-07-15T00:00")
 
@@ -66,6 +68,26 @@ def test_export_and_load_as_two_commands(spark, small_source, target, tmp_path):
     assert main(["export", "--source", small_source, "--reports", str(tmp_path)]) == 0
     assert main(["load", "--reports", str(tmp_path), "--target", target.tables.root, "--run-time", "2024-07-15"]) == 0
     assert_rows(list_rows(target.read()).groupBy("last_updated").count(), [(NOW, 19)])
+    (record,) = run_records(tmp_path)
+    assert [record["report_rows"][report.name] for report in REPORTS] == [6, 4, 2, 3, 4]
+
+
+def test_a_snapshot_is_read_in_place_and_outlives_the_refresh(spark, tmp_path):
+    stored = [("Ana", 1.0, 1, 1, None), ("Gone", 2.0, 2, 2, None)]
+    source = write_source(tmp_path / "a source", prior_artist_summary=stored, songs=[("Sol", "Ana", "One", "9")])
+    target = restored_target(spark, source, [ARTIST])
+    assert [path.rpartition("/")[2] for path in target.read()[ARTIST].inputFiles()] == ["prior_artist_summary.parquet"]
+
+    refresh(spark, source, target, NOW)
+    assert_rows(target.read()[ARTIST], [("Ana", 9.0, 1, 1, NOW), stored[1]])
+    assert_rows(spark.read.parquet(f"{source}/prior_artist_summary.parquet"), stored)
+    assert unused_folders(spark, target.tables.root) == []
+
+
+def test_a_snapshot_of_other_types_is_converted(spark, tmp_path):
+    wide = "artist_name string, popularity_score double, total_songs bigint, total_albums int, last_updated timestamp"
+    frame(spark, [("Ana", 1.5, 2, 1, NOW)], wide).write.parquet(f"{tmp_path}/prior_artist_summary")
+    assert_rows(restored_target(spark, str(tmp_path), [ARTIST]).read()[ARTIST], [("Ana", 1.5, 2, 1, NOW)])
 
 
 def test_tables_can_be_read_and_superseded_folders_listed(spark, small_source, target, tmp_path, capsys):
