@@ -1,6 +1,7 @@
 """What the refreshes, ingestion and derived tables return, in plain DuckDB SQL. The tests compare the two."""
 
 from playtally.reports.sql import CLEAN_PLAYS, MATCHED_PLAYS
+from playtally.sources.feeds import CSV_FEEDS
 from playtally.sources.report_files import MISSING_MARKERS
 from playtally.sources.tables import TEXT_COLUMNS
 from playtally.summaries.sql import (
@@ -41,11 +42,16 @@ def _csv_feed(feed: str) -> str:
     """
 
 
-LANDED_USERS = _json_feed("users")
-LANDED_ARTISTS = _json_feed("artists")
-LANDED_PLAYLISTS = _json_feed("playlists")
-LANDED_SONGS = _csv_feed("songs")
-LANDED_ALBUMS = _csv_feed("albums")
+def landed_feed(feed: str) -> str:
+    """A feed's records and, in ``bad_line``, its unreadable lines."""
+    return _csv_feed(feed) if feed in CSV_FEEDS else _json_feed(feed)
+
+
+LANDED_USERS = landed_feed("users")
+LANDED_ARTISTS = landed_feed("artists")
+LANDED_PLAYLISTS = landed_feed("playlists")
+LANDED_SONGS = landed_feed("songs")
+LANDED_ALBUMS = landed_feed("albums")
 
 BATCHES_WITH_FEEDS = f"""
 WITH songs AS (FROM songs UNION ALL BY NAME FROM ({LANDED_SONGS}) WHERE bad_line IS NULL),

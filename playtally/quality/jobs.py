@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.stacking import stack
 from playtally.quality.deliveries import delivery_audit
 from playtally.quality.joins import ambiguous_titles, orphan_pairs, play_reconciliation, unmatched_names
-from playtally.quality.sources import cleaning_audit, column_profile, key_collisions
+from playtally.quality.records import ONE_ROW_TABLES, conflicts, feed_novelty
+from playtally.quality.sources import cleaning_audit, column_profile, duration_misreadings, key_collisions
+from playtally.quality.stored import table_health
 from playtally.reports.definitions import REPORT_SOURCES
 from playtally.sources.feeds import FEEDS, good_records
 from playtally.sources.tables import TEXT_COLUMNS, read_table, read_tables, scan
@@ -28,6 +30,26 @@ def number_cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
     return cleaning_audit(read_tables(spark, source, *REPORT_SOURCES))
 
 
+def misread_durations(spark: SparkSession, source: str) -> DataFrame:
+    """The listeners whose mean duration changes once forms such as '3:45' or '2.5 min.' are read as meant."""
+    return duration_misreadings(read_table(spark, source, "user_replays"))
+
+
+def conflicting_records(spark: SparkSession, source: str) -> DataFrame:
+    """The songs, artists, accounts and albums whose rows disagree on a field, and the most stated value."""
+    return conflicts(read_tables(spark, source, *ONE_ROW_TABLES))
+
+
+def feed_novelty_audit(spark: SparkSession, source: str) -> DataFrame:
+    """For each feed, how many delivered records are new and how many would add a row to a known entity."""
+    return feed_novelty(read_tables(spark, source, *FEEDS), scan(spark, source, "feed_lines"))
+
+
+def stored_summary_audit(spark: SparkSession, source: str) -> DataFrame:
+    """For each stored summary table, the rows that break its rules and how old its loads are."""
+    return table_health(read_snapshots(spark, source))
+
+
 def play_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     """For each day of arrival, how many plays came undated, out of time or once more."""
     return delivery_audit(read_table(spark, source, "user_replays"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.durations import stated_seconds
 from playtally.functions.numbers import clean_number, digits_and_dots, or_zero, weighted_mean
 from playtally.functions.text import fill_key, fold
 from playtally.operators.stacking import stack
@@ -58,6 +59,23 @@ def cleaning_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def duration_misreadings(user_replays: DataFrame) -> DataFrame:
+    """Per listener with a duration that cleaning misreads or loses: how many, and the mean with and without that."""
+    cleaned, stated = F.col("cleaned"), F.col("stated")
+    readings = {"cleaned": clean_number("replay_duration"), "stated": stated_seconds("replay_duration")}
+    return (
+        user_replays.withColumns(readings)
+        .groupBy("user_email")
+        .agg(
+            F.count("*").alias("total_plays"),
+            F.count_if(~cleaned.eqNullSafe(stated)).alias("misread_plays"),
+            F.avg(cleaned).alias("reported_avg_duration"),
+            F.avg(stated).alias("corrected_avg_duration"),
+        )
+        .where(F.col("misread_plays") > 0)
+    )
+
+
 def key_collisions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The keys under which a target blind to case and accents would merge several spellings."""
     spellings = _value_counts(tables, KEY_COLUMNS).withColumn("folded_key", fold(fill_key("value")))

@@ -1,12 +1,15 @@
 """What the audits return, stated in plain DuckDB SQL. The tests compare the two."""
 
+from playtally.functions.durations import AMOUNT_FORM, CLOCK_FORM
 from playtally.functions.sql import cleaned, filled, folded
-from playtally.plans.sql import BATCHES_WITH_FEEDS
+from playtally.plans.sql import BATCHES_WITH_FEEDS, landed_feed
 from playtally.quality.joins import LINKS
+from playtally.quality.records import ONE_ROW_TABLES, described_fields
 from playtally.quality.sources import KEY_COLUMNS, NUMBER_COLUMNS
 from playtally.reports.sql import ARTIST_SONG_CATALOG, CLEAN_PLAYS, MATCHED_PLAYS
-from playtally.sources.tables import TEXT_COLUMNS
-from playtally.summaries.sql import SAME_KEY, STORED_ROWS, batch_rows
+from playtally.sources.feeds import FEEDS
+from playtally.sources.tables import ENTITY_KEYS, TEXT_COLUMNS
+from playtally.summaries.sql import SAME_KEY, STORED_ROWS, TABLE_LAYOUTS, batch_rows
 
 
 def _values_of(columns: tuple[str, ...]) -> str:
@@ -15,6 +18,11 @@ def _values_of(columns: tuple[str, ...]) -> str:
     )
 
 
+def _has_stored_row(table: str, columns: tuple[str, ...]) -> str:
+    equal = " AND ".join(f"old.{name} IS NOT DISTINCT FROM record.{name}" for name in columns)
+    return f"EXISTS (FROM {table} AS old WHERE {equal})"
+
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS source_table, '{column}' AS column_name, count(*) AS row_count,
@@ -118,3 +126,60 @@ FROM (
     FROM ({CLEAN_PLAYS})
 ) GROUP BY ALL
 """
+
+DURATION_MISREADINGS = f"""
+SELECT user_email, count(*) AS total_plays, count(*) FILTER (duration IS DISTINCT FROM stated) AS misread_plays,
+       avg(duration) AS reported_avg_duration, avg(stated) AS corrected_avg_duration
+FROM (
+    SELECT *, TRY_CAST(replace(regexp_extract(replay_duration, '{AMOUNT_FORM}', 1), ',', '.') AS DOUBLE) AS amount,
+           TRY_CAST(string_split(replay_duration, ':') AS DOUBLE[]) AS clock,
+           CASE WHEN regexp_matches(replay_duration, '{CLOCK_FORM}')
+                THEN coalesce(clock[-3], 0) * 3600 + clock[-2] * 60 + clock[-1]
+                ELSE CASE regexp_extract(replay_duration, '{AMOUNT_FORM}', 2)
+                     WHEN 'ms' THEN amount / 1000 WHEN 'min' THEN amount * 60 WHEN 'h' THEN amount * 3600
+                     ELSE coalesce(amount, duration) END
+           END AS stated
+    FROM ({CLEAN_PLAYS})
+) GROUP BY ALL HAVING misread_plays > 0
+"""
+
+CONFLICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS source_table, entity, '{column}' AS column_name, count(DISTINCT value) AS variants,
+           count(*) AS stated_rows, first(value ORDER BY copies DESC, value) AS usual_value, max(copies) AS usual_rows
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY entity, value) AS copies
+        FROM (SELECT [{", ".join(ENTITY_KEYS[table])}] AS entity, {column} AS value FROM {table})
+        WHERE value <> '' AND list_count(entity) = len(entity)
+    ) GROUP BY entity HAVING variants > 1
+    """
+    for table in ONE_ROW_TABLES
+    for column in described_fields(table)
+)
+
+FEED_NOVELTY = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, count(*) FILTER (is_copy) AS copied_records,
+           count(*) FILTER (is_known AND NOT is_copy) AS restating_records,
+           count(*) FILTER (NOT is_known) AS new_records, count(DISTINCT entity) FILTER (NOT is_known) AS new_entities
+    FROM (
+        SELECT [{", ".join(ENTITY_KEYS[feed])}] AS entity, {_has_stored_row(feed, TEXT_COLUMNS[feed])} AS is_copy,
+               {_has_stored_row(feed, ENTITY_KEYS[feed])} AS is_known
+        FROM ({landed_feed(feed)}) AS record WHERE bad_line IS NULL
+    )
+    """
+    for feed in FEEDS
+)
+
+TABLE_HEALTH = f"""
+SELECT summary_table, count(key_1) AS stored_rows,
+       count(*) FILTER (greatest(length(key_1), length(key_2)) > 255) AS long_key_rows,
+       count(*) FILTER (list_count(stored) < len(stored)) AS null_measure_rows,
+       count(key_2) FILTER (NOT has_parents) AS orphan_rows,
+       min(last_updated) AS oldest_load, max(last_updated) AS newest_load
+FROM (
+    SELECT *, key_1 IN (SELECT user_email FROM prior_listening_summary)
+              AND key_2 IN (SELECT genre FROM prior_genre_summary) AS has_parents
+    FROM ({TABLE_LAYOUTS}) LEFT JOIN ({STORED_ROWS}) USING (summary_table)
+) GROUP BY ALL
+"""

@@ -30,6 +30,15 @@ TIME_COLUMNS = {"user_replays": ("played_at", "received_at")}
 # Rows that are equal in these columns are deliveries of one play.
 PLAY_IDENTITY = ("user_email", "song_title", "replay_duration", "played_at")
 
+# Rows that are equal in these columns describe one song, artist, playlist, account or album.
+ENTITY_KEYS = {
+    "songs": ("artist_name", "album_name", "song_title"),
+    "artists": ("artist_name",),
+    "playlists": ("user_email", "playlist_name"),
+    "users": ("user_email",),
+    "albums": ("artist_name", "album_name"),
+}
+
 PLAYS_AND_CATALOG = ("user_replays", "songs", "artists")
 
 

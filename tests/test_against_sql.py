@@ -52,6 +52,10 @@ STATEMENTS = {
     plans.incremental_daily_listening: plans_sql.DAILY_LISTENING,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE,
     quality.number_cleaning_audit: quality_sql.CLEANING_AUDIT,
+    quality.misread_durations: quality_sql.DURATION_MISREADINGS,
+    quality.conflicting_records: quality_sql.CONFLICTS,
+    quality.feed_novelty_audit: quality_sql.FEED_NOVELTY,
+    quality.stored_summary_audit: quality_sql.TABLE_HEALTH,
     quality.play_delivery_audit: quality_sql.DELIVERY_AUDIT,
     quality.summary_key_collisions: quality_sql.KEY_COLLISIONS,
     quality.unmatched_references: quality_sql.UNMATCHED_NAMES,

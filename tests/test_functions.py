@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import clean_date, instant, utc_date, utc_month, utc_week, within
+from playtally.functions.durations import stated_seconds
 from playtally.functions.numbers import clean_number, weighted_mean
 from playtally.functions.text import fill_key, fold, tidy
 from tests.support import assert_rows, at, frame
@@ -55,6 +56,14 @@ def test_cleaning_reads_any_text_as_python_would(spark, texts):
     assert_rows(applied(spark, clean_number, texts), [(text, read(text)) for text in texts])
 
 
+def test_durations_are_read_with_their_units(spark):
+    understood = {"3:45": 225, "1:00:05": 3605, "2.5 min.": 150, "1500 ms": 1.5, "2h": 7200, "299,5": 299.5}
+    understood |= {"approx. 50": 50, "7s": 7, " 163 sec ": 163, "12": 12}
+    only_cleaned = {"1,234": 1234, "3:75": 375, "-40": 40, "1.2.3": None, "min": None, "": None, None: None}
+    expected = understood | only_cleaned
+    assert_rows(applied(spark, lambda _: stated_seconds("value"), expected), expected.items())
+
+
 def test_weighted_mean_leaves_out_the_weight_of_nulls(spark):
     rows = frame(spark, [("a", 1.0, 3), ("a", 5.0, 1), ("a", None, 9), ("b", None, 2)], "k string, v double, w int")
     assert_rows(rows.groupBy("k").agg(weighted_mean("v", "w")), [("a", 2.0), ("b", None)])
