@@ -14,7 +14,7 @@ from playtally.reports.definitions import REPORT_SOURCES
 from playtally.sources.feeds import FEEDS, good_records
 from playtally.sources.tables import TEXT_COLUMNS, read_table, read_tables, scan
 from playtally.summaries.batches import compute_batches
-from playtally.summaries.changes import preview_changes
+from playtally.summaries.changes import preview_refresh
 from playtally.summaries.constraints import limit_violations
 from playtally.summaries.snapshots import read_snapshot, read_snapshots
 from playtally.summaries.tables import GENRE, LISTENING
@@ -92,9 +92,7 @@ def summary_limit_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def summary_change_preview(spark: SparkSession, source: str) -> DataFrame:
     """A dry run: which rows a refresh would insert or change, and which stored rows have gone stale."""
-    stored = read_snapshots(spark, source)
-    batches = compute_batches(read_tables(spark, source, *REPORT_SOURCES))
-    return stack(preview_changes(batch, stored[summary], summary) for summary, batch in batches.items())
+    return preview_refresh(read_tables(spark, source, *REPORT_SOURCES), read_snapshots(spark, source))
 
 
 def _with_feed_records(sources: Mapping[str, DataFrame], feed_lines: DataFrame) -> dict[str, DataFrame]:

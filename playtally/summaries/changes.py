@@ -1,11 +1,19 @@
 """What a load would do, or did, to the stored rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.stacking import stack
-from playtally.summaries.batches import stored_value
-from playtally.summaries.tables import Summary
+from playtally.summaries.batches import compute_batches, stored_value
+from playtally.summaries.tables import Summary, SummaryRows
+
+
+def preview_refresh(sources: Mapping[str, DataFrame], stored: SummaryRows) -> DataFrame:
+    """What a refresh from the source tables would do to each row of the stored tables."""
+    batches = compute_batches(sources, list(stored))
+    return stack(preview_changes(batch, stored[summary], summary) for summary, batch in batches.items())
 
 
 def preview_changes(batch: DataFrame, stored: DataFrame, summary: Summary) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rehearsing loads on a copy of the target.
+"""Rehearsing loads on a stand-in for the target.
 
 A source may hold snapshots of the summary tables, named ``prior_...``. Jobs that are given no target
 restore these into a new one and load that, so what a run would do can be seen without risk.

@@ -102,6 +102,18 @@ def test_tables_can_be_read_and_superseded_folders_listed(spark, small_source, t
     assert not any(folder in path for folder in unused for path in list_rows(target.read()).inputFiles())
 
 
+def test_a_live_target_can_be_previewed_and_audited_without_a_change(spark, small_source, target, tmp_path):
+    target.merge({ARTIST: frame(spark, [("Gone", None, 1, 1, NOW)], ARTIST.table.schema)})
+    options = ["--target", target.tables.root, "--output"]
+    assert main(["preview", "--source", small_source, *options, f"{tmp_path}/changes"]) == 0
+    assert main(["audit", *options, f"{tmp_path}/health"]) == 0
+
+    changes, health = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("changes", "health"))
+    assert_rows(changes.groupBy("change_kind").count(), [("insert", 19), ("stale", 1)])
+    assert_rows(health.where("stored_rows > 0"), [("artist_summary", 1, 0, 1, 0, NOW, NOW)])
+    assert target.tables.latest().number == 1
+
+
 def test_an_oversized_delivery_is_rejected_unless_bad_rows_are_skipped(spark, small_source, target, tmp_path):
     (tmp_path / "inbox" / "feed=songs").mkdir(parents=True)
     (tmp_path / "inbox" / "feed=songs" / "1.csv").write_text(f"New,Gil,,7\nLong,{'n' * 256},,1\n")
