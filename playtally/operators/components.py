@@ -57,17 +57,19 @@ def _choose(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
     return seen.groupBy("node").agg(F.min_by("first", "rank").alias("component"))
 
 
+def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the lowest node that the given edges connect it to."""
+    lowest = np.arange(size)
+    while (lowest[one] != lowest[other]).any():
+        np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _first_in_reach(batches_per_chunk: int) -> Callable[[Batches], Batches]:
     """The task that gives each node of a chunk of edges the lowest-ranked node that those edges connect it to."""
 
-    def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
-        lowest = np.arange(size)
-        while (lowest[one] != lowest[other]).any():
-            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
-            while (lowest != lowest[lowest]).any():
-                lowest = lowest[lowest]
-        return lowest
-
     def task(batches: Batches) -> Batches:
         ends = ("node", "neighbour")
         while chunk := list(islice(batches, batches_per_chunk)):
