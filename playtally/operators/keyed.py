@@ -5,16 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import skew_join
-from playtally.sizes import broadcast_limit, estimated_bytes
+from playtally.operators.skew import broadcast_if_small, skew_join
+from playtally.sizes import broadcast_limit, input_bytes
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct rows that ``seen``, of the same columns, lacks; in one shuffle. Here null equals null."""
     columns = rows.columns
-    if estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) < estimated_bytes(seen):
+    is_large = input_bytes(seen) > broadcast_limit(rows.sparkSession)
+    if is_large and (few := broadcast_if_small(rows.distinct())) is not None:
         # This spares a large table from being shuffled for the sake of a few rows.
-        seen = _join_on_equal(seen, F.broadcast(rows.distinct()), columns, "left_semi")
+        seen = _join_on_equal(seen, few, columns, "left_semi")
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
 

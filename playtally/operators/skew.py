@@ -4,20 +4,18 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 when one side was just aggregated by the join key, which is the usual case in this library.
 """
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
+from playtally.functions.predicates import all_present
 from playtally.session import shuffle_partitions
-from playtally.sizes import broadcast_limit, estimated_bytes, input_bytes
-from playtally.workspace import materialize_measuring
-
-# A lookup that reads up to this many times the broadcast limit may well come out below the limit.
-_MAY_SHRINK_BY = 16
+from playtally.sizes import broadcast_limit, estimated_bytes, input_bytes, plan_identity
+from playtally.workspace import materialize, materialize_measuring
 
 # Repetitive rows compress to almost nothing, so against the broadcast limit each counts for at least this.
 _LEAST_ROW_BYTES = 8
@@ -31,10 +29,6 @@ _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 # Spark takes a table without statistics to be as large as can be, which must not leave the sample empty.
 _LEAST_SAMPLE_FRACTION = 0.0001
 
-# Sampling rows still reads them all. So from this size on, the sample is taken from one file in ten.
-_SKIP_FILES_FROM_BYTES = 2**40
-_FILES_PER_SAMPLED_FILE = 10
-
 # A retried task must send each row where it did before, or rows are lost and doubled. A floating-point sum
 # may come out with another last digit the second time, so only columns of these types decide a salt.
 _REPEATABLE_TYPES = (StringType, IntegralType, DateType, TimestampType)
@@ -49,9 +43,8 @@ def skew_join(
 ) -> DataFrame:
     """Return the rows of ``facts.join(lookup, on, how)``, with the hot keys of ``facts`` spread over tasks.
 
-    A lookup within the session's broadcast limit is left for Spark to broadcast, so the facts are not
-    shuffled at all. Beyond it, each hot key is salted in proportion to its share, and only its own
-    lookup rows are copied.
+    A lookup within the session's broadcast limit needs no salt, since the facts are not shuffled at all.
+    Beyond it, each hot key is salted in proportion to its share, and only its own lookup rows are copied.
 
     Hot keys are found in a sample of ``profile``, by default ``facts`` itself. Pass a plain scan with
     similar keys if ``facts`` is costly to compute twice or is a stream. The choice affects speed only.
@@ -61,77 +54,81 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     profile = facts if profile is None else profile
 
-    limit, lookup_input = broadcast_limit(lookup.sparkSession), input_bytes(lookup)
-    too_small_to_matter = input_bytes(profile) + lookup_input <= limit / 4
-    if too_small_to_matter or estimated_bytes(lookup) <= limit:
+    limit = broadcast_limit(lookup.sparkSession)
+    if input_bytes(profile) + input_bytes(lookup) <= limit / 4 or estimated_bytes(lookup) <= limit:
+        return facts.join(lookup, keys, how)
+    if (small := broadcast_if_small(lookup)) is not None:
+        return facts.join(small, keys, how)
+    if (hot := hot_keys(profile, keys)) is None:
         return facts.join(lookup, keys, how)
 
-    looks_small = False
-    if lookup_input <= _MAY_SHRINK_BY * limit:
-        # Spark takes a join to be as large as the product of its inputs; a written table has its true size.
-        lookup, found = materialize_measuring(lookup, "lookup", rows=F.count("*"))
-        looks_small = estimated_bytes(lookup) <= limit
-        if looks_small and found["rows"] * _LEAST_ROW_BYTES <= limit:
-            return facts.join(lookup, keys, how)
+    # Spark moves no filter past the salt, so the one that the join implies is stated before it.
+    matchable = facts.where(all_present(*keys)) if how in ("inner", "left_semi") else facts
+    salted, copied = _salted(matchable, lookup, keys, hot)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    hot = _settled_hot_keys(profile, keys)
-    if hot is not None:
-        facts, lookup = _salted(facts, lookup, keys, hot)
-        keys.append("_salt")
-    return facts.join(lookup.hint("merge") if looks_small else lookup, keys, how).drop("_salt")
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows marked for broadcast, if both their written bytes and their number are within the session's limit."""
+    limit = broadcast_limit(rows.sparkSession)
+    if input_bytes(rows) > limit:
+        return None
+    written, found = materialize_measuring(rows, "lookup", rows=F.count("*"))
+    return F.broadcast(written) if max(estimated_bytes(written), found["rows"] * _LEAST_ROW_BYTES) <= limit else None
 
 
 def split_hot(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that are small enough for one task, and those of the hot keys if there are any.
 
     This lets a job take a plan of one shuffle for most rows and keep its costlier, balanced plan for the rest.
+    The hot rows are written down, so that plan may read them often without scanning the whole table again.
     """
     is_small = input_bytes(rows) <= broadcast_limit(rows.sparkSession)
-    hot = None if is_small else _settled_hot_keys(rows, keys)
+    hot = None if is_small else hot_keys(rows, keys)
     if hot is None:
         return rows, None
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-    return rows.join(F.broadcast(hot), is_hot, "left_anti"), rows.join(F.broadcast(hot), is_hot, "left_semi")
+    return rows.join(hot, is_hot, "left_anti"), materialize(rows.join(hot, is_hot, "left_semi"), "hot-rows")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that would fill over one piece of a shuffle partition, with the salts each needs.
+
+    There are fewer such keys than pieces in all partitions, whatever the data, so they are marked for broadcast.
+    They are found once for the same keys of the same rows, and then remembered. ``None`` means that there are none.
+    """
+    spark, hashes = rows.sparkSession, rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    identity = spark.sparkContext.applicationId, plan_identity(hashes)
+    return _hot_hashes(_KeyHashes(identity, hashes), shuffle_partitions(spark))
+
+
+@dataclass(frozen=True)
+class _KeyHashes:
+    identity: Hashable
+    rows: DataFrame = field(compare=False)
 
 
-def _settled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The ``hot_keys``, if any, written down so that all their readers and every retried task agree on them."""
-    hot, found = materialize_measuring(hot_keys(rows, keys), "hot-keys", keys=F.count("*"))
-    return hot if found["keys"] else None
+@lru_cache(maxsize=64)
+def _hot_hashes(hashes: _KeyHashes, partitions: int) -> DataFrame | None:
+    wanted = partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(hashes.rows), 1)
+    sample = hashes.rows.sample(fraction=min(1.0, max(_LEAST_SAMPLE_FRACTION, wanted)), seed=0)
+    counts = sample.groupBy("_key_hash").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
+    hot = counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1).toArrow()
+    return F.broadcast(hashes.rows.sparkSession.createDataFrame(hot)) if len(hot) else None
 
 
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt``: each fact has one of its key's, and each lookup row is copied for all."""
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
+        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left").drop("_key_hash")
 
     # The partition number spreads identical rows. Unlike a random number, it is the same in a retry.
     salts = F.coalesce("_salts", F.lit(1))
-    repeatable = [field.name for field in facts.schema if isinstance(field.dataType, _REPEATABLE_TYPES)]
+    repeatable = [column.name for column in facts.schema if isinstance(column.dataType, _REPEATABLE_TYPES)]
     salt = F.pmod(F.hash(*repeatable, F.spark_partition_id()), salts)
     salted = with_salt_count(facts).withColumn("_salt", salt)
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts"), copied.drop("_salts")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], skip_files_from: int = _SKIP_FILES_FROM_BYTES) -> DataFrame:
-    """The hashes of the keys that would fill over one piece of a shuffle partition, with the salts each needs.
-
-    There are fewer such keys than pieces in all partitions, which bounds the result whatever the data.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    size = max(input_bytes(rows), 1)
-    if size >= skip_files_from:
-        # Only rows that come straight from files can tell which one.
-        with suppress(AnalysisException):
-            file_path = rows.metadataColumn("_metadata")["file_path"]
-            rows = rows.where(F.xxhash64(file_path) % _FILES_PER_SAMPLED_FILE == 0)
-            size /= _FILES_PER_SAMPLED_FILE
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, partitions * _SAMPLE_BYTES_PER_PARTITION / size))
-    sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction=fraction, seed=0)
-    counts = sample.groupBy("_key_hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * partitions * _PIECES_PER_PARTITION).cast("int")
-    return counts.select("_key_hash", salts.alias("_salts")).where(F.col("_salts") > 1)

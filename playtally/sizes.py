@@ -1,4 +1,4 @@
-"""How large a DataFrame is, told from metadata without running it. PySpark has no call of its own for this."""
+"""What can be told of a DataFrame from metadata, without running it. PySpark has no calls of its own for this."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def plan_identity(rows: DataFrame) -> tuple[int, int]:
+    """Equal for DataFrames that optimize to the same plan over inputs of the same size."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(rows)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, product
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -82,18 +81,20 @@ def test_sessions_of_hot_and_ordinary_keys_are_those_of_a_walk_through_time(spar
     assert_rows(session_totals(rows, "key", "time", gap, F.count("*")), [(*key, size) for key, size in sizes.items()])
 
 
-def test_hot_keys_of_a_huge_table_are_found_without_reading_most_files(spark, tmp_path):
-    half_zeros = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    spark.range(0, 15_000, numPartitions=150).select(half_zeros.alias("id")).write.parquet(f"{tmp_path}/rows")
-    rows = spark.read.parquet(f"{tmp_path}/rows")
-    assert_rows(hot_keys(rows.union(rows), ["id"], skip_files_from=0).select("_salts"), [(32,)])
-
-    # The files outside the sample are spoiled on purpose, so that reading one would fail.
-    paths = rows.select("_metadata.file_path").distinct()
-    for path, path_hash in paths.select("*", F.xxhash64("file_path")).collect():
-        if path_hash % 10:
-            Path(path.removeprefix("file:")).write_bytes(b"spoiled")
-    assert_rows(hot_keys(rows.select("id"), ["id"], skip_files_from=0).select("_salts"), [(32,)])
+@pytest.mark.parametrize("claimed_bytes", [10**5, 2**40, 2**47])
+def test_a_hot_key_that_lies_in_one_file_is_found_at_every_size(spark, tmp_path, monkeypatch, claimed_bytes):
+    monkeypatch.setattr("playtally.operators.skew.input_bytes", lambda rows: claimed_bytes)
+    hot_file = spark.range(0, 300_000, numPartitions=1).select(F.lit(-1).cast("long").alias("id"))
+    spark.range(0, 300_000, numPartitions=15).union(hot_file).write.parquet(f"{tmp_path}/rows")
+    hottest = hot_keys(spark.read.parquet(f"{tmp_path}/rows"), ["id"]).orderBy(F.desc("_salts")).first()
+    assert hottest["_key_hash"] == hot_file.select(F.xxhash64("id")).first()[0]
+
+
+def test_hot_keys_are_sought_once_per_table_and_key(spark):
+    rows = spark.range(5_000).withColumns({"key": F.col("id") % 2, "other": F.col("id") % 3})
+    found = hot_keys(rows, ["key"])
+    assert hot_keys(rows.drop("id").withColumn("extra", F.lit(1)), ["key"]) is found
+    assert (found.count(), hot_keys(rows, ["other"]).count(), hot_keys(rows, ["id"])) == (2, 3, None)
 
 
 def test_hot_keys_are_found_in_a_table_of_unknown_size(spark, monkeypatch):
