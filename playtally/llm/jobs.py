@@ -2,16 +2,23 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm import byte_bpe
 from playtally.llm.columns import bytes_or_empty
 from playtally.llm.exact_dedup import exact_duplicates
+from playtally.llm.extraction import extract_main_text
+from playtally.llm.labels import in_fold
+from playtally.llm.language import identify_language, learn_profiles
+from playtally.llm.lexicon import Lexicon
 from playtally.llm.mixing import plan_mix
+from playtally.llm.quality import fit_rule_ensemble, score_quality
 from playtally.llm.sharding import assign_shards
 from playtally.llm.simhash import near_duplicates
+from playtally.llm.top_products import quantized, top_products
+from playtally.llm.toxicity import learn_lexicon, score_toxicity
 from playtally.sources.tables import scan
 
 SHARDS = 16
@@ -19,6 +26,13 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 EXACT_COPIES = {"keep": "largest", "ignore_ascii_case": True}
 NEAR_COPIES = {"shingle_words": 3, "radius": 3}
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
+
+# The fold that each model never learns from, and is measured on.
+LANGUAGE_TEST = {"fold": 0, "folds": 5}
+QUALITY_TEST = {"fold": 1, "folds": 3}
+TOXICITY_TEST = {"fold": 2, "folds": 4}
 
 
 def production_tokenizer(folder: str | None = None) -> Tokenizer:
@@ -27,6 +41,30 @@ def production_tokenizer(folder: str | None = None) -> Tokenizer:
     return byte_bpe.tokenizer_from_ranks(byte_bpe.read_ranks(path))
 
 
+def production_lexicon(spark: SparkSession, source: str) -> Lexicon:
+    """The toxicity lexicon learned from a source's labelled documents outside the test fold."""
+    labels = scan(spark, source, "labels").where(~in_fold("doc_id", **TOXICITY_TEST))
+    return learn_lexicon(scan(spark, source, "documents"), labels)
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of every page, without the menus, adverts, comments and other furniture around it."""
+    return extract_main_text(scan(spark, source, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest product, in 256ths."""
+    vectors = scan(spark, source, "embeddings").withColumn("embedding", quantized(F.col("embedding"), 256))
+    return top_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by profiles learned from all documents outside the test fold."""
+    docs = scan(spark, source, "documents").withColumn("held_out", in_fold("doc_id", **LANGUAGE_TEST))
+    profiles = learn_profiles(docs.where(~F.col("held_out")))
+    return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the one that stays of its text: the largest id among texts equal but for A-Z case."""
     return exact_duplicates(scan(spark, source, "documents"), **EXACT_COPIES)
@@ -61,6 +99,13 @@ def token_digests(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is of good quality, by rules learned from the labels outside the test fold."""
+    docs, held_out = scan(spark, source, "documents"), in_fold("doc_id", **QUALITY_TEST)
+    model = fit_rule_ensemble(docs, scan(spark, source, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, GOOD_FROM)
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document, at most two copies."""
     plan = plan_mix(scan(spark, source, "documents"), **MIX)
@@ -71,3 +116,14 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches in steps of at most three bits."""
     found = near_duplicates(scan(spark, source, "documents"), **NEAR_COPIES)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely every document is toxic, by a lexicon learned from the labels outside the test fold."""
+    scored = score_toxicity(scan(spark, source, "documents"), production_lexicon(spark, source))
+    return _predictions(scored, in_fold("doc_id", **TOXICITY_TEST), TOXIC_FROM)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
