@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.predicates import all_present
-from playtally.operators.overlap import set_overlaps
-from playtally.operators.ranking import top_per_group
+from playtally.operators.overlap import nearest_sets
 from playtally.operators.set_similarity import similar_sets
 from playtally.operators.skew import skew_join
 from playtally.reports.catalog import title_credits
@@ -20,19 +19,8 @@ def artists_with_shared_audience(
     """For each artist, the artists whose audiences have the greatest Jaccard similarity to its own."""
     heard = skew_join(_listens(user_replays), title_credits(songs), "song_title")
     audiences = heard.select(F.col("artist_name").alias("owner"), F.col("user_email").alias("element"))
-    overlaps = set_overlaps(materialize(audiences.distinct(), "audiences"), min_shared)
-
-    shared = F.col("shared")
-    directions = [
-        F.struct(F.col(first).alias("artist_name"), F.col(second).alias("similar_artist"))
-        for first, second in (("owner_a", "owner_b"), ("owner_b", "owner_a"))
-    ]
-    pairs = overlaps.select(
-        F.inline(F.array(*directions)),
-        shared.alias("shared_listeners"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
-    )
-    return top_per_group(pairs, ["artist_name"], [F.desc("similarity"), "similar_artist"], places)
+    nearest = nearest_sets(materialize(audiences.distinct(), "audiences"), places, min_shared)
+    return nearest.toDF("artist_name", "place", "similar_artist", "shared_listeners", "similarity")
 
 
 def listeners_with_shared_titles(

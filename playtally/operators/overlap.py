@@ -1,89 +1,130 @@
-"""Exact intersection sizes of all sets that share at least a few elements.
+"""Each set's nearest sets by Jaccard similarity, exactly, without a table of all overlapping pairs.
 
-This is the sparse product of the membership matrix with its transpose, computed a row at a time ("stripes"
-in Lin and Dyer, Data-Intensive Text Processing with MapReduce). Each set receives, as packed arrays, the
-other sets that its elements are in, and counts them where it is. Only pairs that can reach the minimum
-ever leave a task.
+The most widespread elements would pair up the most sets, so they are held as bit flags instead:
+
+1. Overlaps in the other elements are counted a row at a time ("stripes" in Lin and Dyer, Data-Intensive Text
+   Processing with MapReduce), and the common flags are added. Only each set's first places are kept.
+2. That misses just the pairs that share nothing but flags. A set's last place tells how many flags such a
+   partner would need, which rules out most sets altogether and leaves the rest a short prefix to look in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero
-from playtally.operators.ranking import first_rows
+from playtally.operators.ranking import first_rows, running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.session import shuffle_partitions
 from playtally.workspace import materialize
 
-# The low bits of a set's id tell which of the most widespread elements it holds.
-_FLAG_BITS = 8
+# A set's id is its rank by name, followed by its size in this many bits. So pairs are ranked without a join.
+_SIZE_BITS = 32
 
 
-def set_overlaps(
-    members: DataFrame, min_shared: int, sets_per_chunk: int = 2_000, elements_per_shard: int = 200_000
+def nearest_sets(
+    members: DataFrame,
+    places: int,
+    min_shared: int,
+    flagged_elements: int = 63,
+    sets_per_chunk: int = 2_000,
+    elements_per_shard: int = 200_000,
 ) -> DataFrame:
-    """Each pair of sets with ``shared`` >= ``min_shared``, once: ``owner_a``, ``size_a``, ``owner_b``, ``size_b``.
-
-    ``members`` holds distinct, non-null pairs of ``owner`` and ``element``, and is read several times.
-    Nothing is capped. Three things keep hot spots from mattering:
+    """Per ``owner`` its first ``places``: ``place``, ``partner``, ``shared`` and ``similarity``. Ties go by name.
 
-    * The ``min_shared - 1`` most widespread elements pair up no sets at all. Any result also shares some
-      other element, so they are added to its count afterwards, from flags in the two ids.
-    * The sets of any other element are packed in chunks of about ``sets_per_chunk``.
-    * A large set is counted in shards of about ``elements_per_shard``, which are then added up.
+    ``members`` holds distinct, non-null pairs of ``owner`` and ``element``, and is read several times. Partners
+    share at least ``min_shared`` elements. Nothing is capped: the sets of an element are packed in chunks of
+    about ``sets_per_chunk``, and a large set is counted in shards of about ``elements_per_shard``.
     """
     spread = members.groupBy("element").agg(F.count("*").alias("spread"))
-    widest = first_rows(spread, [F.desc("spread"), "element"], min(min_shared - 1, _FLAG_BITS))
-    flags = materialize(widest.select("element", F.pow(2, F.col("place") - 1).cast("long").alias("flag")), "flags")
+    widest = first_rows(spread, [F.desc("spread"), "element"], flagged_elements)
+    flags = materialize(widest.select("element", F.expr("shiftleft(1L, place - 1)").alias("flag")), "flags")
     flagged = members.join(F.broadcast(flags), "element", "left")
 
-    sets = _numbered_sets(flagged, min_shared, elements_per_shard)
-    ordinary = flagged.where(F.isnull("flag")).drop("flag")
+    sets = _numbered_sets(flagged, min_shared)
     chunks = F.ceil(F.col("spread") / sets_per_chunk).alias("chunks")
     shared_elements = spread.where(F.col("spread") > 1).select("element", chunks)
-    entries = skew_join(ordinary, sets, "owner", profile=members)
-    entries = skew_join(entries, shared_elements, "element", profile=members)
-    entries = materialize(entries.select("element", "chunks", "id", "shards"), "entries")
+    entries = skew_join(skew_join(flagged, sets, "owner", profile=members), shared_elements, "element", profile=members)
+    entries = materialize(entries.drop("owner"), "entries")
 
-    pairs = materialize(_count_shared(_stripes(entries), min_shared), "overlaps")
-    for side in "ab":
-        described = sets.select(*(F.col(name).alias(f"{name}_{side}") for name in ("id", "owner", "size")))
-        pairs = skew_join(pairs, described, f"id_{side}")
-    return pairs.select("owner_a", "size_a", "owner_b", "size_b", "shared")
+    counted = _counted_pairs(entries.where(F.isnull("flag")), min_shared, elements_per_shard)
+    leading = materialize(_first_places(counted, places), "leading")
+    rivals = _flag_pairs(entries.where(F.isnotnull("flag")), leading.where(F.col("place") == places), min_shared)
+    contenders = leading.unionByName(_first_places(rivals, places)).groupBy("id", "other")
+    nearest = _first_places(contenders.agg(F.max("shared").alias("shared")), places)
 
+    names = sets.select("id", "owner")
+    named = skew_join(nearest.join(names, "id"), names.toDF("other", "partner"), "other", profile=leading)
+    return named.select("owner", "place", "partner", "shared", "similarity")
 
-def _numbered_sets(flagged: DataFrame, min_shared: int, elements_per_shard: int) -> DataFrame:
+
+def _numbered_sets(flagged: DataFrame, min_shared: int) -> DataFrame:
     sizes = flagged.groupBy("owner").agg(F.count("*").alias("size"), or_zero(F.sum("flag")).alias("flags"))
-    numbered = sizes.where(F.col("size") >= min_shared).select(
-        "owner",
-        "size",
-        (F.shiftleft(F.monotonically_increasing_id(), _FLAG_BITS) + F.col("flags")).alias("id"),
-        F.ceil(F.col("size") / elements_per_shard).alias("shards"),
-    )
-    return materialize(numbered, "sets")
+    ranked = running_total(sizes.where(F.col("size") >= min_shared), ["owner"], F.lit(1), "rank")
+    number = F.shiftleft("rank", _SIZE_BITS) + F.col("size")
+    return materialize(ranked.select("owner", number.alias("id"), "flags"), "sets")
+
+
+def _size(identifier: str) -> Column:
+    return F.col(identifier).bitwiseAND(2**_SIZE_BITS - 1)
+
+
+def _similarity() -> Column:
+    return F.col("shared") / (_size("id") + _size("other") - F.col("shared"))
 
 
-def _stripes(entries: DataFrame) -> DataFrame:
+def _first_places(pairs: DataFrame, places: int) -> DataFrame:
+    scored = pairs.select("id", "other", "shared", _similarity().alias("similarity"))
+    return top_per_group(scored, ["id"], [F.desc("similarity"), "other"], places)
+
+
+def _with_stripes(asking: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each asking entry once per chunk of its element, with the chunk's sets: ``others`` and ``their_flags``."""
     chunk = F.pmod(F.xxhash64("id"), "chunks").alias("chunk")
-    packed = entries.groupBy("element", chunk).agg(F.collect_list("id").alias("others"))
-    wanted = entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "flags")))
+    packed = entries.groupBy("element", chunk).agg(
+        in_order["id"].alias("others"), in_order["flags"].alias("their_flags")
+    )
+    wanted = asking.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     # The join makes far more bytes than it reads, so Spark must not merge its partitions by input size.
     partitions = shuffle_partitions(entries.sparkSession)
-    return wanted.repartition(partitions, "element", "chunk").join(packed, ["element", "chunk"]).select(
-        F.col("id").alias("id_a"),
-        F.when(F.col("shards") > 1, F.pmod(F.xxhash64("element"), "shards")).alias("shard"),
-        F.filter("others", lambda other: other > F.col("id")).alias("others"),
-    )
+    return wanted.repartition(partitions, "element", "chunk").join(packed, ["element", "chunk"])
 
 
-def _count_shared(stripes: DataFrame, min_shared: int) -> DataFrame:
-    in_place = stripes.repartition(shuffle_partitions(stripes.sparkSession), "id_a", "shard")
-    met = in_place.select("id_a", "shard", F.explode("others").alias("id_b"))
-    counted = met.groupBy("id_a", "shard", "id_b").count()
-    both_flagged = F.bit_count(F.col("id_a").bitwiseAND(F.col("id_b")).bitwiseAND(2**_FLAG_BITS - 1))
-    return (
-        counted.where(F.isnotnull("shard") | (F.col("count") + both_flagged >= min_shared))
-        .groupBy("id_a", "id_b")
-        .agg((F.sum("count") + both_flagged).alias("shared"))
+def _met(stripes: DataFrame) -> DataFrame:
+    """One row per set in a stripe: the ``other`` set, and the flags that the two have in ``common``."""
+    met = stripes.select("*", F.posexplode("others").alias("index", "other"))
+    return met.withColumn("common", F.col("flags").bitwiseAND(F.get("their_flags", F.col("index"))))
+
+
+def _counted_pairs(entries: DataFrame, min_shared: int, elements_per_shard: int) -> DataFrame:
+    """The pairs that share an element without a flag, in both directions. Each is counted once, at its lower id."""
+    later = F.size(F.filter("others", lambda other: other > F.col("id")))
+    shards = F.ceil(_size("id") / elements_per_shard)
+    stripes = _with_stripes(entries, entries).withColumn("later", later)
+    stripes = stripes.select(
+        "id",
+        "flags",
+        F.when(shards > 1, F.pmod(F.xxhash64("element"), shards)).alias("shard"),
+        *(F.slice(name, F.size(name) - F.col("later") + 1, "later").alias(name) for name in ("others", "their_flags")),
+    )
+    met = _met(stripes.repartition(shuffle_partitions(entries.sparkSession), "id", "shard"))
+    counted = met.groupBy("id", "shard", "other", F.bit_count("common").alias("flagged")).count()
+    pairs = (
+        counted.where(F.isnotnull("shard") | (F.col("count") + F.col("flagged") >= min_shared))
+        .groupBy("id", "other", "flagged")
+        .agg((F.sum("count") + F.col("flagged")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
+    turned = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("id", "other"), turned)), "shared")
+
+
+def _flag_pairs(entries: DataFrame, last_places: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs whose common flags alone would earn a place. Each is found at its least widespread common element."""
+    wider_flags = F.bit_count(F.col("flags").bitwiseAND(F.col("flag") - 1))
+    prefixes = entries.where(wider_flags >= min_shared - 1)
+    barred = prefixes.join(last_places.select("id", F.col("similarity").alias("bar")), "id", "left").fillna(0, "bar")
+    asking = barred.where((wider_flags + 1) / _size("id") >= F.col("bar"))
+    met = _met(_with_stripes(asking, prefixes)).withColumn("shared", F.bit_count("common").cast("long"))
+    is_found_here = (F.col("common") - F.col("flag") < F.col("flag")) & (F.col("id") != F.col("other"))
+    return met.where(is_found_here & (F.col("shared") >= min_shared) & (_similarity() >= F.col("bar")))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from playtally.operators.components import with_component
 from playtally.operators.keyed import unseen_rows, upsert
 from playtally.operators.near_spellings import one_edit_links
-from playtally.operators.overlap import set_overlaps
+from playtally.operators.overlap import nearest_sets
 from playtally.operators.pagerank import pagerank
 from playtally.operators.ranking import running_total
-from playtally.operators.sequences import session_totals
+from playtally.operators.sequences import session_totals, successors
 from playtally.operators.set_similarity import similar_sets
 from playtally.operators.skew import hot_keys, skew_join, split_hot
 from tests.support import assert_rows, at, frame, rows_of, settings
@@ -81,6 +81,21 @@ def test_sessions_of_hot_and_ordinary_keys_are_those_of_a_walk_through_time(spar
     assert_rows(session_totals(rows, "key", "time", gap, F.count("*")), [(*key, size) for key, size in sizes.items()])
 
 
+def test_successors_reach_across_the_cuts_in_a_hot_key(spark, no_broadcast):
+    chance, start, gap = random.Random(0), at("2024-01-01T00:00"), timedelta(minutes=2)
+    keys = ["hot"] * 400 + [f"key {number % 130}" for number in range(600)]
+    events = [(key, start + timedelta(minutes=chance.randrange(300)), chance.choice("abc")) for key in keys]
+    ordered = sorted(set(events))
+    expected = [
+        (key, value, step, following[2])
+        for step in (1, 2, 3)
+        for (key, time, value), following in zip(ordered, ordered[step:])
+        if following[0] == key and following[1] - time <= gap
+    ]
+    rows = frame(spark, events, "key string, time timestamp, value string")
+    assert_rows(successors(rows, "key", "time", "value", gap, steps=3, stretch=7), expected)
+
+
 @pytest.mark.parametrize("claimed_bytes", [10**5, 2**40, 2**47])
 def test_a_hot_key_that_lies_in_one_file_is_found_at_every_size(spark, tmp_path, monkeypatch, claimed_bytes):
     monkeypatch.setattr("playtally.operators.skew.input_bytes", lambda rows: claimed_bytes)
@@ -164,13 +179,14 @@ def test_pagerank_is_within_its_tolerance_at_every_node(spark, edges_per_relay):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("min_shared", "split"), [(5, 1_000), (5, 7), (1, 7)])
-def test_overlaps_are_exact_however_sets_and_elements_are_split(spark, min_shared, split):
-    sets = random_sets(split)
-    overlaps = set_overlaps(members_of(spark, sets), min_shared, sets_per_chunk=split, elements_per_shard=split)
-    found = [(*sorted([(a, size_a), (b, size_b)]), shared) for a, size_a, b, size_b, shared in rows_of(overlaps)]
-    pairs = [((a, len(sets[a])), (b, len(sets[b])), len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
-    assert sorted(found) == [pair for pair in pairs if pair[2] >= min_shared]
+@pytest.mark.parametrize(("min_shared", "flagged", "split"), [(5, 63, 1_000), (5, 9, 7), (1, 2, 7)])
+def test_nearest_sets_are_those_of_all_pairs_with_ties_by_name(spark, min_shared, flagged, split):
+    sets, expected = random_sets(split), []
+    for owner, own in sets.items():
+        scored = [(-len(own & other) / len(own | other), name, len(own & other)) for name, other in sets.items()]
+        first = sorted(entry for entry in scored if entry[1] != owner and entry[2] >= min_shared)[:4]
+        expected += [(owner, place, name, shared, -score) for place, (score, name, shared) in enumerate(first, 1)]
+    assert_rows(nearest_sets(members_of(spark, sets), 4, min_shared, flagged, split, split), expected)
 
 
 @pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(1, 2), 10), (Fraction(1, 3), 1), (Fraction(4, 5), 4)])
