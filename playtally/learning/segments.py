@@ -1,71 +1,67 @@
-"""Segments of listeners with a similar mix of genres."""
+"""Segments of listeners with a similar mix of genres, by k-means.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+The means are a table with a row per genre that is joined to the listeners' shares. So every genre has an axis of
+its own, however many there are; MLlib would hold all the means on every executor.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from playtally.operators.ranking import first_rows
+from playtally.functions.numbers import or_zero
 from playtally.operators.skew import skew_join
 from playtally.workspace import materialize, materialize_measuring
 
+# A listener moves only to a mean that is nearer by more than rounding could explain, so the passes must end.
+_LEAST_GAIN = 1e-12
+
 
-def segments(mix: DataFrame, count: int = 8, max_axes: int = 4096) -> DataFrame:
+def segments(mix: DataFrame, count: int = 8, settled_share: float = 0.98) -> DataFrame:
     """Per listener of a ``genre_mix``: their ``segment``, and their ``distance`` from its mean mix.
 
-    Segments come from k-means, whose centres must be small enough to broadcast. So the ``max_axes`` most
-    played genres get an axis each, and any others share those axes by hash. Distances are then measured
-    over the genres themselves and are exact either way.
+    Listeners are moved to their nearest mean until at least ``settled_share`` of them are there already.
     """
     mix = materialize(mix.select("user_email", "genre", "genre_plays", "share"), "genre-mix")
-    largest = first_rows(mix.groupBy("genre").count(), [F.desc("count"), "genre"], max_axes)
-    axes, found = materialize_measuring(largest.select("genre", "place"), "axes", count=F.count("*"))
-    if not found["count"]:
-        return _distances(mix.withColumn("segment", F.lit(0)))
-
-    profiles = materialize(_profiles(mix, axes, found["count"]), "profiles")
-    model = KMeans(k=count, seed=1, maxIter=40, tol=0.002, predictionCol="segment").fit(profiles)
-    return _distances(mix.join(model.transform(profiles).drop("features"), "user_email"))
-
-
-def _profiles(mix: DataFrame, axes: DataFrame, size: int) -> DataFrame:
-    """Each listener's shares as ``features``. The vectors are sparse, since most listeners play few genres."""
-    axis = F.coalesce(F.col("place") - 1, F.pmod(F.hash("genre"), F.lit(size)))
-    return (
-        mix.join(F.broadcast(axes), "genre", "left")
-        .groupBy("user_email", axis.alias("index"))
-        .agg(F.sum("share").alias("value"))
-        .groupBy("user_email")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
-        .select("user_email", _sparse_vector(F.col("entries"), size).alias("features"))
-    )
+    placed = materialize(_first_segments(mix, count), "placed")
+    # A listener's shares add up to 1, so a sum of shares counts listeners.
+    staying = F.sum(F.when(F.col("nearest") == F.col("segment"), F.col("share")).otherwise(0))
+    while True:
+        placed, found = materialize_measuring(_measured(placed, count, mix), "placed", stay=staying, all=F.sum("share"))
+        if not found["all"] or found["stay"] >= settled_share * found["all"]:
+            return placed.select("user_email", "genre_plays", "segment", "distance").distinct()
+        placed = placed.withColumn("segment", F.col("nearest"))
 
 
-def _sparse_vector(entries: Column, size: int) -> Column:
-    # MLlib has a column function for dense vectors only, but the JSON reader builds either kind; 0 is sparse.
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["value"]}
-    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def _first_segments(mix: DataFrame, count: int) -> DataFrame:
+    """A segment for the fans of each genre that most often dominates a mix, and the last one for everyone else."""
+    weights = mix.groupBy("genre").agg(F.round(F.sum(F.col("share") ** 2), 6).alias("weight"))
+    leading = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(count - 1)]
+    favorite = F.max(F.struct("share", "genre")).over(Window.partitionBy("user_email"))["genre"]
+    place = F.array_position(F.lit(leading).cast("array<string>"), favorite)
+    return mix.withColumn("segment", F.pmod(place - 1, F.lit(count)).cast("int"))
 
 
-def _distances(placed: DataFrame) -> DataFrame:
-    """Each listener's distance from the mean mix of their segment."""
-    mean, share = F.col("mean"), F.col("share")
-    sums = materialize(placed.groupBy("segment", "genre").agg(F.sum(share).alias("total")), "segment-sums")
-
-    # A listener's shares add up to 1, so those of a segment add up to its members.
-    members = F.round(F.sum("total"))
-    norm = F.sum(F.col("total") ** 2) / members**2
-    one_row_per_segment = sums.groupBy("segment").agg(members.alias("members"), norm.alias("norm"))
-    means = sums.join(F.broadcast(one_row_per_segment), "segment").select(
-        "segment", "genre", "norm", (F.col("total") / F.col("members")).alias("mean")
+def _measured(placed: DataFrame, count: int, mix: DataFrame) -> DataFrame:
+    """The rows with each listener's ``distance`` from the mean of their segment, and the ``nearest`` segment."""
+    share, segment = F.col("share"), F.col("segment")
+    totals = [f"total_{number}" for number in range(count)]
+    sums = [or_zero(F.sum(F.when(segment == number, share))).alias(total) for number, total in enumerate(totals)]
+    by_genre, found = materialize_measuring(
+        placed.groupBy("genre").agg(*sums),
+        "segment-sums",
+        **{f"members_{total}": F.round(F.sum(total)) for total in totals},
+        **{f"squares_{total}": F.sum(F.col(total) ** 2) for total in totals},
     )
 
     # |p - m|^2 = |m|^2 + the sum of p (p - 2m), which needs only the genres that the listener plays.
-    squared = F.max("norm") + F.sum(share * (share - 2 * mean))
-    return (
-        skew_join(placed, means, ["segment", "genre"])
-        .groupBy("user_email", "genre_plays", "segment")
-        .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
-    )
+    squared = [
+        found[f"squares_{total}"] / members**2
+        + F.sum(share * (share - 2 * F.col(total) / members)).over(Window.partitionBy("user_email"))
+        if (members := found[f"members_{total}"])
+        else F.lit(float("inf"))
+        for total in totals
+    ]
+    own, least = F.get("squared", segment), F.array_min("squared")
+    nearest = F.when(own - least > _LEAST_GAIN, F.array_position("squared", least) - 1).otherwise(segment)
+    distance = F.sqrt(F.greatest(own, F.lit(0.0)))
+    joined = skew_join(placed, by_genre, "genre", profile=mix).withColumn("squared", F.array(*squared))
+    return joined.select(*mix.columns, "segment", nearest.cast("int").alias("nearest"), distance.alias("distance"))

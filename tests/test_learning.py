@@ -1,6 +1,7 @@
 """The models: accuracy on held-out sample data, no leaks from what is held out, and odd or empty input."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -134,9 +135,17 @@ def test_segments_are_compact_and_settled(spark, sample):
     assert (result.distance**2).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_distances_stay_exact_when_genres_share_axes(spark, odd):
-    mix = genre_mix(**read_tables(spark, odd, *PLAYS_AND_CATALOG))
-    distances_to_means(odd, segments(mix, max_axes=3).toArrow().to_pandas())
+def test_segments_settle_with_thousands_of_genres(spark, tmp_path):
+    chance, genres = random.Random(0), 4200
+    plays = [(f"u{number % 300}", f"t{number}", "1") for number in range(genres)]
+    plays += [(f"u{user}", f"t{genres - 1 - chance.randrange(20)}", "1") for user in range(300) for _ in range(9)]
+    songs = [(f"t{number}", f"a{number}") for number in range(genres)]
+    artists = [(f"a{number}", f"g{number}") for number in range(genres)]
+    source = write_source(tmp_path, user_replays=plays, songs=songs, artists=artists)
+    result = segments(genre_mix(**read_tables(spark, source, *PLAYS_AND_CATALOG))).toArrow().to_pandas()
+    distances, profiles = distances_to_means(source, result)
+    assert profiles.shape == (300, genres)
+    assert (distances.idxmin(axis=1) == result.segment).mean() >= 0.98
 
 
 def test_popularity_estimates_beat_the_mean(spark, sample, tmp_path):
