@@ -6,28 +6,38 @@ from pyspark.sql import functions as F
 from playtally.functions.numbers import clean_number, or_zero
 
 # Minutes and seconds, with or without hours before them.
-CLOCK_FORM = r"\A *(?:([0-9]+):)?([0-9]+):([0-5][0-9]) *\z"
+_CLOCK_FORM = r"\A *(?:([0-9]+):)?([0-9]+):([0-5][0-9]) *\z"
 
-# An amount with a decimal dot or comma, and a unit. A comma before three digits separates thousands instead.
-AMOUNT_FORM = r"\A *(?:approx\. *)?([0-9]+(?:\.[0-9]+|,[0-9]{1,2})?) ?(ms|sec|s|min|h|)\.? *\z"
+# A number with a decimal dot or comma and an exponent. A comma before three digits separates thousands instead.
+_AMOUNT = r"([0-9]++(?:\.[0-9]++|,[0-9]{1,2}+(?![0-9]))?+(?:[eE][+-]?[0-9]{1,2}+(?![0-9]))?+) ?"
 
-# The units other than seconds, in milliseconds.
-UNIT_MILLISECONDS = {"ms": 1, "min": 60_000, "h": 3_600_000}
+# Hours, minutes, seconds and milliseconds in this order, each of them optional. Seconds need no unit.
+_UNITS_FORM = (
+    rf"\A *(?:approx\. *)?(?=[0-9])"
+    rf"(?:{_AMOUNT}h\.? *)?(?:{_AMOUNT}m(?:in)?\.? *)?(?:{_AMOUNT}(?:s(?:ec)?\.? *|\.? *\z))?(?:{_AMOUNT}ms\.? *)?\z"
+)
+
+# The Arabic-Indic digits from 0 to 9, which some devices write and cleaning deletes.
+_ARABIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 
 
 def stated_seconds(name: str) -> Column:
-    """A text column's duration in seconds: '3:45' gives 225, '2.5 min.' 150 and '299,5' 299.5.
+    """A text column's duration in seconds: '3:45' gives 225, '1h 30m' 5400, '2.5 min.' 150 and '1e2' 100.
 
     A text in neither of the known forms is cleaned as in the reports.
     """
-    text = F.col(name)
-    hours, minutes, seconds = (or_zero(clean_number(F.regexp_extract(text, CLOCK_FORM, part))) for part in (1, 2, 3))
-    amount = F.translate(F.regexp_extract(text, AMOUNT_FORM, 1), ",", ".").try_cast("double")
-    units = F.map_from_arrays(F.lit(list(UNIT_MILLISECONDS)), F.lit(list(UNIT_MILLISECONDS.values())))
-    unit = F.try_element_at(units, F.regexp_extract(text, AMOUNT_FORM, 2))
+    text = F.translate(name, _ARABIC_DIGITS, "0123456789")
+
+    def part(form: str, number: int) -> Column:
+        amount = F.nullif(F.regexp_extract(text, form, number), F.lit(""))
+        return or_zero(F.replace(amount, F.lit(","), F.lit(".")).cast("double"))
+
+    def seconds(form: str) -> Column:
+        return part(form, 1) * 3600 + part(form, 2) * 60 + part(form, 3)
+
     return (
-        F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("double"))
-        .when(text.rlike(CLOCK_FORM), hours * 3600 + minutes * 60 + seconds)
-        .when(text.rlike(AMOUNT_FORM), F.coalesce(amount * unit / 1000, amount))
-        .otherwise(clean_number(text))
+        F.when(F.col(name).rlike(r"\A[0-9]+\z"), F.col(name).try_cast("double"))
+        .when(text.rlike(_CLOCK_FORM), seconds(_CLOCK_FORM))
+        .when(text.rlike(_UNITS_FORM), seconds(_UNITS_FORM) + part(_UNITS_FORM, 4) / 1000)
+        .otherwise(clean_number(name))
     )

@@ -1,6 +1,5 @@
 """What the audits return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from playtally.functions.durations import AMOUNT_FORM, CLOCK_FORM
 from playtally.functions.sql import cleaned, filled, folded
 from playtally.plans.sql import BATCHES_WITH_FEEDS, landed_feed
 from playtally.quality.joins import LINKS
@@ -127,20 +126,27 @@ FROM (
 ) GROUP BY ALL
 """
 
-DURATION_MISREADINGS = f"""
+DURATION_MISREADINGS = rf"""
+WITH spelled AS (
+    SELECT *, translate(regexp_replace(trim(replay_duration), '^approx[.] *', ''), '٠١٢٣٤٥٦٧٨٩', '0123456789') AS text,
+           regexp_replace(text, ',(\d\d?)($|\D)', '.\1\2') AS dotted,
+           regexp_extract_all(dotted, '\d+(?:[.]\d+)?(?:e\d+)? ?(?:h|min|ms|m|sec|s|$)[.]? *') AS terms,
+           TRY_CAST(string_split(text, ':') AS DOUBLE[]) AS clock
+    FROM ({CLEAN_PLAYS})
+), read AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(text, '(\d+:)?\d+:\d\d') AND clock[-1] < 60
+            THEN coalesce(clock[-3], 0) * 3600 + clock[-2] * 60 + clock[-1]
+        WHEN array_to_string(terms, '') = dotted THEN list_sum(list_transform(terms, lambda term:
+            rtrim(term, 'cehimns. ')::DOUBLE
+            * CASE regexp_extract(term, 'h|ms|m') WHEN 'h' THEN 3600 WHEN 'm' THEN 60 ELSE 1 END
+            / if(contains(term, 'ms'), 1000, 1)))
+        ELSE duration END AS stated
+    FROM spelled
+)
 SELECT user_email, count(*) AS total_plays, count(*) FILTER (duration IS DISTINCT FROM stated) AS misread_plays,
        avg(duration) AS reported_avg_duration, avg(stated) AS corrected_avg_duration
-FROM (
-    SELECT *, TRY_CAST(replace(regexp_extract(replay_duration, '{AMOUNT_FORM}', 1), ',', '.') AS DOUBLE) AS amount,
-           TRY_CAST(string_split(replay_duration, ':') AS DOUBLE[]) AS clock,
-           CASE WHEN regexp_matches(replay_duration, '{CLOCK_FORM}')
-                THEN coalesce(clock[-3], 0) * 3600 + clock[-2] * 60 + clock[-1]
-                ELSE CASE regexp_extract(replay_duration, '{AMOUNT_FORM}', 2)
-                     WHEN 'ms' THEN amount / 1000 WHEN 'min' THEN amount * 60 WHEN 'h' THEN amount * 3600
-                     ELSE coalesce(amount, duration) END
-           END AS stated
-    FROM ({CLEAN_PLAYS})
-) GROUP BY ALL HAVING misread_plays > 0
+FROM read GROUP BY ALL HAVING misread_plays > 0
 """
 
 CONFLICTS = " UNION ALL ".join(

@@ -59,6 +59,8 @@ def test_cleaning_reads_any_text_as_python_would(spark, texts):
 def test_durations_are_read_with_their_units(spark):
     understood = {"3:45": 225, "1:00:05": 3605, "2.5 min.": 150, "1500 ms": 1.5, "2h": 7200, "299,5": 299.5}
     understood |= {"approx. 50": 50, "7s": 7, " 163 sec ": 163, "12": 12}
+    understood |= {"1h 30m": 5400, "3m 45s": 225, "1h2min3sec": 3723, "2m 5": 125, "1e2": 100, "1.5E+2 s": 150}
+    understood |= {"١٩٤": 194}
     only_cleaned = {"1,234": 1234, "3:75": 375, "-40": 40, "1.2.3": None, "min": None, "": None, None: None}
     expected = understood | only_cleaned
     assert_rows(applied(spark, lambda _: stated_seconds("value"), expected), expected.items())
