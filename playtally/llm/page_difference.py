@@ -51,11 +51,11 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> str:
 def _shared_lines(page: Page, neighbours: Iterable[Page]) -> set[int]:
     prose = page.prose()
     for neighbour in neighbours:
-        shared = common_subsequence(page.texts, neighbour.texts)
-        left = sum(prose) - sum(prose[line] for line in shared)
-        is_same_story = any(_headings(page)) and _headings(page) == _headings(neighbour) and 4 * left < sum(prose)
-        if left and not is_same_story:
-            return set(shared)
+        shared = set(common_subsequence(page.texts, neighbour.texts))
+        left = [length for line, length in enumerate(prose) if length and line not in shared]
+        is_mostly_shared = 2 * sum(left) < sum(prose) and max(prose) not in left
+        if left and not (is_mostly_shared and any(_headings(page)) and _headings(page) == _headings(neighbour)):
+            return shared
     return set()
 
 

@@ -25,7 +25,7 @@ _LOADS = ("size", "tokens", "rows")
 # A lane has this many groups per shard, so that rounding costs a shard under one percent.
 _GROUPS_PER_SHARD = 128
 
-# Groups of over this many times the mean size share lanes with their like; in a lane of small ones they would not fit.
+# Groups of over this many times the mean load share lanes with their like; in a lane of small ones they would not fit.
 _LARGE = 8
 
 
@@ -110,9 +110,9 @@ def _cut_oversized(measured: DataFrame, oversized: DataFrame, shards: int) -> Da
 
 def _place(groups: DataFrame, count: int, capacity: np.ndarray, shards: int) -> DataFrame:
     """Each ``group`` with its ``shard``. Loads are measured in shards, so that the three weigh alike."""
-    large = _LARGE * capacity[0] * shards / count
+    shares = [F.col(load) / float(whole) for load, whole in zip(_LOADS, capacity)]
     lane_size = math.ceil(count / math.ceil(count / (shards * _GROUPS_PER_SHARD)))
-    ranked = with_position(groups, "place", [F.greatest("size", F.lit(large)).desc(), "group"])
+    ranked = with_position(groups, "place", [F.greatest(*shares, F.lit(_LARGE * shards / count)).desc(), "group"])
     lanes = materialize(ranked.withColumn("lane", F.floor(F.col("place") / lane_size)), "lanes")
 
     def packed_lanes(which: Column, room: np.ndarray) -> DataFrame:
