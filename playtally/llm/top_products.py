@@ -203,6 +203,7 @@ def _probe(queries: DataFrame, bands: DataFrame, k: int, exclude_own_id: bool) -
             floor = _kth_scores(best, k, len(batch))
             needed = np.divide(floor, batch["length"].to_numpy(), out=np.zeros_like(floor), where=floor > 0)
             reached = np.searchsorted(-top_lengths * (1 + _SLACK), -needed, side="right")
-            yield batch.append_column("floor", pa.array(floor)).append_column("last_band", pa.array(band_numbers[reached]))
+            last_band = pa.array(band_numbers[reached])
+            yield batch.append_column("floor", pa.array(floor)).append_column("last_band", last_band)
 
     return queries.mapInArrow(probe, "id long, vector array<long>, length double, floor double, last_band int")

@@ -96,7 +96,8 @@ def _folded_originals(sample: DataFrame) -> DataFrame:
 
         def read(text: str) -> tuple[str, int]:
             folded = fold(text)
-            return folded, min((hashes.view(np.int64).min() for hashes in shingle_hashes(folded.encode(), 5)), default=0)
+            windows = shingle_hashes(folded.encode(), shingle_words=5)
+            return folded, min((hashes.view(np.int64).min() for hashes in windows), default=0)
 
         return read
 
