@@ -26,9 +26,10 @@ def fair_share_plays(user_replays: DataFrame, songs: DataFrame, artists: DataFra
 
 def genre_mix(user_replays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Per non-null listener and genre: ``play_count``, and its ``share`` of the listener's ``genre_plays``."""
-    counts = listener_genre_totals(user_replays, songs, artists).select("user_email", "genre", "play_count")
+    plays = user_replays.where(F.isnotnull("user_email"))
+    counts = listener_genre_totals(plays, songs, artists).select("user_email", "genre", "play_count")
     total = F.sum("play_count").over(Window.partitionBy("user_email"))
-    known = counts.where(F.isnotnull("user_email") & F.isnotnull("genre"))
+    known = counts.where(F.isnotnull("genre"))
     return known.withColumn("genre_plays", total).withColumn("share", F.col("play_count") / F.col("genre_plays"))
 
 

@@ -28,12 +28,6 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file, and not a folder, is there."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in a folder, sorted."""
     file_system, location = _locate(spark, folder)
@@ -71,6 +65,16 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system. Anything already there is an error."""
+    file_system, target = _locate(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new, unique name. That folder alone is removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

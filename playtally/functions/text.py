@@ -21,7 +21,8 @@ def fill_key(name: str, missing: Sequence[str] = ("",)) -> Column:
 def fold(text: Column) -> Column:
     """The text after canonical decomposition, without combining marks and in lower case."""
     decomposed = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("decompose"), text, F.lit(False))
-    return F.when(text.isNotNull(), F.lower(F.regexp_replace(decomposed, r"\p{M}", "")))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.lower(F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(text))
 
 
 def tidy(text: Column | str) -> Column:

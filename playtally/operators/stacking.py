@@ -1,11 +1,18 @@
 """Combining several DataFrames of the same columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name. There must be at least one part."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def numbered(prefix: str, names: Sequence[str], width: int, kind: str) -> list[Column]:
+    """Columns under numbered names and of one type, filled up with nulls, so that unlike tables can be stacked."""
+    values = [*map(F.col, names), *[F.lit(None)] * (width - len(names))]
+    return [value.cast(kind).alias(f"{prefix}{number}") for number, value in enumerate(values, 1)]

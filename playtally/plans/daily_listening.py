@@ -5,19 +5,23 @@ table's history. Distinct counts cannot be added up, so the titles already count
 listener are kept beside the totals.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Set
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import utc_date
+from playtally import files
+from playtally.functions.dates import utc_date, utc_month
 from playtally.functions.predicates import all_present
 from playtally.operators.stacking import stack
 from playtally.reports.catalog import with_duration
 from playtally.session import side_by_side
-from playtally.sinks.table_set import Table, TableSet, Version
+from playtally.sinks.table_set import Table, TableSet, Version, partition_of
 from playtally.sources.tables import table_schema
-from playtally.workspace import materialize, scratch_scope
+from playtally.workspace import application_folder, materialize, scratch_scope
 
 DAILY_TOTALS = Table(
     "daily_listening",
@@ -28,20 +32,23 @@ DAILY_TOTALS = Table(
 COUNTED_TITLES = Table("counted_titles", "play_date date, user_email string, song_title string", "play_date")
 UNDATED_PLAYS = Table("undated_plays", table_schema("user_replays"))
 
+_NO_ARRIVAL = "no-arrival"
 _KEY = ("play_date", "user_email")
 _TITLE_KEY = (*_KEY, "song_title")
 _SUMS = ("total_plays", "unique_songs", "duration_sum", "duration_count")
 
 
-def apply_delivery(tables: TableSet, name: str, plays: DataFrame) -> bool:
+def apply_delivery(tables: TableSet, name: str, plays: DataFrame, days: Set[str | None] | None = None) -> bool:
     """Merge a named delivery into the tables. Returns false, and changes nothing, if it is already in.
 
-    Plays without a ``played_at`` belong to no day and go to ``UNDATED_PLAYS``.
+    Plays without a ``played_at`` belong to no day and go to ``UNDATED_PLAYS``. A caller that knows the
+    partitions of the plays, with ``None`` for no day, spares a scan by giving them as ``days``.
     """
     with scratch_scope(tables.spark), tables.transaction() as version:
         if not version.claim(name):
             return False
-        days = {day for (day,) in plays.select(utc_date("played_at").cast("string")).distinct().collect()}
+        if days is None:
+            days = {day for (day,) in plays.select(partition_of(utc_date("played_at"))).distinct().collect()}
         steps = []
         if None in days:
             steps.append(partial(version.append, UNDATED_PLAYS, plays.where(F.isnull("played_at"))))
@@ -51,6 +58,27 @@ def apply_delivery(tables: TableSet, name: str, plays: DataFrame) -> bool:
     return True
 
 
+def backfill_by_month(tables: TableSet, plays: DataFrame) -> None:
+    """Merge stored plays as one delivery per month of arrival, in order. Plays without an arrival come last.
+
+    The source is scanned once, to split it by month; the days of each delivery are noted on the way.
+    """
+    spark, seen = tables.spark, Observation()
+    month = F.coalesce(F.date_format(utc_month("received_at"), "yyyy-MM"), F.lit(_NO_ARRIVAL))
+    day = F.concat_ws("/", "delivery", partition_of(utc_date("played_at")))
+    labelled = plays.withColumns({"delivery": month, "undated": F.isnull("played_at")})
+    with files.temporary_path(spark, application_folder(spark), "deliveries") as folder:
+        observed = labelled.observe(seen, F.to_json(F.collect_set(day)).alias("days"))
+        observed.write.partitionBy("delivery", "undated").parquet(folder)
+        deliveries = defaultdict(set)
+        for entry in json.loads(seen.get["days"]):
+            name, _, partition = entry.partition("/")
+            deliveries[name].add(partition or None)
+        for name in sorted(deliveries):
+            delivered = spark.read.schema(plays.schema).parquet(f"{folder}/delivery={name}").drop("undated")
+            apply_delivery(tables, name, delivered, deliveries[name])
+
+
 def daily_listening(tables: TableSet) -> DataFrame:
     """Per day and listener: plays, distinct titles, mean duration and the deliveries that fed the row."""
     return tables.read(DAILY_TOTALS).select(
@@ -62,7 +90,7 @@ def daily_listening(tables: TableSet) -> DataFrame:
     )
 
 
-def _merge_days(version: Version, plays: DataFrame, days: set[str]) -> None:
+def _merge_days(version: Version, plays: DataFrame, days: Set[str]) -> None:
     titles = materialize(_title_totals(plays, version.read(COUNTED_TITLES, days)), "delivery")
     new_titles = titles.where(F.col("unique_songs") == 1).select(*_TITLE_KEY)
     totals = _added_up(version.read(DAILY_TOTALS, days), titles)

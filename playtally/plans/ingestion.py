@@ -2,21 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.sinks.table_set import Version
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import file_stream_reader
 from playtally.streaming.feeds import FEED_TABLES, ORIGIN, QUARANTINE, FeedIngest
 
 
-def land_feeds(spark: SparkSession, inbox: Inbox, folder: str) -> Version:
+def land_feeds(inbox: Inbox, folder: str) -> Version:
     """Add the inbox's new files to the tables in ``folder`` and return those tables.
 
     Files that an earlier run landed are not read again, so a run costs what was delivered since the last.
     """
-    job = FeedIngest(inbox.stream(file_stream_reader(spark)), folder)
+    job = FeedIngest(inbox, folder)
     job.catch_up()
     return job.tables.latest()
 

@@ -7,14 +7,15 @@ For a lasting target, use ``refresh``, ``land_feeds`` and ``apply_delivery``, or
 
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import instant, utc_month
+from playtally.functions.dates import instant
 from playtally.operators.stacking import stack
-from playtally.plans.daily_listening import apply_delivery, daily_listening
+from playtally.plans.daily_listening import backfill_by_month, daily_listening
+from playtally.plans.erasure import SOURCES_WITH_EMAILS, SUMMARIES_WITH_EMAILS, erase_accounts
+from playtally.plans.genre_history import GENRE_HISTORY, genre_history
 from playtally.plans.ingestion import land_feeds, landed_lines, with_landed_records
 from playtally.plans.play_facts import PLAY_FACTS, play_facts, write_play_facts
 from playtally.plans.recovery import restart_drill
@@ -35,7 +36,7 @@ from playtally.summaries.snapshots import (
     surviving_rejection,
 )
 from playtally.summaries.tables import ARTIST, SUMMARIES, list_rows
-from playtally.workspace import materialize, new_folder, scratch_folder
+from playtally.workspace import materialize, new_folder, scratch_folder, scratch_scope
 
 
 def full_refresh(spark: SparkSession, source: str) -> DataFrame:
@@ -46,6 +47,14 @@ def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     return list_rows(target.read())
 
 
+def refresh_folded_keys(spark: SparkSession, source: str) -> DataFrame:
+    """As ``full_refresh``, for a target whose keys and foreign keys ignore case and accents."""
+    target = restored_target(spark, source)
+    with surviving_rejection():
+        refresh(spark, source, target, REHEARSAL_TIME, fold_keys=True)
+    return list_rows(target.read())
+
+
 def refresh_new_target(spark: SparkSession, source: str) -> DataFrame:
     """Refresh a target that has only the artist table so far, and account for the rows of all five."""
     target = restored_target(spark, source, [ARTIST])
@@ -159,22 +168,38 @@ def incremental_daily_listening(spark: SparkSession, source: str, folder: str |
 
     Plays that lack an arrival time come last. Deliveries already merged into ``folder`` are passed over.
     """
-    plays = read_table(spark, source, "user_replays")
     tables = TableSet(spark, folder or new_folder(spark, "daily-listening"))
-    arrival = F.col("received_at")
-    months = plays.select(utc_month(arrival).alias("start")).dropna().distinct()
-    for bounds in sorted(months.select("start", F.add_months("start", 1)).collect()):
-        # Plain bounds, unlike a function of the column, let the scan skip the other months' files.
-        start, end = (instant(datetime.combine(day, time(), UTC)) for day in bounds)
-        apply_delivery(tables, f"{bounds.start:%Y-%m}", plays.where((arrival >= start) & (arrival < end)))
-    apply_delivery(tables, "no arrival time", plays.where(arrival.isNull()))
+    backfill_by_month(tables, read_table(spark, source, "user_replays"))
     return daily_listening(tables)
 
 
+def favorite_genre_history(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Write each listener's favorite genre over the weeks as dated versions, and return that table."""
+    tables = TableSet(spark, folder or new_folder(spark, "genre-history"))
+    with scratch_scope(spark), tables.transaction() as version:
+        version.replace(GENRE_HISTORY, genre_history(**read_tables(spark, source, *PLAYS_AND_CATALOG)))
+    return tables.read(GENRE_HISTORY)
+
+
+def erase_closed_accounts(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Publish the five tables that hold emails without unregistered accounts; per table and email, what is left."""
+    tables = {name: scan(spark, source, name) for name in SOURCES_WITH_EMAILS}
+    tables |= {summary.name: rows for summary, rows in read_snapshots(spark, source, SUMMARIES_WITH_EMAILS).items()}
+    destination = TableSet(spark, folder or new_folder(spark, "erased"))
+    unstamped = dict.fromkeys(SOURCES_WITH_EMAILS, F.lit(None).cast("timestamp").alias("last_updated"))
+    left = stack(
+        rows.select(F.lit(name).alias("table_name"), "user_email", unstamped.get(name, "last_updated"))
+        for name, rows in erase_accounts(read_table(spark, source, "users"), tables, destination).items()
+    )
+    return left.groupBy("table_name", "user_email").agg(
+        F.count("*").alias("kept_rows"), F.max("last_updated").alias("last_updated")
+    )
+
+
 def _land_archive(spark: SparkSession, source: str, feeds: Sequence[str]) -> Version:
-    inbox = Inbox(scratch_folder(spark, "inbox"), line_end="\n")
+    inbox = Inbox(spark, scratch_folder(spark, "inbox"))
     inbox.deliver(scan(spark, source, "feed_lines").where(F.col("feed").isin(*feeds)))
-    return land_feeds(spark, inbox, new_folder(spark, "landed"))
+    return land_feeds(inbox, new_folder(spark, "landed"))
 
 
 def _sources_with_feeds(spark: SparkSession, source: str) -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ from playtally.functions.numbers import or_zero
 from playtally.operators.stacking import stack
 from playtally.plans.refresh import refresh
 from playtally.sinks.table_set import Version
+from playtally.summaries.snapshots import surviving_rejection
 from playtally.summaries.tables import INT, Summary, SummaryRows
 from playtally.summaries.targets import ParquetTarget
 
@@ -32,12 +33,14 @@ def restart_drill(spark: SparkSession, source: str, folder: str, run_time: datet
     """Stop a refresh of the Parquet target in ``folder`` before its last write, restart it and repeat it.
 
     Returns what a reader finds in each table after each phase. The runs share nothing but the folder.
+    If the load is rejected, every phase shows the tables as they were.
     """
-    with suppress(Outage):
+    with suppress(Outage), surviving_rejection():
         refresh(spark, source, FailingTarget(spark, folder), run_time)
     seen = {"stopped": ParquetTarget(spark, folder).read()}
     for phase in ("restarted", "repeated"):
-        refresh(spark, source, ParquetTarget(spark, folder), run_time)
+        with surviving_rejection():
+            refresh(spark, source, ParquetTarget(spark, folder), run_time)
         seen[phase] = ParquetTarget(spark, folder).read()
     return stack(
         _control_totals(rows, phase, summary, run_time)

@@ -1,5 +1,6 @@
 """What the refreshes, ingestion and derived tables return, in plain DuckDB SQL. The tests compare the two."""
 
+from playtally.functions.sql import folded
 from playtally.reports.sql import CLEAN_PLAYS, MATCHED_PLAYS
 from playtally.sources.feeds import CSV_FEEDS
 from playtally.sources.report_files import MISSING_MARKERS
@@ -17,6 +18,7 @@ from playtally.summaries.sql import (
 
 
 def _json_feed(feed: str) -> str:
+    """DuckDB respells fractions and nested values, which the job keeps as written; hand-made tests cover those."""
     members = ", ".join(f"record ->> '$.{name}' AS {name}" for name in TEXT_COLUMNS[feed])
     return f"""
     SELECT {members}, if(record IS NULL, raw_line, NULL) AS bad_line FROM (
@@ -62,6 +64,20 @@ WITH songs AS (FROM songs UNION ALL BY NAME FROM ({LANDED_SONGS}) WHERE bad_line
 
 REFRESHED_ROWS = merged_rows(all_or_none(batch_rows()))
 
+_FORM = f"[{folded('key_1')}, {folded('key_2')}]"
+
+_FOLDED_BATCH_ROWS = f"""
+SELECT summary_table, coalesce(old.key_1, spelling[1]) AS key_1, coalesce(old.key_2, spelling[2]) AS key_2,
+       batch.stored
+FROM (
+    SELECT summary_table, {_FORM} AS form, arg_max([key_1, key_2], earliness) AS spelling,
+           arg_min(stored, countdown) AS stored
+    FROM ({all_or_none(batch_rows())}) GROUP BY ALL
+) AS batch LEFT JOIN (SELECT *, {_FORM} AS form FROM ({STORED_ROWS})) AS old USING (summary_table, form)
+"""
+
+ROWS_REFRESHED_WITH_FOLDED_KEYS = merged_rows(_FOLDED_BATCH_ROWS)
+
 _SMALLEST_FIRST = ", ".join(f"measures[{position}] NULLS FIRST" for position in range(1, 5))
 
 ROWS_LOADED_FROM_FILES = merged_rows(all_or_none(batch_rows(str(MISSING_MARKERS), _SMALLEST_FIRST)))
@@ -153,3 +169,31 @@ SELECT played_at::DATE AS play_date, user_email, count(*) AS total_plays,
        count(DISTINCT coalesce(strftime(received_at, '%Y-%m'), 'last'))::INT AS deliveries
 FROM ({CLEAN_PLAYS}) WHERE played_at IS NOT NULL GROUP BY ALL
 """
+
+FAVORITE_GENRE_VERSIONS = f"""
+WITH runs AS (
+    SELECT unnest(generate_series(
+        date_trunc('week', min(received_at)), max(received_at) + INTERVAL 7 DAY, INTERVAL 7 DAY
+    )) AS run FROM ({CLEAN_PLAYS})
+), favorites AS (
+    SELECT user_email, run, genre, count(*) AS play_count FROM ({MATCHED_PLAYS}) JOIN runs ON received_at < run
+    WHERE user_email IS NOT NULL AND genre IS NOT NULL GROUP BY user_email, run, genre
+    QUALIFY row_number() OVER (PARTITION BY user_email, run ORDER BY count(*) DESC, genre) = 1
+)
+SELECT user_email, (row_number() OVER by_run)::INT AS version, genre, play_count, run::DATE AS valid_from,
+       (lead(run) OVER by_run)::DATE AS valid_to
+FROM (FROM favorites QUALIFY genre IS DISTINCT FROM lag(genre) OVER (PARTITION BY user_email ORDER BY run))
+WINDOW by_run AS (PARTITION BY user_email ORDER BY run)
+"""
+
+ROWS_OF_OPEN_ACCOUNTS = f"""
+SELECT table_name, user_email, count(*) AS kept_rows, max(last_updated) AS last_updated FROM (
+    SELECT summary_table AS table_name, key_1 AS user_email, last_updated FROM ({STORED_ROWS})
+    WHERE summary_table NOT IN ('artist_summary', 'genre_popularity_summary')
+    UNION ALL SELECT 'user_replays', user_email, NULL FROM user_replays
+    UNION ALL SELECT 'playlists', user_email, NULL FROM playlists
+)
+WHERE coalesce(user_email, '') IN ('', '0')
+   OR lower(trim(user_email, ' ')) IN (SELECT lower(trim(user_email, ' ')) FROM users)
+GROUP BY ALL
+"""

@@ -86,9 +86,10 @@ def user_favorite_genres(user_replays: DataFrame, songs: DataFrame, artists: Dat
 
 @dataclass(frozen=True)
 class Report:
-    """A report's definition, the source tables it takes and the layout of its result."""
+    """A report's definition, the name of its export, the source tables it takes and the layout of its result."""
 
     name: str
+    file_name: str
     definition: Callable[..., DataFrame]
     tables: tuple[str, ...]
     keys: tuple[str, ...]
@@ -116,6 +117,7 @@ class Report:
 
 TOP_ARTISTS = Report(
     "top_artists",
+    "top_artists.csv",
     top_artists,
     tables=("songs",),
     keys=("artist_name",),
@@ -124,6 +126,7 @@ TOP_ARTISTS = Report(
 )
 USER_LISTENING_PATTERNS = Report(
     "user_listening_patterns",
+    "user_patterns.csv",
     user_listening_patterns,
     tables=("user_replays",),
     keys=("user_email",),
@@ -131,6 +134,7 @@ USER_LISTENING_PATTERNS = Report(
 )
 PLAYLIST_ANALYTICS = Report(
     "playlist_analytics",
+    "playlist_analytics.csv",
     playlist_analytics,
     tables=("playlists",),
     keys=("user_email",),
@@ -138,6 +142,7 @@ PLAYLIST_ANALYTICS = Report(
 )
 GENRE_POPULARITY = Report(
     "genre_popularity",
+    "genre_popularity.csv",
     genre_popularity,
     tables=("artists", "songs"),
     keys=("genre",),
@@ -147,6 +152,7 @@ GENRE_POPULARITY = Report(
 )
 USER_FAVORITE_GENRES = Report(
     "user_favorite_genres",
+    "user_favorite_genres.csv",
     user_favorite_genres,
     tables=("user_replays", "songs", "artists"),
     keys=("user_email", "genre"),
@@ -155,3 +161,6 @@ USER_FAVORITE_GENRES = Report(
 
 REPORTS = (TOP_ARTISTS, USER_LISTENING_PATTERNS, PLAYLIST_ANALYTICS, GENRE_POPULARITY, USER_FAVORITE_GENRES)
 REPORT_SOURCES = ("songs", "artists", "user_replays", "playlists")
+
+# The columns that a listing of all reports, or of their summary tables, needs.
+MOST_KEYS, MOST_MEASURES = 2, 4

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.ranking import first_rows
-from playtally.operators.stacking import stack
+from playtally.operators.stacking import numbered, stack
 from playtally.reports import definitions
 from playtally.reports.catalog import artist_songs
-from playtally.reports.definitions import REPORT_SOURCES, REPORTS, TOP_ARTISTS, Report
-from playtally.reports.saving import save_report
+from playtally.reports.definitions import MOST_KEYS, MOST_MEASURES, REPORT_SOURCES, REPORTS, TOP_ARTISTS, Report
+from playtally.reports.saving import save_report, save_reports
 from playtally.sinks.report_files import export_report
 from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_tables
@@ -71,9 +71,22 @@ def report_csv_round_trip(spark: SparkSession, source: str, folder: str | None =
     """
     folder = folder or new_folder(spark, "reports")
     rows = materialize(TOP_ARTISTS.compute(read_tables(spark, source, "songs")), TOP_ARTISTS.name)
-    export_report(TOP_ARTISTS.presented(rows).limit(PAGE_ROWS), folder, TOP_ARTISTS.name)
-    export_report(TOP_ARTISTS.presented(rows), folder, TOP_ARTISTS.name)
-    return import_report(spark, f"{folder}/{TOP_ARTISTS.name}", TOP_ARTISTS.schema)
+    export_report(TOP_ARTISTS.presented(rows).limit(PAGE_ROWS), folder, TOP_ARTISTS.file_name)
+    export_report(TOP_ARTISTS.presented(rows), folder, TOP_ARTISTS.file_name)
+    return import_report(spark, f"{folder}/{TOP_ARTISTS.file_name}", TOP_ARTISTS.schema)
+
+
+def publish_report_files(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    """Export all five reports to their fixed paths, and list the rows that a reader of those paths gets."""
+    folder = folder or new_folder(spark, "reports")
+    save_reports(read_tables(spark, source, *REPORT_SOURCES), folder)
+    listings = []
+    for report in REPORTS:
+        rows = import_report(spark, f"{folder}/{report.file_name}", report.schema)
+        measures = numbered("m", rows.drop(*report.keys).columns, MOST_MEASURES, "double")
+        keys = numbered("key_", report.keys, MOST_KEYS, "string")
+        listings.append(rows.select(F.lit(report.file_name).alias("report_file"), *keys, *measures))
+    return stack(listings)
 
 
 def report_row_counts(spark: SparkSession, source: str) -> DataFrame:

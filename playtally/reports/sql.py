@@ -73,3 +73,20 @@ UNION ALL SELECT 'playlist_analytics', count(*) FROM ({PLAYLIST_ANALYTICS})
 UNION ALL SELECT 'genre_popularity', count(*) FROM ({GENRE_POPULARITY})
 UNION ALL SELECT 'user_favorite_genres', count(*) FROM ({USER_FAVORITE_GENRES})
 """
+
+PUBLISHED_REPORT_ROWS = f"""
+SELECT report_file, nullif(name_1, '') AS key_1, nullif(name_2, '') AS key_2,
+       measures[1] AS m1, measures[2] AS m2, measures[3] AS m3, measures[4] AS m4
+FROM (
+    SELECT 'top_artists.csv' AS report_file, artist_name AS name_1, NULL::VARCHAR AS name_2,
+           [avg_popularity, total_songs, total_albums] AS measures FROM ({TOP_ARTISTS})
+    UNION ALL SELECT 'user_patterns.csv', user_email, NULL, [total_plays, unique_songs, avg_duration]
+    FROM ({USER_LISTENING_PATTERNS})
+    UNION ALL SELECT 'playlist_analytics.csv', user_email, NULL,
+           [total_playlists, avg_songs_per_playlist, total_playlist_duration] FROM ({PLAYLIST_ANALYTICS})
+    UNION ALL SELECT 'genre_popularity.csv', genre, NULL,
+           [total_songs, total_artists, avg_song_popularity, avg_artist_popularity] FROM ({GENRE_POPULARITY})
+    UNION ALL SELECT 'user_favorite_genres.csv', user_email, genre, [play_count, avg_listen_duration]
+    FROM ({USER_FAVORITE_GENRES})
+)
+"""

@@ -1,15 +1,23 @@
-"""Saving reports as CSV for people and tools outside Spark."""
+"""Saving reports as CSV at fixed paths, for people and tools outside Spark.
+
+An export is written beside its path and renamed into place once it is whole. The export that was there is kept in
+``_previous/``. Nothing is deleted, so a retention policy decides how long earlier and failed exports stay.
+"""
 
 import logging
+import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.manifests import Manifest
+from playtally import files
 
 log = logging.getLogger(__name__)
 
+RECORD = "_export.json"
+
 
 class Export(NamedTuple):
     """The folder that holds an export's CSV files, and the number of rows in them."""
@@ -19,18 +27,35 @@ class Export(NamedTuple):
 
 
 def export_report(report: DataFrame, folder: str, name: str) -> Export:
-    """Save a report as CSV files with a header under ``folder/name``, in place of its previous export.
+    """Save a report as CSV files with a header at ``folder/name``, in place of whatever export was there.
 
-    Files are written in parallel; read in name order they keep the report's order. Once all are there,
-    a manifest names their folder and records the row count, so a failed export leaves the previous one.
+    Files are written in parallel; read in name order they keep the report's order. The row count is recorded
+    beside them. If the export fails, the reason is logged and raised, and the previous export stays in place.
     """
-    previous = Manifest.newest(report.sparkSession, f"{folder}/{name}")
-    written, counted = previous.new_folder_name("csv"), Observation()
-    path = f"{previous.root}/{written}"
-    report.observe(counted, F.count("*").alias("rows")).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    rows = counted.get["rows"]
-    previous.publish_next({"report": name, "folder": written, "rows": rows})
+    spark, path = report.sparkSession, f"{folder}/{name}"
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, counted = f"{folder}/_unfinished/{name}-{run}", Observation()
+    try:
+        report.observe(counted, F.count("*").alias("rows")).write.csv(
+            draft, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+        rows = counted.get["rows"]
+        files.create_json(spark, f"{draft}/{RECORD}", {"report": name, "run": run, "rows": rows})
+        _put_in_place(spark, draft, path, f"{folder}/_previous/{name}/until-{run}")
+    except Exception as error:
+        log.error("report %s was not saved, and %s is as it was: %s", name, path, error)
+        raise
     log.info("report %s: %d rows saved in %s", name, rows, path)
     return Export(path, rows)
+
+
+def _put_in_place(spark: SparkSession, draft: str, path: str, archive: str) -> None:
+    if not files.exists(spark, path):
+        files.rename(spark, draft, path)
+        return
+    files.rename(spark, path, archive)
+    try:
+        files.rename(spark, draft, path)
+    except Exception:
+        files.rename(spark, archive, path)
+        raise

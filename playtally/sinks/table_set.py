@@ -7,8 +7,10 @@ of every table and is published after the last write.
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import files
@@ -16,29 +18,31 @@ from playtally.manifests import Manifest
 
 _WHOLE_TABLE = ""
 _PART = "part"
-_MERGED = "merged"
+
+# Dates outside these years, which only a broken clock gives, share the first or the last partition.
+_FIRST_DAY, _LAST_DAY = date(2000, 1, 1), date(2049, 12, 31)
+
+
+def partition_of(day: Column) -> Column:
+    """The name of the partition that holds a date: its ISO form, but bounded so that their number is too."""
+    return F.when(day < _FIRST_DAY, _FIRST_DAY).when(day > _LAST_DAY, _LAST_DAY).otherwise(day).cast("string")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema, and optionally a date column that it is split by.
-
-    Every ``appends_per_merge`` appends to a partition are rewritten as one, once, so that a stream of small
-    batches does not bury readers in files.
-    """
+    """A table's name and DDL schema, and optionally a date column that it is split by."""
 
     name: str
     schema: str
     split_by: str | None = None
-    appends_per_merge: int | None = 32
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows of a split table, shuffled so that a small partition gets one file and a large one many."""
-        return rows.hint("rebalance", self.split_by)
+        """The rows, shuffled so that a small partition gets one file and a large one many."""
+        return rows.hint("rebalance", self.split_by) if self.split_by else rows.hint("rebalance")
 
 
 class Version:
-    """The tables of a set as one manifest names them, plus any changes not yet published."""
+    """The tables of a set as one manifest names them, plus any changes, and ``notes`` on them, not yet published."""
 
     def __init__(self, manifest: Manifest):
         self._manifest = manifest
@@ -46,20 +50,21 @@ class Version:
         self._changed = False
         self.number = manifest.number
         self.progress: dict[str, int] = manifest.content.get("progress", {})
+        self.notes: dict[str, Any] = {}
 
     def has(self, table: Table) -> bool:
         """Tell whether the table exists."""
         return table.name in self._folders
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions, named by ISO date. An absent table reads as empty."""
+        """The table's rows, or those of some partitions by ``partition_of``. An absent table reads as empty."""
         stored = self._folders.get(table.name, {})
         wanted = stored if partitions is None else partitions
         return self._scan(table, [folder for partition in wanted for folder in stored.get(partition, ())])
 
-    def write_count(self, table: Table) -> int:
-        """How many separate writes make up a table that is not split."""
-        return len(self._folders.get(table.name, {}).get(_WHOLE_TABLE, ()))
+    def write_counts(self, table: Table) -> dict[str, int]:
+        """How many separate writes make up each partition of a table."""
+        return {partition: len(folders) for partition, folders in self._folders.get(table.name, {}).items()}
 
     def claim(self, source: str, number: int = 0) -> bool:
         """Record that this version includes a source's numbered delivery; false if it already did."""
@@ -98,35 +103,34 @@ class Version:
         self._changed = True
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace those partitions of a split table that ``rows`` holds, and leave the others."""
+        """Replace those partitions that ``rows`` holds, and leave the others. An unsplit table is one."""
         partitions = self._partitions_to_change(table)
         for partition, folder in self._write(table, rows).items():
             partitions[partition] = [folder]
 
+    def take_out(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """Return the rows of some partitions, and leave them out of this version."""
+        stored = self._partitions_to_change(table)
+        return self._scan(table, [folder for partition in partitions for folder in stored.pop(partition)])
+
     def publish(self) -> None:
         """Let readers see the changes, if there are any."""
         if self._changed:
-            self._manifest.publish_next({"folders": self._folders, "progress": self.progress})
+            self._manifest.publish_next({"folders": self._folders, "progress": self.progress, "notes": self.notes})
 
     def _partitions_to_change(self, table: Table) -> dict[str, list[str]]:
         self._changed = True
         return self._folders.setdefault(table.name, {})
 
     def _add(self, table: Table, partition: str, folder: str) -> None:
-        folders = self._partitions_to_change(table).setdefault(partition, [])
-        folders.append(folder)
-        loose = [name for name in folders if f"-{_MERGED}-" not in name]
-        if table.appends_per_merge and len(loose) >= table.appends_per_merge:
-            merged = self._manifest.new_folder_name(_MERGED)
-            self._scan(table, loose).hint("rebalance").write.parquet(self._path(merged))
-            folders[-len(loose) :] = [merged]
+        self._partitions_to_change(table).setdefault(partition, []).append(folder)
 
     def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         return self._manifest.spark.read.schema(table.schema).parquet(*map(self._path, folders))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         if table.split_by:
-            return self._write_parts(table.name, rows.withColumn(_PART, F.col(table.split_by)))
+            return self._write_parts(table.name, rows.withColumn(_PART, partition_of(F.col(table.split_by))))
         folder = self._manifest.new_folder_name(table.name)
         rows.write.parquet(self._path(folder))
         return {_WHOLE_TABLE: folder}

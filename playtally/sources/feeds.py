@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.json_text import bare_value, has_only_strings, member_texts
 from playtally.functions.predicates import any_of
 from playtally.sources.tables import TEXT_COLUMNS, table_schema
 
@@ -20,7 +21,6 @@ FEEDS = JSON_FEEDS + CSV_FEEDS
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 # A quoted field, a bare field whose quotes pair up, or nothing. Possessive, so long fields cannot
 # exhaust the stack of the regex matcher.
@@ -43,7 +43,9 @@ def parse_lines(lines: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
         return F.coalesce(*(F.get(f"_{holder}", TEXT_COLUMNS[holder].index(name)) for holder in holders)).alias(name)
 
     status = F.when(skipped, SKIPPED).when(F.coalesce(*values).isNull(), BAD).otherwise(GOOD)
-    return lines.withColumns(values).select(*lines.columns, status.alias("status"), *map(field, field_names(feeds)))
+    members = F.when(feed.isin(*JSON_FEEDS) & ~has_only_strings(line), member_texts(line))
+    parsed = lines.withColumn("_members", members).withColumns(values)
+    return parsed.select(*lines.columns, status.alias("status"), *map(field, field_names(feeds)))
 
 
 def field_names(feeds: Sequence[str] = FEEDS) -> list[str]:
@@ -65,22 +67,20 @@ def _values(line: Column, feed: str) -> Column:
 def _json_values(line: Column, feed: str) -> Column:
     fields = TEXT_COLUMNS[feed]
 
-    # The parser would respell a bare 12345678.5 as 1.23456785E7, which cleans to another number.
-    bare_number = rf'([{{,]\s*+"(?:{"|".join(fields)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    with_quoted_numbers = F.regexp_replace(line, bare_number, '$1"$2"')
-
     # The parser stops after the first value. So the line is put in a list ahead of an end marker, which
     # comes second only if the line is exactly one value. No line can hold its own hash and fake it.
     marker = F.xxhash64(line).cast("string")
-    listed = F.concat(F.lit("["), with_quoted_numbers, F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
+    listed = F.concat(F.lit("["), line, F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
     parsed = F.from_json(listed, f"array<struct<{table_schema(feed)}>>", _STRICT_JSON)
 
-    def first_if_whole(objects: Column) -> Column:
+    def fields_if_whole(objects: Column, members: Column) -> Column:
         first, second = F.get(objects, 0), F.get(objects, 1)
-        return F.when(first.isNotNull() & (second[fields[0]] == marker), F.array(*(first[name] for name in fields)))
+        values = [F.coalesce(bare_value(members, name), first[name]) for name in fields]
+        return F.when(first.isNotNull() & (second[fields[0]] == marker), F.array(*values))
 
+    # The parser decodes the strings, and any other value is taken from the line as it was written.
     # Passed through a lambda, the line is parsed once. Under a condition Spark would parse at every mention.
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.zip_with(F.array(parsed), F.array("_members"), fields_if_whole)[0]
 
 
 def _csv_values(line: Column, width: int) -> Column:

@@ -1,36 +1,63 @@
 """The folder that feed files are delivered to.
 
-A feed's files lie in ``<inbox>/feed=<name>/``. A delivery is a plain file there, or a folder
-``file_name=<name>/`` of parts if Spark wrote it.
+A feed's files lie in ``<inbox>/feed=<name>/``. A delivery is a plain file there, or a folder ``file_name=<name>/``
+of parts if Spark wrote it. Lines end at LF, CR or CRLF.
+
+Not every name can be a folder's: it may be too long, or one that readers pass over. Such a delivery is filed under
+a digest, and a side table keeps its name. Nor can a text file hold every line: a leading byte-order mark is
+stripped, and a line end splits it. Such lines are percent-encoded, in a folder beside their delivery's.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from playtally import files
+from playtally.operators.skew import skew_join
+
 _FEED_FOLDER = "/feed="
 _PARTS_FOLDER = "file_name="
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Names that any file system and reader take as they are. Neither mark can be part of one.
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}(?<![._])\z"
+_DIGEST_MARK = "@"
+_ENCODED_MARK = "~"
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """An inbox. Its lines end at ``line_end``, or by default at any of LF, CR and CRLF."""
+    """An inbox."""
 
+    spark: SparkSession
     folder: str
-    line_end: str | None = None
 
     def deliver(self, feed_lines: DataFrame) -> None:
         """Lay archived lines out as the files they came in."""
+        feed, name, line = F.col("feed"), F.col("file_name"), F.col("raw_line")
+        is_plain = feed.rlike(_PLAIN_NAME) & name.rlike(_PLAIN_NAME)
+        digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(F.to_json(F.array(feed, name)), 256))
+
+        # The names come first, so that no reader meets a digest that it cannot look up.
+        renamed = feed_lines.select(feed, name).where(~is_plain)
+        if not renamed.isEmpty():
+            renamed.distinct().withColumn("filed_as", digest).write.parquet(self._names, mode="append")
+
+        is_fragile = line.startswith("\ufeff") | line.contains("\n") | line.contains("\r")
+        filed_as = F.when(is_plain, name).otherwise(digest)
+        filed = feed_lines.select(
+            F.when(feed.rlike(_PLAIN_NAME), feed).otherwise(_DIGEST_MARK).alias("feed"),
+            F.concat_ws("", filed_as, F.when(is_fragile, _ENCODED_MARK)).alias("file_name"),
+            F.when(is_fragile, F.url_encode(line)).otherwise(line).alias("raw_line"),
+        )
         # Unless a file's lines are gathered first, every task may write a part of every file.
-        gathered = feed_lines.select("feed", "file_name", "raw_line").hint("rebalance", "feed", "file_name")
-        gathered.write.partitionBy("feed", "file_name").mode("append").text(self.folder, lineSep=self.line_end)
+        gathered = filed.hint("rebalance", "feed", "file_name")
+        gathered.write.partitionBy("feed", "file_name").mode("append").text(self.folder)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        """The lines of all feeds as their files arrive, as ``feed``, ``file_name`` and ``raw_line``."""
-        lines = reader.schema("raw_line string").text(self.folder, lineSep=self.line_end, recursiveFileLookup=True)
+        """The lines of all feeds as their files arrive: ``feed``, ``file_name`` as filed, and ``raw_line``."""
+        lines = reader.schema("raw_line string").text(self.folder, recursiveFileLookup=True)
 
         # This runs for every line, so it does without regular expressions. A stray file gets the feed ''.
         path = F.col("_metadata.file_path")
@@ -39,10 +66,27 @@ class Inbox:
         located = lines.withColumn("path", from_feed_on).withColumn("path", _percent_decoded(F.col("path")))
         named = located.withColumns({"feed": _path_step("path", 1), "name": _path_step("path", 2)})
 
-        name = F.col("name")
-        name_of_parts = _partition_value(F.substr(name, F.lit(len(_PARTS_FOLDER) + 1)))
-        file_name = F.when(name.startswith(_PARTS_FOLDER), name_of_parts).otherwise(name)
-        return named.select(_partition_value(F.col("feed")).alias("feed"), file_name.alias("file_name"), "raw_line")
+        name, line = F.col("name"), F.col("raw_line")
+        is_folder = name.startswith(_PARTS_FOLDER)
+        name_of_parts = F.substring_index(F.substr(name, F.lit(len(_PARTS_FOLDER) + 1)), _ENCODED_MARK, 1)
+        return named.select(
+            "feed",
+            F.when(is_folder, name_of_parts).otherwise(name).alias("file_name"),
+            F.when(is_folder & name.endswith(_ENCODED_MARK), F.url_decode(line)).otherwise(line).alias("raw_line"),
+        )
+
+    def with_true_names(self, rows: DataFrame) -> DataFrame:
+        """A batch from ``stream``, with the ``feed`` and ``file_name`` that each digest stands for."""
+        if not files.exists(self.spark, self._names):
+            return rows
+        names = self.spark.read.schema("feed string, file_name string, filed_as string").parquet(self._names)
+        found = skew_join(rows, names.distinct().toDF("true_feed", "true_file_name", "file_name"), "file_name", "left")
+        restored = {column: F.coalesce(f"true_{column}", column) for column in ("feed", "file_name")}
+        return found.withColumns(restored).select(*rows.columns)
+
+    @property
+    def _names(self) -> str:
+        return f"{self.folder}/_digests/names"
 
 
 def _path_step(path: str, number: int) -> Column:
@@ -52,7 +96,3 @@ def _path_step(path: str, number: int) -> Column:
 def _percent_decoded(text: Column) -> Column:
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
-
-
-def _partition_value(folder_name: Column) -> Column:
-    return F.when(folder_name == _EMPTY_PARTITION, "").otherwise(_percent_decoded(folder_name))

@@ -41,6 +41,9 @@ ENTITY_KEYS = {
 
 PLAYS_AND_CATALOG = ("user_replays", "songs", "artists")
 
+# The files that one batch of a stream takes: some 32 MB for each task of a large cluster.
+BATCH_BYTES = 128 * 2**30
+
 
 def table_schema(name: str) -> str:
     """All columns of a source table, as a DDL string."""
@@ -78,11 +81,10 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, Data
     return concurrently(partial(read_table, spark, source), names)
 
 
-def file_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader of arriving files that takes at most ``max_files`` of them in one batch."""
+def file_stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of at most ``batch_bytes``, or of one file."""
     # By default Spark passes over a file that is dated a week before the newest, as a restored one may be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", batch_bytes)
 
 
 def stream_table(reader: DataStreamReader, folder: str, name: str) -> DataFrame:

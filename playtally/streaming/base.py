@@ -1,14 +1,15 @@
 """What the streaming jobs share: their folders, how they start and stop, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtally.session import default_settings
-from playtally.sinks.table_set import TableSet, Version
+from playtally.sinks.table_set import Table, TableSet, Version
 from playtally.workspace import scratch_scope
 
 _STREAM_SETTINGS = {
@@ -19,20 +20,21 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of state for a metric costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here waits for the watermark to emit rows, so a batch without data would have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A join keeps both its sides in one store per task instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# How often a job that keeps running looks for failures and dropped plays.
+# How often a job that keeps running looks for failures.
 _WATCH_SECONDS = 5
 
 
-class ArrivalOrderBroken(Exception):
-    """Plays came so far out of arrival order that their windows had been closed, and were not counted."""
+class StreamJob(ABC):
+    """A job whose tables and saved progress lie in one folder. A new job on that folder carries on.
 
+    A batch adds rows to the ``appended`` tables and never rewrites them; that is left to ``compact``.
+    """
 
-class StreamJob(ABC):
-    """A job whose tables and saved progress lie in one folder. A new job on that folder carries on."""
+    appended: Sequence[Table] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -51,6 +53,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer as of its last batch."""
 
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """The rows of an appended table, reduced to the fewest that give the same result."""
+        return rows
+
+    def feeders(self) -> dict[str, DataStreamWriter]:
+        """Any queries, by name, that write the files which ``changes`` reads."""
+        return {}
+
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name. Each saves its progress under that name."""
         return {"main": self.changes().writeStream.outputMode("update").foreachBatch(self.handle_batch)}
@@ -64,32 +74,37 @@ class StreamJob(ABC):
                 # Spark repeats a batch whose end it did not record, and needs it run to rebuild its state.
                 batch.write.format("noop").mode("append").save()
 
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        for stage in (self.feeders, self.writers):
+            with self._running(stage(), availableNow=True) as queries:
+                for query in queries:
+                    query.awaitTermination()
+
+    def keep_running(self, interval: str) -> None:
+        """Process new arrivals at an interval such as '1 minute', until a query fails or is stopped."""
+        with (
+            self._running(self.feeders(), processingTime=interval) as feeders,
+            self._running(self.writers(), processingTime=interval) as writers,
+        ):
+            for query in cycle(feeders + writers):
+                if query.awaitTermination(_WATCH_SECONDS):
+                    return
+
+    def compact(self) -> None:
+        """Fold what the batches appended, so that readers scan less. Run this between runs of the stream."""
+        with self.tables.transaction() as version:
+            for table in self.appended:
+                if scattered := [partition for partition, writes in version.write_counts(table).items() if writes > 1]:
+                    version.replace_partitions(table, table.gathered(self.folded(version.read(table, scattered))))
+
     @contextmanager
-    def running(self, **trigger: bool | str) -> Iterator[list[StreamingQuery]]:
-        """Run the queries during the block, with a trigger such as ``processingTime="1 minute"``."""
+    def _running(self, writers: Mapping[str, DataStreamWriter], **trigger: object) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as stops:
             queries = []
             with default_settings(self.spark, _STREAM_SETTINGS):
-                for name, writer in self.writers().items():
+                for name, writer in writers.items():
                     progress = f"{self.folder}/progress/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
                     stops.callback(queries[-1].stop)
             yield queries
-
-    def catch_up(self) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        with self.running(availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
-        self._check_nothing_dropped(queries)
-
-    def keep_running(self, interval: str) -> None:
-        """Process new arrivals at an interval such as '1 minute', until a query fails or is stopped."""
-        with self.running(processingTime=interval) as queries:
-            while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
-                self._check_nothing_dropped(queries)
-
-    def _check_nothing_dropped(self, queries: list[StreamingQuery]) -> None:
-        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise ArrivalOrderBroken(f"the tables in {self.folder} lack plays and must be rebuilt")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import utc_date
 from playtally.functions.predicates import all_present
 from playtally.operators.keyed import unseen_rows
-from playtally.sinks.table_set import Table, Version
+from playtally.sinks.table_set import Table, Version, partition_of
 from playtally.sources.tables import PLAY_IDENTITY, table_schema
 from playtally.streaming.base import StreamJob
 from playtally.workspace import materialize_measuring
@@ -27,6 +27,8 @@ class PlayDeduplication(StreamJob):
     batch is compared with the days it has plays for and no others.
     """
 
+    appended = (UNIQUE_PLAYS, UNDATED_PLAYS)
+
     def __init__(self, plays: DataFrame, folder: str):
         super().__init__(plays.sparkSession, folder)
         self.plays = plays
@@ -36,7 +38,7 @@ class PlayDeduplication(StreamJob):
 
     def apply(self, version: Version, batch: DataFrame) -> None:
         dated = batch.withColumn("play_date", utc_date("played_at"))
-        days, undated = F.collect_set(F.col("play_date").cast("string")), F.count_if(F.isnull("play_date"))
+        days, undated = F.collect_set(partition_of(F.col("play_date"))), F.count_if(F.isnull("play_date"))
         arrived, found = materialize_measuring(dated, "arrived", days=days, undated=undated)
         if found["undated"]:
             version.append(UNDATED_PLAYS, arrived.where(F.isnull("play_date")).drop("play_date"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playtally.operators.stacking import stack
 from playtally.sinks.table_set import Table, Version
 from playtally.sources.feeds import BAD, FEEDS, GOOD, SKIPPED, field_names, parse_lines
-from playtally.sources.tables import table_schema
+from playtally.sources.inbox import Inbox
+from playtally.sources.tables import BATCH_BYTES, file_stream_reader, table_schema
 from playtally.streaming.base import StreamJob
 
 # Every landed row says where it came from.
@@ -23,13 +24,15 @@ _STATUS_OF_TABLE = {**dict.fromkeys(FEED_TABLES.values(), GOOD), QUARANTINE: BAD
 class FeedIngest(StreamJob):
     """Routes each arriving line, once, to its feed's table or the quarantine; unknown feeds are all bad.
 
-    ``lines`` is a stream of ``feed``, ``file_name`` and ``raw_line``, such as ``Inbox.stream`` gives. A
-    batch is read, parsed and written to all tables in one pass, without a shuffle.
+    A batch is read, parsed and written to all tables in one pass, without a shuffle.
     """
 
-    def __init__(self, lines: DataFrame, folder: str):
-        super().__init__(lines.sparkSession, folder)
-        self.parsed = parse_lines(lines)
+    appended = tuple(_STATUS_OF_TABLE)
+
+    def __init__(self, inbox: Inbox, folder: str, batch_bytes: int = BATCH_BYTES):
+        super().__init__(inbox.spark, folder)
+        self.inbox = inbox
+        self.parsed = parse_lines(inbox.stream(file_stream_reader(inbox.spark, batch_bytes)))
 
     def changes(self) -> DataFrame:
         is_good, is_bad = (F.col("status") == status for status in (GOOD, BAD))
@@ -38,7 +41,7 @@ class FeedIngest(StreamJob):
         return self.parsed.select(table.alias("table"), *ORIGIN, *field_names(), bad_line.alias("bad_line"))
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        version.append_routed(_STATUS_OF_TABLE, batch)
+        version.append_routed(self.appended, self.inbox.with_true_names(batch))
 
     def result(self) -> DataFrame:
         """Per feed and file: the lines that the tables hold, that the quarantine holds, and that were skipped."""

@@ -1,112 +1,61 @@
 """The genre report, while artists and songs arrive as two streams in no fixed order."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from playtally.functions.numbers import clean_number, or_zero
+from playtally.functions.numbers import clean_number
 from playtally.functions.predicates import all_present
-from playtally.operators.keyed import unseen_rows
-from playtally.operators.skew import skew_join
-from playtally.operators.stacking import stack
-from playtally.session import side_by_side
-from playtally.sinks.table_set import Table, Version
-from playtally.streaming.base import StreamJob
-from playtally.workspace import materialize
-
-_TALLY = "rows bigint, popularity_sum double, popularity_count bigint"
-ARTIST_TALLIES = Table("artist_tallies", f"artist_name string, genre string, {_TALLY}")
-SONG_TALLIES = Table("song_tallies", f"artist_name string, song_title string, {_TALLY}")
-
-# The titles and artists that a genre's distinct counts already include. ``measure`` names the count.
-COUNTED_NAMES = Table("counted_names", "genre string, measure string, name string")
-_COUNTED = {"total_songs": "song_title", "total_artists": "artist_name"}
+from playtally.reports.definitions import GENRE_POPULARITY
+from playtally.sources.tables import BATCH_BYTES, file_stream_reader
+from playtally.streaming.reports import LiveReport
 
-GENRE_TOTALS = Table(
-    "genre_totals",
-    "genre string, total_songs bigint, total_artists bigint, "
-    "song_sum double, song_count bigint, artist_sum double, artist_count bigint",
-)
-_POPULARITY_SUMS = ("song_sum", "song_count", "artist_sum", "artist_count")
+_PAIRS = "genre string, artist_name string, song_title string, song_popularity double, artist_popularity double"
 
 
-class LiveGenrePopularity(StreamJob):
+class LiveGenrePopularity(LiveReport):
     """Pairs every artists row with every songs row of its name exactly once, whichever comes first.
 
-    A stream-stream join would keep every row in state for ever and send all songs of an artist to one task.
-    Instead both streams are tallied into tables, and a batch adds only its own pairs to the genre totals:
-    new songs with all artists, and earlier songs with new artists. A small batch shuffles no stored table.
+    One query joins the two streams and writes the pairs, and a second totals them. Both keep their memory in
+    keyed state, so a batch looks up only its own names. An artist's songs are spread over ``salts`` keys, which
+    must stay the same for as long as the folder is used.
     """
 
-    def __init__(self, artists: DataFrame, songs: DataFrame, folder: str):
+    report = GENRE_POPULARITY
+
+    def __init__(
+        self, artists: DataFrame, songs: DataFrame, folder: str, batch_bytes: int = BATCH_BYTES, salts: int = 32
+    ):
         super().__init__(songs.sparkSession, folder)
         self.artists = artists
         self.songs = songs
-
-    def changes(self) -> DataFrame:
-        artists = self.artists.withColumnRenamed("genres", "genre").withColumn("table", F.lit(ARTIST_TALLIES.name))
-        songs = self.songs.drop("album_name").withColumn("table", F.lit(SONG_TALLIES.name))
-        return artists.unionByName(songs, allowMissingColumns=True).where(all_present("artist_name"))
-
-    def apply(self, version: Version, batch: DataFrame) -> None:
-        tallies = materialize(_tallied(batch), "tallies")
-        pairs = materialize(_new_pairs(tallies, version), "pairs")
-        names = materialize(unseen_rows(_names(pairs), version.read(COUNTED_NAMES)), "names")
-
-        totals = _added_up(version.read(GENRE_TOTALS), pairs, names)
-        additions = tallies.unionByName(names.withColumn("table", F.lit(COUNTED_NAMES.name)), allowMissingColumns=True)
-        side_by_side(
-            partial(version.replace, GENRE_TOTALS, totals),
-            partial(version.append_routed, [ARTIST_TALLIES, SONG_TALLIES, COUNTED_NAMES], additions),
+        self.batch_bytes = batch_bytes
+        self.salts = salts
+
+    def feeders(self) -> dict[str, DataStreamWriter]:
+        songs = self.songs.select(
+            "artist_name",
+            F.pmod(F.hash("song_title", "album_name"), F.lit(self.salts)).alias("salt"),
+            "song_title",
+            clean_number("popularity").alias("song_popularity"),
         )
+        artists = self.artists.select(
+            "artist_name", F.col("genres").alias("genre"), clean_number("popularity").alias("artist_popularity")
+        ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        pairs = songs.join(artists, ["artist_name", "salt"]).drop("salt")
+        return {"pairs": pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")}
 
-    def result(self) -> DataFrame:
-        return self.tables.read(GENRE_TOTALS).select(
-            "genre",
-            *_COUNTED,
-            F.try_divide("song_sum", "song_count").alias("avg_song_popularity"),
-            F.try_divide("artist_sum", "artist_count").alias("avg_artist_popularity"),
+    def changes(self) -> DataFrame:
+        pairs = file_stream_reader(self.spark, self.batch_bytes).schema(_PAIRS).parquet(f"{self.folder}/pairs")
+        names = pairs.unpivot("genre", ["song_title", "artist_name"], "kind", "name").where(all_present("name"))
+        return (
+            pairs.drop("song_title", "artist_name")
+            .unionByName(names.dropDuplicates().drop("name"), allowMissingColumns=True)
+            .groupBy("genre")
+            .agg(
+                F.count_if(F.col("kind") == "song_title").alias("total_songs"),
+                F.count_if(F.col("kind") == "artist_name").alias("total_artists"),
+                F.avg("song_popularity").alias("avg_song_popularity"),
+                F.avg("artist_popularity").alias("avg_artist_popularity"),
+            )
         )
-
-
-def _tallied(batch: DataFrame) -> DataFrame:
-    popularity = clean_number("popularity")
-    return batch.groupBy("table", "artist_name", "genre", "song_title").agg(
-        F.count("*").alias("rows"),
-        F.sum(popularity).alias("popularity_sum"),
-        F.count(popularity).alias("popularity_count"),
-    )
-
-
-def _new_pairs(tallies: DataFrame, version: Version) -> DataFrame:
-    new_artists = tallies.where(F.col("table") == ARTIST_TALLIES.name).drop("table", "song_title")
-    new_songs = tallies.where(F.col("table") == SONG_TALLIES.name).drop("table", "genre")
-    all_artists = stack([version.read(ARTIST_TALLIES), new_artists])
-    return stack([_paired(new_songs, all_artists), _paired(version.read(SONG_TALLIES), new_artists)])
-
-
-def _paired(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Join two tallies. Each side's popularities count once for every row of the other side."""
-    tally = F.struct("rows", "popularity_sum", "popularity_count")
-    song_side = songs.select("artist_name", "song_title", tally.alias("song"))
-    artist_side = artists.select("artist_name", "genre", tally.alias("artist"))
-
-    def weighted(side: str, other: str) -> list[Column]:
-        weight = F.col(f"{other}.rows")
-        return [(F.col(f"{side}.popularity_{kind}") * weight).alias(f"{side}_{kind}") for kind in ("sum", "count")]
-
-    return skew_join(song_side, artist_side, "artist_name").select(
-        "genre", "artist_name", "song_title", *weighted("song", "artist"), *weighted("artist", "song")
-    )
-
-
-def _names(pairs: DataFrame) -> DataFrame:
-    counted = [F.col(column).alias(measure) for measure, column in _COUNTED.items()]
-    return pairs.unpivot("genre", counted, "measure", "name").where(all_present("name"))
-
-
-def _added_up(stored: DataFrame, pairs: DataFrame, new_names: DataFrame) -> DataFrame:
-    counts = new_names.select("genre", *((F.col("measure") == name).cast("long").alias(name) for name in _COUNTED))
-    parts = stored.unionByName(pairs, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
-    return parts.groupBy("genre").agg(*(or_zero(F.sum(name)).alias(name) for name in (*_COUNTED, *_POPULARITY_SUMS)))

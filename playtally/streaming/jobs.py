@@ -7,7 +7,7 @@ and stops, as it would under a scheduler. Each function returns the job's result
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import file_stream_reader, read_table, read_tables, scan
+from playtally.sources.tables import read_table, read_tables, scan
 from playtally.streaming.dedup import PlayDeduplication
 from playtally.streaming.feeds import FeedIngest
 from playtally.streaming.genres import LiveGenrePopularity
@@ -20,8 +20,8 @@ from playtally.workspace import new_folder, scratch_folder
 
 def stream_feed_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Ingest all feeds as their files arrive; per file, its good, bad and skipped lines."""
-    inbox = Inbox(scratch_folder(spark, "inbox"), line_end="\n")
-    job = FeedIngest(inbox.stream(file_stream_reader(spark)), new_folder(spark, "feed-ingest"))
+    inbox = Inbox(spark, scratch_folder(spark, "inbox"))
+    job = FeedIngest(inbox, new_folder(spark, "feed-ingest"))
     for lines in in_whole_files(scan(spark, source, "feed_lines")):
         inbox.deliver(lines)
         job.catch_up()

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import file_stream_reader, read_tables, stream_table
+from playtally.sources.tables import BATCH_BYTES, file_stream_reader, read_tables, stream_table
 from playtally.streaming.base import StreamJob
 from playtally.streaming.dedup import PlayDeduplication
 from playtally.streaming.feeds import FeedIngest
@@ -17,7 +17,7 @@ _CATALOG_AND_TYPICAL_PLAYS = ("songs", "artists", "user_replays")
 
 # Each job's class, the tables that it takes as streams, and those that it takes as they stand.
 LIVE_JOBS = {
-    "feeds": (FeedIngest, ("feed_lines",), ()),
+    "feeds": (FeedIngest, (), ()),
     "listening_patterns": (LiveListeningPatterns, _PLAYS, ()),
     "favorite_genres": (LiveFavoriteGenres, _PLAYS, _CATALOG_AND_TYPICAL_PLAYS),
     "genre_popularity": (LiveGenrePopularity, ("artists", "songs"), ()),
@@ -29,15 +29,20 @@ LIVE_JOBS = {
 
 
 def live_job(
-    spark: SparkSession, name: str, arriving: str, folder: str, source: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    name: str,
+    arriving: str,
+    folder: str,
+    source: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamJob:
     """The named job, reading each streamed table from ``arriving/<table>``; for feeds, ``arriving`` is the inbox."""
     job, streamed, standing = LIVE_JOBS[name]
     if standing and source is None:
         raise ValueError(f"the job {name} needs a source with the tables {standing}")
-    reader = file_stream_reader(spark, max_files)
-    streams = [
-        Inbox(arriving).stream(reader) if table == "feed_lines" else stream_table(reader, f"{arriving}/{table}", table)
-        for table in streamed
-    ]
+    if job is FeedIngest:
+        return FeedIngest(Inbox(spark, arriving), folder, batch_bytes)
+    streams = [stream_table(file_stream_reader(spark, batch_bytes), f"{arriving}/{table}", table) for table in streamed]
+    if job is LiveGenrePopularity:
+        return LiveGenrePopularity(*streams, folder, batch_bytes)
     return job(*streams, *read_tables(spark, source, *standing).values(), folder)

@@ -1,36 +1,40 @@
 """The two reports on plays, kept current on a stream. No play is too late, so neither has a watermark."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.predicates import all_present
 from playtally.operators.skew import skew_join
 from playtally.reports.catalog import play_totals, title_genres, with_duration, with_mean_duration
 from playtally.reports.definitions import USER_FAVORITE_GENRES, USER_LISTENING_PATTERNS, Report
-from playtally.sinks.table_set import Version
+from playtally.sinks.table_set import Table, Version
 from playtally.streaming.base import StreamJob
-from playtally.streaming.keyed_table import KeyedTable
 from playtally.workspace import materialize
 
 
 class LiveReport(StreamJob):
-    """A job that upserts the changed rows of a report into a table of the report's name."""
+    """A job that keeps a report in a table of the report's name.
+
+    Parquet cannot be updated in place. So a batch upserts by appending the rows that it changed under a rising
+    ``revision``, and each key's newest row is the one that counts.
+    """
 
     report: Report
 
-    @property
-    def table(self) -> KeyedTable:
-        """The stored report."""
-        return KeyedTable(self.report.name, self.report.schema, self.report.keys)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = Table(self.report.name, f"{self.report.schema}, revision bigint")
+        self.appended = (self.table,)
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        self.table.upsert(version, batch)
+        version.append(self.table, batch.withColumn("revision", F.lit(version.number).cast("long")))
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "revision").alias(name) for name in rows.columns if name not in self.report.keys]
+        return rows.groupBy(*self.report.keys).agg(*newest)
 
     def result(self) -> DataFrame:
-        return self.table.read(self.tables.latest())
+        return self.folded(self.tables.read(self.table)).drop("revision")
 
 
 class LiveListeningPatterns(LiveReport):
@@ -47,8 +51,7 @@ class LiveListeningPatterns(LiveReport):
         self.plays = plays
 
     def changes(self) -> DataFrame:
-        listens = self.plays.where(all_present("song_title")).select("user_email", "song_title")
-        first_listens = _without_nearby_copies(listens).dropDuplicates()
+        first_listens = self.plays.where(all_present("song_title")).select("user_email", "song_title").dropDuplicates()
         plays = with_duration(self.plays).select("user_email", "duration", F.lit(True).alias("is_play"))
         return (
             plays.unionByName(first_listens, allowMissingColumns=True)
@@ -85,14 +88,3 @@ def match_genres(
     genres = materialize(title_genres(songs, artists), "title-genres")
     narrow = with_duration(plays).select("song_title", "duration", carried)
     return skew_join(narrow, genres, "song_title", profile=typical_plays)
-
-
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch. A stream's ``dropDuplicates`` would shuffle them all."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

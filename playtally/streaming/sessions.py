@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.analytics.sessions import SESSION_GAP
-from playtally.functions.dates import time_slot
+from playtally.functions.dates import time_slot, utc_week
 from playtally.functions.predicates import all_present
 from playtally.operators.sequences import number_sessions
 from playtally.operators.stacking import stack
 from playtally.session import side_by_side
-from playtally.sinks.table_set import Table, Version
+from playtally.sinks.table_set import Table, Version, partition_of
 from playtally.streaming.timeliness import MAX_DELAY, OnTimeJob
 from playtally.workspace import cached
 
 _SESSION_SCHEMA = "user_email string, started_at timestamp, ended_at timestamp, plays bigint"
 OPEN_SESSIONS = Table("open_sessions", _SESSION_SCHEMA)
-CLOSED_SESSIONS = Table("closed_sessions", _SESSION_SCHEMA)
+CLOSED_SESSIONS = Table("closed_sessions", f"{_SESSION_SCHEMA}, last_week date", split_by="last_week")
 
 # The progress mark that holds the epoch second before which no further play is expected to start.
 _HORIZON = "horizon"
@@ -29,33 +29,38 @@ class LiveSessions(OnTimeJob):
     Spark's ``session_window`` shows a session only after the watermark has passed it, which here is two
     days later. So the open sessions are a table that each batch merges with its plays; those that no
     on-time play can reach any more move to the closed table. Should plays come out of arrival order and
-    reach back further, the closed sessions are merged again as well.
+    reach back further, the sessions that ended from their week on are merged again as well.
     """
 
+    appended = (CLOSED_SESSIONS,)
+
     def changes(self) -> DataFrame:
         return self.on_time.where(all_present("user_email")).select("user_email", "played_at", "received_at")
 
     def apply(self, version: Version, batch: DataFrame) -> None:
         with cached(_slots(batch)) as slots:
+            earliest_end = F.min("started_at") - F.make_dt_interval(secs=F.lit(SESSION_GAP.seconds))
             extremes = F.unix_seconds(F.min("started_at")), F.unix_seconds(F.max("received_at"))
-            first_start, last_arrival = slots.agg(*extremes).first()
+            first_start, last_arrival, first_week = slots.agg(*extremes, partition_of(utc_week(earliest_end))).first()
             if first_start is None:
                 return
             reopens = first_start < version.progress.get(_HORIZON, first_start)
+            weeks = [week for week in version.write_counts(CLOSED_SESSIONS) if reopens and week >= first_week]
             version.claim(_HORIZON, last_arrival - int(MAX_DELAY.total_seconds()))
             is_open = F.unix_seconds("ended_at") + SESSION_GAP.total_seconds() >= version.progress[_HORIZON]
 
-            stored = [OPEN_SESSIONS, CLOSED_SESSIONS] if reopens else [OPEN_SESSIONS]
-            spans = stack([slots.drop("received_at"), *(version.read(table) for table in stored)])
+            reopened = version.take_out(CLOSED_SESSIONS, weeks).drop("last_week")
+            spans = stack([slots.drop("received_at"), version.read(OPEN_SESSIONS), reopened])
             with cached(_merged(spans)) as sessions:
+                closed = sessions.where(~is_open).withColumn("last_week", utc_week("ended_at"))
                 side_by_side(
                     partial(version.replace, OPEN_SESSIONS, sessions.where(is_open)),
-                    partial(version.replace if reopens else version.append, CLOSED_SESSIONS, sessions.where(~is_open)),
+                    partial(version.append, CLOSED_SESSIONS, CLOSED_SESSIONS.gathered(closed)),
                 )
 
     def result(self) -> DataFrame:
         version = self.tables.latest()
-        return version.read(CLOSED_SESSIONS).unionByName(version.read(OPEN_SESSIONS))
+        return version.read(CLOSED_SESSIONS).drop("last_week").unionByName(version.read(OPEN_SESSIONS))
 
 
 def _slots(plays: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that count only the plays which arrive on time, and so can forget the past."""
+"""Jobs that count only the plays which arrive on time."""
 
 from datetime import timedelta
 
@@ -12,10 +12,6 @@ from playtally.streaming.base import StreamJob
 # How far a play's arrival may be from its start, either way, since device clocks can run ahead.
 MAX_DELAY = timedelta(hours=24)
 
-# In arrival order, a play that is a day late can follow one that is a day early. The watermark trails by
-# both and a margin, so it only clears state; it is ``is_on_time`` that decides what counts.
-WATERMARK = f"{(2 * MAX_DELAY + timedelta(minutes=1)).total_seconds():.0f} seconds"
-
 
 def is_on_time() -> Column:
     """Whether a play has both times and they are at most ``MAX_DELAY`` apart. Batch boundaries play no part."""
@@ -23,7 +19,7 @@ def is_on_time() -> Column:
 
 
 class OnTimeJob(StreamJob):
-    """A job over a stream of plays in ``received_at`` order. Plays that are not on time go to a side table."""
+    """A job over a stream of plays. Those that are not on time go to a side table."""
 
     def __init__(self, plays: DataFrame, folder: str):
         super().__init__(plays.sparkSession, folder)

@@ -1,4 +1,4 @@
-"""Counts over windows of listening time. Open windows are stored too, and corrected as plays come in."""
+"""Counts over windows of listening time. No window ever closes, so files may arrive in any order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,22 +6,15 @@ from pyspark.sql import functions as F
 from playtally.functions.predicates import all_present
 from playtally.operators.ranking import top_per_group
 from playtally.reports.catalog import play_totals, with_mean_duration
-from playtally.sinks.table_set import Version
-from playtally.streaming.keyed_table import KeyedTable
+from playtally.sinks.table_set import Table, Version
 from playtally.streaming.reports import match_genres
-from playtally.streaming.timeliness import WATERMARK, OnTimeJob
-from playtally.workspace import cached
+from playtally.streaming.timeliness import OnTimeJob
 
-HOURLY_GENRE_PLAYS = KeyedTable(
+HOURLY_GENRE_PLAYS = Table(
     "hourly_genre_plays",
-    "hour_start timestamp, genre string, play_count bigint, avg_listen_duration double",
-    keys=("hour_start", "genre"),
-)
-TRENDING_SONGS = KeyedTable(
-    "trending_songs",
-    "window_start timestamp, place int, song_title string, plays bigint",
-    keys=("window_start", "place"),
+    "hour_start timestamp, genre string, play_count bigint, duration_sum double, duration_count bigint",
 )
+TRENDING_SONGS = Table("trending_songs", "window_start timestamp, place int, song_title string, plays bigint")
 
 # A chart covers this many hours, and one starts at each of these hours of the UTC day.
 _CHART_HOURS = 24
@@ -29,37 +22,46 @@ _CHART_STARTS = (0, 6, 12, 18)
 
 
 class HourlyGenrePlays(OnTimeJob):
-    """Plays and mean duration per genre and UTC hour. ``typical_plays`` is as for ``LiveFavoriteGenres``."""
+    """Plays and mean duration per genre and UTC hour. ``typical_plays`` is as for ``LiveFavoriteGenres``.
+
+    Sums add up, so a batch just appends its own, and the job needs no state.
+    """
+
+    appended = (HOURLY_GENRE_PLAYS,)
 
     def __init__(self, plays: DataFrame, songs: DataFrame, artists: DataFrame, typical_plays: DataFrame, folder: str):
         super().__init__(plays, folder)
         self.matched = match_genres(self.on_time, songs, artists, typical_plays, "played_at")
 
     def changes(self) -> DataFrame:
-        hours = self.matched.withWatermark("played_at", WATERMARK).withColumn("hour", F.window("played_at", "1 hour"))
-        totals = with_mean_duration(play_totals(hours, "hour", "genre"), "avg_listen_duration")
-        return totals.withColumn("hour_start", F.col("hour.start")).drop("hour")
+        return self.matched.withColumn("hour_start", F.window("played_at", "1 hour")["start"])
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        HOURLY_GENRE_PLAYS.upsert(version, batch)
+        version.append(HOURLY_GENRE_PLAYS, play_totals(batch, "hour_start", "genre"))
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("play_count", "duration_sum", "duration_count")]
+        return rows.groupBy("hour_start", "genre").agg(*sums)
 
     def result(self) -> DataFrame:
-        return HOURLY_GENRE_PLAYS.read(self.tables.latest())
+        return with_mean_duration(self.folded(self.tables.read(HOURLY_GENRE_PLAYS)), "avg_listen_duration")
 
 
 class TrendingSongs(OnTimeJob):
     """The most played titles in windows of 24 hours that start every six hours.
 
-    The windows that start on one day share a row of state per title, which takes under half the state of a
-    row per window. Counts only rise, so a new chart lies among the old one and the titles that just changed.
+    The counts are state on disk, where the windows that start on one day share a row per title. Counts only
+    rise, so a title in the chart also led among the titles of the last batch that changed it. A batch therefore
+    appends just its own leaders, and reads nothing.
     """
 
+    appended = (TRENDING_SONGS,)
+
     def __init__(self, plays: DataFrame, folder: str, places: int = 10):
         super().__init__(plays, folder)
         self.places = places
 
     def changes(self) -> DataFrame:
-        plays = self.on_time.where(all_present("song_title")).withWatermark("played_at", WATERMARK)
         span = F.window("played_at", f"{_CHART_STARTS[-1] + _CHART_HOURS} hours", "1 day")
         hour = F.floor((F.unix_seconds("played_at") - F.unix_seconds("span.start")) / 3600)
         windows = [
@@ -70,7 +72,8 @@ class TrendingSongs(OnTimeJob):
             for start in _CHART_STARTS
         ]
         return (
-            plays.withColumn("span", span)
+            self.on_time.where(all_present("song_title"))
+            .withColumn("span", span)
             .withColumn("hour", hour)
             .groupBy("span", "song_title")
             .agg(F.array(*windows).alias("windows"))
@@ -79,13 +82,13 @@ class TrendingSongs(OnTimeJob):
         )
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        with cached(self._chart(batch)) as risen:
-            charted = TRENDING_SONGS.read(version).join(risen, "window_start", "left_semi")
-            contenders = charted.unionByName(risen).groupBy("window_start", "song_title")
-            TRENDING_SONGS.upsert(version, self._chart(contenders.agg(F.max("plays").alias("plays"))))
+        version.append(TRENDING_SONGS, self._chart(batch))
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        return self._chart(rows.groupBy("window_start", "song_title").agg(F.max("plays").alias("plays")))
 
     def result(self) -> DataFrame:
-        return TRENDING_SONGS.read(self.tables.latest())
+        return self.folded(self.tables.read(TRENDING_SONGS))
 
     def _chart(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["window_start"], [F.desc("plays"), "song_title"], self.places)

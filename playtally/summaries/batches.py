@@ -51,8 +51,10 @@ def prepare_batch(
     if summary.folds_keys:
         first_spelling = F.min_by(F.struct(*keys), "position").alias("spelling")
         forms = {f"folded_{key}": fold(F.col(key)) for key in keys}
-        folded = contenders(report).withColumns(forms).groupBy(*forms).agg(first_spelling, winner)
-        return folded.select("spelling.*", "measures.*")
+        # The limit on a key's length holds for every spelling, also for those that are not stored.
+        longest = F.struct(*(F.max(F.length(key)).alias(f"longest_{key}") for key in keys)).alias("longest")
+        folded = contenders(report).withColumns(forms).groupBy(*forms).agg(first_spelling, winner, longest)
+        return folded.select("spelling.*", "measures.*", "longest.*")
 
     # A report's keys are distinct, so only those that end up as '0' can collide; the rest need no shuffle.
     may_collide = any_of(F.isnull(key) | F.col(key).isin(MISSING_KEY, *missing_keys) for key in keys)

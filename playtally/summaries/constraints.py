@@ -45,7 +45,8 @@ class Findings:
 
 def limits(summary: Summary) -> list[Limit]:
     """The limits of a summary's key and measure columns, in column order."""
-    found = [Limit(key, "too_long", F.length(key), F.length(key) > MAX_KEY_LENGTH) for key in summary.keys]
+    lengths = {key: F.col(f"longest_{key}") if summary.folds_keys else F.length(key) for key in summary.keys}
+    found = [Limit(key, "too_long", length, length > MAX_KEY_LENGTH) for key, length in lengths.items()]
     for measure in summary.measures:
         value = F.col(measure.name)
         if measure.type == INT:
@@ -76,8 +77,8 @@ def limit_violations(batch: DataFrame, summary: Summary) -> DataFrame:
 
 
 def merged_keys(parent: Summary, stored: SummaryRows, batches: SummaryRows) -> DataFrame:
-    """The keys that a table holds once its batch, if it has one, is merged. Keys may repeat."""
-    return stack(rows[parent].select(*parent.keys) for rows in (stored, batches) if parent in rows)
+    """Each ``key``, as compared, that a table holds once its batch, if it has one, is merged. Keys may repeat."""
+    return stack(rows[parent].select(parent.compared_key()) for rows in (stored, batches) if parent in rows)
 
 
 def check_batches(batches: SummaryRows, stored: SummaryRows) -> dict[Summary, Findings]:
@@ -87,7 +88,7 @@ def check_batches(batches: SummaryRows, stored: SummaryRows) -> dict[Summary, Fi
         rows = batches[summary]
         checked = rows.select(oversized(summary).alias("oversized"), F.lit(None).cast("string").alias("key"))
         for parent in summary.parents:
-            missing = missing_keys(rows, merged_keys(parent, stored, batches), *parent.keys)
+            missing = missing_keys(rows.select(parent.compared_key()), merged_keys(parent, stored, batches), "key")
             checked = checked.unionByName(missing, allowMissingColumns=True)
         return Findings(*checked.agg(F.count("oversized"), F.count_if("oversized"), F.count("key")).first())
 

@@ -79,9 +79,11 @@ def batch_rows(missing: str = "('')", winner_first: str = LAST_IN_REPORT_FIRST)
                AS stored,
            list_transform(amounts, lambda m, i: if(is_int[i], round(m) > 2147483647, m > 3.4028235e38))
                AS overflows,
-           greatest(length(key_1), length(key_2)) > 255 OR list_bool_or(overflows) AS is_bad
-    FROM ({REPORT_ROWS}) JOIN ({TABLE_LAYOUTS}) USING (summary_table)
-    QUALIFY row_number() OVER (PARTITION BY summary_table, key_1, key_2 ORDER BY {winner_first}) = 1
+           greatest(length(key_1), length(key_2)) > 255 OR list_bool_or(overflows) AS is_bad,
+           countdown, max(countdown) OVER (PARTITION BY summary_table, key_1, key_2) AS earliness
+    FROM (SELECT *, row_number() OVER (ORDER BY {winner_first}) AS countdown FROM ({REPORT_ROWS}))
+    JOIN ({TABLE_LAYOUTS}) USING (summary_table)
+    QUALIFY row_number() OVER (PARTITION BY summary_table, key_1, key_2 ORDER BY countdown) = 1
     """
 
 

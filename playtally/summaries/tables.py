@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.stacking import stack
+from playtally.functions.text import fold
+from playtally.operators.stacking import numbered, stack
 from playtally.reports import definitions as reports
 from playtally.sinks.table_set import Table
 
@@ -58,9 +59,16 @@ class Summary:
 
     def row_identity(self) -> list[Column]:
         """``summary_table``, ``key_1`` and ``key_2``: how listings over several tables name a row."""
-        second = F.col(self.keys[1]) if len(self.keys) > 1 else F.lit(None).cast("string")
-        first = F.col(self.keys[0])
-        return [F.lit(self.name).alias("summary_table"), first.alias("key_1"), second.alias("key_2")]
+        return [F.lit(self.name).alias("summary_table"), *numbered("key_", self.keys, reports.MOST_KEYS, "string")]
+
+    def with_folded_keys(self) -> "Summary":
+        """The same table in a target whose keys and foreign keys ignore case and accents."""
+        return replace(self, folds_keys=True, parents=tuple(parent.with_folded_keys() for parent in self.parents))
+
+    def compared_key(self) -> Column:
+        """The table's one key column, or a foreign key of that name, as ``key`` in the form that is compared."""
+        (name,) = self.keys
+        return (fold(F.col(name)) if self.folds_keys else F.col(name)).alias("key")
 
 
 ARTIST = Summary(
@@ -106,7 +114,8 @@ USER_GENRE = Summary(
 # Parents come before their children.
 SUMMARIES = (ARTIST, LISTENING, PLAYLIST, GENRE, USER_GENRE)
 
-FOLDED_ARTIST = replace(ARTIST, folds_keys=True)
+FOLDED_ARTIST = ARTIST.with_folded_keys()
+FOLDED_SUMMARIES = tuple(summary.with_folded_keys() for summary in SUMMARIES)
 
 # Rows for some of the summary tables: stored rows, or a batch on its way in.
 SummaryRows = Mapping[Summary, DataFrame]
@@ -114,12 +123,9 @@ SummaryRows = Mapping[Summary, DataFrame]
 
 def list_rows(tables: SummaryRows) -> DataFrame:
     """The rows of several summary tables in one listing, with their measures in order as ``m1`` to ``m4``."""
-    width = max(len(summary.measures) for summary in SUMMARIES)
 
     def listed(summary: Summary, rows: DataFrame) -> DataFrame:
-        values = [F.col(measure.name) for measure in summary.measures]
-        values += [F.lit(None)] * (width - len(values))
-        numbered = [value.cast("double").alias(f"m{number}") for number, value in enumerate(values, 1)]
-        return rows.select(*summary.row_identity(), *numbered, "last_updated")
+        measures = numbered("m", [measure.name for measure in summary.measures], reports.MOST_MEASURES, "double")
+        return rows.select(*summary.row_identity(), *measures, "last_updated")
 
     return stack(listed(summary, rows) for summary, rows in tables.items())

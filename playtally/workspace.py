@@ -4,7 +4,7 @@ Intermediate results are written as Parquet. They outlive any executor, cut the
 jobs, and give the optimizer their true size when it chooses a join.
 """
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,24 +19,30 @@ from playtally.session import is_single_process
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_choosing_folder = threading.Lock()
 
 
 def application_folder(spark: SparkSession) -> str:
     """This application's place in the shared folder that the session names.
 
-    Only a single-process session may leave the setting out; it then gets a local temporary folder.
+    Without the setting it gets a folder on Spark's default file system, which lasts as long as the application.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_single_process(spark):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="playtally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared)
+    with _choosing_folder:
+        shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not shared:
+            context.setCheckpointDir(_folder_on_default_file_system(spark))
+            shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/playtally/{context.applicationId}"
 
 
+def _folder_on_default_file_system(spark: SparkSession) -> str:
+    parent = files.full_path(spark, "/tmp")
+    if parent.startswith("file:") and not is_single_process(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return files.create_temporary_folder(spark, parent, "playtally")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for the output of a job that was given none."""
     return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

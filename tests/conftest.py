@@ -8,9 +8,10 @@ from tests.support import NO_BROADCAST, settings, write_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, so that any dependence on it shows."""
     options = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",

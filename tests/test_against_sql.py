@@ -27,6 +27,7 @@ STATEMENTS = {
     reports.user_favorite_genres: reports_sql.USER_FAVORITE_GENRES,
     reports.top_artists_first_page: reports_sql.TOP_ARTISTS_FIRST_PAGE,
     reports.report_csv_round_trip: reports_sql.TOP_ARTISTS_FROM_CSV,
+    reports.publish_report_files: reports_sql.PUBLISHED_REPORT_ROWS,
     reports.report_row_counts: reports_sql.REPORT_ROW_COUNTS,
     reports.artist_song_catalog: reports_sql.ARTIST_SONG_CATALOG,
     summaries.load_artist_summary: summaries_sql.LOADED_ARTIST_SUMMARY,
@@ -36,6 +37,7 @@ STATEMENTS = {
     summaries.load_genre_summary: summaries_sql.LOADED_GENRE_SUMMARY,
     summaries.load_user_genre_summary: summaries_sql.LOADED_USER_GENRE_SUMMARY,
     plans.full_refresh: plans_sql.REFRESHED_ROWS,
+    plans.refresh_folded_keys: plans_sql.ROWS_REFRESHED_WITH_FOLDED_KEYS,
     plans.refresh_new_target: plans_sql.NEW_TARGET_ACCOUNTS,
     plans.load_from_report_files: plans_sql.ROWS_LOADED_FROM_FILES,
     plans.refresh_to_database: plans_sql.REFRESHED_DATABASE_ROWS,
@@ -50,6 +52,8 @@ STATEMENTS = {
     plans.ingest_albums: plans_sql.LANDED_ALBUMS,
     plans.genre_play_table: plans_sql.PLAY_FACTS,
     plans.incremental_daily_listening: plans_sql.DAILY_LISTENING,
+    plans.favorite_genre_history: plans_sql.FAVORITE_GENRE_VERSIONS,
+    plans.erase_closed_accounts: plans_sql.ROWS_OF_OPEN_ACCOUNTS,
     quality.source_column_profile: quality_sql.COLUMN_PROFILE,
     quality.number_cleaning_audit: quality_sql.CLEANING_AUDIT,
     quality.misread_durations: quality_sql.DURATION_MISREADINGS,
@@ -116,7 +120,17 @@ def test_sample_tables_without_broadcasts(spark, no_broadcast, job):
     assert_matches_sql(job(spark, source), source, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("job", [*jobs_of(graphs), plans.ingest_and_refresh, quality.source_column_profile])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *jobs_of(graphs),
+        plans.ingest_and_refresh,
+        plans.incremental_daily_listening,
+        plans.erase_closed_accounts,
+        quality.source_column_profile,
+        streaming.stream_genre_popularity,
+    ],
+)
 def test_empty_tables(spark, tmp_path, job):
     source = write_source(tmp_path)
     assert_matches_sql(job(spark, source), source, STATEMENTS[job])

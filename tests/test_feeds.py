@@ -37,6 +37,21 @@ def test_a_json_line_is_exactly_one_object(spark):
     assert_parsed(spark, "artists", good, bad, skipped=["", "   "])
 
 
+def test_values_other_than_strings_land_as_they_were_written(spark):
+    deep = "[1.0, " * 200 + '"],}"' + "]" * 200
+    good = {
+        '{"genres":{"popularity":5}}': (None, '{"popularity":5}', None),
+        '{"popularity":{"N":12345678.5}}': (None, None, '{"N":12345678.5}'),
+        '{"genres":[1.50, 1e2]}': (None, "[1.50, 1e2]", None),
+        '{"p\\u006Fpularity":12345678.5}': (None, None, "12345678.5"),
+        '{"x": {"a": 1, "genres": 2.50}, "popularity" : -0 , "artist_name": "a,[b"}': ("a,[b", None, "-0"),
+        '{"genres": 1.50, "genres": "last", "popularity": "first", "popularity": 2.50}': (None, "last", "2.50"),
+        '{"genres": [ "\\u00e9\\"", {"a": [], "b": null} ]}': (None, '[ "\\u00e9\\"", {"a": [], "b": null} ]', None),
+        f'{{"genres": {deep}, "artist_name": "{"x" * 100_000}", "popularity": 1.0}}': ("x" * 100_000, deep, "1.0"),
+    }
+    assert_parsed(spark, "artists", good, bad=['{"genres": [1, }', '{"genres": 1]], "a": 2}', '{"genres": "1}'])
+
+
 def test_a_csv_line_has_closed_quotes_and_four_fields(spark):
     long = '"' * 20_000 + "x" * 100_000
     good = {
@@ -67,13 +82,13 @@ def test_landing_again_adds_only_what_is_new(spark, tmp_path):
     folder = tmp_path / "in box" / "feed=songs"
     folder.mkdir(parents=True)
     (folder / "a+b 1.csv").write_bytes(b"song_title,artist_name,album_name,popularity\r\nSol,Ana,Uno,9\r\ncut\r\n")
-    inbox = Inbox(str(tmp_path / "in box"))
-    land_feeds(spark, inbox, str(tmp_path / "landed"))
+    inbox = Inbox(spark, str(tmp_path / "in box"))
+    land_feeds(inbox, str(tmp_path / "landed"))
     # The second file is dated decades before the first, as one restored from a backup may be.
     (folder / "2.csv").write_text("Sol,Ana,Uno,9")
     os.utime(folder / "2.csv", (1e9, 1e9))
-    landed = land_feeds(spark, inbox, str(tmp_path / "landed"))
-    assert land_feeds(spark, inbox, str(tmp_path / "landed")).number == landed.number
+    landed = land_feeds(inbox, str(tmp_path / "landed"))
+    assert land_feeds(inbox, str(tmp_path / "landed")).number == landed.number
 
     record = ("Sol", "Ana", "Uno", "9")
     assert_rows(landed.read(FEED_TABLES["songs"]).drop("feed"), [(*record, "a+b 1.csv"), (*record, "2.csv")])
@@ -84,5 +99,16 @@ def test_files_of_no_known_feed_go_to_the_quarantine(spark, tmp_path):
     (tmp_path / "inbox" / "feed=lyrics").mkdir(parents=True)
     (tmp_path / "inbox" / "feed=lyrics" / "100%.txt").write_text("{}")
     (tmp_path / "inbox" / "read me.txt").write_text("a,b,c,d")
-    landed = land_feeds(spark, Inbox(str(tmp_path / "inbox")), str(tmp_path / "landed"))
+    landed = land_feeds(Inbox(spark, str(tmp_path / "inbox")), str(tmp_path / "landed"))
     assert_rows(landed.read(QUARANTINE), [("{}", "lyrics", "100%.txt"), ("a,b,c,d", "", "read me.txt")])
+
+
+def test_any_name_and_any_line_come_through_the_inbox(spark, tmp_path):
+    names = ["a.json._COPYING_", "n" * 250, "é" * 5000, "_hidden", ".hidden", "", "a/../b%41=~", "007", "plain.json"]
+    lines = ["\ufeff{}", "\ufeff\ufeff", "cut\r", "a\nb + 100%"]
+    archive = [(line, feed, name) for feed in ("artists", "", "no/such feed") for name in names for line in lines]
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+    for delivery in (archive[::2], archive[1::2]):
+        inbox.deliver(frame(spark, delivery, "raw_line string, feed string, file_name string"))
+        landed = land_feeds(inbox, str(tmp_path / "landed"))
+    assert_rows(landed.read(QUARANTINE), archive)

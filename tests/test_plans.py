@@ -5,10 +5,14 @@ import re
 import pytest
 
 from playtally.analytics import jobs as analytics
+from playtally.analytics.genres import genre_mix
+from playtally.analytics.sessions import sessions
 from playtally.operators.skew import skew_join
+from playtally.plans.daily_listening import backfill_by_month
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS, USER_FAVORITE_GENRES, USER_LISTENING_PATTERNS
 from playtally.reports.jobs import top_artists_first_page
-from playtally.sources.tables import read_tables
+from playtally.sinks.table_set import TableSet
+from playtally.sources.tables import PLAYS_AND_CATALOG, read_table, read_tables
 from tests.support import data_folder, settings
 
 
@@ -45,6 +49,35 @@ def test_the_hit_is_salted_to_meet_a_large_catalog(sources, no_broadcast, plan_o
     assert re.search(r"hashpartitioning\(song_title#\d+, _salt", plan_of(USER_FAVORITE_GENRES.compute(sources)))
 
 
+def test_a_salted_join_still_filters_in_the_scan(sources, no_broadcast, plan_of):
+    plan = plan_of(genre_mix(*(sources[name] for name in PLAYS_AND_CATALOG)))
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "user_email" in line)
+    assert "_salt" in plan and "IsNotNull(song_title)" in scan and "IsNotNull(user_email)" in scan
+
+
+def scans_of(plays, job):
+    """How many times a job reads the plays."""
+    read = plays.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(plays.mapInArrow(counting, plays.schema))
+    return read.value / plays.count()
+
+
+def test_sessions_read_the_plays_for_hot_keys_and_once_for_each_kind_of_listener(spark, no_broadcast):
+    plays = read_table(spark, data_folder("sf0.001"), "user_replays")
+    assert scans_of(plays, lambda rows: sessions(rows).collect()) == 3
+
+
+def test_a_backfill_reads_the_plays_once(spark, no_broadcast, tmp_path):
+    plays = read_table(spark, data_folder("sf0.001"), "user_replays").where("received_at < '2024-03-01'")
+    assert scans_of(plays, lambda rows: backfill_by_month(TableSet(spark, str(tmp_path)), rows)) == 1
+
+
 def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, plan_of, tmp_path):
     spark.range(0, 200_000, numPartitions=1).selectExpr("id % 2 AS id").write.parquet(f"{tmp_path}/copies")
     copies = spark.read.parquet(f"{tmp_path}/copies").join(spark.range(2_000), "id")

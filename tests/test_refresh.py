@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from playtally.cli import REJECTED_EXIT_CODE, find_jobs, main
 from playtally.manifests import unused_folders
+from playtally.plans import jobs as plans
 from playtally.plans.refresh import Refresh, refresh
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS
 from playtally.sinks.report_files import export_report
 from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_tables
+from playtally.summaries import jobs as loads
 from playtally.summaries.snapshots import restored_target
 from playtally.summaries.tables import ARTIST, PLAYLIST, USER_GENRE, list_rows
 from playtally.summaries.targets import ParquetTarget
@@ -58,7 +60,7 @@ def test_one_failed_report_stops_the_load(spark, small_source, target, tmp_path)
 def test_a_missing_report_file_stops_the_load(spark, target, tmp_path):
     *present, missing = REPORTS
     for report in present:
-        export_report(frame(spark, [("key", 1, 1, 1)], report.schema), str(tmp_path), report.name)
+        export_report(frame(spark, [("key", 1, 1, 1)], report.schema), str(tmp_path), report.file_name)
     with pytest.raises(FileNotFoundError, match=missing.name):
         Refresh(spark, target, NOW, str(tmp_path)).load_saved_reports()
     assert list_rows(target.read()).isEmpty()
@@ -131,6 +133,65 @@ def test_an_oversized_delivery_is_rejected_unless_bad_rows_are_skipped(spark, sm
     assert rejected["reason"].startswith("artist_summary: 1 rows")
 
 
+PRIOR_TABLES = {
+    "prior_artist_summary": [("Old", 1.0, 2, 3, None)],
+    "prior_listening_summary": [("old", 4, 5, 6.0, None)],
+    "prior_playlist_summary": [("old", 7, 8.0, 9, None)],
+    "prior_genre_summary": [("dub", 10, 11, 12.0, 13.0, None)],
+    "prior_user_genre_summary": [("old", "dub", 14, 15.0, None)],
+}
+PRIOR_LISTING = [
+    ("artist_summary", "Old", None, 1, 2, 3, None, None),
+    ("user_listening_summary", "old", None, 4, 5, 6, None, None),
+    ("playlist_summary", "old", None, 7, 8, 9, None, None),
+    ("genre_popularity_summary", "dub", None, 10, 11, 12, 13, None),
+    ("user_favorite_genres_summary", "old", "dub", 14, 15, None, None, None),
+]
+AFTER_REJECTION = {
+    plans.full_refresh: PRIOR_LISTING,
+    plans.refresh_folded_keys: PRIOR_LISTING,
+    plans.refresh_to_database: PRIOR_LISTING,
+    plans.refresh_skipping_bad_rows: PRIOR_LISTING,
+    plans.load_from_report_files: PRIOR_LISTING,
+    plans.refresh_restart: [
+        (phase, row[0], 1, 0, total)
+        for phase in ("stopped", "restarted", "repeated")
+        for row, total in zip(PRIOR_LISTING, (2, 4, 7, 10, 14))
+    ],
+    plans.refresh_new_target: [(row[0], 1, 0, 0, kept, kept) for row, kept in zip(PRIOR_LISTING, (1, 0, 0, 0, 0))],
+    loads.load_artist_summary: PRIOR_TABLES["prior_artist_summary"],
+    loads.load_artist_summary_folded: PRIOR_TABLES["prior_artist_summary"],
+    loads.load_listening_summary: PRIOR_TABLES["prior_listening_summary"],
+    loads.load_playlist_summary: PRIOR_TABLES["prior_playlist_summary"],
+    loads.load_genre_summary: PRIOR_TABLES["prior_genre_summary"],
+    loads.load_user_genre_summary: PRIOR_TABLES["prior_user_genre_summary"],
+}
+
+
+@pytest.mark.parametrize("job", AFTER_REJECTION)
+def test_keys_of_256_characters_leave_every_table_as_it_was(spark, tmp_path, job):
+    long = "n" * 256
+    catalog = {"songs": [("Sol", long, "Uno", "9")], "artists": [(long, long, "9")]}
+    activity = {"user_replays": [(long, "Sol", "9")], "playlists": [(long, "Gym", "9", "9")]}
+    assert_rows(job(spark, write_source(tmp_path, **catalog, **activity, **PRIOR_TABLES)), AFTER_REJECTION[job])
+
+
+def test_folded_keys_join_a_child_to_parents_of_another_spelling(spark, tmp_path):
+    catalog = {"songs": [("Sol", "ÓLD", "Uno", "9")], "artists": [("ÓLD", "Düb", "8")]}
+    plays = [("OLD", "Sol", "30"), ("New", "Sol", "10"), ("néw", "Sol", "20")]
+    listing = plans.refresh_folded_keys(spark, write_source(tmp_path, user_replays=plays, **catalog, **PRIOR_TABLES))
+    assert_rows(
+        listing.where("last_updated IS NOT NULL").select("key_1", "key_2", "m1", "m2"),
+        [("Old", None, 9, 1), ("old", None, 1, 1), ("New", None, 1, 1), ("dub", None, 1, 1)]
+        + [("old", "dub", 1, 30), ("New", "Düb", 1, 20)],
+    )
+
+
+def test_a_spelling_that_is_too_long_rejects_a_folded_load_although_it_would_not_be_stored(spark, tmp_path):
+    songs = [("Sol", "e" * 200, "Uno", "9"), ("Sol", "e\u0301" * 200, "Uno", "1")]
+    assert_rows(plans.refresh_folded_keys(spark, write_source(tmp_path, songs=songs, **PRIOR_TABLES)), PRIOR_LISTING)
+
+
 def test_any_job_can_be_listed_and_run(spark, small_source, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_jobs())
@@ -141,6 +202,6 @@ def test_any_job_can_be_listed_and_run(spark, small_source, tmp_path, capsys):
 def test_a_job_gets_the_options_it_takes_and_refuses_others(spark, small_source, tmp_path):
     command = ["run", "playlist_analytics", "--source", small_source, "--folder", str(tmp_path)]
     assert main(command) == 0
-    assert import_report(spark, f"{tmp_path}/playlist_analytics").count() == 2
+    assert import_report(spark, f"{tmp_path}/playlist_analytics.csv").count() == 2
     with pytest.raises(SystemExit, match="takes no --cut"):
         main([*command, "--cut", "2024-06-01"])

@@ -1,4 +1,5 @@
-from pathlib import Path
+import csv
+import json
 
 import pytest
 from hypothesis import example, given, settings
@@ -7,11 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from playtally.manifests import Manifest
+from playtally import files
 from playtally.reports import jobs
 from playtally.reports.definitions import REPORT_SOURCES, REPORTS, TOP_ARTISTS, USER_LISTENING_PATTERNS
-from playtally.sinks.report_files import export_report
-from playtally.sources.report_files import import_report, report_location
+from playtally.sinks.report_files import RECORD, export_report
+from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_table, read_tables
 from tests.small_catalog import TABLES, U1, U2, U3
 from tests.support import assert_rows, frame, rows_of, write_source
@@ -26,10 +27,10 @@ def test_top_artists_come_most_popular_first(spark, small_source, tmp_path):
         ("Fede", 20, 1, 1),
         ("Dani", None, 1, 1),
     ]
-    export = Path(report_location(spark, f"{tmp_path}/top_artists"))
-    files = [path.read_text().splitlines() for path in sorted(export.glob("*.csv"))]
-    assert {lines[0] for lines in files} == {"artist_name,avg_popularity,total_songs,total_albums"}
-    assert [line for lines in files for line in lines[1:]] == [
+    export = tmp_path / "top_artists.csv"
+    parts = [path.read_text().splitlines() for path in sorted(export.glob("*.csv"))]
+    assert {lines[0] for lines in parts} == {"artist_name,avg_popularity,total_songs,total_albums"}
+    assert [line for lines in parts for line in lines[1:]] == [
         "Ana,80.0,2,2",
         "Cora,55.5,1,0",
         "Beto,40.0,1,1",
@@ -37,7 +38,7 @@ def test_top_artists_come_most_popular_first(spark, small_source, tmp_path):
         "Fede,20.0,1,1",
         "Dani,,1,1",
     ]
-    assert Manifest.newest(spark, f"{tmp_path}/top_artists").content["rows"] == 6
+    assert json.loads((export / RECORD).read_text())["rows"] == 6
 
 
 def test_listening_patterns(spark, small_source):
@@ -112,6 +113,33 @@ def test_an_export_replaces_the_previous_one_even_if_it_is_empty(spark, tmp_path
     assert import_report(spark, f"{tmp_path}/report", TOP_ARTISTS.schema).isEmpty()
 
 
+def names_read_without_spark(path):
+    parts = [part for part in sorted(path.rglob("*.csv")) if part.is_file()]
+    return [row["artist_name"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+
+def test_a_plain_reader_finds_only_the_latest_export_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "r.csv").write_text("artist_name\nanother tool's\n")
+    for names in (["Ana", "Bo"], ["Cy"]):
+        export_report(frame(spark, zip(names), TOP_ARTISTS.schema), str(tmp_path), "r.csv")
+        assert names_read_without_spark(tmp_path / "r.csv") == names
+    assert len(list(tmp_path.glob("_previous/r.csv/until-*"))) == 2
+
+
+def test_the_previous_export_comes_back_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch, caplog):
+    def failing_rename(session, path, new_path, rename=files.rename):
+        if "_unfinished" in path:
+            raise OSError("store gone")
+        rename(session, path, new_path)
+
+    export_report(frame(spark, [("Ana",)], TOP_ARTISTS.schema), str(tmp_path), "r.csv")
+    monkeypatch.setattr(files, "rename", failing_rename)
+    with pytest.raises(OSError):
+        export_report(frame(spark, [("Bo",)], TOP_ARTISTS.schema), str(tmp_path), "r.csv")
+    assert names_read_without_spark(tmp_path / "r.csv") == ["Ana"]
+    assert "store gone" in caplog.text
+
+
 def test_a_failed_export_is_never_read(spark, tmp_path):
     report = frame(spark, [("Ana", 1.0, 1, 1)], TOP_ARTISTS.schema)
 

@@ -1,21 +1,24 @@
 """Streaming jobs under failures and awkward orders of arrival. Their final results are compared with SQL elsewhere."""
 
+import os
+from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.cli import main
-from playtally.streaming.base import ArrivalOrderBroken
+from playtally.sinks.table_set import Version
 from playtally.streaming.dedup import UNDATED_PLAYS
 from playtally.streaming.genres import LiveGenrePopularity
 from playtally.streaming.live import live_job
 from playtally.streaming.replay import Replay, in_arrival_order, run_replays
 from playtally.streaming.reports import LiveFavoriteGenres, LiveListeningPatterns
 from playtally.streaming.sessions import CLOSED_SESSIONS, LiveSessions
-from playtally.streaming.windows import TrendingSongs
+from playtally.streaming.windows import HourlyGenrePlays, TrendingSongs
 from tests.small_catalog import TABLES
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import arrow_table, assert_rows, at, frame, rows_of, settings, write_source
 
 NOON = at("2024-03-01T12:00")
 DAY = 24 * 60
@@ -67,22 +70,60 @@ def test_a_delayed_play_joins_two_sessions_even_after_they_closed(spark, tmp_pat
     assert_rows(job.untimely_plays(), [play(10, delay=DAY + 1)])
 
 
-def test_the_watermark_spares_every_on_time_play_and_a_broken_order_is_reported(spark, tmp_path):
-    a_day_early, a_day_late = play(2 * DAY, delay=-DAY), play(0, "Mar", delay=DAY)
-    plays = replay(spark, [play(0), a_day_early], [a_day_early], [a_day_late] * 2, [play(-9 * DAY)])
-    job = TrendingSongs(plays.stream, str(tmp_path), places=1)
-    with pytest.raises(ArrivalOrderBroken):
-        run_replays(job, plays)
-    assert_rows(job.result().drop("window_start"), [(1, "Mar", 2)] * 4 + [(1, "Sol", 2)] * 4)
+def test_a_file_far_out_of_order_is_counted_after_a_restart(spark, tmp_path):
+    deliveries = [[play(0)], [play(30 * DAY)], [play(60 * DAY)], [play(1, "Mar", duration="40")] * 2]
+    plays = replay(spark, *deliveries)
+    catalog = [frame(spark, TABLES[name], name) for name in ("songs", "artists", "user_replays")]
+    for _ in deliveries:
+        plays.deliver_next()
+        trending = TrendingSongs(plays.stream, f"{tmp_path}/trending", places=1)
+        hourly = HourlyGenrePlays(plays.stream, *catalog, f"{tmp_path}/hourly")
+        trending.catch_up()
+        hourly.catch_up()
+    assert_rows(trending.result().drop("window_start"), [(1, "Mar", 2)] * 4 + [(1, "Sol", 1)] * 8)
+    assert_rows(hourly.result(), [(NOON, "pop", 5, 22), *((minute(days * DAY), "pop", 3, 10) for days in (30, 60))])
+
+
+@pytest.mark.parametrize(
+    "name", ["listening_patterns", "favorite_genres", "genre_popularity", "hourly_genre_plays", "trending_songs"]
+)
+def test_a_batch_reads_no_stored_table_and_writes_no_more_as_history_grows(spark, tmp_path, monkeypatch, name):
+    batches = 20
+    tables = {
+        "user_replays": [(f"u{n}", f"t{n}", "10", minute(n * DAY), minute(n * DAY)) for n in range(batches)],
+        "songs": [(f"t{n}", f"a{n}", "Uno", "5") for n in range(batches)],
+        "artists": [(f"a{n}", f"g{n}", "7") for n in range(batches)],
+    }
+    for table, rows in tables.items():
+        (tmp_path / table).mkdir()
+        for number, row in enumerate(rows):
+            pq.write_table(arrow_table([row], table), tmp_path / table / f"{number}.parquet")
+            os.utime(tmp_path / table / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    source = write_source(tmp_path / "source", **tables)
+    job = live_job(spark, name, str(tmp_path), f"{tmp_path}/job", source, batch_bytes=1)
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.delattr(Version, "read")
+        job.catch_up()
+
+    written = Counter()
+    for path in tmp_path.glob("job/0*/*.parquet"):
+        written[path.parent.name.partition("-")[0]] += pq.read_metadata(path).num_rows
+    assert len(written) == batches and len(set(written.values())) == 1
+
+    before = rows_of(job.result())
+    job.compact()
+    assert_rows(job.result(), before)
+    assert len(before) == written.total() and len(job.result().inputFiles()) == 1
 
 
-def test_a_job_that_keeps_running_stops_when_plays_are_dropped(spark, tmp_path):
-    plays = replay(spark, [play(0)], [play(1)])
-    job = TrendingSongs(plays.stream, str(tmp_path))
-    run_replays(job, plays)
-    frame(spark, [play(-9 * DAY)], "user_replays").write.parquet(plays.folder, mode="append")
-    with pytest.raises(ArrivalOrderBroken):
-        job.keep_running("1 second")
+def test_a_job_that_keeps_running_stops_all_its_queries_when_one_fails(spark, tmp_path):
+    def crash(*_):
+        raise RuntimeError("power cut")
+
+    plays = replay(spark, [play(0)])
+    plays.deliver_next()
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        type("Crashing", (TrendingSongs,), {"apply": crash})(plays.stream, str(tmp_path)).keep_running("1 second")
     assert spark.streams.active == []
 
 

@@ -1,6 +1,5 @@
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
@@ -10,7 +9,6 @@ from playtally.plans.jobs import genre_play_table
 from playtally.plans.play_facts import PLAY_FACTS
 from playtally.session import side_by_side
 from playtally.sinks.table_set import Table, TableSet
-from playtally.streaming.keyed_table import KeyedTable
 from playtally.workspace import application_folder, materialize, scratch_scope
 from tests.support import assert_rows, at, frame, write_source
 
@@ -56,34 +54,23 @@ def test_the_second_of_two_writers_fails(spark, tables):
     assert_rows(tables.read(NUMBERS), [(2,)])
 
 
-def test_small_appends_are_merged_and_old_manifests_may_go(spark, tables):
-    table = Table("numbers", "n int", appends_per_merge=2)
-    for number in range(5):
+def test_appends_rewrite_nothing_and_old_manifests_may_go(spark, tables):
+    for number in range(3):
         with tables.transaction() as version:
-            version.append(table, numbers(spark, number, number))
+            version.append(NUMBERS, numbers(spark, number, number))
     for manifest in sorted(Path(tables.root).glob("_manifests/*.json"))[:-1]:
         manifest.unlink()
-    assert tables.latest().write_count(table) == 3
-    assert_rows(tables.read(table), [(number,) for number in range(5)] * 2)
-
-
-def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tables):
-    table = KeyedTable("keyed", "key string, value int", ("key",), max_writes=2)
-    expected = {}
-    for batch in ({"a": 1, None: 1}, {"a": None, "b": 2}, {None: 3}, {"b": 4}):
-        with tables.transaction() as version:
-            table.upsert(version, frame(spark, batch.items(), table.schema))
-        expected |= batch
-        assert_rows(table.read(tables.latest()), expected.items())
-    assert len(unused_folders(spark, tables.root)) == 3
+    assert unused_folders(spark, tables.root) == []
+    assert_rows(tables.read(NUMBERS), [(number,) for number in range(3)] * 2)
 
 
-def test_a_keyed_table_with_many_writes_still_has_one_row_per_key(spark, tables):
-    table = KeyedTable("keyed", "key string, value int", ("key",), max_writes=100)
-    for value in range(NUMBERS.appends_per_merge):
-        with tables.transaction() as version:
-            table.upsert(version, frame(spark, [("a", value)], table.schema))
-    assert_rows(table.read(tables.latest()), [("a", value)])
+def test_dates_of_broken_clocks_share_two_partitions(spark, tables):
+    table = Table("days", "day date", split_by="day")
+    days = [(date(year, 1, 2),) for year in (1601, 1970, 2024, 2106, 9999)]
+    with tables.transaction() as version:
+        version.append(table, frame(spark, days, table.schema))
+    assert sorted(tables.latest().write_counts(table)) == ["2000-01-01", "2024-01-02", "2049-12-31"]
+    assert_rows(tables.read(table), days)
 
 
 def test_a_delivery_corrects_its_days_once_and_leaves_the_others(spark, tables):
@@ -127,14 +114,13 @@ def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     assert {path.exists() for path in outside} == {True}
 
 
-def session_without_shared_folder(master):
-    context = SimpleNamespace(
-        master=master, applicationId="app", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
-    )
-    return SimpleNamespace(conf={}, sparkContext=context)
-
-
-def test_only_a_local_session_may_lack_a_shared_folder():
-    assert Path(application_folder(session_without_shared_folder("local[2]"))).parents[1].is_dir()
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        application_folder(session_without_shared_folder("yarn"))
+def test_without_the_setting_only_a_local_session_gets_a_local_folder_and_always_the_same(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr("playtally.workspace.SHARED_FOLDER_SETTING", "spark.setting.left.out")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda folder: chosen.append(f"{folder}/own"))
+    with monkeypatch.context() as cluster, pytest.raises(ValueError, match="every executor"):
+        cluster.setattr(spark.sparkContext, "master", "yarn")
+        application_folder(spark)
+    assert application_folder(spark) == application_folder(spark)
+    assert len(chosen) == 2
