@@ -39,13 +39,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether the ids decode to it. Null gives none."""
-    tokenizer = jobs.production_tokenizer()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, tokenizer, offsets=False), tokenizer)
+    tokenized = byte_bpe.encode(docs, jobs.production_tokenizer(), offsets=False, round_trip=True)
     figures = {
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trips": F.col("decoded_bytes") == bytes_or_empty("text"),
     }
-    return decoded.withColumns(figures).drop("text", "decoded_bytes", "decoded_text")
+    return tokenized.withColumns(figures).drop("text", "decoded_bytes")
 
 
 STAGES = [

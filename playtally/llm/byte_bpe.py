@@ -64,27 +64,32 @@ def tokenizer_from_ranks(ranks: Mapping[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", *, offsets: bool = True) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text", *, offsets: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and, with ``offsets``, each token's span in code points: ``token_starts``, ``token_ends``.
 
-    Tokens that share a character all cover it. There are no special tokens. Null and empty texts give empty
-    arrays, and long ones are encoded whole. Every row is returned, repeats too, and input columns with a
-    result's name are replaced.
+    With ``round_trip``, the ids are also decoded into ``decoded_bytes``. That takes half the Python workers of a
+    separate ``decode``. Tokens that share a character all cover it. There are no special tokens. Null and empty
+    texts give empty arrays, and long ones are encoded whole. Every row is returned, repeats too, and input
+    columns with a result's name are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, pc.binary_length(_token_bytes(tokenizer))))
-    fields = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
+    fields = dict.fromkeys(["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"], "array<int>")
+    fields |= {"decoded_bytes": "binary"} if round_trip else {}
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*shared.value)
+        own_tokenizer, tokens = shared.value
+        encoder = _Encoder(own_tokenizer, pc.binary_length(tokens))
         for batch in batches:
             for part in slices(pc.binary_length(batch)):
                 data, bounds = _raw(batch[part])
                 ids = encoder.token_ids(data, bounds)
                 spans = encoder.spans(data, bounds, ids) if offsets else []
-                yield pa.StructArray.from_arrays([ids, *spans], fields)
+                decoded = [_decoded(ids, tokens)] if round_trip else []
+                yield pa.StructArray.from_arrays([ids, *spans, *decoded], list(fields))
 
-    result_type = ", ".join(f"{field} array<int>" for field in fields)
-    encoded = F.arrow_udf(encode_texts, result_type)(text_or_empty(text_column))
+    encoded = F.arrow_udf(encode_texts, ", ".join(map(" ".join, fields.items())))(text_or_empty(text_column))
     return docs.withColumns({field: encoded[field] for field in fields})
 
 
@@ -98,14 +103,9 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids")
     shared = docs.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared.value
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0)
-            for part in slices(lengths, SLICE_BYTES // 4):
-                ids = batch[part].flatten()
-                known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-                pieces = pa.ListArray.from_arrays(_bounds(lengths[part].to_numpy()), tokens.take(known))
-                yield pc.binary_join(pieces, b"")
+            for part in slices(pc.list_value_length(batch), SLICE_BYTES // 4):
+                yield _decoded(batch[part], shared.value)
 
     decoded = F.arrow_udf(decode_ids, "binary")(named(ids_column))
     return docs.withColumns({"decoded_bytes": decoded, "decoded_text": F.make_valid_utf8(decoded.cast("string"))})
@@ -162,6 +162,12 @@ class _Encoder:
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
 
+def _decoded(documents: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids, lengths = documents.flatten(), pc.list_value_length(documents).fill_null(0)
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    return pc.binary_join(pa.ListArray.from_arrays(_bounds(lengths.to_numpy()), tokens.take(known)), b"")
+
+
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of every id, by the reversed byte table; null where the ids have a gap."""
     vocabulary = tokenizer.get_vocab()

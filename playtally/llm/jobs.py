@@ -89,9 +89,8 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = production_tokenizer()
-    encoded = byte_bpe.encode(scan(spark, source, "documents"), tokenizer, offsets=False)
-    return byte_bpe.decode(encoded, tokenizer).select(
+    encoded = byte_bpe.encode(scan(spark, source, "documents"), production_tokenizer(), offsets=False, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
