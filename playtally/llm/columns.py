@@ -61,6 +61,8 @@ def take_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Where several rows share a key, the one with the lowest hash stands for them all. They are thinned before
     the one shuffle, so a row that repeats very often does not load one task.
     """
+    # Keys that differ even in nullability would be cast for the join, and the rows shuffled a second time.
+    key = key.cast(wanted.schema["key"].dataType)
     keyed = rows.select(key.alias("key"), row_hash(rows).alias("tie"), packed(rows.columns))
     numbered = keyed.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("tie")))
     chosen = numbered.where(F.col("number") == 1).join(wanted.where(F.col("copies") > 0), "key")

@@ -1,10 +1,13 @@
 """The whole pipeline on a made-up corpus in which every stage has something to do."""
 
+import re
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import arrow_table, assert_rows, rows_of
+from tests.support import arrow_table, assert_rows, data_folder, rows_of
 
 
 def source_of(spark, folder, rows):
@@ -35,5 +38,14 @@ def test_odd_rows_pass_every_stage_with_their_columns(spark, tmp_path):
     assert set(rows_of(docs.select("round_trips", "score"))) == {(True, "mine")}
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_shuffles_its_result_at_most_once_and_keeps_one_python_worker(spark, no_broadcast, capsys, stage):
+    source = data_folder("sf0.001")
+    stage(spark, spark.read.parquet(f"{source}/documents.parquet"), source).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .* row#", plan)) <= 1
+    assert len(re.findall(r"\) ArrowEvalPython", plan)) <= 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, source_of(spark, tmp_path, [])).isEmpty()
