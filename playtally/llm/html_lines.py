@@ -39,8 +39,10 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
+_STATE_NAME = re.compile(r"\b(?:has|no|with)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,9 +82,12 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Parse any text as HTML, mending missing end tags. References are decoded and white space is collapsed."""
+    # A tag or comment that a cut-off page leaves open would be read as text, and in quadratic time.
+    cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
+    mended = html[: cut_off.start() if cut_off else None].removeprefix("\ufeff") + "<!---->"
     reader = _Reader()
     # The parser rejects marked sections that it does not know; to a browser they are all comments.
-    reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
+    reader.feed(mended.replace("<![", "<! ["))
     reader.close()
     return reader.finished()
 
@@ -206,6 +211,6 @@ class _Reader(HTMLParser):
 
 
 def _words(names: str) -> list[str]:
-    """The words in class names such as ``top-menu`` or ``adSlot2``, but none from generated ones like ``x7ad3``."""
-    parts = (part for part in re.split(r"[\W_]+", names) if not _GENERATED_NAME.search(part))
+    """The words in names such as ``top-menu`` or ``adSlot2``, but none from ``has-ads`` or a generated ``x7ad3``."""
+    parts = (part for part in re.split(r"[\W_]+", _STATE_NAME.sub("", names)) if not _GENERATED_NAME.search(part))
     return [word.lower() for part in parts for word in _NAME_PART.findall(part)]

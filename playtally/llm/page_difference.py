@@ -16,6 +16,8 @@ _PROSE = _PARAGRAPHS | set(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol section table tbody td th thead tr ul".split()
 )
 
+_WHOLE_PAGE = {"", "html", "body"}
+
 # A block around the headline with this many lines and characters is a story, however much else the page holds.
 _STORY_LINES, _STORY_CHARACTERS = 4, 400
 
@@ -24,8 +26,7 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> str:
     """The page's main lines, joined by blank lines. The first neighbour that is no copy of it is its partner."""
     shared = _shared_lines(page, neighbours)
     own = [0 if line in shared else prose for line, prose in enumerate(page.prose())]
-    headlines = [line for line, home in enumerate(page.homes) if page.tag(home) == "h1"]
-    headline = max(headlines, key=lambda line: own[line], default=None)
+    headline = _headline(page, own)
     story = _story_block(page, own, headline)
 
     styles, is_plain = _styles(page, story)
@@ -63,9 +64,17 @@ def _headings(page: Page) -> list[str]:
     return [page.title, *(text for text, home in zip(page.texts, page.homes) if page.tag(home) == "h1")]
 
 
+def _headline(page: Page, own: list[int]) -> int | None:
+    """The page's own ``h1``, or else the line that makes up most of its title, or else an ``h1`` that it shares."""
+    first_level = [line for line, home in enumerate(page.homes) if page.tag(home) == "h1"]
+    in_title = [line for line, text in enumerate(page.texts) if 2 * own[line] > len(page.title) and text in page.title]
+    candidates = [line for line in first_level if own[line]] or in_title or first_level
+    return max(candidates, key=lambda line: own[line], default=None)
+
+
 def _story_block(page: Page, own: list[int], headline: int | None) -> int:
-    """The article that the markup names, or else the smallest block that holds the headline and its text."""
-    weights = page.totals(own)
+    """The article that the markup names, else the smallest block with the headline and its text, or most text."""
+    weights, lengths = page.totals(own), page.totals(page.prose())
     has_headline = page.totals([line == headline for line in range(len(own))])
     line_counts = page.totals([1] * len(own))
     blocks = [block for block, lines in enumerate(line_counts) if lines]
@@ -75,14 +84,19 @@ def _story_block(page: Page, own: list[int], headline: int | None) -> int:
         if headline is None or has_headline[best] or 4 * weights[best] >= weights[0]:
             return best
 
-    def is_story(block: int) -> bool:
-        if headline is None or not own[headline]:
-            return line_counts[block] > 1 and 5 * weights[block] >= 4 * weights[0]
+    def has_most_text(block: int) -> bool:
+        elsewhere = weights[0] - weights[block]
+        return line_counts[block] > 1 and weights[block] >= elsewhere and lengths[block] >= 4 * elsewhere
+
+    def has_headline_and_text(block: int) -> bool:
         text = weights[block] - own[headline]
         is_long = line_counts[block] >= _STORY_LINES and text >= _STORY_CHARACTERS
         return bool(has_headline[block]) and (is_long or 3 * text >= weights[0] - own[headline])
 
-    return max((block for block in blocks if is_story(block) or page.tag(block) == "main"), default=0)
+    story = max(filter(has_headline_and_text, blocks), default=0) if headline is not None and own[headline] else 0
+    if page.tag(story) in _WHOLE_PAGE:
+        story = max(filter(has_most_text, blocks), default=0)
+    return max([story, *(block for block in blocks if page.tag(block) == "main")])
 
 
 def _styles(page: Page, story: int) -> tuple[dict[int, int], dict[int, bool]]:

@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class=c><h1>{title}</h1><div class=d>Print this</div>{body}
         <div class=e><h3>Readers write</h3><div><p>{noise}</div><div><p>{noise}!</div></div></div>
         <div class=f>{noise}</div>""",
+    "divs": """<div class=a>{noise}</div><div class=b><div class=c>{title}</div><div class="text has-ads">{body}</div>
+        </div><div class=d><div>{noise}</div><div>{noise}?</div></div><div>All rights reserved</div>""",
+    "loose headline": "<body><div>{noise}</div><h1>{title}</h1><div>{body}</div><div>All rights reserved</div>",
     "table": """<table><tr><td><a href=/a>Home</a> <a href=/b>{noise}</a><td><h1>{title}</h1>{body}
         <tr><td>All rights reserved</table>""",
     "bare": "<p>Welcome to our site<p>{title}{body}<p>All rights reserved",
@@ -72,6 +75,11 @@ def test_broken_markup_is_read_without_an_error(pieces):
     extracted("".join(pieces), "".join(pieces[1:]))
 
 
+@pytest.mark.parametrize("opening", ["<!--", "<!-- x>", '<a href="', "</", "<?"])
+def test_markup_that_never_ends_is_no_text(opening):
+    assert extracted("<p>cut off" + opening * 50_000) == ["cut off"]
+
+
 def test_references_white_space_and_blocks():
     markup = """<style>p{}</style><article><h1>A &amp; B</h1><p> one\n t<b>w</b>o&nbsp;&#x1F642; <!-- no --><br>three
         <script>x="</p>"</script><p hidden>no<ul><li>&lt;i&gt;<li>see <a href=/>this</a> page</ul>a<br> <br>b"""
