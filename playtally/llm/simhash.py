@@ -104,16 +104,29 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = 819
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}")
-    tiles = materialize(_tiles(prints, math.ceil(max(count, 1) / tile_size), radius, tile_size), "tiles")
-    lower = tiles.select(
+    shelved = _shelved(prints, math.ceil(max(count, 1) / tile_size), radius)
+    sizes = shelved.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    crowded = materialize(sizes.where(F.col("tiles") > 1), "crowded")
+
+    def with_tile_count(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, crowded, ["shelf", "ones"], "left").fillna(1, "tiles")
+
+    place = ["shelf", "ones", "tile"]
+    dealt = with_tile_count(shelved).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+    tiles = materialize(dealt.groupBy(*place).agg(F.collect_list("fingerprint").alias("members")), "tiles")
+
+    # A tile visits itself and the later tiles of its shelf whose population count is within the radius.
+    visitors = tiles.select(
         "shelf",
-        F.struct("ones", "tile").alias("place"),
+        F.struct("ones", "tile").alias("home"),
         F.col("members").alias("others"),
         F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
     )
-    pairs = lower.join(tiles, ["shelf", "ones"]).where(F.col("place") <= F.struct("ones", "tile"))
-    spread = pairs.repartition(shuffle_partitions(prints.sparkSession), "shelf", "place", "ones", "tile")
-    return spread.select("members", "others").mapInArrow(partial(_compare, radius=radius), "one long, other long")
+    visits = with_tile_count(visitors).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    visits = visits.where(F.col("home") <= F.struct("ones", "tile"))
+    # Comparing takes far longer than reading, so Spark must not merge these partitions by their size.
+    pairs = visits.repartition(shuffle_partitions(prints.sparkSession), *place).join(tiles, place)
+    return pairs.select("members", "others").mapInArrow(partial(_compare, radius=radius), "one long, other long")
 
 
 def _key(id_column: str, text_column: str) -> Column:
@@ -136,20 +149,16 @@ def _components(prints: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
     return labelled, labelled.groupBy("component").agg(F.min("key").alias("key"))
 
 
-def _tiles(prints: DataFrame, shelves_per_block: int, radius: int, tile_size: int) -> DataFrame:
-    """Rows of ``shelf``, population count ``ones``, ``tile`` and about ``tile_size`` ``members`` at most."""
+def _shelved(prints: DataFrame, shelves_per_block: int, radius: int) -> DataFrame:
+    """Each ``fingerprint`` with its population count ``ones``, once for the ``shelf`` of each block of its bits."""
     width = min(BITS // (radius + 1), BITS // 2)
     shelves = []
     for block in range(radius + 1):
         bits = F.shiftrightunsigned("fingerprint", block * width).bitwiseAND(2**width - 1)
         shelves.append(block * shelves_per_block + F.pmod(F.xxhash64(bits), F.lit(shelves_per_block)))
-    shelved = prints.select(
+    return prints.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*shelves)).alias("shelf")
     )
-    sizes = shelved.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    counted = skew_join(shelved, materialize(sizes.where(F.col("tiles") > 1), "crowded"), ["shelf", "ones"], "left")
-    tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).alias("tile")
-    return counted.groupBy("shelf", "ones", tile).agg(F.collect_list("fingerprint").alias("members"))
 
 
 def _compare(batches: Batches, radius: int) -> Batches:
