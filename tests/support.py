@@ -21,6 +21,7 @@ SCHEMAS = {
     **{name: table_schema(name) for name in TEXT_COLUMNS},
     **{SNAPSHOT_NAMES[summary.name]: summary.table.schema for summary in SUMMARIES},
     "feed_lines": "line_id bigint, feed string, file_name string, raw_line string",
+    "account_reviews": "review_id bigint, user_email string, reviewed_at timestamp, verdict string",
 }
 
 # With nothing broadcast, joins take the shuffled and salted paths that large tables take.

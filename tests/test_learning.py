@@ -244,6 +244,20 @@ def test_planted_accounts_are_the_most_suspicious(spark):
     assert [reasons for _, reasons in ranked[3:]] == [[]] * 41
 
 
+def test_held_out_verdicts_are_foreseen(spark, tmp_path):
+    jobs.predict_review_verdicts(spark, data_folder("sf0.1"), str(tmp_path))
+    assert min(recorded(tmp_path)[finding] for finding in ("shared", "automated")) >= 0.78
+
+
+def test_the_latest_clear_review_counts(spark, tmp_path):
+    early, late = at("2024-07-01T00:00"), at("2024-07-02T00:00")
+    reviews = [(1, "a", late, "unclear"), (2, "a", early, "shared"), (3, "a", None, "ordinary")]
+    reviews += [(5, "b", late, "automated"), (4, "b", late, "shared"), (6, None, late, "shared"), (7, "gone")]
+    source = write_source(tmp_path, user_replays=zip("abc"), account_reviews=reviews)
+    verdicts = jobs.predict_review_verdicts(spark, source).select("user_email", "verdict")
+    assert_rows(verdicts, [("a", "shared"), ("b", "automated"), ("c", None)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -254,6 +268,7 @@ def test_planted_accounts_are_the_most_suspicious(spark):
         jobs.predict_skips,
         jobs.song_vectors,
         jobs.suspicious_listeners,
+        jobs.predict_review_verdicts,
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
