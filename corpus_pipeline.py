@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the source of the tables. Its result
 is written to the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+In every stage, texts are read whole and a null text counts as empty. A null id loses every tie, a null source is a
+source, and repeated rows are copies of each other. Extra columns pass through unchanged whatever their names, unless
+the last stage has a result of the same name. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the source's ``documents``. Extra columns are carried along, and no rows give no rows."""
+    """Apply all stages to the source's ``documents``."""
     docs = scan(spark, sf_dir, "documents")
     folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:

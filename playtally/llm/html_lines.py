@@ -40,6 +40,7 @@ _ENDED_BY = {
 }
 
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[0-9][A-Za-z]")
 _STATE_NAME = re.compile(r"\b(?:has|no|with)[-_]\S*")
@@ -82,16 +83,21 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Parse any text as HTML, mending missing end tags. References are decoded and white space is collapsed."""
-    # A tag or comment that a cut-off page leaves open would be read as text, and in quadratic time.
-    cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
-    mended = html[: cut_off.start() if cut_off else None].removeprefix("\ufeff") + "<!---->"
     reader = _Reader()
-    # The parser rejects marked sections that it does not know; to a browser they are all comments.
-    reader.feed(mended.replace("<![", "<! ["))
+    reader.feed(_mended(html))
     reader.close()
     return reader.finished()
 
 
+def _mended(html: str) -> str:
+    """The markup without what the standard parser stumbles on, and a browser does not."""
+    # A tag or comment that a cut-off page leaves open would be read as text, and in quadratic time.
+    cut_off = _MARKUP_START.search(html, html.rfind(">") + 1)
+    closed = html[: cut_off.start() if cut_off else None].removeprefix("\ufeff") + "<!---->"
+    # Unknown marked sections and references of thousands of digits would raise errors.
+    return _ENDLESS_REFERENCE.sub("\ufffd", closed.replace("<![", "<! ["))
+
+
 class _Open(NamedTuple):
     tag: str
     block: int

@@ -31,18 +31,16 @@ def main_text(page: Page, neighbours: Iterable[Page]) -> str:
 
     styles, is_plain = _styles(page, story)
     lines = [line for line, home in enumerate(page.homes) if home in styles and not _is_link(page, line)]
-    by_style: Counter[int] = Counter()
-    for line in lines:
-        by_style[styles[page.homes[line]]] += own[line] if line != headline else 0
-    body_style = max(+by_style, key=by_style.get, default=None)
+    body_style = _body_style(page, own, headline, styles)
     body = {line for line in lines if styles[page.homes[line]] == body_style}
 
+    # Shared text stays if it is an article's own prose, or is quoted between the page's own paragraphs.
     if page.tag(story) == "article":
         spared = body | {headline} | {line for line in lines if is_plain[page.homes[line]]}
     else:
         written = sorted(body - shared)
-        spared = {line for line in body if written[0] < line < written[-1]}
-    deleted = _with_their_boxes(page, lines, shared - spared, body | {headline})
+        spared = {line for line in body if written and written[0] < line < written[-1]}
+    deleted = _with_their_boxes(page, lines, shared - spared, body | spared | {headline})
     kept = {line for line in lines if line not in deleted}
     if headline is not None and own[headline] and headline < min(kept, default=headline + 1):
         kept.add(headline)
@@ -96,7 +94,27 @@ def _story_block(page: Page, own: list[int], headline: int | None) -> int:
     story = max(filter(has_headline_and_text, blocks), default=0) if headline is not None and own[headline] else 0
     if page.tag(story) in _WHOLE_PAGE:
         story = max(filter(has_most_text, blocks), default=0)
-    return max([story, *(block for block in blocks if page.tag(block) == "main")])
+    return max([_widened(page, own, headline, story), *(block for block in blocks if page.tag(block) == "main")])
+
+
+def _widened(page: Page, own: list[int], headline: int | None, block: int) -> int:
+    """The block around this one that also holds its fellow sections, whose text is set in the same style."""
+    styles, _ = _styles(page, 0)
+    inside, _ = _styles(page, block)
+    style = _body_style(page, own, headline, {inner: styles[inner] for inner in inside})
+    alike = page.totals([length * (styles[home] == style) for home, length in zip(page.homes, own)])
+    while alike[block] < alike[0]:
+        block = page.parents[block]
+    return block
+
+
+def _body_style(page: Page, own: list[int], headline: int | None, styles: dict[int, int]) -> int | None:
+    """The style in which the given blocks hold most of the page's own text."""
+    lengths: Counter[int] = Counter()
+    for line, home in enumerate(page.homes):
+        if own[line] and home in styles and line != headline:
+            lengths[styles[home]] += own[line]
+    return max(lengths, key=lengths.get, default=None)
 
 
 def _styles(page: Page, story: int) -> tuple[dict[int, int], dict[int, bool]]:

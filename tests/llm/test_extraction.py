@@ -37,7 +37,7 @@ LAYOUTS = {
 }
 
 # Pieces of markup, some broken on purpose.
-SCRAPS = "<p> </p> <h1> <article> </div> <div> <nav> <li> <![x <!-- <a &#x110000; < > x y".split()
+SCRAPS = "<p>|</p>|<h1>|<article>|</div>|<div>|<nav>|<![x|<!--|<a href=/>a long link</a>|&#x110000;|<|x|y".split("|")
 
 
 def story(seed):
@@ -84,6 +84,7 @@ def test_references_white_space_and_blocks():
     markup = """<style>p{}</style><article><h1>A &amp; B</h1><p> one\n t<b>w</b>o&nbsp;&#x1F642; <!-- no --><br>three
         <script>x="</p>"</script><p hidden>no<ul><li>&lt;i&gt;<li>see <a href=/>this</a> page</ul>a<br> <br>b"""
     assert extracted(markup) == ["A & B", "one two 🙂 three", "<i>", "see this page", "a", "b"]
+    assert extracted(f"&#{'9' * 5000};") == ["\ufffd"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -97,6 +98,13 @@ def test_a_copy_is_passed_over_and_a_quoted_paragraph_stays(layout):
     assert extracted(page(layout, 1), page(layout, 3, story(1)), page(layout, 2, quoting)) == story(1)
 
 
+def test_a_story_goes_on_in_further_sections_of_its_style():
+    title, *paragraphs = blocks = story(1) + story(2)[1:]
+    first, second = ("".join(f"<p>{text}" for text in part) for part in (paragraphs[:3], paragraphs[3:]))
+    sections = f"<div class=s><h1>{title}</h1>{first}</div><div class=ad>Buy</div><div class=s>{second}</div>"
+    assert extracted(f"<div>{sections}</div><div><p>{prose(3)}</div>") == blocks
+
+
 def test_each_page_meets_its_nearest_url_on_its_own_host_across_all_cuts(spark):
     sections = ["http://big.example/a/", "https://BIG.example/b/", "http://big.example/c/", "//other.example/c/"]
     rows = [
