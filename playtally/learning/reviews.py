@@ -1,4 +1,4 @@
-"""Which accounts a reviewer would call shared or automated, learned from the reviews made so far."""
+"""Which accounts a manual check would find shared or automated, learned from the reviews made so far."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
