@@ -14,6 +14,7 @@ from playtally.reports.definitions import REPORT_SOURCES, REPORTS, TOP_ARTISTS,
 from playtally.sinks.report_files import RECORD, export_report
 from playtally.sources.report_files import import_report
 from playtally.sources.tables import read_table, read_tables
+from tests import support
 from tests.small_catalog import TABLES, U1, U2, U3
 from tests.support import assert_rows, frame, rows_of, write_source
 
@@ -160,6 +161,17 @@ def test_import_infers_types_without_a_schema(spark, tmp_path):
     assert_rows(import_report(spark, f"{tmp_path}/report.csv"), [("Ana", 1.5, 2), ("Beto", None, 3)])
 
 
+def test_a_single_file_is_read_by_many_tasks_unless_a_name_spans_lines(spark, tmp_path):
+    for name, is_split in [('a, "b"', True), ("a\nb", False)]:
+        path, rows = tmp_path / f"{is_split}.csv", [(name, number) for number in range(500)]
+        with path.open("w", newline="") as file:
+            csv.writer(file).writerows([("name", "total"), *rows])
+        with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            report = import_report(spark, str(path), "name string, total int")
+            assert_rows(report, rows)
+            assert (report.rdd.getNumPartitions() > 1) == is_split
+
+
 # Both files are damaged on purpose.
 @pytest.mark.parametrize("content", ["total,name\n1,2\n", "name,total\nAna,many\n"])
 def test_import_refuses_a_wrong_header_or_value(spark, tmp_path, content):
