@@ -126,7 +126,9 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = 819
     visits = visits.where(F.col("home") <= F.struct("ones", "tile"))
     # Comparing takes far longer than reading, so Spark must not merge these partitions by their size.
     pairs = visits.repartition(shuffle_partitions(prints.sparkSession), *place).join(tiles, place)
-    return pairs.select("members", "others").mapInArrow(partial(_compare, radius=radius), "one long, other long")
+    links = pairs.select("members", "others").mapInArrow(partial(_compare, radius=radius), "one long, other long")
+    # A retried task may choose another forest. Written down, parts of two attempts can never be mixed.
+    return materialize(links, "links")
 
 
 def _key(id_column: str, text_column: str) -> Column:
