@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import byte_bpe, jobs
+from playtally.llm.__main__ import main
 from playtally.llm.columns import bytes_or_empty
 from playtally.llm.exact_dedup import drop_exact_duplicates
 from playtally.llm.mixing import apply_mix, plan_mix
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main({"run": run})

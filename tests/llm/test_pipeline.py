@@ -6,7 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from playtally.cli import jobs_in
+from playtally.llm import jobs
+from playtally.llm.__main__ import main
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_table
 from tests.support import arrow_table, assert_rows, data_folder, rows_of
 
 
@@ -49,3 +52,9 @@ def test_a_stage_shuffles_its_result_at_most_once_and_keeps_one_python_worker(sp
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, source_of(spark, tmp_path, [])).isEmpty()
+
+
+def test_the_command_line_offers_ten_jobs_and_writes_a_result(spark, tmp_path):
+    assert len(jobs_in(jobs)) == 10
+    main(jobs_in(jobs), ["exact_copies", "--source", data_folder("sf0.001"), "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(sample_table("documents", "sf0.001"))
