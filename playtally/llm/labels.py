@@ -18,7 +18,8 @@ def labelled_sample(
 ) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_rows`` ids, drawn by hash, so that every run draws the same.
 
-    Labels other than 0 and 1, and ids that have both, are left out. A null text is empty.
+    Labels other than 0 and 1, and ids that have both, are left out. A null text is empty. An id with several rows
+    gives only its first text by code point, so repeats can neither exceed the bound nor crowd out other documents.
     """
     draw = F.pmod(F.xxhash64(named(id_column)), F.lit(_DRAWS))
     usable = labels.select(named(id_column).alias("id"), named(label_column).alias("label"), draw.alias("draw"))
@@ -28,4 +29,7 @@ def labelled_sample(
     drawn = agreed.where(F.col("label").isin(0, 1)).orderBy("draw", "id").limit(max_rows)
     texts = docs.select(named(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     # The limit bounds this broadcast, which spares the texts a shuffle.
-    return texts.join(F.broadcast(drawn), "id").select("text", F.col("label").cast("int"))
+    sample = texts.join(F.broadcast(drawn), "id")
+    if not sample.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        sample = sample.groupBy("id", "label").agg(F.min("text").alias("text"))
+    return sample.select("text", F.col("label").cast("int"))

@@ -65,6 +65,12 @@ def test_the_sample_is_bounded_repeatable_and_without_unclear_labels(spark):
     assert len(drawn := sample(labels, 20)) == 20 and drawn == sample(labels.repartition(3), 20)
 
 
+def test_an_id_with_many_rows_takes_one_place_in_the_sample(spark):
+    docs = documents(spark, [(1, "a"), (2, None), *[(3, "copy")] * 200, *((3, f"text {n}") for n in range(200))])
+    labels = frame(spark, [(1, 1), (2, 0), (3, 1)], LABELS)
+    assert_rows(labelled_sample(docs, labels, "quality", 3, "doc_id", "text"), [("a", 1), ("", 0), ("copy", 1)])
+
+
 @pytest.mark.parametrize(
     ("labels", "odds"), [([], 1), ([(1, 1), (2, None)], 2), ([(1, 1), (2, 0), (3, 0)], 2 / 3)], ids=str
 )
