@@ -5,15 +5,15 @@ at least as many bits as their counts do, so pairs of tiles whose counts lie fur
 skipped. The other pairs are spread over tasks and compared in full, by exclusive-or and bit count.
 
 Alone, that would grow with the square of the corpus. So tiles stand on shelves and meet only their own shelf.
-Fingerprints within the radius agree on one of radius + 1 blocks of bits, and each block names a shelf, so no
-link is lost. A crowded shelf just has more tiles.
+Cut into blocks of bits, fingerprints within the radius agree on all but at most radius blocks. Every such choice of
+blocks names a shelf, so no link is lost (Manku, Jain and Das Sarma, 2007). A crowded shelf just has more tiles.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,9 +102,8 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = 819
 
     A task returns a spanning forest of the pairs that it finds, so a dense cluster does not give all its pairs.
     """
-    if not 0 <= radius < BITS:
-        raise ValueError(f"the radius must be from 0 to {BITS - 1}")
-    shelved = _shelved(prints, math.ceil(max(count, 1) / tile_size), radius)
+    shelves = math.ceil(max(count, 1) / tile_size)
+    shelved = _shelved(prints, shelf_masks(shelves, radius), shelves)
     sizes = shelved.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     crowded = materialize(sizes.where(F.col("tiles") > 1), "crowded")
 
@@ -131,6 +130,26 @@ def close_links(prints: DataFrame, count: int, radius: int, tile_size: int = 819
     return materialize(links, "links")
 
 
+def shelf_masks(shelves: int, radius: int) -> list[int]:
+    """Masks of bits, as longs, such that any two fingerprints within the radius agree under one of them.
+
+    Finer blocks give wider masks, which can tell more ``shelves`` apart, but also more masks to compare under.
+    The cut with the fewest comparisons is taken: at radius 3, four masks of 16 bits, then ten of 24 and so on.
+    """
+    if not 0 <= radius < BITS:
+        raise ValueError(f"the radius must be from 0 to {BITS - 1}")
+
+    def comparisons(blocks: int) -> float:
+        mask_bits = (blocks - radius) * (BITS // blocks)
+        return math.comb(blocks, radius) / min(shelves, 2**mask_bits)
+
+    blocks = min(range(radius + 1, BITS + 1), key=comparisons)
+    width = BITS // blocks
+    block_masks = [(2**width - 1) << (block * width) for block in range(blocks)]
+    masks = [sum(agreeing) for agreeing in combinations(block_masks, blocks - radius)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
 def _key(id_column: str, text_column: str) -> Column:
     """Orders documents by id, null last, and tells apart those that share one."""
     identifier = named(id_column)
@@ -151,13 +170,12 @@ def _components(prints: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
     return labelled, labelled.groupBy("component").agg(F.min("key").alias("key"))
 
 
-def _shelved(prints: DataFrame, shelves_per_block: int, radius: int) -> DataFrame:
-    """Each ``fingerprint`` with its population count ``ones``, once for the ``shelf`` of each block of its bits."""
-    width = min(BITS // (radius + 1), BITS // 2)
+def _shelved(prints: DataFrame, masks: list[int], shelves_per_mask: int) -> DataFrame:
+    """Each ``fingerprint`` with its population count ``ones``, once for its ``shelf`` under each mask."""
     shelves = []
-    for block in range(radius + 1):
-        bits = F.shiftrightunsigned("fingerprint", block * width).bitwiseAND(2**width - 1)
-        shelves.append(block * shelves_per_block + F.pmod(F.xxhash64(bits), F.lit(shelves_per_block)))
+    for number, mask in enumerate(masks):
+        bits = F.col("fingerprint").bitwiseAND(mask)
+        shelves.append(number * shelves_per_mask + F.pmod(F.xxhash64(bits), F.lit(shelves_per_mask)))
     return prints.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*shelves)).alias("shelf")
     )

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from playtally.llm import jobs
-from playtally.llm.simhash import close_links, drop_near_duplicates, near_duplicates
+from playtally.llm.simhash import close_links, drop_near_duplicates, near_duplicates, shelf_masks
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_table
 from tests.support import assert_rows, data_folder, frame, rows_of
 
@@ -51,15 +51,34 @@ def test_odd_rows_get_their_fingerprint_and_component(spark):
     assert_rows(near_duplicates(documents(spark, rows)), expected)
 
 
-@pytest.mark.parametrize(("radius", "tile_size"), [(3, 8192), (3, 5), (7, 16)])
-def test_tiles_connect_what_all_pairs_do(spark, no_broadcast, radius, tile_size):
+@pytest.mark.parametrize("radius", range(4))
+@pytest.mark.parametrize("shelves", [1, 10**6, 10**9])
+def test_some_mask_misses_any_bits_that_differ_within_the_radius(shelves, radius):
+    masks = shelf_masks(shelves, radius)
+    differences = map(sum, combinations([1 << bit for bit in range(64)], radius))
+    assert all(any(not mask & difference for mask in masks) for difference in differences)
+
+
+def test_a_fingerprint_meets_few_more_others_in_a_million_times_the_corpus():
+    def met(count):
+        shelves = count // 8192
+        return sum(count / min(shelves, 2 ** (mask % 2**64).bit_count()) for mask in shelf_masks(shelves, 3))
+
+    assert met(2**40) <= 5 * met(2**20)
+
+
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "claimed_count"), [(3, 8192, None), (3, 5, None), (7, 16, None), (3, 8192, 10**11)]
+)
+def test_tiles_connect_what_all_pairs_do(spark, no_broadcast, radius, tile_size, claimed_count):
     chance = random.Random(tile_size)
     prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(30)), *range(2**40, 2**40 + 128)]
     for _ in range(400):
         flips = chance.sample(range(64), chance.choice([1, radius, radius, radius + 1]))
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in flips))
     prints = {signed(value) for value in prints}
-    links = rows_of(close_links(frame(spark, zip(prints), "fingerprint bigint"), len(prints), radius, tile_size))
+    table = frame(spark, zip(prints), "fingerprint bigint")
+    links = rows_of(close_links(table, claimed_count or len(prints), radius, tile_size))
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, radius))
 
 
