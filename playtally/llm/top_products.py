@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from playtally.llm.columns import named
 from playtally.llm.tasks import Batches
+from playtally.operators.skew import skew_join
 from playtally.session import shuffle_partitions
-from playtally.workspace import materialize, materialize_measuring
+from playtally.workspace import materialize
 
 _BUCKET_ROWS = 512
 # A bucket's shortest vector has at least this share of the length of its longest.
@@ -80,24 +81,35 @@ def top_products(
 
     probed = _probe(_usable(queries, id_column, vector_column), bands, k, exclude_own_id)
     probed = probed.where(F.col("last_band") >= 0).withColumn("query", F.monotonically_increasing_id())
-    probed, seen = materialize_measuring(probed, "queries", queries=F.count("*"), last_band=F.max("last_band"))
-    blocks = max(1, math.ceil(seen["queries"] / rows_per_task))
+    asking, asked = in_blocks(materialize(probed, "queries"), bands, rows_per_task)
 
     def search_band(block: pa.Table, band: pa.Table) -> pa.Table:
         rows, ids, scores = search(block, block["floor"].to_numpy(), band, k, exclude_own_id)
         return pa.table([block["query"].take(rows), block["id"].take(rows), ids, scores], names=result_names)
 
     result_names = ["query", "query_id", "id", "score"]
-    asking = probed.withColumn("band", F.explode(F.sequence(F.lit(0), "last_band")))
-    asking = asking.withColumn("block", F.pmod(F.hash("query"), F.lit(blocks)))
-    asked = bands.where(F.col("band") <= (seen["last_band"] or 0))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     cells = asking.groupBy("band", "block").cogroup(asked.groupBy("band", "block"))
     found = cells.applyInArrow(search_band, ", ".join(f"{name} long" for name in result_names))
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def in_blocks(queries: DataFrame, bands: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors, each once for every ``band`` and ``block`` in which it takes part.
+
+    The queries are cut into blocks anew for each band. So a band that few of them reach is sent to few tasks, and
+    one that none reaches stays where it is.
+    """
+    reached = F.explode(F.sequence(F.lit(0), "last_band"))
+    askers = queries.groupBy("last_band").count().withColumn("band", reached).groupBy("band")
+    demand = materialize(askers.agg(F.ceil(F.sum("count") / block_rows).cast("int").alias("blocks")), "demand")
+
+    asking = skew_join(queries.withColumn("band", reached), demand, "band")
+    asking = asking.withColumn("block", F.pmod(F.hash("query"), "blocks"))
+    asked = bands.join(demand, "band").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return asking.drop("blocks"), asked.drop("blocks")
+
+
 def search(queries: pa.Table, floors: np.ndarray, vectors: pa.Table, k: int, exclude_own_id: bool) -> np.ndarray:
     """Each query's ``k`` best vectors that reach its floor, as three rows: the query's row, the id and the score."""
     results = [np.empty((3, 0), np.int64)]

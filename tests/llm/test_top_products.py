@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playtally.llm import jobs, sql
-from playtally.llm.top_products import length_buckets, search, top_products, unpruned
+from playtally.llm.top_products import in_blocks, length_buckets, search, top_products, unpruned
 from tests.llm.corpus import assert_matches_sql
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, data_folder, frame
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.int64())})
 
@@ -52,6 +52,13 @@ def test_bands_and_blocks_find_what_all_products_do(spark, spread):
     assert_rows(found, all_products(rows[::4], rows, 5))
 
 
+def test_one_far_reaching_query_does_not_send_every_band_to_every_block(spark, no_broadcast):
+    queries = frame(spark, [*((n, 0) for n in range(99)), (99, 2)], "query bigint, last_band int")
+    asking, asked = in_blocks(queries, frame(spark, zip(range(4)), "band int"), block_rows=10)
+    assert_rows(asked.select("band", "block"), [*((0, block) for block in range(10)), (1, 0), (2, 0)])
+    assert_rows(asking.where("band > 0").select("query", "band", "block"), [(99, 1, 0), (99, 2, 0)])
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1), max_size=3), min_size=1, max_size=14))
 def test_a_task_is_exact_for_zero_negative_ragged_and_huge_vectors(vectors):
