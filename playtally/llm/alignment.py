@@ -34,8 +34,15 @@ def _matched(places: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterato
 
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each beginning of ``right``."""
-    lengths = np.zeros(len(right) + 1, np.int32)
-    for line in left:
-        lengths[1:] = np.maximum.accumulate(np.where(right == line, lengths[:-1] + 1, lengths[1:]))
-    return lengths
+    """The length of the longest common subsequence of ``left`` and each beginning of ``right``.
+
+    Only pairs of equal lines are visited (Hunt and Szymanski, 1977), and even long pages have few of those.
+    """
+    by_line = np.argsort(right, kind="stable")
+    starts, stops = (np.searchsorted(right, left, side, sorter=by_line) for side in ("left", "right"))
+    # The first place in ``right`` at which a common subsequence of each length can end.
+    ends = np.full(len(right), len(right))
+    for line in np.flatnonzero(starts < stops):
+        matches = by_line[starts[line] : stops[line]]
+        np.minimum.at(ends, ends.searchsorted(matches), matches)
+    return ends.searchsorted(np.arange(len(right) + 1))

@@ -21,12 +21,12 @@ _NOT_TEXT = set(
 )
 _FURNITURE_TAGS = {"aside", "dialog", "fieldset", "footer", "form", "header", "menu", "nav"}
 
-# Words in a class, id or role that mark furniture.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that mark an advert, and those that mark any furniture.
+_ADVERT_WORDS = set("ad ads advert advertisement adverts banner promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
+    "replies reply search share sharing sidebar signup social subscribe toolbar widget".split()
 )
 
 # The open blocks that a start tag ends although their end tag is missing. Every block ends a paragraph.
@@ -116,6 +116,7 @@ class _Reader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._in_sentence = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -147,7 +148,8 @@ class _Reader(HTMLParser):
             self._page.title = self._page.title or " ".join(data.split())
         elif not inside.is_hidden:
             self._pieces.append(data)
-            self._after_break &= data.isspace()
+            if last := data.rstrip()[-1:]:
+                self._after_break, self._in_sentence = False, last.isalnum() or last in ",;("
             self._linked += len(" ".join(data.split())) + 1 if inside.is_link else 0
 
     def finished(self) -> Page:
@@ -155,7 +157,8 @@ class _Reader(HTMLParser):
         self._end_line()
         page = self._page
         marks = self._inherited_marks()
-        kept = [line for line, home in enumerate(page.homes) if not marks[home] or self._is_headline(line, marks[home])]
+        headlines = self._headlines_in_headers(marks)
+        kept = [line for line, home in enumerate(page.homes) if not marks[home] or line in headlines]
         page.texts, page.linked, page.homes = (
             [values[line] for line in kept] for values in (page.texts, page.linked, page.homes)
         )
@@ -166,8 +169,11 @@ class _Reader(HTMLParser):
         classes, marks, kind = [], {tag} & _FURNITURE_TAGS, tag
         if attributes:
             classes = _words(attributes.get("class", ""))
-            role = attributes.get("role", "")
-            marks |= _FURNITURE_WORDS.intersection(classes + _words(f"{attributes.get('id', '')} {role}"))
+            role, name = attributes.get("role", ""), _words(attributes.get("id", ""))
+            marks |= _FURNITURE_WORDS.intersection(classes + _words(role))
+            # A heading's id mostly repeats its text, as in "social-history", so one word of it says nothing.
+            if tag not in HEADINGS or _FURNITURE_WORDS.issuperset(name):
+                marks |= _FURNITURE_WORDS.intersection(name)
             is_hidden |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
             is_link |= tag == "a" and "href" in attributes
             if role in ("article", "main") or attributes.get("itemprop") == "articleBody":
@@ -178,17 +184,23 @@ class _Reader(HTMLParser):
             block, block_depth = len(self._page.parents) - 1, len(self._open)
             if marks and kind not in ("html", "body", "main"):
                 self._marks[block] = marks
-        elif marks and not self._open_tags["pre"] and not self._open_tags["code"]:
+        elif marks and not self._is_running_text(marks):
             is_hidden = True
         self._open.append(_Open(tag, block, block_depth, is_hidden or tag in _NOT_TEXT, is_link))
         self._open_tags[tag] += 1
 
+    def _is_running_text(self, marks: set[str]) -> bool:
+        """Whether a marked inline element stays: any in code, and all but adverts within a paragraph's sentence."""
+        if self._open_tags["pre"] or self._open_tags["code"]:
+            return True
+        return self._in_sentence and self._page.tag(self._open[-1].block) == "p" and marks.isdisjoint(_ADVERT_WORDS)
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._page.texts.append(text)
             self._page.linked.append(self._linked)
             self._page.homes.append(self._open[-1].block)
-        self._pieces, self._linked, self._after_break = [], 0, False
+        self._pieces, self._linked, self._after_break, self._in_sentence = [], 0, False, False
 
     def _inherited_marks(self) -> list[set[str]]:
         """The furniture marks on and around each block. A block that wraps the content, whatever its name, has none."""
@@ -206,14 +218,17 @@ class _Reader(HTMLParser):
             marks.append(marks[parent] | self._marks[block] if is_marked else marks[parent])
         return marks
 
-    def _is_headline(self, line: int, marks: set[str]) -> bool:
-        """Tell the headline in an article's own header from the site's name in the header of the page."""
-        page, block = self._page, self._page.homes[line]
-        if marks != {"header"} or page.tag(block) != "h1":
-            return False
-        while block and page.tag(block) not in ("article", "main"):
-            block = page.parents[block]
-        return bool(block) or (not page.linked[line] and page.title.startswith(page.texts[line]))
+    def _headlines_in_headers(self, marks: list[set[str]]) -> set[int]:
+        """The lines that are the headline in an article's own header, and not the site's name in that of the page."""
+        page, in_content = self._page, [False]
+        for block, parent in enumerate(page.parents[1:], 1):
+            in_content.append(in_content[parent] or page.tag(block) in ("article", "main"))
+        return {
+            line
+            for line, home in enumerate(page.homes)
+            if marks[home] == {"header"} and page.tag(home) == "h1"
+            if in_content[home] or (not page.linked[line] and page.title.startswith(page.texts[line]))
+        }
 
 
 def _words(names: str) -> list[str]:

@@ -70,6 +70,11 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert len(set(places)) == lengths[-1] and all(own[place] in rest for place in places)
 
 
+def test_long_pages_with_the_same_lines_in_another_order_are_aligned_whole():
+    lines = list(range(40_000))
+    assert common_subsequence(lines, lines[15_000:] + lines[:15_000]) == lines[15_000:]
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_is_read_without_an_error(pieces):
     extracted("".join(pieces), "".join(pieces[1:]))
@@ -87,6 +92,18 @@ def test_references_white_space_and_blocks():
     assert extracted(f"&#{'9' * 5000};") == ["\ufffd"]
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        ("<p>At <span class=share-price>42</span>, <a class=search href=/>it</a> rose.", ["At 42, it rose."]),
+        ("<p>It rose <span class=ad>Buy now</span> again. <a class=share href=/>Share</a>", ["It rose again."]),
+        ("<h2 id=social-history>Social history</h2><h2 id=comments>Comments</h2>", ["Social history"]),
+    ],
+)
+def test_a_name_that_only_sounds_like_furniture_costs_no_words(markup, blocks):
+    assert extracted(f"<article><h1>Title</h1>{markup}<p>{prose(1)}</article>") == ["Title", *blocks, prose(1)]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_story_is_left(layout):
     assert extracted(page(layout, 1), page(layout, 2)) == story(1)
