@@ -70,10 +70,13 @@ def encode(
     """Add ``token_ids`` and, with ``offsets``, each token's span in code points: ``token_starts``, ``token_ends``.
 
     With ``round_trip``, the ids are also decoded into ``decoded_bytes``. That takes half the Python workers of a
-    separate ``decode``. Tokens that share a character all cover it. There are no special tokens. Null and empty
-    texts give empty arrays, and long ones are encoded whole. Every row is returned, repeats too, and input
-    columns with a result's name are replaced.
+    separate ``decode``. Tokens that share a character all cover it. Null and empty texts give empty arrays, and
+    long ones are encoded whole. Every row is returned, repeats too, and input columns with a result's name are
+    replaced. The tokenizer's special tokens, truncation and padding are not used. One that adds or drops bytes,
+    by a normalizer or a leading space, is an error.
     """
+    if tokenizer.normalizer is not None or not _keeps_bytes(tokenizer.pre_tokenizer):
+        raise ValueError("the tokenizer must be byte-level and leave the bytes of a text as they are")
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
     fields = dict.fromkeys(["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"], "array<int>")
     fields |= {"decoded_bytes": "binary"} if round_trip else {}
@@ -117,6 +120,9 @@ class _Encoder:
     def __init__(self, tokenizer: Tokenizer, token_lengths: pa.Array):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._token_lengths = token_lengths.fill_null(0).to_numpy()
         self._words = pa.array([], pa.string())
@@ -127,6 +133,8 @@ class _Encoder:
         # The last white space before a word always begins a match of the pattern, so a cut there changes nothing.
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _IS_SPACE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
+        # White space that ends a text stands before no word, whatever the next text begins with.
+        is_cut[bounds[bounds > 0] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
@@ -162,6 +170,12 @@ class _Encoder:
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
 
 
+def _keeps_bytes(splitter: pre_tokenizers.PreTokenizer | None) -> bool:
+    trial = "One  été\n"
+    pieces = splitter.pre_tokenize_str(trial) if splitter is not None else []
+    return "".join(piece for piece, _ in pieces) == trial.encode().decode("latin-1").translate(BYTE_TO_CHARACTER)
+
+
 def _decoded(documents: pa.ListArray, tokens: pa.Array) -> pa.Array:
     ids, lengths = documents.flatten(), pc.list_value_length(documents).fill_null(0)
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

@@ -7,6 +7,7 @@ import sys
 
 import pytest
 import tiktoken
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from playtally.llm import byte_bpe, jobs
 from tests.llm.corpus import ODD_ROWS, documents, sample_table
@@ -28,6 +29,11 @@ def plain_encode():
     return encoding.encode_ordinary
 
 
+@pytest.fixture
+def loaded_tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def awkward_texts():
     chance = random.Random(0)
     return ["".join(chance.choices(PIECES + [" "] * 20, k=chance.randrange(30))) for _ in range(2000)]
@@ -58,6 +64,30 @@ def test_ids_that_end_inside_a_character_or_are_unknown(spark, tokenizer):
     assert_rows(byte_bpe.decode(ids, tokenizer), cases)
 
 
+def test_a_loaded_tokenizer_neither_cuts_nor_pads_nor_reads_special_tokens(spark, loaded_tokenizer):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    loaded_tokenizer.enable_truncation(4)
+    loaded_tokenizer.enable_padding(length=64)
+    texts = awkward_texts()[:200]
+    encoded = byte_bpe.encode(documents(spark, enumerate(texts)).coalesce(1), loaded_tokenizer)
+    assert dict(rows_of(encoded.select("doc_id", "token_ids"))) == dict(enumerate(map(plain.encode_ordinary, texts)))
+
+
+@pytest.mark.parametrize(
+    ("part", "step"),
+    [
+        ("normalizer", normalizers.Lowercase()),
+        ("pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=True)),
+        ("pre_tokenizer", pre_tokenizers.Whitespace()),
+    ],
+)
+def test_a_tokenizer_that_changes_the_bytes_is_refused(spark, loaded_tokenizer, part, step):
+    setattr(loaded_tokenizer, part, step)
+    with pytest.raises(ValueError, match="byte-level"):
+        byte_bpe.encode(documents(spark, []), loaded_tokenizer)
+
+
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), tokenizer), tokenizer).collect() == []
 
