@@ -1,6 +1,7 @@
 """How much the heavier jobs shuffle, on rows that are made up for the tests."""
 
 from playtally.learning.vectors import title_vectors
+from playtally.reports.definitions import user_listening_patterns
 from tests.traffic import random_plays, shuffled
 
 
@@ -11,3 +12,10 @@ def test_further_smoothing_steps_shuffle_no_links(spark, no_broadcast):
             assert len(title_vectors(plays, dimensions=4, iterations=iterations).collect()) == 100
         rows.append(traffic.rows)
     assert rows[1] - rows[0] <= 2 * 4 * 100
+
+
+def test_the_listening_report_shuffles_each_play_once(spark):
+    with shuffled(spark) as traffic:
+        report = user_listening_patterns(random_plays(spark, 4_000, listeners=400, titles=4_000)).collect()
+    assert [row.total_plays for row in report] == [10] * 400
+    assert traffic.rows == 4_000
