@@ -6,7 +6,8 @@ title's score is its chance by way of its likeliest shelf. Plays name no artist,
 artists share tells nothing about either and stands in the catalog only.
 
 Every listener gets their exact best titles, yet none is compared with the whole catalog: shelves are
-sorted once, and each is read only as far as a title on it could still make the listener's list.
+sorted once, and each is read only as far as a title on it could still make the listener's list. Listeners
+and titles go by numbers until the lists are made, which keeps the shuffles narrow.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero
 from playtally.functions.predicates import all_present
+from playtally.operators.identifiers import short_codes, with_ids
 from playtally.operators.ranking import running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.reports.catalog import main_genres
@@ -25,8 +27,11 @@ _CATALOG = 0
 # A shelf may have been picked by chance, so its picks count for half until there are this many.
 _PRIOR_PICKS = 3
 
-# Positions on a shelf are listed this many at a time, to keep arrays small for a listener who heard it all.
-_POSITIONS_PER_PAGE = 10_000
+# Shelves are read in pages of this many positions, so a listener asks once for a page and not for each title.
+_POSITIONS_PER_PAGE = 64
+
+# The titles of a listener with more plays than this are ranked in several pieces.
+_PLAYS_PER_PIECE = 200_000
 
 
 class Recommender:
@@ -34,9 +39,16 @@ class Recommender:
 
     def __init__(self, history: DataFrame, songs: DataFrame, artists: DataFrame, places: int = 10):
         self.places = places
-        self.heard = materialize(history.select("user_email", "song_title").distinct(), "heard")
-        self.stock = materialize(_stock(self.heard, songs, artists), "stock")
+        pieces = F.ceil(F.count("*") / _PLAYS_PER_PIECE).alias("pieces")
+        self.listeners = with_ids(history.groupBy("user_email").agg(pieces), "listener")
+        # Titles are numbered in text order, so that their numbers break ties as the titles would.
+        titles = materialize(history.select("song_title").distinct(), "heard-titles")
+        self.titles = materialize(running_total(titles, ["song_title"], F.lit(1), "title"), "title-numbers")
+        self.heard = materialize(_heard(history, self.listeners, self.titles), "heard")
+        self.stock = materialize(_stock(self.heard, self.titles, songs, artists), "stock")
         self.tastes = materialize(_tastes(self.heard, self.stock, places), "tastes")
+        entries = F.collect_list(F.struct("position", "title", "demand")).alias("entries")
+        self.pages = materialize(self.stock.groupBy(_page(F.col("position")).alias("page")).agg(entries), "pages")
 
     def recommend(self) -> DataFrame:
         """For each listener, the new titles with the highest chance under their taste."""
@@ -44,27 +56,37 @@ class Recommender:
 
     def baseline(self) -> DataFrame:
         """For each listener, the most widely heard titles that are new to them."""
-        return self._best_new_titles(self.tastes.where(F.col("shelf") == _CATALOG))
+        return self._best_new_titles(self.tastes.where("is_catalog"))
 
     def _best_new_titles(self, tastes: DataFrame) -> DataFrame:
-        listeners = tastes.groupBy("user_email").agg(F.max("assured").alias("bar"), F.max("picks").alias("titles"))
-        in_reach = skew_join(tastes, listeners, "user_email").where(F.col("lift") * F.col("top") >= F.col("bar"))
+        listeners = tastes.groupBy("listener").agg(F.max("assured").alias("bar"), F.max("picks").alias("titles"))
+        in_reach = skew_join(tastes, listeners, "listener").where(F.col("lift") * F.col("top") >= F.col("bar"))
 
         # The n-th title of a shelf has at most 1/n of its demand, which bounds the depth that can clear the bar.
         depth = F.ceil(F.try_divide(F.col("lift") * F.col("total"), "bar"))
-        wanted = _each_position(in_reach, F.col("first"), F.least("last", F.col("first") + depth))
-        wanted = wanted.select("user_email", "position", "lift", "bar", "titles")
+        wanted = _each_page(in_reach.withColumn("last", F.least("last", F.col("first") + depth)))
+        wanted = wanted.select("listener", "pieces", "page", "first", "last", "lift", "bar", "titles")
 
-        unpruned = _each_position(tastes, F.col("first"), F.col("last"))
         pull = F.col("lift") * F.col("demand")
         scored = (
-            skew_join(wanted, self.stock.select("position", "song_title", "demand"), "position", profile=unpruned)
-            .where(pull >= F.col("bar"))
-            .groupBy("user_email", "song_title")
-            .agg(F.max(pull / F.col("titles")).alias("score"))
-            .join(self.heard, ["user_email", "song_title"], "left_anti")
+            skew_join(wanted, self.pages, "page", profile=_each_page(tastes))
+            .select("*", F.inline("entries"))
+            .where(F.col("position").between(F.col("first"), F.col("last")) & (pull >= F.col("bar")))
+            .select("listener", "pieces", "title", (pull / F.col("titles")).alias("score"))
+        )
+        # A title that the listener has heard comes without a score. Most of a piece is dropped where it lands.
+        both = scored.unionByName(self.heard, allowMissingColumns=True)
+        new = (
+            both.select("listener", F.pmod("title", "pieces").alias("piece"), "title", "score")
+            .repartition("listener", "piece")
+            .groupBy("listener", "piece", "title")
+            .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+            .where("is_new")
+            .select("listener", "title", "score")
         )
-        return top_per_group(scored, ["user_email"], [F.desc("score"), "song_title"], self.places)
+        best = materialize(top_per_group(new, ["listener"], [F.desc("score"), "title"], self.places), "lists")
+        named = skew_join(best, self.titles, "title").join(self.listeners, "listener")
+        return named.select("user_email", "place", "song_title", "score")
 
 
 def successes(recommendations: DataFrame, later_plays: DataFrame) -> int:
@@ -73,17 +95,27 @@ def successes(recommendations: DataFrame, later_plays: DataFrame) -> int:
     return recommendations.join(played, ["user_email", "song_title"], "left_semi").count()
 
 
-def _stock(heard: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def _heard(history: DataFrame, listeners: DataFrame, titles: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``listener`` and a ``title``, by number, with the listener's ``pieces``."""
+    code = short_codes(listeners.select("user_email"))("user_email").alias("code")
+    plays = history.select(code, "song_title")
+    titled = skew_join(plays, titles, "song_title").drop("song_title")
+    numbered = skew_join(titled, listeners.select(code, "listener", "pieces"), "code", profile=plays)
+    return numbered.select("listener", "pieces", "title").distinct()
+
+
+def _stock(heard: DataFrame, names: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The heard titles of every shelf. ``position`` runs through all shelves, by falling ``demand`` in each."""
     sole_artist = F.when(F.min("artist_name") == F.max("artist_name"), F.min("artist_name"))
     credits = songs.groupBy("song_title").agg(sole_artist.alias("artist_name")).where(all_present("artist_name"))
     origins = skew_join(credits, main_genres(artists), "artist_name", "left", profile=songs)
-    titles = heard.groupBy("song_title").agg(F.count("*").alias("demand")).join(origins, "song_title", "left")
+    demands = heard.groupBy("title").agg(F.count("*").alias("demand"))
+    titles = demands.join(names, "title").join(origins, "song_title", "left").drop("song_title")
 
     named = [F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in ("artist_name", "genre")]
     shelf = F.explode(F.array_compact(F.array(F.lit(_CATALOG), *named)))
-    stock = materialize(titles, "titles").select(shelf.alias("shelf"), "song_title", "demand")
-    return running_total(stock, ["shelf", F.desc("demand"), "song_title"], F.lit(1), "position")
+    stock = materialize(titles, "titles").select(shelf.alias("shelf"), "title", "demand")
+    return running_total(stock, ["shelf", F.desc("demand"), "title"], F.lit(1), "position")
 
 
 def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
@@ -98,12 +130,14 @@ def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
         F.max("demand").alias("top"),
         F.sum("demand").alias("total"),
     )
-    shelved = skew_join(heard, stock.select("song_title", "shelf"), "song_title")
-    picked = shelved.groupBy("user_email", "shelf").agg(F.count("*").alias("picks"))
+    # From here on a shelf goes by its first position, which takes fewer bytes than its hash.
+    shelves = materialize(shelves.withColumn("is_catalog", F.col("shelf") == _CATALOG), "shelves")
+    homes = skew_join(stock.select("title", "shelf"), shelves.select("shelf", "first"), "shelf").drop("shelf")
+    picked = skew_join(heard, homes, "title").groupBy("listener", "pieces", "first").agg(F.count("*").alias("picks"))
     picks = F.col("picks")
     list_filled_at = F.col("first") + picks + places - 1
     trusted_picks = picks * picks / (picks + _PRIOR_PICKS)
-    tastes = skew_join(materialize(picked, "picks"), shelves, "shelf").withColumns(
+    tastes = skew_join(materialize(picked, "picks"), shelves.drop("shelf"), "first").withColumns(
         {"lift": trusted_picks / F.col("total"), "last": F.least(list_filled_at, "end")}
     )
     with_last_demand = skew_join(tastes, stock.select(F.col("position").alias("last"), "demand"), "last")
@@ -111,7 +145,9 @@ def _tastes(heard: DataFrame, stock: DataFrame, places: int) -> DataFrame:
     return with_last_demand.withColumn("assured", assured).drop("end", "demand")
 
 
-def _each_position(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    pages = rows.withColumn("page", F.explode(F.sequence(first, last, F.lit(_POSITIONS_PER_PAGE))))
-    page_end = F.least(F.col("page") + _POSITIONS_PER_PAGE - 1, last)
-    return pages.withColumn("position", F.explode(F.sequence("page", page_end)))
+def _page(position: Column) -> Column:
+    return F.floor(position / _POSITIONS_PER_PAGE)
+
+
+def _each_page(tastes: DataFrame) -> DataFrame:
+    return tastes.withColumn("page", F.explode(F.sequence(_page(F.col("first")), _page(F.col("last")))))

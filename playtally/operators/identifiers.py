@@ -1,6 +1,8 @@
 """Compact numbers in place of names, for jobs that shuffle the same names many times."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.workspace import materialize
@@ -9,3 +11,12 @@ from playtally.workspace import materialize
 def with_ids(rows: DataFrame, name: str = "id") -> DataFrame:
     """Give every row a unique number. The result is written down, so a retried task cannot renumber it."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "ids")
+
+
+def short_codes(names: DataFrame) -> Callable[[str], Column]:
+    """A way to tell the values of a one-column table apart that needs no join.
+
+    That is their hash, once it is checked that no two share one; otherwise it is the values themselves.
+    """
+    shared = names.distinct().groupBy(F.xxhash64(*names.columns)).count().where(F.col("count") > 1)
+    return F.xxhash64 if shared.isEmpty() else F.col

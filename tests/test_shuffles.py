@@ -1,8 +1,13 @@
 """How much the heavier jobs shuffle, on rows that are made up for the tests."""
 
+from pyspark.sql import functions as F
+
+from playtally.learning.recommendations import Recommender
 from playtally.learning.vectors import title_vectors
+from playtally.operators.identifiers import short_codes
 from playtally.reports.definitions import user_listening_patterns
-from tests.traffic import random_plays, shuffled
+from tests.support import assert_rows, frame, rows_of
+from tests.traffic import NAME_BYTES, random_plays, shuffled
 
 
 def test_further_smoothing_steps_shuffle_no_links(spark, no_broadcast):
@@ -19,3 +24,24 @@ def test_the_listening_report_shuffles_each_play_once(spark):
         report = user_listening_patterns(random_plays(spark, 4_000, listeners=400, titles=4_000)).collect()
     assert [row.total_plays for row in report] == [10] * 400
     assert traffic.rows == 4_000
+
+
+def test_recommendations_shuffle_at_most_one_name_per_play(spark, no_broadcast):
+    plays = random_plays(spark, 40_000, listeners=100, titles=400)
+    with shuffled(spark) as traffic:
+        lists = Recommender(plays, frame(spark, [], "songs"), frame(spark, [], "artists")).recommend().collect()
+    assert len(lists) == 1_000
+    assert traffic.bytes < 40_000 * NAME_BYTES
+
+
+def test_a_list_that_is_ranked_in_pieces_stays_the_same(spark, monkeypatch):
+    tables = random_plays(spark, 200, listeners=8, titles=60), frame(spark, [], "songs"), frame(spark, [], "artists")
+    whole = rows_of(Recommender(*tables).recommend())
+    monkeypatch.setattr("playtally.learning.recommendations._PLAYS_PER_PIECE", 7)
+    assert_rows(Recommender(*tables).recommend(), whole)
+
+
+def test_names_whose_hashes_collide_still_get_different_codes(spark, monkeypatch):
+    names = frame(spark, zip(["ab", "cd", "cd", "efg"]), "name string")
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert names.select(short_codes(names)("name")).distinct().count() == 3
