@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.analytics.sessions import ordered_plays, transitions
+from playtally.operators.identifiers import short_codes
 from playtally.operators.pagerank import pagerank
+from playtally.operators.partitioning import tasks_sized_for
 from playtally.workspace import materialize
 
 
 def flow_rank(user_replays: DataFrame) -> DataFrame:
     """The PageRank of every title, where each transition from one title to the next is a link."""
-    titles = ordered_plays(user_replays).select(F.col("song_title").alias("node")).distinct()
-    edges = materialize(transitions(user_replays).toDF("node", "target", "weight"), "transitions")
-    return pagerank(titles, edges).toDF("song_title", "score")
+    with tasks_sized_for(user_replays):
+        titles = materialize(ordered_plays(user_replays).select("song_title").distinct(), "titles")
+        code = short_codes(titles)
+        nodes = titles.withColumn("node", code("song_title"))
+        edges = materialize(transitions(user_replays, code).toDF("node", "target", "weight"), "transitions")
+        return nodes.join(pagerank(nodes.select("node"), edges), "node").drop("node")

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.identifiers import with_ids
+from playtally.operators.partitioning import graph_partitions
 from playtally.operators.skew import skew_join
 from playtally.operators.stacking import stack
-from playtally.session import shuffle_partitions
 from playtally.workspace import cached, materialize, materialize_measuring
 
 # Steps between two looks at convergence, each of which writes the scores down and so cuts the lineage.
 _STEPS_PER_CHECK = 8
 
+_NODES_PER_TASK = 4_000_000
+
 
 def pagerank(
     nodes: DataFrame,
@@ -34,7 +36,12 @@ def pagerank(
     )
     numbered = with_ids(nodes.join(outgoing, "node", "left"))
     links = materialize(_links(edges, numbered, damping), "links")
-    with cached(links.repartition(shuffle_partitions(edges.sparkSession), "id")) as partitioned:
+    with (
+        graph_partitions(edges.sparkSession, numbered.count(), _NODES_PER_TASK) as partitions,
+        cached(links.repartition(partitions, "id").sortWithinPartitions("target")) as partitioned,
+    ):
+        # Spark plans with the partitions and order of a cache only once it is filled.
+        partitioned.count()
         visits, total = _converged_visits(partitioned, damping, tolerance)
     return numbered.join(visits, "id").select("node", (F.col("visits") / total).alias("score"))
 
@@ -83,7 +90,7 @@ def _walked(state: DataFrame, links: DataFrame) -> DataFrame:
     visits = state.select("id", F.col("before").alias("visits"))
     arriving = F.sum(F.col("chance") * F.col("visits") + F.col("starts")).alias("visits")
     for _ in range(_STEPS_PER_CHECK):
-        visits = links.join(visits.hint("shuffle_hash"), "id").groupBy(F.col("target").alias("id")).agg(arriving)
+        visits = links.join(visits.hint("shuffle_hash"), "id").groupBy("target").agg(arriving).toDF("id", "visits")
     return visits.join(state, "id")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from playtally.learning.recommendations import Recommender
 from playtally.learning.vectors import title_vectors
 from playtally.operators.identifiers import short_codes
+from playtally.operators.pagerank import pagerank
 from playtally.reports.definitions import user_listening_patterns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, settings
 from tests.traffic import NAME_BYTES, random_plays, shuffled
 
 
@@ -45,3 +46,11 @@ def test_names_whose_hashes_collide_still_get_different_codes(spark, monkeypatch
     names = frame(spark, zip(["ab", "cd", "cd", "efg"]), "name string")
     monkeypatch.setattr(F, "xxhash64", F.length)
     assert names.select(short_codes(names)("name")).distinct().count() == 3
+
+
+def test_pagerank_shuffles_no_more_sums_in_a_session_of_many_partitions(spark):
+    nodes = spark.range(0, 60, numPartitions=1).toDF("node")
+    edges = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(59))).alias("target"), F.lit(1).alias("weight"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}), shuffled(spark) as traffic:
+        assert_rows(pagerank(nodes, edges), [(node, 1 / 60) for node in range(60)])
+    assert traffic.rows < 3 * 60 * 60
