@@ -1,47 +1,58 @@
 """Segments of listeners with a similar mix of genres, by k-means.
 
 The means are a table with a row per genre that is joined to the listeners' shares. So every genre has an axis of
-its own, however many there are; MLlib would hold all the means on every executor.
+its own, however many there are; MLlib would hold all the means on every executor. The shares are partitioned by
+listener once, so while the means can be broadcast, a pass shuffles and writes only a row per listener.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero
+from playtally.operators.partitioning import partitions_for, tasks_sized_for
 from playtally.operators.skew import skew_join
-from playtally.workspace import materialize, materialize_measuring
+from playtally.workspace import cached, materialize, materialize_measuring
 
 # A listener moves only to a mean that is nearer by more than rounding could explain, so the passes must end.
 _LEAST_GAIN = 1e-12
 
+_SHARES_PER_TASK = 1_000_000
+
 
 def segments(mix: DataFrame, count: int = 8, settled_share: float = 0.98) -> DataFrame:
     """Per listener of a ``genre_mix``: their ``segment``, and their ``distance`` from its mean mix.
 
     Listeners are moved to their nearest mean until at least ``settled_share`` of them are there already.
     """
-    mix = materialize(mix.select("user_email", "genre", "genre_plays", "share"), "genre-mix")
-    placed = materialize(_first_segments(mix, count), "placed")
-    # A listener's shares add up to 1, so a sum of shares counts listeners.
-    staying = F.sum(F.when(F.col("nearest") == F.col("segment"), F.col("share")).otherwise(0))
-    while True:
-        placed, found = materialize_measuring(_measured(placed, count, mix), "placed", stay=staying, all=F.sum("share"))
-        if not found["all"] or found["stay"] >= settled_share * found["all"]:
-            return placed.select("user_email", "genre_plays", "segment", "distance").distinct()
-        placed = placed.withColumn("segment", F.col("nearest"))
+    with tasks_sized_for(mix):
+        mix = mix.select("user_email", "genre", "genre_plays", "share")
+        mix, found = materialize_measuring(mix, "genre-mix", rows=F.count("*"))
+    partitions = max(partitions_for(mix), math.ceil(found["rows"] / _SHARES_PER_TASK))
+    staying = F.count_if(F.col("nearest") == F.col("segment"))
+    with cached(mix.repartition(partitions, "user_email")) as shares:
+        placed = materialize(_first_segments(shares, count), "placed")
+        while True:
+            measured = _measured(shares, placed, count, mix)
+            placed, found = materialize_measuring(measured, "placed", stay=staying, all=F.count("*"))
+            if not found["all"] or found["stay"] >= settled_share * found["all"]:
+                return placed.drop("nearest")
+            placed = placed.withColumn("segment", F.col("nearest"))
 
 
 def _first_segments(mix: DataFrame, count: int) -> DataFrame:
     """A segment for the fans of each genre that most often dominates a mix, and the last one for everyone else."""
     weights = mix.groupBy("genre").agg(F.round(F.sum(F.col("share") ** 2), 6).alias("weight"))
     leading = [row.genre for row in weights.orderBy(F.desc("weight"), "genre").take(count - 1)]
-    favorite = F.max(F.struct("share", "genre")).over(Window.partitionBy("user_email"))["genre"]
+    favorite = F.max(F.struct("share", "genre"))["genre"]
     place = F.array_position(F.lit(leading).cast("array<string>"), favorite)
-    return mix.withColumn("segment", F.pmod(place - 1, F.lit(count)).cast("int"))
+    return mix.groupBy("user_email").agg(F.pmod(place - 1, F.lit(count)).cast("int").alias("segment"))
 
 
-def _measured(placed: DataFrame, count: int, mix: DataFrame) -> DataFrame:
-    """The rows with each listener's ``distance`` from the mean of their segment, and the ``nearest`` segment."""
+def _measured(shares: DataFrame, placed: DataFrame, count: int, mix: DataFrame) -> DataFrame:
+    """Each listener's ``distance`` from the mean of the segment they are placed in, and the ``nearest`` segment."""
+    placed = shares.join(placed.select("user_email", "segment").hint("shuffle_hash"), "user_email")
     share, segment = F.col("share"), F.col("segment")
     totals = [f"total_{number}" for number in range(count)]
     sums = [or_zero(F.sum(F.when(segment == number, share))).alias(total) for number, total in enumerate(totals)]
@@ -54,8 +65,7 @@ def _measured(placed: DataFrame, count: int, mix: DataFrame) -> DataFrame:
 
     # |p - m|^2 = |m|^2 + the sum of p (p - 2m), which needs only the genres that the listener plays.
     squared = [
-        found[f"squares_{total}"] / members**2
-        + F.sum(share * (share - 2 * F.col(total) / members)).over(Window.partitionBy("user_email"))
+        found[f"squares_{total}"] / members**2 + F.sum(share * (share - 2 * F.col(total) / members))
         if (members := found[f"members_{total}"])
         else F.lit(float("inf"))
         for total in totals
@@ -63,5 +73,7 @@ def _measured(placed: DataFrame, count: int, mix: DataFrame) -> DataFrame:
     own, least = F.get("squared", segment), F.array_min("squared")
     nearest = F.when(own - least > _LEAST_GAIN, F.array_position("squared", least) - 1).otherwise(segment)
     distance = F.sqrt(F.greatest(own, F.lit(0.0)))
-    joined = skew_join(placed, by_genre, "genre", profile=mix).withColumn("squared", F.array(*squared))
-    return joined.select(*mix.columns, "segment", nearest.cast("int").alias("nearest"), distance.alias("distance"))
+    listener = ("user_email", "genre_plays", "segment")
+    joined = skew_join(placed, by_genre, "genre", profile=mix)
+    listeners = joined.groupBy(*listener).agg(F.array(*squared).alias("squared"))
+    return listeners.select(*listener, nearest.cast("int").alias("nearest"), distance.alias("distance"))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from playtally.learning.recommendations import Recommender
+from playtally.learning.segments import segments
 from playtally.learning.vectors import title_vectors
 from playtally.operators.identifiers import short_codes
 from playtally.operators.pagerank import pagerank
@@ -54,3 +55,12 @@ def test_pagerank_shuffles_no_more_sums_in_a_session_of_many_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}), shuffled(spark) as traffic:
         assert_rows(pagerank(nodes, edges), [(node, 1 / 60) for node in range(60)])
     assert traffic.rows < 3 * 60 * 60
+
+
+def test_segments_shuffle_the_shares_once(spark):
+    listener, genre = (F.col("id") % 100).cast("string"), F.floor(F.col("id") / 100).cast("string")
+    other_half = F.pmod(F.xxhash64(listener, F.floor(F.col("id") / 200)) % 2 + F.floor(F.col("id") / 100), F.lit(2))
+    mix = spark.range(10_000).select(listener, genre, F.lit(200), (1 + 2 * other_half) / 200)
+    with shuffled(spark) as traffic:
+        assert len(segments(mix.toDF("user_email", "genre", "genre_plays", "share")).collect()) == 100
+    assert traffic.rows < 2 * 10_000
