@@ -8,6 +8,8 @@ from playtally.learning.vectors import title_vectors
 from playtally.operators.identifiers import short_codes
 from playtally.operators.pagerank import pagerank
 from playtally.reports.definitions import user_listening_patterns
+from playtally.summaries.batches import prepare_batch
+from playtally.summaries.tables import FOLDED_ARTIST
 from tests.support import assert_rows, frame, rows_of, settings
 from tests.traffic import NAME_BYTES, random_plays, shuffled
 
@@ -64,3 +66,12 @@ def test_segments_shuffle_the_shares_once(spark):
     with shuffled(spark) as traffic:
         assert len(segments(mix.toDF("user_email", "genre", "genre_plays", "share")).collect()) == 100
     assert traffic.rows < 2 * 10_000
+
+
+def test_a_folded_batch_is_not_folded_again_for_each_reader(spark):
+    report = frame(spark, [("Ána", 9.0, 1, 1), ("ana", 5.0, 2, 2), (None, 1.0, 3, 3)], FOLDED_ARTIST.report.schema)
+    with shuffled(spark) as traffic:
+        batch = prepare_batch(report, FOLDED_ARTIST)
+        for measure in ("total_songs", "total_albums"):
+            assert_rows(batch.select("artist_name", measure), [("Ána", 2), ("0", 3)])
+    assert traffic.rows == 3
