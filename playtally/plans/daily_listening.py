@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from playtally import files
 from playtally.functions.dates import utc_date, utc_month
 from playtally.functions.predicates import all_present
+from playtally.operators.partitioning import partitions_for
+from playtally.operators.prefilter import possible_matches
 from playtally.operators.stacking import stack
 from playtally.reports.catalog import with_duration
 from playtally.session import side_by_side
@@ -91,24 +93,31 @@ def daily_listening(tables: TableSet) -> DataFrame:
 
 
 def _merge_days(version: Version, plays: DataFrame, days: Set[str]) -> None:
-    titles = materialize(_title_totals(plays, version.read(COUNTED_TITLES, days)), "delivery")
+    delivered = with_duration(plays).select(utc_date("played_at").alias("play_date"), *_TITLE_KEY[1:], "duration")
+    stored_days = version.write_counts(COUNTED_TITLES).keys() & days
+    late = delivered.where(partition_of(F.col("play_date")).isin(*stored_days))
+    counted = possible_matches(version.read(COUNTED_TITLES, stored_days), late, _TITLE_KEY)
+    titles = materialize(_title_totals(delivered, counted), "delivery")
     new_titles = titles.where(F.col("unique_songs") == 1).select(*_TITLE_KEY)
     totals = _added_up(version.read(DAILY_TOTALS, days), titles)
     side_by_side(
         partial(version.replace_partitions, DAILY_TOTALS, DAILY_TOTALS.gathered(totals)),
-        partial(version.append, COUNTED_TITLES, COUNTED_TITLES.gathered(new_titles)),
+        partial(version.append, COUNTED_TITLES, new_titles),
     )
 
 
-def _title_totals(plays: DataFrame, counted: DataFrame) -> DataFrame:
-    """The delivered plays per day, listener and title. ``unique_songs`` is 1 for a title not yet counted."""
-    delivered = with_duration(plays).withColumn("play_date", utc_date("played_at"))
-    is_new = F.isnotnull("song_title") & (F.count("played_at") == F.count("*"))
+def _title_totals(delivered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The delivered plays per day, listener and title. ``unique_songs`` is 1 for a title not yet counted.
+
+    Each task takes a range of days and listeners, so the new titles can be stored by day without another shuffle.
+    """
+    both = delivered.withColumn("play", F.lit(True)).unionByName(counted, allowMissingColumns=True)
+    is_new = F.isnotnull("song_title") & (F.count("play") == F.count("*"))
     return (
-        delivered.unionByName(counted, allowMissingColumns=True)
+        both.repartitionByRange(partitions_for(both), *_TITLE_KEY)
         .groupBy(*_TITLE_KEY)
         .agg(
-            F.count("played_at").alias("total_plays"),
+            F.count("play").alias("total_plays"),
             is_new.cast("long").alias("unique_songs"),
             F.sum("duration").alias("duration_sum"),
             F.count("duration").alias("duration_count"),

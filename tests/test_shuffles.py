@@ -7,7 +7,10 @@ from playtally.learning.segments import segments
 from playtally.learning.vectors import title_vectors
 from playtally.operators.identifiers import short_codes
 from playtally.operators.pagerank import pagerank
+from playtally.operators.prefilter import possible_matches
+from playtally.plans.daily_listening import apply_delivery, daily_listening
 from playtally.reports.definitions import user_listening_patterns
+from playtally.sinks.table_set import TableSet
 from playtally.summaries.batches import prepare_batch
 from playtally.summaries.tables import FOLDED_ARTIST
 from tests.support import assert_rows, frame, rows_of, settings
@@ -75,3 +78,18 @@ def test_a_folded_batch_is_not_folded_again_for_each_reader(spark):
         for measure in ("total_songs", "total_albums"):
             assert_rows(batch.select("artist_name", measure), [("Ána", 2), ("0", 3)])
     assert traffic.rows == 3
+
+
+def test_a_few_late_plays_do_not_shuffle_the_titles_of_their_day(spark, no_broadcast, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    apply_delivery(tables, "first", random_plays(spark, 5_000, listeners=10, titles=10**9))
+    with shuffled(spark) as traffic:
+        apply_delivery(tables, "late", random_plays(spark, 20, listeners=10, titles=10**9))
+    assert_rows(daily_listening(tables).select("total_plays", "unique_songs", "deliveries"), [(502, 500, 2)] * 10)
+    assert traffic.rows < 500
+
+
+def test_an_overfull_prefilter_loses_no_match(spark):
+    rows = spark.range(2_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = rows.where(F.isnull("key") | (F.col("key") % 50 == 0))
+    assert set(rows_of(wanted)) < set(rows_of(possible_matches(rows, wanted, ["key"], words=2))) < set(rows_of(rows))
