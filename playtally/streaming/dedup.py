@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import utc_date
 from playtally.functions.predicates import all_present
 from playtally.operators.keyed import unseen_rows
+from playtally.operators.prefilter import possible_matches
 from playtally.sinks.table_set import Table, Version, partition_of
 from playtally.sources.tables import PLAY_IDENTITY, table_schema
 from playtally.streaming.base import StreamJob
@@ -24,7 +25,8 @@ class PlayDeduplication(StreamJob):
 
     Copies may arrive any time apart, so a watermark would let some through, and state without one would
     be a second copy of all plays. The table itself is the memory instead: copies share their day, so a
-    batch is compared with the days it has plays for and no others.
+    batch is compared with the days it has plays for and no others. Of those days, only the plays that it
+    may repeat are shuffled.
     """
 
     appended = (UNIQUE_PLAYS, UNDATED_PLAYS)
@@ -43,9 +45,11 @@ class PlayDeduplication(StreamJob):
         if found["undated"]:
             version.append(UNDATED_PLAYS, arrived.where(F.isnull("play_date")).drop("play_date"))
 
-        plays = arrived.where(all_present("play_date")).select(*PLAY_IDENTITY, "play_date")
-        new = unseen_rows(plays, version.read(UNIQUE_PLAYS, found["days"]))
-        version.append(UNIQUE_PLAYS, UNIQUE_PLAYS.gathered(new))
+        plays = arrived.where(all_present("play_date")).select("play_date", *PLAY_IDENTITY)
+        stored_days = version.write_counts(UNIQUE_PLAYS).keys() & set(found["days"])
+        late = plays.where(partition_of(F.col("play_date")).isin(*stored_days))
+        seen = possible_matches(version.read(UNIQUE_PLAYS, stored_days), late, PLAY_IDENTITY)
+        version.append(UNIQUE_PLAYS, unseen_rows(plays, seen).select(*PLAY_IDENTITY, "play_date"))
 
     def result(self) -> DataFrame:
         return self.tables.read(UNIQUE_PLAYS).select(*PLAY_IDENTITY)

@@ -11,6 +11,7 @@ from playtally.operators.prefilter import possible_matches
 from playtally.plans.daily_listening import apply_delivery, daily_listening
 from playtally.reports.definitions import user_listening_patterns
 from playtally.sinks.table_set import TableSet
+from playtally.streaming.dedup import PlayDeduplication
 from playtally.summaries.batches import prepare_batch
 from playtally.summaries.tables import FOLDED_ARTIST
 from tests.support import assert_rows, frame, rows_of, settings
@@ -93,3 +94,13 @@ def test_an_overfull_prefilter_loses_no_match(spark):
     rows = spark.range(2_000).select(F.nullif("id", F.lit(0)).alias("key"))
     wanted = rows.where(F.isnull("key") | (F.col("key") % 50 == 0))
     assert set(rows_of(wanted)) < set(rows_of(possible_matches(rows, wanted, ["key"], words=2))) < set(rows_of(rows))
+
+
+def test_a_few_late_copies_do_not_shuffle_the_plays_of_their_day(spark, no_broadcast, tmp_path):
+    plays = random_plays(spark, 5_000, listeners=10, titles=100)
+    job = PlayDeduplication(plays, str(tmp_path))
+    job.handle_batch(plays, 0)
+    with shuffled(spark) as traffic:
+        job.handle_batch(random_plays(spark, 20, listeners=10, titles=100), 1)
+    assert job.result().count() == 5_000
+    assert traffic.rows < 500
