@@ -1,7 +1,10 @@
 """How much the heavier jobs shuffle, on rows that are made up for the tests."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from playtally.analytics.sessions import following_titles
 from playtally.learning.recommendations import Recommender
 from playtally.learning.segments import segments
 from playtally.learning.vectors import title_vectors
@@ -104,3 +107,13 @@ def test_a_few_late_copies_do_not_shuffle_the_plays_of_their_day(spark, no_broad
         job.handle_batch(random_plays(spark, 20, listeners=10, titles=100), 1)
     assert job.result().count() == 5_000
     assert traffic.rows < 500
+
+
+def test_more_plays_are_put_in_order_by_more_tasks(spark, capsys):
+    tasks = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8g"}):
+        for count in (2**24, 2**27):
+            following_titles(random_plays(spark, count, listeners=count // 64, titles=100)).explain()
+            (partitions,) = re.findall(r"hashpartitioning\(user_email#\d+, (\d+)\)", capsys.readouterr().out)
+            tasks.append(int(partitions))
+    assert tasks[1] == 8 * tasks[0]
