@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.predicates import all_present
+from playtally.operators.identifiers import short_codes
 from playtally.operators.overlap import nearest_sets
+from playtally.operators.partitioning import tasks_sized_for
 from playtally.operators.set_similarity import similar_sets
 from playtally.operators.skew import skew_join
 from playtally.reports.catalog import title_credits
@@ -17,9 +19,12 @@ def artists_with_shared_audience(
     user_replays: DataFrame, songs: DataFrame, places: int = 10, min_shared: int = 5
 ) -> DataFrame:
     """For each artist, the artists whose audiences have the greatest Jaccard similarity to its own."""
-    heard = skew_join(_listens(user_replays), title_credits(songs), "song_title")
-    audiences = heard.select(F.col("artist_name").alias("owner"), F.col("user_email").alias("element"))
-    nearest = nearest_sets(materialize(audiences.distinct(), "audiences"), places, min_shared)
+    with tasks_sized_for(user_replays, songs):
+        listens = _listens(user_replays)
+        listener = short_codes(listens.select("user_email"))("user_email").alias("element")
+        heard = skew_join(listens.select(listener, "song_title"), title_credits(songs), "song_title")
+        audiences = heard.select(F.col("artist_name").alias("owner"), "element")
+        nearest = nearest_sets(materialize(audiences.distinct(), "audiences"), places, min_shared)
     return nearest.toDF("artist_name", "place", "similar_artist", "shared_listeners", "similarity")
 
 

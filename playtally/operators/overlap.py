@@ -8,18 +8,24 @@ The most widespread elements would pair up the most sets, so they are held as bi
    partner would need, which rules out most sets altogether and leaves the rest a short prefix to look in.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero
+from playtally.operators.identifiers import with_ids
 from playtally.operators.ranking import first_rows, running_total, top_per_group
 from playtally.operators.skew import skew_join
 from playtally.session import shuffle_partitions
-from playtally.workspace import materialize
+from playtally.workspace import materialize, materialize_measuring
 
 # A set's id is its rank by name, followed by its size in this many bits. So pairs are ranked without a join.
 _SIZE_BITS = 32
 
+# A task counts this many meetings of two sets, each of which may take a row in its hash table.
+_MEETINGS_PER_TASK = 2_000_000
+
 
 def nearest_sets(
     members: DataFrame,
@@ -35,18 +41,21 @@ def nearest_sets(
     share at least ``min_shared`` elements. Nothing is capped: the sets of an element are packed in chunks of
     about ``sets_per_chunk``, and a large set is counted in shards of about ``elements_per_shard``.
     """
-    spread = members.groupBy("element").agg(F.count("*").alias("spread"))
+    spread = with_ids(members.groupBy("element").agg(F.count("*").alias("spread")), "number")
     widest = first_rows(spread, [F.desc("spread"), "element"], flagged_elements)
     flags = materialize(widest.select("element", F.expr("shiftleft(1L, place - 1)").alias("flag")), "flags")
     flagged = members.join(F.broadcast(flags), "element", "left")
 
     sets = _numbered_sets(flagged, min_shared)
     chunks = F.ceil(F.col("spread") / sets_per_chunk).alias("chunks")
-    shared_elements = spread.where(F.col("spread") > 1).select("element", chunks)
-    entries = skew_join(skew_join(flagged, sets, "owner", profile=members), shared_elements, "element", profile=members)
-    entries = materialize(entries.drop("owner"), "entries")
-
-    counted = _counted_pairs(entries.where(F.isnull("flag")), min_shared, elements_per_shard)
+    shared_elements = spread.where(F.col("spread") > 1).select("element", "number", "spread", chunks)
+    by_number = skew_join(flagged, shared_elements, "element", profile=members).withColumn("element", F.col("number"))
+    entries = skew_join(by_number.drop("number"), sets, "owner", profile=members).drop("owner")
+    meetings = or_zero(F.sum(F.when(F.isnull("flag"), F.col("spread") / 2)))
+    entries, found = materialize_measuring(entries, "entries", meetings=meetings)
+
+    partitions = max(shuffle_partitions(members.sparkSession), math.ceil(found["meetings"] / _MEETINGS_PER_TASK))
+    counted = _counted_pairs(entries.where(F.isnull("flag")), sets, min_shared, elements_per_shard, partitions)
     leading = materialize(_first_places(counted, places), "leading")
     rivals = _flag_pairs(entries.where(F.isnotnull("flag")), leading.where(F.col("place") == places), min_shared)
     contenders = leading.unionByName(_first_places(rivals, places)).groupBy("id", "other")
@@ -68,6 +77,10 @@ def _size(identifier: str) -> Column:
     return F.col(identifier).bitwiseAND(2**_SIZE_BITS - 1)
 
 
+def _rank(identifier: Column) -> Column:
+    return F.shiftright(identifier, _SIZE_BITS).cast("int")
+
+
 def _similarity() -> Column:
     return F.col("shared") / (_size("id") + _size("other") - F.col("shared"))
 
@@ -96,24 +109,32 @@ def _met(stripes: DataFrame) -> DataFrame:
     return met.withColumn("common", F.col("flags").bitwiseAND(F.get("their_flags", F.col("index"))))
 
 
-def _counted_pairs(entries: DataFrame, min_shared: int, elements_per_shard: int) -> DataFrame:
-    """The pairs that share an element without a flag, in both directions. Each is counted once, at its lower id."""
+def _counted_pairs(
+    entries: DataFrame, sets: DataFrame, min_shared: int, elements_per_shard: int, partitions: int
+) -> DataFrame:
+    """The pairs that share an element without a flag, in both directions. Each is counted once, at its lower id.
+
+    Stripes are the bulk of what is shuffled, so they hold five bytes per set: its rank and how many flags it shares.
+    """
     later = F.size(F.filter("others", lambda other: other > F.col("id")))
     shards = F.ceil(_size("id") / elements_per_shard)
+    others, flags = (F.slice(name, F.size(name) - F.col("later") + 1, "later") for name in ("others", "their_flags"))
     stripes = _with_stripes(entries, entries).withColumn("later", later)
     stripes = stripes.select(
         "id",
-        "flags",
         F.when(shards > 1, F.pmod(F.xxhash64("element"), shards)).alias("shard"),
-        *(F.slice(name, F.size(name) - F.col("later") + 1, "later").alias(name) for name in ("others", "their_flags")),
+        F.transform(others, _rank).alias("ranks"),
+        F.transform(flags, lambda theirs: F.bit_count(theirs.bitwiseAND(F.col("flags"))).cast("byte")).alias("common"),
     )
-    met = _met(stripes.repartition(shuffle_partitions(entries.sparkSession), "id", "shard"))
-    counted = met.groupBy("id", "shard", "other", F.bit_count("common").alias("flagged")).count()
+    met = stripes.repartition(partitions, "id", "shard").select("*", F.posexplode("ranks").alias("index", "rank"))
+    counted = met.groupBy("id", "shard", "rank", F.get("common", F.col("index")).alias("flagged")).count()
     pairs = (
         counted.where(F.isnotnull("shard") | (F.col("count") + F.col("flagged") >= min_shared))
-        .groupBy("id", "other", "flagged")
+        .repartition("rank")
+        .groupBy("id", "rank", "flagged")
         .agg((F.sum("count") + F.col("flagged")).alias("shared"))
         .where(F.col("shared") >= min_shared)
+        .join(sets.select(_rank(F.col("id")).alias("rank"), F.col("id").alias("other")), "rank")
     )
     turned = F.struct(F.col("other").alias("id"), F.col("id").alias("other"))
     return pairs.select(F.inline(F.array(F.struct("id", "other"), turned)), "shared")

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from playtally.analytics.sessions import following_titles
+from playtally.graphs.similarity import artists_with_shared_audience
 from playtally.learning.recommendations import Recommender
 from playtally.learning.segments import segments
 from playtally.learning.vectors import title_vectors
@@ -18,7 +19,7 @@ from playtally.streaming.dedup import PlayDeduplication
 from playtally.summaries.batches import prepare_batch
 from playtally.summaries.tables import FOLDED_ARTIST
 from tests.support import assert_rows, frame, rows_of, settings
-from tests.traffic import NAME_BYTES, random_plays, shuffled
+from tests.traffic import NAME_BYTES, long_name, random_plays, shuffled
 
 
 def test_further_smoothing_steps_shuffle_no_links(spark, no_broadcast):
@@ -117,3 +118,13 @@ def test_more_plays_are_put_in_order_by_more_tasks(spark, capsys):
             (partitions,) = re.findall(r"hashpartitioning\(user_email#\d+, (\d+)\)", capsys.readouterr().out)
             tasks.append(int(partitions))
     assert tasks[1] == 8 * tasks[0]
+
+
+def test_audiences_shuffle_no_email_per_play(spark, no_broadcast):
+    title = F.floor(F.col("id") / 1_000).cast("string")
+    listens = spark.range(0, 20_000, numPartitions=1).select(long_name(F.col("id") % 1_000), title)
+    songs = frame(spark, [(str(number), f"artist {number}") for number in range(20)], "songs")
+    with shuffled(spark) as traffic:
+        similar = artists_with_shared_audience(listens.toDF("user_email", "song_title"), songs)
+        assert_rows(similar.select("shared_listeners", "similarity"), [(1_000, 1.0)] * 200)
+    assert traffic.bytes < 20_000 * NAME_BYTES / 2
